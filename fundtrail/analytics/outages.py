@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.ranking import largest_group, number_rows
-from fundtrail.sources.captures import with_responses
+from fundtrail.sources.captures import pages
 
 
 def page_states(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """Each run with ``page_ok``. A working feed does not make up for a failed page."""
-    return with_responses(runs, captures, ("page",)).select(
-        "page_url", "capture_id", "started_at", "page_ok"
+    return runs.join(pages(captures).select("capture_id", "ok"), "capture_id", "left").selectExpr(
+        "page_url", "capture_id", "started_at", "ok IS NOT NULL AS page_ok"
     )
 
 

@@ -7,10 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundtrail.functions.text import trim_space
-
 # Stricter than Spark's cast, which also takes '12d', '0x1p3', 'inf' and 'NaN'.
-DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 MILLIONTHS = 1e6
 
@@ -20,9 +18,10 @@ def parse_amount(text: Column | str) -> Column:
 
     Commas are thousands separators, and percentages are not divided by 100.
     """
-    bare = trim_space(F.translate(text, "(,$%)", "-"))
-    number = F.regexp_substr(bare, F.lit(DECIMAL_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    digits = F.regexp_extract(F.translate(text, "(,$%)", "-"), rf"(?U)\A\s*+({DECIMAL_NUMBER})\s*+\z", 1)
+    number = F.nullif(digits, F.lit("")).cast("double")
+    # The remainder keeps every finite number and is NaN for one too large for a double.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def stable_sum(amount: Column | str) -> Column:

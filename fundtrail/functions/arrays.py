@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly values, which a later filter would otherwise compute again.
+
+    Spark copies a column's expression into each filter that it pushes down, but it pushes none
+    through a generator.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
 def pad(cells: Column, width: Column) -> Column:
     """Text cells filled up with nulls to ``width``."""
     return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width - F.size(cells)))

@@ -82,9 +82,10 @@ def _split_cells(record: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    unquoted = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"', "$1")
+    """A quoted cell loses its quotes; anything after the closing one stays as written."""
+    quoted, tail = (F.regexp_extract(cell, rf'(?s)"({_QUOTED_TEXT})"(.*)', part) for part in (1, 2))
     return (
         F.when(cell.isin("", '""'), None)
-        .when(cell.startswith('"'), F.replace(unquoted, F.lit('""'), F.lit('"')))
+        .when(cell.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), tail))
         .otherwise(cell)
     )

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtrail.operators.diffing import diff_consecutive
+from fundtrail.operators.diffing import diff_consecutive, diff_snapshots
 from fundtrail.operators.joins import join_groups
-from fundtrail.operators.snapshots import fund_timeline
 from fundtrail.schemas import PAIR
-from fundtrail.storage.workspace import materialize
+from fundtrail.storage.workspace import Workspace, materialize
 
 # Each signal as an aggregate over a diff, and the smallest spread that it is credited with.
 # Trading and price moves build up with time, so they are taken per square root of a day.
@@ -41,66 +40,83 @@ def snapshot_anomalies(holdings: DataFrame, threshold: float = ANOMALOUS_SCORE)
     """One row per snapshot that has a previous one, with its ``anomaly_score``.
 
     The score is the largest departure of any signal, in spreads, and ``main_signal`` names it.
-    A good snapshot after a bad one departs just as far, the other way; it ``is_recovery`` and is
-    not flagged.
+    A good snapshot after a bad one departs just as far. So it is also compared with the snapshot
+    before the bad one; if that change is usual, it ``is_recovery`` and is not flagged.
     """
-    timeline = fund_timeline()
-    reversal = F.col("change") + F.lag("change").over(timeline)
-    is_recovery = (
-        (F.least("anomaly_score", F.lag("anomaly_score", default=0).over(timeline)) >= threshold)
-        & (F.col("main_signal") == F.lag("main_signal").over(timeline))
-        & (F.abs(reversal) < F.abs("change") * 0.75)
-    )
-    return (
-        _departures(materialize(_signals(holdings)))
-        .groupBy(*PAIR)
-        .agg(F.expr("max(struct(abs(departure) AS size, signal, value - level AS change)) AS worst"))
-        .selectExpr(
-            "fund",
-            "end_date AS as_of_date",
-            "start_date AS previous_date",
-            "worst.size AS anomaly_score",
-            "worst.signal AS main_signal",
-            "worst.change",
+    is_high = F.col("anomaly_score") >= threshold
+    timeline = Window.partitionBy("fund").orderBy("end_date")
+    with Workspace(holdings.sparkSession) as work:
+        signals = work.stage(_signals(diff_consecutive(holdings)))
+        usual = work.stage(_learn(signals))
+        scored = work.stage(
+            _score(signals, usual).withColumn(
+                "before_bad", F.when(is_high, F.lag(F.when(is_high, F.col("start_date"))).over(timeline))
+            )
+        )
+        skipping = scored.where("before_bad IS NOT NULL").selectExpr(
+            "fund", "before_bad AS start_date", "end_date"
+        )
+        second_opinions = _score(_signals(diff_snapshots(holdings, skipping)), usual).select(
+            "fund", "end_date", (~is_high).alias("is_recovery")
+        )
+        return materialize(
+            scored.join(second_opinions, ["fund", "end_date"], "left")
+            .fillna(False, ["is_recovery"])
+            .select(
+                "fund",
+                F.col("end_date").alias("as_of_date"),
+                F.col("start_date").alias("previous_date"),
+                "anomaly_score",
+                "main_signal",
+                "is_recovery",
+                (is_high & ~F.col("is_recovery")).alias("is_anomaly"),
+            )
         )
-        .withColumn("is_recovery", is_recovery)
-        .withColumn("is_anomaly", (F.col("anomaly_score") >= threshold) & ~F.col("is_recovery"))
-        .drop("change")
-    )
 
 
-def _signals(holdings: DataFrame) -> DataFrame:
-    """One row per pair of consecutive snapshots and signal."""
+def _signals(diff: DataFrame) -> DataFrame:
+    """One row per pair of snapshots and signal."""
     price_ratio = "try_divide(end_market_value * start_shares, start_market_value * end_shares)"
     signals = ", ".join(
         f"named_struct('signal', '{name}', 'value', round({sql}, 6), 'least_spread', {floor}D)"
         for name, (sql, floor) in SIGNALS.items()
     )
     return (
-        diff_consecutive(holdings)
-        .selectExpr("*", f"{price_ratio} AS price_ratio", "datediff(end_date, start_date) AS days")
+        diff.selectExpr("*", f"{price_ratio} AS price_ratio", "datediff(end_date, start_date) AS days")
         .groupBy(*PAIR, "days")
         .agg(F.expr(f"array({signals}) AS signals"))
-        .select(*PAIR, F.inline("signals"))
+        .select(*PAIR, F.inline_outer("signals"))
     )
 
 
-def _departures(signals: DataFrame) -> DataFrame:
-    """Add the fund's usual ``level`` and the ``departure`` from it. Young funds lean on the rest."""
-    own = Window.partitionBy("fund", "signal")
-    learned = signals.withColumns(
-        {"n_changes": F.count("*").over(own), "own_level": F.median("value").over(own)}
-    ).withColumn("own_spread", MAD_TO_SIGMA * F.median(F.expr("abs(value - own_level)")).over(own))
-    pooled = learned.groupBy("signal").agg(
+def _learn(signals: DataFrame) -> DataFrame:
+    """Each fund's usual ``level`` and ``spread`` of each signal. Young funds lean on the rest."""
+    own_history = Window.partitionBy("fund", "signal")
+    own = (
+        signals.withColumn("own_level", F.median("value").over(own_history))
+        .groupBy("fund", "signal", "least_spread", "own_level")
+        .agg(
+            F.count("*").alias("n_changes"),
+            (MAD_TO_SIGMA * F.expr("median(abs(value - own_level))")).alias("own_spread"),
+        )
+    )
+    pooled = own.groupBy("signal").agg(
         F.avg("own_level").alias("pooled_level"), F.avg("own_spread").alias("pooled_spread")
     )
-    blended = (
-        f"(n_changes * own_{name} + {PRIOR_CHANGES} * pooled_{name}) "
-        f"/ (n_changes + {PRIOR_CHANGES}) AS {name}"
+    level, spread = (
+        f"(n_changes * own_{name} + {PRIOR_CHANGES} * pooled_{name}) / (n_changes + {PRIOR_CHANGES})"
         for name in ("level", "spread")
     )
+    return join_groups(own, pooled, ["signal"]).selectExpr(
+        "fund", "signal", f"{level} AS level", f"greatest({spread}, least_spread) AS spread"
+    )
+
+
+def _score(signals: DataFrame, usual: DataFrame) -> DataFrame:
+    departure = "round(abs(value - level) / spread, 4)"
     return (
-        join_groups(learned, pooled, ["signal"])
-        .selectExpr("*", *blended)
-        .withColumn("departure", F.expr("round((value - level) / greatest(spread, least_spread), 4)"))
+        join_groups(signals, usual, ["fund", "signal"])
+        .groupBy(*PAIR)
+        .agg(F.expr(f"max(struct({departure} AS anomaly_score, signal AS main_signal)) AS worst"))
+        .select(*PAIR, "worst.*")
     )

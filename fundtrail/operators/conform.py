@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions import headers
+from fundtrail.functions.arrays import with_once
 from fundtrail.functions.dates import parse_date
 from fundtrail.functions.text import null_if_missing
 from fundtrail.operators.joins import join_groups
@@ -46,11 +47,9 @@ def pick_tables(tables: DataFrame) -> DataFrame:
 
 def resolve_aliases(tables: DataFrame) -> DataFrame:
     """Add the header ``keys``, each ``<field>_col`` and the required fields that are ``missing``."""
-    return (
-        tables.withColumn("keys", headers.usable_keys(F.col("headers")))
-        .withColumns(headers.field_columns(F.col("keys")))
-        .withColumn("missing", headers.missing_fields())
-    )
+    keyed = tables.withColumn("keys", headers.usable_keys(F.col("headers")))
+    located = with_once(keyed, headers.field_columns(F.col("keys")))
+    return located.withColumn("missing", headers.missing_fields())
 
 
 def project_canonical(resolved: DataFrame, raw_rows: DataFrame) -> DataFrame:

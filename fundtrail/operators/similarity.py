@@ -73,7 +73,12 @@ def likely_similar_pairs(
     entries = copies.where("fund = original").selectExpr(
         *scope, "fund", "size", "explode(buckets) AS bucket"
     )
-    candidates = join_many_to_many(_side(entries, "b"), _side(entries, "a"), [*scope, "bucket"], "fund_a")
+    bucket = [*scope, "bucket"]
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    entries = work.stage(join_groups(entries, shared, ["bucket"], "left_semi"))
+    candidates = join_many_to_many(_side(entries, "b"), _side(entries, "a"), bucket, "fund_a")
+    involved = entries.select(*scope, "fund").distinct()
+    members = work.stage(join_groups(members, involved, involved.columns, "left_semi"))
     pairs = _verified(candidates.where(_sizes_allow(threshold)), members, threshold, scope)
     return _expand_copies(pairs, copies, scope)
 

@@ -1,7 +1,8 @@
 -- Every row of `lines` after the cleaning rules, with the reason if they discard it.
 WITH parsed AS (
     SELECT * REPLACE (
-        upper({{trimmed: ticker}}) AS ticker,
+        -- Unicode upper-cases a sharp s to SS, which DuckDB's upper does not.
+        upper(replace({{trimmed: ticker}}, 'ß', 'ss')) AS ticker,
         coalesce({{trimmed: name}}, 'nan') AS name,
         {{amount: shares}} AS shares,
         {{amount: market_value}} AS market_value,

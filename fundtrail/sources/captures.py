@@ -19,7 +19,7 @@ from fundtrail.sources import html_cells
 from fundtrail.sources.documents import content_date, decoded_by, document_intake, spread
 from fundtrail.storage.workspace import Workspace
 
-RESPONSE_KINDS = ("page", "linked_csv", "feed")
+SOURCES = ("linked_csv", "feed", "page")
 
 # A quoted link target that mentions a CSV file.
 CSV_HREF = r"""(?i)href=["'](?=[^"']+?\.csv)([^"']++)["']"""
@@ -31,40 +31,32 @@ ACCOUNT_HEADERS = ["Account", "Account Ticker", "Fund Ticker"]
 BY_RUN = LoadKind(key=("capture_id",), precedence="capture_id", details=("source",))
 
 
-def with_responses(
-    runs: DataFrame, captures: DataFrame, kinds: tuple[str, ...] = RESPONSE_KINDS
-) -> DataFrame:
-    """Add to each run ``<kind>_ok`` and ``<kind>_body``. A failed response's body is ignored."""
-    for kind in kinds:
-        response = captures.where(f"ok AND kind = '{kind}'").selectExpr(
-            "capture_id", f"ok AS {kind}_ok", f"body AS {kind}_body"
-        )
-        runs = runs.join(response, "capture_id", "left")
-    return runs.fillna(False, [f"{kind}_ok" for kind in kinds])
+def pages(captures: DataFrame) -> DataFrame:
+    """The pages that were captured successfully. The body of a failed response is never read."""
+    return captures.where("ok AND kind = 'page'")
 
 
 def extract_csv_links(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """Each run's first CSV link, as written (``href``) and as an absolute ``csv_url``."""
-    return (
-        with_responses(runs, captures, ("page",))
-        .withColumn("href", _csv_href())
-        .select("capture_id", "href", resolve_url(F.col("page_url"), F.col("href")).alias("csv_url"))
-    )
+    links = pages(captures).select("capture_id", _csv_href(F.col("body")).alias("href"))
+    csv_url = resolve_url(F.col("page_url"), F.col("href"))
+    return runs.join(links, "capture_id", "left").select("capture_id", "href", csv_url.alias("csv_url"))
 
 
 def extract_funds(runs: DataFrame, captures: DataFrame, variable: str = FUND_VARIABLE) -> DataFrame:
     """The fund that each run's page names in its script, else the run's default."""
-    pages = with_responses(runs, captures, ("page",))
-    return _with_fund(pages, variable).select("capture_id", "fund", "from_page")
+    named = pages(captures).select("capture_id", _named_fund(F.col("body"), variable).alias("named"))
+    return runs.join(named, "capture_id", "left").select(
+        "capture_id", _fund().alias("fund"), F.isnotnull("named").alias("from_page")
+    )
 
 
 def filter_feed_by_fund(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """The records of each run's feed that belong to the run's fund, numbered as in the feed."""
-    responses = with_responses(spread(runs), captures, ("page", "feed"))
     return (
-        _with_feed(_with_fund(responses, FUND_VARIABLE))
+        _collected(runs, captures, FUND_VARIABLE)
         .withColumn("width", F.expr("size(get(feed, 0))"))
-        .selectExpr("capture_id", "fund", "account_col", "width", "posexplode_outer(feed) AS (at, cells)")
+        .selectExpr("*", "posexplode_outer(feed) AS (at, cells)")
         .where((F.col("at") > 0) & _is_own_record(F.col("cells")))
         .select(
             "capture_id",
@@ -78,7 +70,7 @@ def filter_feed_by_fund(runs: DataFrame, captures: DataFrame) -> DataFrame:
 def scan_html_tables(captures: DataFrame) -> DataFrame:
     """One row per row of every table in the pages that were captured successfully."""
     return (
-        spread(captures.where("ok AND kind = 'page'"))
+        spread(pages(captures))
         .select("capture_id", F.inline_outer(_page_tables(F.col("body"))))
         .selectExpr("capture_id", "table_idx", "posexplode(rows) AS (at, row)")
         .selectExpr("capture_id", "table_idx", "bigint(at) AS row_idx", "row.*")
@@ -91,26 +83,20 @@ def choose_sources(runs: DataFrame, captures: DataFrame, variable: str = FUND_VA
     A linked CSV is final, even if its download failed. Without a link the feed is used if it has
     records of the fund, and only then are the page's own tables parsed.
     """
-    responses = _with_feed(_with_fund(with_responses(spread(runs), captures), variable))
-    choice = F.expr(
-        """CASE WHEN href IS NOT NULL THEN if(linked_csv_ok, 'linked_csv', 'link_failed')
-                WHEN feed_ok AND feed IS NULL THEN 'unreadable'
-                WHEN size(feed_rows) > 0 THEN 'feed' END"""
-    )
-    is_source = F.col("choice").isin(*RESPONSE_KINDS)
+    own_records = F.filter("feed", lambda cells, at: (at > 0) & _is_own_record(cells))
+    without_page = """CASE WHEN has_link THEN if(linked_csv_ok, 'linked_csv', 'link_failed')
+                           WHEN feed_ok AND feed IS NULL THEN 'unreadable'
+                           WHEN size(feed_rows) > 0 THEN 'feed' END"""
+    with_page = "coalesce(choice, if(size(page_tables) > 0, 'page', 'no_source'))"
+    choice = F.col("choice")
+    is_source = choice.isin(*SOURCES)
     return (
-        responses.withColumns(
-            {
-                "href": _csv_href(),
-                "feed_rows": F.filter("feed", lambda cells, at: (at > 0) & _is_own_record(cells)),
-            }
-        )
-        .withColumn("choice", choice)
+        _collected(runs, captures, variable)
+        .withColumn("feed_rows", own_records)
+        .withColumn("choice", F.expr(without_page))
         .withColumn("page_tables", _page_tables(F.expr("if(choice IS NULL, page_body, NULL)")))
-        .withColumn("choice", F.expr("coalesce(choice, if(size(page_tables) > 0, 'page', 'no_source'))"))
-        .withColumns(
-            {"source": F.when(is_source, F.col("choice")), "error": F.when(~is_source, F.col("choice"))}
-        )
+        .withColumn("choice", F.expr(with_page))
+        .withColumns({"source": F.when(is_source, choice), "error": F.when(~is_source, choice)})
     )
 
 
@@ -158,29 +144,52 @@ def run_intake(
     return document_intake(run_documents(runs, captures, date_override, variable), BY_RUN, work)
 
 
-def _csv_href() -> Column:
-    return F.nullif(F.regexp_extract("page_body", CSV_HREF, 1), F.lit(""))
-
+def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame:
+    """One row per run with its ``fund``, its responses, and the parsed ``feed``, header first.
 
-def _with_fund(responses: DataFrame, variable: str) -> DataFrame:
-    assignment = rf"""(?U){re.escape(variable)}\s*+=\s*+["']([^"']++)["']"""
-    named = trim_space(F.regexp_extract("page_body", assignment, 1))
-    return responses.withColumn("named", F.nullif(named, F.lit(""))).selectExpr(
-        *responses.columns,
-        "upper(coalesce(named, default_fund)) AS fund",
-        "named IS NOT NULL AS from_page",
+    A run and its three responses at most meet in one shuffle, after a single scan of the bodies.
+    """
+    responses = (
+        captures.where("ok")
+        .selectExpr(
+            "capture_id",
+            *(f"kind = '{kind}' AS {kind}_ok" for kind in SOURCES),
+            *(f"if(kind = '{kind}', body, NULL) AS {kind}_body" for kind in SOURCES),
+        )
+        .withColumns(
+            {
+                "has_link": _csv_href(F.col("page_body")).isNotNull(),
+                "named": _named_fund(F.col("page_body"), variable),
+            }
+        )
+        .withColumn("page_body", F.expr("if(has_link, NULL, page_body)"))
     )
-
-
-def _with_feed(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``feed``, header first, and the position of its ``account_col``."""
+    parts = runs.unionByName(responses, allowMissingColumns=True)
     header = F.expr("get(feed, 0)")
     account = F.get(F.array_intersect(F.lit(ACCOUNT_HEADERS), header), 0)
-    return responses.withColumn("feed", _csv_body("feed_body")).withColumn(
-        "account_col", (F.array_position(header, account) - 1).cast("int")
+    return (
+        spread(parts, "capture_id")
+        .groupBy("capture_id")
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in parts.columns if name != "capture_id"))
+        .where("started_at IS NOT NULL")
+        .withColumns({"fund": _fund(), "feed": _csv_body("feed_body")})
+        .withColumn("account_col", (F.array_position(header, account) - 1).cast("int"))
     )
 
 
+def _csv_href(page: Column) -> Column:
+    return F.nullif(F.regexp_extract(page, CSV_HREF, 1), F.lit(""))
+
+
+def _named_fund(page: Column, variable: str) -> Column:
+    assignment = rf"""(?U){re.escape(variable)}\s*+=\s*+["']([^"']++)["']"""
+    return F.nullif(trim_space(F.regexp_extract(page, assignment, 1)), F.lit(""))
+
+
+def _fund() -> Column:
+    return F.upper(F.coalesce("named", "default_fund"))
+
+
 def _is_own_record(cells: Column) -> Column:
     """Accounts are upper-cased but not trimmed. A feed without them is all one fund's."""
     return F.isnull("account_col") | (F.upper(F.get(cells, F.col("account_col"))) == F.col("fund"))

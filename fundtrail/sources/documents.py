@@ -1,8 +1,7 @@
 """What files and captured responses have in common.
 
-A *document* is one row that holds one table: its ``headers`` and its ``rows`` of cells. Documents
-are read, mapped and dated where they are scanned, so their text is never shuffled; only their
-parsed lines are.
+A *document* is one row that holds one table: its ``headers`` and its ``rows`` of cells. A document
+is read, mapped and dated in one step, so its rows never have to be joined with their header.
 """
 
 from __future__ import annotations
@@ -28,10 +27,10 @@ from fundtrail.schemas import FIELDS
 from fundtrail.storage.workspace import Workspace
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left alone."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def decoded_by(decode: Callable[[Any], Any], result: str, document: Column) -> Column:
@@ -42,10 +41,16 @@ def decoded_by(decode: Callable[[Any], Any], result: str, document: Column) -> C
     cloudpickle.register_pickle_by_value(sys.modules[decode.__module__])
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
+    # Python objects take many times the room of Arrow data, so only a few exist at a time.
+    chunk_size = 32
 
     def decode_batch(documents):
-        values = (decode(value.as_py()) if value.is_valid else None for value in documents)
-        return pa.concat_arrays([pa.array([value], arrow_type) for value in values])
+        chunks = []
+        for start in range(0, len(documents), chunk_size):
+            values = documents.slice(start, chunk_size).to_pylist()
+            decoded = [None if value is None else decode(value) for value in values]
+            chunks.append(pa.array(decoded, arrow_type))
+        return pa.concat_arrays(chunks)
 
     return F.arrow_udf(decode_batch, spark_type)(document)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.sources.archive import CSV_EXTENSIONS, WORKBOOK_EXTENSIONS, loadable_files
+from fundtrail.sources.tables import FILES_OF_ANY_AGE
 from fundtrail.storage.folders import Folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,8 +37,9 @@ def read_files(
 def stream_files(spark: SparkSession, path: str, fund: str | None = None, **options: str) -> DataFrame:
     """The files that arrive under a folder, as a stream. A file edited in place is not new."""
     root = Folder(spark, path).qualified()
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    return _as_files(reader.options(**_tree_options(), **options).load(_literal(root)), root, fund)
+    options = _tree_options() | FILES_OF_ANY_AGE | options
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**options)
+    return _as_files(reader.load(_literal(root)), root, fund)
 
 
 def _tree_options() -> dict[str, str]:

@@ -3,23 +3,47 @@
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
-TABLES = "array<struct<table_idx: int, rows: array<struct<is_header: boolean, cells: array<string>>>>>"
+TABLES = (
+    "array<struct<table_idx: int, rows: array<struct<is_header: boolean, cells: array<string>>>>>"
+)
 
-SECTIONS = ("thead", "tbody", "tfoot")
+SECTIONS = ("thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot")
 # The largest spans that the HTML standard allows.
-SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
+
+# Everything that is not text. What is left open runs to the end of the page, as in a browser.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
+           | [!?/][^>]*+>?
+         )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=[\s"']*0*([1-9][0-9]{0,8})""")
 
 
 def read_tables(html: str) -> list[tuple[int, list[tuple[bool, list[str | None]]]]]:
-    """The tables that have a row, in document order, with spanning cells repeated."""
-    page = _Page()
-    # Browsers read "<![...>" as a comment, while the parser would raise an error.
-    page.feed(html.replace("<![", "<! ["))
-    page.close()
-    tables = enumerate(table.finish() for table in page.tables)
-    return [(table_idx, rows) for table_idx, rows in tables if rows]
+    """The tables that have a row, in document order, with spanning cells repeated.
+
+    A nested table counts as one of its own, and its text is no part of the cell around it.
+    """
+    tables, open_tables = [], []
+    pieces = _MARKUP.split(html)
+    for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+        tag = tag and tag.lower()
+        if tag == "table":
+            tables.append(_Table())
+            open_tables.append(tables[-1])
+        elif tag == "/table":
+            del open_tables[-1:]
+        if open_tables:
+            open_tables[-1].take(tag, attributes, text)
+    finished = enumerate(table.finish() for table in tables)
+    return [(table_idx, rows) for table_idx, rows in finished if rows]
 
 
 class _Table:
@@ -30,24 +54,42 @@ class _Table:
         # The open row's text pieces by column, the open cell's pieces, and cells that reach down.
         self.row = self.cell = None
         self.reaching = {}
-
-    def switch_section(self, is_head: bool) -> None:
-        self.end_row()
-        self.reaching = {}
-        self.in_head = is_head
-        self.has_head |= is_head
+        self.column = 0
+
+    def take(self, tag: str | None, attributes: str | None, text: str) -> None:
+        """Take in one tag and the text after it. End tags of cells and rows may be left out."""
+        if tag in ("td", "th"):
+            self.start_cell(tag, attributes)
+        elif tag in ("/td", "/th"):
+            self.cell = None
+        elif tag == "tr":
+            self.start_row()
+        elif tag == "/tr":
+            self.end_row()
+        elif tag in SECTIONS:
+            self.end_row()
+            self.reaching = {}
+            self.in_head = tag == "thead"
+            self.has_head |= self.in_head
+        if self.cell is not None:
+            self.cell.append(unescape(f" {text}" if tag == "br" else text))
 
     def start_row(self) -> None:
         self.end_row()
-        self.row = {at: cell for at, (cell, until) in self.reaching.items() if until > len(self.rows)}
+        self.row = {at: cell for at, (cell, end) in self.reaching.items() if end > len(self.rows)}
+        self.column = 0
 
-    def start_cell(self, tag: str, colspan: int, rowspan: int) -> None:
+    def start_cell(self, tag: str, attributes: str) -> None:
         if self.row is None:
             self.start_row()
+        spans = dict(_SPAN.findall(attributes.lower())) if attributes else {}
+        colspan = min(int(spans.get("col", 1)), MAX_COLSPAN)
+        rowspan = min(int(spans.get("row", 1)), MAX_ROWSPAN)
         self.cell = []
         self.only_th_so_far &= tag == "th"
-        first = next(at for at in range(len(self.row) + 1) if at not in self.row)
-        for at in range(first, first + colspan):
+        while self.column in self.row:
+            self.column += 1
+        for at in range(self.column, self.column + colspan):
             self.row[at] = self.cell
             if rowspan > 1:
                 self.reaching[at] = (self.cell, len(self.rows) + rowspan)
@@ -62,52 +104,3 @@ class _Table:
     def finish(self) -> list[tuple[bool, list[str | None]]]:
         self.end_row()
         return [(in_head if self.has_head else leads, cells) for in_head, leads, cells in self.rows]
-
-
-class _Page(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self.tables = []
-        self.open_tables = []
-        self.in_code = False
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
-            self.in_code = True
-        elif tag == "table":
-            self.tables.append(_Table())
-            self.open_tables.append(self.tables[-1])
-        elif not self.open_tables:
-            return
-        elif tag in ("td", "th"):
-            spans = (_span(dict(attrs).get(name), limit) for name, limit in SPAN_LIMITS.items())
-            self.open_tables[-1].start_cell(tag, *spans)
-        elif tag == "tr":
-            self.open_tables[-1].start_row()
-        elif tag in SECTIONS:
-            self.open_tables[-1].switch_section(is_head=tag == "thead")
-        elif tag == "br":
-            self.handle_data(" ")
-
-    def handle_endtag(self, tag):
-        if tag in ("script", "style"):
-            self.in_code = False
-        elif not self.open_tables:
-            return
-        elif tag in ("td", "th"):
-            self.open_tables[-1].cell = None
-        elif tag == "tr":
-            self.open_tables[-1].end_row()
-        elif tag in SECTIONS:
-            self.open_tables[-1].switch_section(is_head=False)
-        elif tag == "table":
-            self.open_tables.pop()
-
-    def handle_data(self, data):
-        if self.open_tables and self.open_tables[-1].cell is not None and not self.in_code:
-            self.open_tables[-1].cell.append(data)
-
-
-def _span(value: str | None, limit: int) -> int:
-    digits = value and re.match(r"\s*([0-9]{1,9})", value)
-    return min(max(int(digits[1]), 1), limit) if digits else 1

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.schemas import TABLES
 
+# By default a file stream ignores files stamped a week before its newest, such as restored ones.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at rest, read with its declared schema."""
@@ -21,4 +24,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     """The table's files as a stream. ``options`` such as ``maxBytesPerTrigger`` size its batches."""
     # A file stream takes a folder or a pattern; the braces make a pattern of a single file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(TABLES[name]).options(**(FILES_OF_ANY_AGE | options))
+    return reader.parquet(pattern)

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from string import ascii_uppercase
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -38,10 +39,14 @@ class _Workbook:
         self.package = package
         main = dict(self._links("").values())["officeDocument"]
         self.root = self._xml(main)
+        # The namespace, in braces, that all elements of the workbook's parts are in.
+        self.ns = self.root.tag.removesuffix("workbook")
+        if self.root.find(f"{self.ns}sheets") is None:
+            raise ValueError("The package is no workbook.")
         self.links = self._links(main)
         parts = dict(self.links.values())
         shared = self._xml(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self.strings = [_rich_text(item) for item in shared]
+        self.strings = [self._rich_text(item) for item in shared]
         self.date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
         settings = self.root.find("{*}workbookPr")
         self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
@@ -53,13 +58,15 @@ class _Workbook:
 
     def _rows(self, part: str) -> Iterator[list[str | None]]:
         """The rows that have a value, each up to its last one. The sheet's XML is streamed."""
+        row_tag = f"{self.ns}row"
         with self.package.open(part) as sheet:
             for _, row in ElementTree.iterparse(sheet):
-                if row.tag.rpartition("}")[2] != "row":
+                if row.tag != row_tag:
                     continue
                 values, column = {}, -1
-                for cell in row.iterfind("{*}c"):
-                    column = _column_of(cell.get("r")) if cell.get("r") else column + 1
+                for cell in row.findall(f"{self.ns}c"):
+                    letters = cell.get("r", "").rstrip("0123456789")
+                    column = _column_of(letters) if letters else column + 1
                     if text := self._text(cell):
                         values[column] = text
                 row.clear()
@@ -67,9 +74,9 @@ class _Workbook:
                     yield [values.get(at) for at in range(max(values) + 1)]
 
     def _text(self, cell: ElementTree.Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{self.ns}v")
         if kind == "inlineStr":
-            return "".join(_rich_text(inline) for inline in cell.iterfind("{*}is"))
+            return "".join(map(self._rich_text, cell.findall(f"{self.ns}is")))
         if not stored:
             return None
         if kind == "s":
@@ -82,6 +89,10 @@ class _Workbook:
             return self._serial_date(stored)
         return stored
 
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        runs = [item, *item.findall(f"{self.ns}r")]
+        return "".join([run.findtext(f"{self.ns}t", "") for run in runs])
+
     def _serial_date(self, stored: str) -> str:
         days = float(stored)
         # The 1900 system counts a 29 February 1900 that never was, as day 60.
@@ -106,16 +117,13 @@ class _Workbook:
         }
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(run.text or "" for run in runs)
-
-
-def _column_of(address: str) -> int:
-    letters = address.rstrip("0123456789")
+def _column_of(letters: str) -> int:
     if len(letters) > 3:
-        raise ValueError(f"No such column: {letters}")
-    return sum((ord(letter) - 64) * 26**at for at, letter in enumerate(reversed(letters))) - 1
+        raise ValueError(f"There is no column {letters}.")
+    number = 0
+    for letter in letters:
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number - 1
 
 
 def _date_styles(styles: ElementTree.Element) -> set[int]:

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 from fundtrail.operators.joins import join_groups
 from fundtrail.storage.folders import Folder, OwnFolder
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 2_000_000
 
 # Markers in a journal entry: it is completely written; a later run has copied it into the table.
 READY = "_READY"
@@ -137,14 +137,17 @@ class KeyedTable:
         if not sizes:
             return
         emptied = [value for value, size in sizes.items() if size == 0]
-        tasks = max(
-            math.ceil(sum(sizes.values()) / ROWS_PER_FILE),
-            min(len(sizes), self.spark.sparkContext.defaultParallelism),
-        )
-        # Ranges over whole rows split a huge partition, or one huge key, into even files.
         rows = rows.where(self._is_row() | partition.isin(emptied))
-        writer = self._writer(rows.repartitionByRange(tasks, *self._file_order()))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        total = sum(sizes.values())
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
+        if total <= ROWS_PER_FILE:
+            rows = rows.repartition(tasks, self.partitioning.name)
+        else:
+            # Ranges split a huge partition, or one huge key, into even files.
+            rows = rows.repartitionByRange(tasks, *self._file_order())
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path)
 
     def _placeholders(self, partitions: Collection[str]) -> DataFrame:
         """One keyless row per partition: an overwrite cannot empty a partition without a row."""
@@ -182,7 +185,9 @@ class KeyedTable:
         )
 
     def _file_order(self) -> list[str]:
-        return list(dict.fromkeys([self.partitioning.name, *self.key, *self.columns]))
+        """The partition, the key, and the next column, which tells a key's rows apart."""
+        within_key = [name for name in self.columns if name not in self.key][:1]
+        return list(dict.fromkeys([self.partitioning.name, *self.key, *within_key]))
 
     def _writer(self, rows: DataFrame):
         ordered = rows.sortWithinPartitions(*self._file_order())

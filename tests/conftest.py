@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from fundtrail.operators.ranking import HOT_GROUP_ROWS
 from fundtrail.session import build_session
+from tests import odd_tables
+from tests.support import settings
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +26,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries spend their time compiling, so compile fast and only once.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -26,10 +38,42 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir(request) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    odd_tables.write(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def at_scale(spark):
+    """Take the paths meant for huge data: nothing is broadcast, and any group of three is hot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 2}):
+        yield
 
 
 @pytest.fixture(scope="session")
-def sample_dir(sample_root) -> str:
-    return str(sample_root / os.environ.get("TEST_SAMPLE", "sf0.01"))
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def together(request, outcomes):
+    """Run ``check(name)`` for all selected cases of a test at once, and raise this case's failure.
+
+    A small query mostly waits for its plan to be built, so several at a time keep the cores busy.
+    """
+
+    def run(check: Callable[[str], None], name: str) -> None:
+        if request.function not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[request.function] = {each: pool.submit(check, each) for each in names}
+        outcomes[request.function][name].result()
+
+    return run

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 from urllib.parse import urljoin
 
 import pytest
 
 from fundtrail.queries import sql
+from fundtrail.queries.catalog import QUERIES
 from tests import by_hand
-from tests.support import QUERIES, assert_rows, run_sql, table_rows
+from tests.support import assert_rows, run_sql, table_rows
 
 
 class Expected:
@@ -108,11 +110,18 @@ class Expected:
         return [by_hand.run_load(r, self._funds[r[0]], self._responses[r[0]]) for r in self._runs]
 
 
-@pytest.fixture(scope="module")
-def expected(sample_dir):
-    return Expected(sample_dir)
+NAMES = [name for name in vars(Expected) if not name.startswith("_")]
 
 
-@pytest.mark.parametrize("name", [name for name in vars(Expected) if not name.startswith("_")])
-def test_on_the_sample_tables(spark, sample_dir, expected, name):
-    assert_rows(QUERIES[name](spark, sample_dir), getattr(expected, name)())
+def check(spark, data_dir: str, name: str) -> None:
+    assert_rows(QUERIES[name](spark, data_dir), getattr(Expected(data_dir), name)())
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_the_sample_tables(spark, sample_dir, together, name):
+    together(partial(check, spark, sample_dir), name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_odd_tables(spark, odd_dir, at_scale, together, name):
+    together(partial(check, spark, odd_dir), name)

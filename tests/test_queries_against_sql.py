@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from fundtrail.queries import sql
-from tests.support import QUERIES, assert_matches_sql
+from fundtrail.queries.catalog import QUERIES
+from tests.support import assert_matches_sql
+
+
+def check(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_the_sample_tables(spark, sample_dir, together, name):
+    together(partial(check, spark, sample_dir), name)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_on_odd_tables(spark, odd_dir, at_scale, together, name):
+    together(partial(check, spark, odd_dir), name)
