@@ -33,7 +33,8 @@ def change_log(holdings: DataFrame) -> DataFrame:
 def aum_history(holdings: DataFrame) -> DataFrame:
     """Each snapshot's assets and count, their changes, a 30-day mean and the fall from the peak."""
     timeline = fund_timeline()
-    last_30_days = Window.partitionBy("fund").orderBy(F.unix_date("as_of_date")).rangeBetween(-29, 0)
+    by_day = Window.partitionBy("fund").orderBy(F.unix_date("as_of_date"))
+    last_30_days = by_day.rangeBetween(-29, 0)
     aum, count = F.col("total_aum"), F.col("holdings_count")
     aum_delta = cents(aum - F.lag(aum).over(timeline))
     return (
@@ -134,7 +135,13 @@ def monthly_turnover(holdings: DataFrame) -> DataFrame:
 def holding_spells(holdings: DataFrame) -> DataFrame:
     """Every unbroken run of a fund's snapshots that hold a ticker, re-entries included."""
     return _runs(holdings, constant=()).selectExpr(
-        "fund", "ticker", "run_no AS spell_no", "first_date", "last_date", "exit_date", "n_snapshots"
+        "fund",
+        "ticker",
+        "run_no AS spell_no",
+        "first_date",
+        "last_date",
+        "exit_date",
+        "n_snapshots",
     )
 
 
@@ -146,7 +153,7 @@ def position_versions(holdings: DataFrame) -> DataFrame:
 
 
 def _trades(holdings: DataFrame, without_price: str) -> DataFrame:
-    """Add ``trade``: the change in shares at the end price, or ``without_price`` if none is left."""
+    """Add ``trade``: the change in shares at the end price, else ``without_price``."""
     priced = "shares_delta * (end_market_value / end_shares)"
     trade = F.expr(f"if(end_shares != 0, {priced}, {without_price})")
     return diff_consecutive(holdings).withColumn("trade", trade)
@@ -154,7 +161,9 @@ def _trades(holdings: DataFrame, without_price: str) -> DataFrame:
 
 def _runs(holdings: DataFrame, constant: Sequence[str]) -> DataFrame:
     """The longest runs of consecutive snapshots in which a position and ``constant`` persist."""
-    breaks = " OR ".join(["prior_shares IS NULL", *(f"prior_{name} != {name}" for name in constant)])
+    breaks = " OR ".join(
+        ["prior_shares IS NULL", *(f"prior_{name} != {name}" for name in constant)]
+    )
     return (
         position_history(holdings)
         .withColumn("run_no", F.count_if(F.expr(breaks)).over(position_timeline()))

@@ -22,7 +22,9 @@ def cash_exposure(holdings: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_cash) AS n_invested"),
             cents(stable_sum(F.expr("if(is_cash, NULL, market_value)"))).alias("invested_value"),
         )
-        .withColumn("cash_percent", F.expr("try_divide(100 * cash_value, cash_value + invested_value)"))
+        .withColumn(
+            "cash_percent", F.expr("try_divide(100 * cash_value, cash_value + invested_value)")
+        )
     )
 
 

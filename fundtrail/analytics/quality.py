@@ -68,13 +68,14 @@ def missing_snapshots(holdings: DataFrame) -> DataFrame:
         )
     )
     timeline = fund_timeline()
+    skipped = F.lead("day_no").over(timeline) - F.col("day_no") - 1
     return (
         join_groups(snapshots, calendar, ["as_of_date"])
         .select(
             "fund",
             F.col("day_after").alias("gap_start"),
             F.lead("day_before").over(timeline).alias("gap_end"),
-            (F.lead("day_no").over(timeline) - F.col("day_no") - 1).cast("bigint").alias("n_missing"),
+            skipped.cast("bigint").alias("n_missing"),
         )
         .where("n_missing > 0")
     )

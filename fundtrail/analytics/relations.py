@@ -20,7 +20,8 @@ LARGELY_THE_SAME = Fraction(1, 2)
 def fund_overlap(holdings: DataFrame, threshold: Fraction = LARGELY_THE_SAME) -> DataFrame:
     """Every pair of funds whose latest tickers, cash aside, are at least ``threshold`` alike."""
     with Workspace(holdings.sparkSession) as work:
-        members = work.stage(_invested(holdings).select("fund", "ticker", "weight"))
+        invested = latest_snapshots(holdings).where(~is_cash())
+        members = work.stage(invested.select("fund", "ticker", "weight"))
         pairs = similarity.similar_pairs(members, threshold, work)
         held_a, held_b = (members.toDF(f"fund_{side}", "ticker", f"weight_{side}") for side in "ab")
         return materialize(
@@ -34,7 +35,9 @@ def fund_overlap(holdings: DataFrame, threshold: Fraction = LARGELY_THE_SAME) ->
 def fund_families(holdings: DataFrame, threshold: Fraction = LARGELY_THE_SAME) -> DataFrame:
     """Each fund's family: all funds that chains of overlapping pairs connect it with."""
     with Workspace(holdings.sparkSession) as work:
-        latest = work.stage(latest_snapshots(holdings).select("fund", "ticker", is_cash().alias("is_cash")))
+        latest = work.stage(
+            latest_snapshots(holdings).select("fund", "ticker", is_cash().alias("is_cash"))
+        )
         related = similarity.similar_groups(latest.where("NOT is_cash"), threshold, work)
         return materialize(
             latest.selectExpr("fund AS node")
@@ -64,9 +67,8 @@ def lookthrough_exposure(holdings: DataFrame) -> DataFrame:
     each fund's own securities, which are joined in once at the end.
     """
     with Workspace(holdings.sparkSession) as work:
-        long = work.stage(
-            latest_snapshots(holdings).where("market_value > 0").select("fund", "ticker", "market_value")
-        )
+        latest = latest_snapshots(holdings).select("fund", "ticker", "market_value")
+        long = work.stage(latest.where("market_value > 0"))
         totals = long.groupBy("fund").agg(stable_sum("market_value").alias("total"))
         funds = totals.selectExpr("fund AS ticker", "false AS is_final")
         positions = work.stage(
@@ -87,7 +89,3 @@ def lookthrough_exposure(holdings: DataFrame) -> DataFrame:
             .groupBy(F.col("source").alias("fund"), "ticker")
             .agg(F.expr("sum(share * fraction) AS exposure"))
         )
-
-
-def _invested(holdings: DataFrame) -> DataFrame:
-    return latest_snapshots(holdings).where(~is_cash())

@@ -55,7 +55,7 @@ def ticker_lineage(holdings: DataFrame) -> DataFrame:
 
 
 def market_top_movers(holdings: DataFrame, n: int = DEFAULT_MOVERS) -> DataFrame:
-    """Each date's tickers whose traded positions changed most in value over all funds, cash aside."""
+    """Each date's tickers whose traded positions changed most in value, cash aside."""
     flows = (
         change_log(holdings)
         .where(~is_cash())
@@ -67,8 +67,12 @@ def market_top_movers(holdings: DataFrame, n: int = DEFAULT_MOVERS) -> DataFrame
         )
         .where("net_value_delta != 0")
     )
-    top = top_rows(flows, ["end_date"], [F.abs("net_value_delta").desc(), "ticker"], n, "mover_rank")
-    return top.select("end_date", "mover_rank", "ticker", "net_value_delta", "n_buyers", "n_sellers")
+    top = top_rows(
+        flows, ["end_date"], [F.abs("net_value_delta").desc(), "ticker"], n, "mover_rank"
+    )
+    return top.select(
+        "end_date", "mover_rank", "ticker", "net_value_delta", "n_buyers", "n_sellers"
+    )
 
 
 def ticker_ownership(holdings: DataFrame) -> DataFrame:

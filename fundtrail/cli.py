@@ -43,7 +43,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     runs, responses = read_tables(spark, options.data, "capture_runs", "captures")
     store = _store_unless_dry(spark, options)
     return _tally(
-        ingest.ingest_captures(runs, responses, store, options.report, options.date, options.fund_variable)
+        ingest.ingest_captures(
+            runs, responses, store, options.report, options.date, options.fund_variable
+        )
     )
 
 
@@ -52,7 +54,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     store = _store_unless_dry(spark, options)
     return _tally(
         ingest.backfill(
-            spark, options.path, store, options.report, options.recursive, options.date, options.fund
+            spark,
+            options.path,
+            store,
+            options.report,
+            options.recursive,
+            options.date,
+            options.fund,
         )
     )
 
@@ -61,14 +69,18 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the deliveries in the table feed_lines."""
     tracked = None if options.all_funds else read_store(spark, options.store)
     lines = read_table(spark, options.data, "feed_lines")
-    return _tally(ingest.ingest_feed(lines, tracked, _store_unless_dry(spark, options), options.report))
+    return _tally(
+        ingest.ingest_feed(lines, tracked, _store_unless_dry(spark, options), options.report)
+    )
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store the validated loads in the table snapshot_loads."""
-    loads, store = read_table(spark, options.data, "snapshot_loads"), SnapshotStore(spark, options.store)
+    loads = read_table(spark, options.data, "snapshot_loads")
+    store = SnapshotStore(spark, options.store)
     if options.changes:
-        reports.load_and_refresh_changes(loads, store, reports.daily_changes_table(spark, options.changes))
+        changes = reports.daily_changes_table(spark, options.changes)
+        reports.load_and_refresh_changes(loads, store, changes)
     else:
         ingest.replace_snapshots(loads, store)
     return DONE
@@ -77,13 +89,16 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the files that have arrived in a folder since the last run."""
     files = file_tree.stream_files(spark, options.path, options.fund)
-    ingest_files(files, options.store, StreamHome(spark, options.home, options.every)).awaitTermination()
+    home = StreamHome(spark, options.home, options.every)
+    ingest_files(files, options.store, home).awaitTermination()
     return DONE
 
 
 def _snapshots(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the stored snapshots with their assets and position counts."""
-    return _present(snapshot_totals(read_store(spark, options.store)).orderBy(*SNAPSHOT), options.output)
+    return _present(
+        snapshot_totals(read_store(spark, options.store)).orderBy(*SNAPSHOT), options.output
+    )
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -137,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     }
 
     def command(run: Command, *arguments: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        own = commands.add_parser(
+            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__
+        )
         own.set_defaults(command=run)
         for argument in arguments:
             own.add_argument(argument, **shared[argument])
@@ -145,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = ("--store", "--report", "--dry-run")
     command(_ingest, "--data", *loading, "--date").add_argument(
-        "--fund-variable", default=FUND_VARIABLE, help="the script variable that names a page's fund"
+        "--fund-variable",
+        default=FUND_VARIABLE,
+        help="the script variable that names a page's fund",
     )
     command(_backfill, "path", "--fund", *loading, "--date").add_argument(
         "--recursive", action="store_true", help="also read the folders inside a fund's folder"
@@ -157,18 +176,27 @@ def _parser() -> argparse.ArgumentParser:
         "--changes", help="a table of day-to-day comparisons to refresh afterwards"
     )
     watch = command(_watch, "path", "--fund", "--store")
-    watch.add_argument("--home", required=True, help="where the stream keeps its progress and reports")
+    watch.add_argument(
+        "--home", required=True, help="where the stream keeps its progress and reports"
+    )
     watch.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
     command(_snapshots, "--store", "--output")
     report = command(_report, "--store")
     report.add_argument("--output", required=True, help="where to publish the report's six tables")
     report.add_argument(
-        "--dates", nargs=2, type=ingest.iso_date, help="start and end; else each fund's last two dates"
+        "--dates",
+        nargs=2,
+        type=ingest.iso_date,
+        help="start and end; else each fund's last two dates",
+    )
+    report.add_argument(
+        "--metric", choices=reports.METRICS, default="shares", help="what movers go by"
     )
-    report.add_argument("--metric", choices=reports.METRICS, default="shares", help="what movers go by")
     report.add_argument("--top", type=int, default=DEFAULT_MOVERS, help="how many movers to keep")
     report.add_argument("--cash", choices=reports.MODES, default="show", help="how to treat cash")
     report.add_argument("--ticker", help="one more position to treat apart, such as a sweep fund")
-    report.add_argument("--ticker-mode", choices=reports.MODES, default="hide", help="how to treat it")
+    report.add_argument(
+        "--ticker-mode", choices=reports.MODES, default="hide", help="how to treat it"
+    )
     command(_query, "--data", "--output").add_argument("name", choices=QUERIES, metavar="NAME")
     return parser

@@ -18,7 +18,9 @@ def parse_amount(text: Column | str) -> Column:
 
     Commas are thousands separators, and percentages are not divided by 100.
     """
-    digits = F.regexp_extract(F.translate(text, "(,$%)", "-"), rf"(?U)\A\s*+({DECIMAL_NUMBER})\s*+\z", 1)
+    digits = F.regexp_extract(
+        F.translate(text, "(,$%)", "-"), rf"(?U)\A\s*+({DECIMAL_NUMBER})\s*+\z", 1
+    )
     number = F.nullif(digits, F.lit("")).cast("double")
     # The remainder keeps every finite number and is NaN for one too large for a double.
     return F.nanvl(number % math.inf, F.lit(None))

@@ -50,7 +50,8 @@ def snapshot_anomalies(holdings: DataFrame, threshold: float = ANOMALOUS_SCORE)
         usual = work.stage(_learn(signals))
         scored = work.stage(
             _score(signals, usual).withColumn(
-                "before_bad", F.when(is_high, F.lag(F.when(is_high, F.col("start_date"))).over(timeline))
+                "before_bad",
+                F.when(is_high, F.lag(F.when(is_high, F.col("start_date"))).over(timeline)),
             )
         )
         skipping = scored.where("before_bad IS NOT NULL").selectExpr(
@@ -82,7 +83,9 @@ def _signals(diff: DataFrame) -> DataFrame:
         for name, (sql, floor) in SIGNALS.items()
     )
     return (
-        diff.selectExpr("*", f"{price_ratio} AS price_ratio", "datediff(end_date, start_date) AS days")
+        diff.selectExpr(
+            "*", f"{price_ratio} AS price_ratio", "datediff(end_date, start_date) AS days"
+        )
         .groupBy(*PAIR, "days")
         .agg(F.expr(f"array({signals}) AS signals"))
         .select(*PAIR, F.inline_outer("signals"))
@@ -103,9 +106,9 @@ def _learn(signals: DataFrame) -> DataFrame:
     pooled = own.groupBy("signal").agg(
         F.avg("own_level").alias("pooled_level"), F.avg("own_spread").alias("pooled_spread")
     )
+    trust = f"n_changes / (n_changes + {PRIOR_CHANGES})"
     level, spread = (
-        f"(n_changes * own_{name} + {PRIOR_CHANGES} * pooled_{name}) / (n_changes + {PRIOR_CHANGES})"
-        for name in ("level", "spread")
+        f"{trust} * own_{name} + (1 - {trust}) * pooled_{name}" for name in ("level", "spread")
     )
     return join_groups(own, pooled, ["signal"]).selectExpr(
         "fund", "signal", f"{level} AS level", f"greatest({spread}, least_spread) AS spread"

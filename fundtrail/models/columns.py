@@ -50,8 +50,10 @@ FEATURES = (
 NOT_APPLICABLE = -9
 
 
-def predict_fields(raw_tables: DataFrame, raw_rows: DataFrame, cutoff: date, seed: int = 7) -> DataFrame:
-    """Learn from the complete tables received before ``cutoff``; label all columns of later ones."""
+def predict_fields(
+    raw_tables: DataFrame, raw_rows: DataFrame, cutoff: date, seed: int = 7
+) -> DataFrame:
+    """Learn from the complete tables received before ``cutoff``; label all later columns."""
     columns = materialize(_profiled_columns(raw_tables, raw_rows))
     columns = columns.withColumn("features", array_to_vector("profile"))
     is_earlier = F.to_date("received_at") < cutoff
@@ -94,7 +96,10 @@ def _profiles(raw_rows: DataFrame) -> DataFrame:
         .withColumn("top", F.expr("array_max(transform(numbers, number -> abs(number)))"))
         .selectExpr(*TABLE, "row_idx", "top", "numbers", "posexplode(cells) AS (col_idx, cell)")
         .withColumns(
-            {"text": trim_space(null_if_missing(F.col("cell"))), "number": F.expr("numbers[col_idx]")}
+            {
+                "text": trim_space(null_if_missing(F.col("cell"))),
+                "number": F.expr("numbers[col_idx]"),
+            }
         )
         .where("text IS NOT NULL")
         .withColumn("scale", F.expr("log10(abs(number))"))

@@ -1,7 +1,7 @@
 """Predicting which positions a fund is about to sell out of.
 
 Funds tend to wind a position down over several snapshots, so the main signal is how much of it
-was just sold. Every feature uses the position's own date and the snapshot before, nothing later.
+was just sold. Every feature uses the position's own date and earlier ones, nothing later.
 """
 
 from __future__ import annotations
@@ -10,25 +10,29 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.models.training import in_fixed_order
 from fundtrail.operators.diffing import flag_cash, position_history
+from fundtrail.operators.snapshots import position_timeline
 from fundtrail.schemas import SNAPSHOT
-from fundtrail.storage.workspace import Workspace
+from fundtrail.storage.workspace import Workspace, materialize
 
-# Each feature takes few values, so any amount of history reduces to a small table of counts.
+# More of any feature makes an exit likelier. ``kept`` is the shares over the previous snapshot's.
 FEATURES = {
-    "sold_share": "round(1 - greatest(0, least(1, kept)), 2)",
-    "sold_share_root": "sqrt(round(1 - greatest(0, least(1, kept)), 2))",
-    "was_cut": "kept < 1",
-    "was_raised": "kept > 1",
-    "is_new": "prior_shares IS NULL",
+    "sold": "1 - greatest(0, least(1, kept))",
+    "sold_heavily": "sqrt(0.9 - greatest(0, least(0.9, kept)))",
+    "sold_heavily_before": "sqrt(0.9 - greatest(0, least(0.9, kept_before)))",
+    "not_added_to": "1 / greatest(1, kept)",
     "is_emptied": "shares = 0",
-    "counts_as_cash": "is_cash",
-    "log_gap_days": "round(log2(coalesce(datediff(as_of_date, previous_date), 1)))",
+    "is_invested": "NOT is_cash",
+    "log_weeks_apart": "log2(1 + zeroifnull(datediff(as_of_date, previous_date)) DIV 7)",
 }
+# A snapshot that was cut short looks like hundreds of exits at once. Keeping every weight positive
+# stops such accidents from turning a feature's meaning around.
+LEAST_WEIGHT = 0.01
 
 
 def exit_probabilities(holdings: DataFrame, cutoff: date) -> DataFrame:
@@ -37,40 +41,52 @@ def exit_probabilities(holdings: DataFrame, cutoff: date) -> DataFrame:
     ``exited`` is what happened: null in a fund's latest snapshot. A position whose next snapshot
     falls on or after the cutoff is not learned from, since its outcome was not known yet.
     """
-    log_odds = _fit(_with_features(holdings.where(F.col("as_of_date") < cutoff)))
-    return (
-        _with_features(holdings)
-        .where(F.col("as_of_date") >= cutoff)
-        .select(*SNAPSHOT, "ticker", (1 / (1 + F.exp(-log_odds))).alias("exit_probability"), "exited")
-    )
+    with Workspace(holdings.sparkSession) as work:
+        positions = work.stage(_with_features(holdings))
+        log_odds = _fit(positions.where(F.col("next_date") < cutoff), work)
+        probability = (1 / (1 + F.exp(-log_odds))).alias("exit_probability")
+        later = positions.where(F.col("as_of_date") >= cutoff)
+        return materialize(later.select(*SNAPSHOT, "ticker", probability, "exited"))
 
 
 def _with_features(holdings: DataFrame) -> DataFrame:
+    kept_before = F.when(F.isnull("prior_shares"), 1).otherwise(
+        F.lag("kept").over(position_timeline())
+    )
     return (
         position_history(flag_cash(holdings))
         .withColumn("kept", F.expr("coalesce(try_divide(shares, prior_shares), 1)"))
+        .withColumn("kept_before", kept_before)
         .selectExpr(
             *SNAPSHOT,
             "ticker",
+            "next_date",
             "if(next_date IS NULL, NULL, is_sold) AS exited",
             *(f"double({sql}) AS {name}" for name, sql in FEATURES.items()),
         )
     )
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The log odds of an exit, from a logistic regression on the counted examples."""
-    with Workspace(examples.sparkSession) as work:
-        counts = work.stage(examples.where("exited IS NOT NULL").groupBy("exited", *FEATURES).count())
-        n_cases, n_outcomes = counts.selectExpr("count(*)", "count(DISTINCT exited)").first()
-        if n_outcomes < 2:
-            # With nothing to learn from, exits are rare and follow large cuts.
-            return F.expr("6 * sold_share - 4")
-        cases = in_fixed_order(counts, n_cases, "exited", *FEATURES).select(
-            F.col("exited").cast("double").alias("label"),
-            array_to_vector(F.array(*FEATURES)).alias("features"),
-            "count",
-        )
-        model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(cases)
+def _fit(examples: DataFrame, work: Workspace) -> Column:
+    """The log odds of an exit, from a logistic regression.
+
+    Rounded features take few values, so any amount of history is first reduced, in one pass, to
+    a small table of counted cases that the optimiser then iterates over.
+    """
+    rounded = (F.round(name, 1).alias(name) for name in FEATURES)
+    counts = work.stage(examples.groupBy("exited", *rounded).count())
+    n_cases, n_outcomes = counts.selectExpr("count(*)", "size(collect_set(exited))").first()
+    if n_outcomes < 2:
+        # With nothing to learn from, exits are rare and follow large cuts.
+        return F.expr("6 * sold + not_added_to - 5")
+    cases = in_fixed_order(counts, n_cases, "exited", *FEATURES).select(
+        F.col("exited").cast("double").alias("label"),
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        "count",
+    )
+    floors = Matrices.dense(1, len(FEATURES), [LEAST_WEIGHT] * len(FEATURES))
+    model = LogisticRegression(
+        weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=floors
+    ).fit(cases)
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -7,13 +7,14 @@ clusters are then settled on the exact tickers by joins, with the centres as a t
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtrail.functions.amounts import stable_sum
 from fundtrail.functions.positions import is_cash
 from fundtrail.models.training import in_fixed_order
 from fundtrail.operators.joins import join_groups
@@ -23,6 +24,9 @@ from fundtrail.storage.workspace import Workspace, materialize
 HASHED_TICKERS = 2**16
 # Clusters count as settled when at most this share of funds is nearer to another one's mean.
 UNSETTLED_SHARE = 0.01
+# Portfolios overlap so little that a fund is nearest to whichever mean it is itself part of. The
+# first passes therefore use Hartigan's rule, which allows for the fund's own pull on each mean.
+HARTIGAN_PASSES = 4
 
 
 def style_clusters(holdings: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
@@ -30,17 +34,27 @@ def style_clusters(holdings: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     with Workspace(holdings.sparkSession) as work:
         vectors = work.stage(_unit_vectors(holdings))
         clusters = _first_clusters(vectors, k, seed, work)
-        while True:
-            placed = work.stage(_distances(vectors, clusters, work))
-            n_funds, n_unsettled = placed.selectExpr("count(*)", "count_if(nearest != cluster)").first()
-            if n_unsettled <= UNSETTLED_SHARE * n_funds:
-                return materialize(placed.select("fund", "cluster", "distance"))
-            clusters = placed.selectExpr("fund", "nearest AS cluster")
+        for n_passes in count():
+            by_hartigan = n_passes < HARTIGAN_PASSES
+            placed = work.stage(_place(vectors, clusters, by_hartigan, work))
+            unsettled, lasting = placed.selectExpr(
+                "zeroifnull(avg(int(best != cluster)))",
+                "collect_set(if(best = cluster, cluster, NULL))",
+            ).first()
+            if unsettled <= UNSETTLED_SHARE:
+                break
+            # Moving all at once could dissolve a cluster, so such a one keeps its members.
+            may_move = F.col("cluster").isin(lasting) if by_hartigan else F.lit(True)
+            moved = F.when(may_move, F.col("best")).otherwise(F.col("cluster"))
+            clusters = placed.select("fund", moved.alias("cluster"))
+        return materialize(placed.select("fund", "cluster", "distance"))
 
 
 def _unit_vectors(holdings: DataFrame) -> DataFrame:
     invested = latest_snapshots(holdings).where((F.col("market_value") > 0) & ~is_cash())
-    lengths = invested.groupBy("fund").agg(F.expr("sqrt(sum(market_value * market_value)) AS length"))
+    lengths = invested.groupBy("fund").agg(
+        F.expr("sqrt(sum(market_value * market_value)) AS length")
+    )
     return join_groups(invested, lengths, ["fund"]).selectExpr(
         "fund", "ticker", "market_value / length AS x"
     )
@@ -51,14 +65,19 @@ def _first_clusters(vectors: DataFrame, k: int, seed: int, work: Workspace) -> D
     n_funds, differ = hashed.selectExpr("count(*)", "min(digest) < max(digest)").first()
     if not differ or k < 2:
         return hashed.selectExpr("fund", "0 AS cluster")
-    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(in_fixed_order(hashed, n_funds, "fund"))
+    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(
+        in_fixed_order(hashed, n_funds, "fund")
+    )
     return work.stage(model.transform(hashed).select("fund", "cluster"))
 
 
 def _hashed(vectors: DataFrame) -> DataFrame:
-    """One sparse ML vector per fund. Spark SQL has no constructor for it, but reads it from JSON."""
-    sparse = F.expr(
-        f"named_struct('type', 0, 'size', {HASHED_TICKERS}, 'indices', slots.slot, 'values', slots.x)"
+    """One sparse ML vector per fund, which Spark SQL can only construct from JSON."""
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(HASHED_TICKERS).alias("size"),
+        F.col("slots.slot").alias("indices"),
+        F.col("slots.x").alias("values"),
     )
     as_json = F.to_json(F.struct(sparse.alias("features")))
     features = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
@@ -71,29 +90,38 @@ def _hashed(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _distances(vectors: DataFrame, clusters: DataFrame, work: Workspace) -> DataFrame:
-    """Each fund's ``distance`` to its own cluster's mean, and the ``nearest`` cluster."""
-    sizes = dict(clusters.groupBy("cluster").count().collect()) or {0: 1}
+def _place(
+    vectors: DataFrame, clusters: DataFrame, by_hartigan: bool, work: Workspace
+) -> DataFrame:
+    """Each fund's ``distance`` to its own cluster's mean, and the ``best`` cluster for it."""
+    sizes = dict(sorted(clusters.groupBy("cluster").count().collect())) or {0: 1}
+    members = join_groups(vectors, clusters, ["fund"])
     means = work.stage(
-        join_groups(vectors, clusters, ["fund"])
-        .groupBy("ticker")
-        .agg(*(F.expr(f"sum(if(cluster = {c}, x, 0)) / {n} AS mean_{c}") for c, n in sizes.items()))
+        members.groupBy("ticker").agg(
+            *(F.expr(f"sum(if(cluster = {c}, x, 0)) / {n} AS mean_{c}") for c, n in sizes.items())
+        )
     )
     squares = means.selectExpr(*(f"zeroifnull(sum(mean_{c} * mean_{c}))" for c in sizes)).first()
-    # |x - m|^2 = 1 - 2 x.m + |m|^2. Rounding hides the order of the sums, and a tie stays put.
-    options = ", ".join(
-        f"""named_struct('distance', round(abs(1 - 2 * sum(x * mean_{c}) + {square!r}D), 10),
-                         'is_move', cluster != {c}, 'cluster', {c})"""
+    # |x - m|^2 = 1 - 2 x.m + |m|^2. Rounding hides the order of the sums.
+    distances = (
+        F.expr(f"round(abs(1 - 2 * sum(x * mean_{c}) + {square!r}D), 10) AS to_{c}")
         for c, square in zip(sizes, squares)
     )
+
+    def option(c: int, n: int) -> str:
+        pull = f"if(cluster = {c}, {n} / {max(n - 1, 1)}, {n} / {n + 1})" if by_hartigan else "1"
+        return f"named_struct('cost', {pull} * to_{c}, 'is_move', cluster != {c}, 'cluster', {c})"
+
+    own = " ".join(f"WHEN {c} THEN to_{c}" for c in sizes)
+    options = ", ".join(option(c, n) for c, n in sizes.items())
     return (
-        join_groups(join_groups(vectors, means, ["ticker"]), clusters, ["fund"])
+        join_groups(members, means, ["ticker"])
         .groupBy("fund", "cluster")
-        .agg(F.expr(f"array({options}) AS options"))
+        .agg(*distances)
         .selectExpr(
             "fund",
             "cluster",
-            "filter(options, option -> NOT option.is_move)[0].distance AS distance",
-            "array_min(options).cluster AS nearest",
+            f"CASE cluster {own} END AS distance",
+            f"array_min(array({options})).cluster AS best",
         )
     )

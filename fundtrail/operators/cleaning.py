@@ -83,7 +83,10 @@ def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
         )
         .selectExpr(
             "*",
-            *(f"if(total_value != 0, {name}_imputing, {name}_as_supplied) AS {name}" for name in counts),
+            *(
+                f"if(total_value != 0, {name}_imputing, {name}_as_supplied) AS {name}"
+                for name in counts
+            ),
         )
     )
     return tallied.selectExpr(

@@ -46,7 +46,7 @@ def pick_tables(tables: DataFrame) -> DataFrame:
 
 
 def resolve_aliases(tables: DataFrame) -> DataFrame:
-    """Add the header ``keys``, each ``<field>_col`` and the required fields that are ``missing``."""
+    """Add the header ``keys``, each ``<field>_col`` and the ``missing`` required fields."""
     keyed = tables.withColumn("keys", headers.usable_keys(F.col("headers")))
     located = with_once(keyed, headers.field_columns(F.col("keys")))
     return located.withColumn("missing", headers.missing_fields())

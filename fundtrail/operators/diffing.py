@@ -52,7 +52,8 @@ def position_history(holdings: DataFrame) -> DataFrame:
     history = position_timeline()
     was_held = F.lag("as_of_date").over(history) == F.col("previous_date")
     prior = {
-        f"prior_{field}": F.when(was_held, F.lag(field).over(history)) for field in ("name", *AMOUNTS)
+        f"prior_{field}": F.when(was_held, F.lag(field).over(history))
+        for field in ("name", *AMOUNTS)
     }
     is_sold = ~F.lead("as_of_date").over(history).eqNullSafe(F.col("next_date"))
     dated = join_groups(holdings, snapshot_calendar(holdings), SNAPSHOT)

@@ -81,7 +81,9 @@ def settle_flows(flows: DataFrame, work: Workspace) -> DataFrame:
     """
     flows = work.stage(flows.withColumn("is_growing", F.lit(True)))
     while all(flows.selectExpr("any(NOT is_settled)", "any(is_settled AND is_growing)").first()):
-        moving = flows.where("NOT is_settled").selectExpr("source", "target AS via", "share AS sent")
+        moving = flows.where("NOT is_settled").selectExpr(
+            "source", "target AS via", "share AS sent"
+        )
         arrived = join_groups(moving, flows.withColumnRenamed("source", "via"), ["via"]).selectExpr(
             "source", "target", "is_settled", "sent * share AS share", "true AS is_new"
         )

@@ -96,6 +96,7 @@ def load_succession(snapshot_loads: DataFrame) -> DataFrame:
     loads = snapshot_loads.groupBy("load_id", *SNAPSHOT).agg(
         F.count_distinct("ticker").alias("n_rows")
     )
-    return with_previous(loads, SNAPSHOT, [F.desc("load_id")], {"replaced_by": "load_id"}).selectExpr(
+    linked = with_previous(loads, SNAPSHOT, [F.desc("load_id")], {"replaced_by": "load_id"})
+    return linked.selectExpr(
         *loads.columns, "if(replaced_by IS NULL, 'loaded', 'superseded') AS outcome", "replaced_by"
     )

@@ -70,7 +70,9 @@ def with_previous(
 def group_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's ``n_rows`` and the exact ``median`` of ``value``, which must not be null."""
     if _fits_one_task(rows, group):
-        return rows.groupBy(*group).agg(F.count("*").alias("n_rows"), F.median(value).alias("median"))
+        return rows.groupBy(*group).agg(
+            F.count("*").alias("n_rows"), F.median(value).alias("median")
+        )
     numbered = _number_by_range(rows.select(*group, value), group, [value], "place")
     sizes = rows.groupBy(*group).agg(F.count("*").alias("n_rows"))
     return (

@@ -43,7 +43,9 @@ def similar_groups(members: DataFrame, threshold: Fraction, work: Workspace) ->
     links = copies.selectExpr("fund AS a", "original AS b")
     if largest_group(prefixes.where("is_indexed"), ["ticker"]) > BLOCK_ROWS:
         spokes = _as_edges(_verified(_hub_candidates(prefixes), members, threshold))
-        known = work.stage(connected_components(spokes, work).selectExpr("node AS fund", "component"))
+        known = work.stage(
+            connected_components(spokes, work).selectExpr("node AS fund", "component")
+        )
         links = links.unionByName(known.toDF("a", "b"))
         candidates = _candidates_across(prefixes, known, threshold)
     else:
@@ -64,7 +66,9 @@ def likely_similar_pairs(
     # Hashing the scope too keeps a pair from being missed in all scopes alike.
     hashed = members.withColumn("token", F.xxhash64(*scope, "ticker"))
     bands = (
-        ", ".join(f"min(xxhash64({band * HASHES_PER_BAND + at}, token))" for at in range(HASHES_PER_BAND))
+        ", ".join(
+            f"min(xxhash64({band * HASHES_PER_BAND + at}, token))" for at in range(HASHES_PER_BAND)
+        )
         for band in range(BANDS)
     )
     buckets = F.array(*(F.expr(f"xxhash64({minima})") for minima in bands)).alias("buckets")
@@ -130,7 +134,11 @@ def _prefixes(members: DataFrame, copies: DataFrame, threshold: Fraction) -> Dat
     holders = held.groupBy("ticker").agg(F.count("*").alias("n_holders"))
     largest = copies.agg(F.max("size")).first()[0] or 0
     ranked = number_rows(
-        join_groups(held, holders, ["ticker"]), ["fund"], [F.desc("n_holders"), "ticker"], "rest", largest
+        join_groups(held, holders, ["ticker"]),
+        ["fund"],
+        [F.desc("n_holders"), "ticker"],
+        "rest",
+        largest,
     )
     p, q = threshold.as_integer_ratio()
     return ranked.where(f"rest * {q} >= size * {p}").selectExpr(
@@ -177,7 +185,9 @@ def _verified(
         offered.join(held_b, [*scope, "fund_b", "ticker"])
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr(*scope, "fund_a", "fund_b", "n_shared", "size_a + size_b - n_shared AS n_either")
+        .selectExpr(
+            *scope, "fund_a", "fund_b", "n_shared", "size_a + size_b - n_shared AS n_either"
+        )
         .where(f"n_shared * {q} >= n_either * {p}")
     )
 
@@ -189,8 +199,10 @@ def _sizes_allow(threshold: Fraction) -> str:
 
 
 def _prefixes_allow(threshold: Fraction) -> str:
+    """``_sizes_allow``, and enough tickers left on both sides to reach the required overlap."""
     p, q = threshold.as_integer_ratio()
-    return f"{_sizes_allow(threshold)} AND least(rest_a, rest_b) * {p + q} >= (size_a + size_b) * {p}"
+    enough_left = f"least(rest_a, rest_b) * {p + q} >= (size_a + size_b) * {p}"
+    return f"{_sizes_allow(threshold)} AND {enough_left}"
 
 
 def _index_and_probes(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:

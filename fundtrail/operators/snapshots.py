@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtrail.functions.amounts import stable_sum
-from fundtrail.operators.joins import keep_greatest
+from fundtrail.operators.joins import join_groups
 from fundtrail.schemas import SNAPSHOT
+from fundtrail.storage.workspace import materialize
 
 
 def fund_timeline() -> WindowSpec:
@@ -32,8 +33,13 @@ def scan_snapshot(holdings: DataFrame, as_of_date: date, fund: str | None = None
 
 
 def latest_snapshots(holdings: DataFrame) -> DataFrame:
-    """The positions of each fund's newest snapshot, however old that is."""
-    return keep_greatest(holdings, ["fund"], "as_of_date")
+    """The positions of each fund's newest snapshot, however old that is.
+
+    The funds' dates are staged first. Spark then knows their size, and as long as it may broadcast
+    them the history is filtered where it is read instead of being shuffled.
+    """
+    newest = materialize(holdings.groupBy("fund").agg(F.max("as_of_date").alias("as_of_date")))
+    return join_groups(holdings, newest, SNAPSHOT, "left_semi")
 
 
 def snapshot_calendar(holdings: DataFrame) -> DataFrame:

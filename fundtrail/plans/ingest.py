@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators.loads import Intake, load_report, newest_loads, rank_loads
-from fundtrail.schemas import SNAPSHOT
 from fundtrail.sources import archive, captures, feeds, file_tree
 from fundtrail.sources.raw_tables import raw_table_intake
 from fundtrail.storage.outputs import publish
@@ -81,7 +80,10 @@ def backfill(
 
 
 def ingest_feed(
-    feed_lines: DataFrame, tracked: DataFrame | None, store: SnapshotStore | None, report_location: str
+    feed_lines: DataFrame,
+    tracked: DataFrame | None,
+    store: SnapshotStore | None,
+    report_location: str,
 ) -> IngestResult:
     """Split feed deliveries into the snapshots of the funds in ``tracked``, or of all funds.
 

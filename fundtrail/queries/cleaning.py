@@ -34,7 +34,9 @@ def drop_junk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied or filled weight of every complete line."""
-    return _complete_lines(spark, data_dir).select(*LINE, "fund", "market_value", "weight", "imputed")
+    return _complete_lines(spark, data_dir).select(
+        *LINE, "fund", "market_value", "weight", "imputed"
+    )
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from fundtrail.schemas import PAIR, SNAPSHOT
 from fundtrail.sources.tables import read_table, read_tables
 
 
-def scan_snapshot(spark: SparkSession, data_dir: str, as_of_date: date = date(2024, 5, 31)) -> DataFrame:
+def scan_snapshot(
+    spark: SparkSession, data_dir: str, as_of_date: date = date(2024, 5, 31)
+) -> DataFrame:
     """All funds' positions on exactly one date."""
     return snapshots.scan_snapshot(read_table(spark, data_dir, "holdings"), as_of_date)
 
@@ -36,7 +38,9 @@ def flag_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*SNAPSHOT, "ticker", "is_cash")
 
 
-def flag_tickers(spark: SparkSession, data_dir: str, tickers: Sequence[str] = ("zweep",)) -> DataFrame:
+def flag_tickers(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] = ("zweep",)
+) -> DataFrame:
     """Whether each stored position is one of ``tickers``, by default the sweep fund."""
     flagged = diffing.flag_tickers(read_table(spark, data_dir, "holdings"), tickers)
     return flagged.select(*SNAPSHOT, "ticker", "is_listed")

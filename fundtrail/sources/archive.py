@@ -69,7 +69,7 @@ def detect_header_rows(files: DataFrame) -> DataFrame:
 
 
 def scan_csv(files: DataFrame) -> DataFrame:
-    """One row per record of every CSV file, header first; an unreadable file gives one error row."""
+    """One row per CSV record, header first; an unreadable file gives one error row."""
     return (
         spread(files.where(_has_extension(*CSV_EXTENSIONS)))
         .select("file_path", _csv_table(F.col("content")).alias("table"))
@@ -115,7 +115,7 @@ def file_documents(files: DataFrame, date_override: date | None = None) -> DataF
             }
         )
     )
-    as_of_date = F.lit(date_override) if date_override else F.coalesce(_filename_date(), content_date())
+    as_of_date = F.coalesce(F.lit(date_override), _filename_date(), content_date())
     error = F.expr(
         """CASE WHEN rows IS NULL THEN 'unreadable'
                 WHEN size(rows) = 0 THEN 'no_rows'

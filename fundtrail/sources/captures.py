@@ -40,12 +40,16 @@ def extract_csv_links(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """Each run's first CSV link, as written (``href``) and as an absolute ``csv_url``."""
     links = pages(captures).select("capture_id", _csv_href(F.col("body")).alias("href"))
     csv_url = resolve_url(F.col("page_url"), F.col("href"))
-    return runs.join(links, "capture_id", "left").select("capture_id", "href", csv_url.alias("csv_url"))
+    return runs.join(links, "capture_id", "left").select(
+        "capture_id", "href", csv_url.alias("csv_url")
+    )
 
 
 def extract_funds(runs: DataFrame, captures: DataFrame, variable: str = FUND_VARIABLE) -> DataFrame:
     """The fund that each run's page names in its script, else the run's default."""
-    named = pages(captures).select("capture_id", _named_fund(F.col("body"), variable).alias("named"))
+    named = pages(captures).select(
+        "capture_id", _named_fund(F.col("body"), variable).alias("named")
+    )
     return runs.join(named, "capture_id", "left").select(
         "capture_id", _fund().alias("fund"), F.isnotnull("named").alias("from_page")
     )
@@ -77,7 +81,9 @@ def scan_html_tables(captures: DataFrame) -> DataFrame:
     )
 
 
-def choose_sources(runs: DataFrame, captures: DataFrame, variable: str = FUND_VARIABLE) -> DataFrame:
+def choose_sources(
+    runs: DataFrame, captures: DataFrame, variable: str = FUND_VARIABLE
+) -> DataFrame:
     """Add each run's ``fund`` and either its ``source`` or its ``error``.
 
     A linked CSV is final, even if its download failed. Without a link the feed is used if it has
@@ -114,7 +120,9 @@ def run_documents(
     source = F.col("source")
     table = (
         F.when(source == "linked_csv", bind(_csv_body("linked_csv_body"), _split_header))
-        .when(source == "feed", _table(single_row_headers(F.expr("get(feed, 0)")), F.col("feed_rows")))
+        .when(
+            source == "feed", _table(single_row_headers(F.expr("get(feed, 0)")), F.col("feed_rows"))
+        )
         .when(source == "page", _positions_table(F.col("page_tables")))
     )
     tables = (
@@ -201,7 +209,9 @@ def _csv_body(name: str) -> Column:
 
 def _page_tables(html: Column) -> Column:
     """Only pages that mention a table reach Python."""
-    return decoded_by(html_cells.read_tables, html_cells.TABLES, F.when(html.rlike("(?i)<table"), html))
+    return decoded_by(
+        html_cells.read_tables, html_cells.TABLES, F.when(html.rlike("(?i)<table"), html)
+    )
 
 
 def _table(headers: Column, rows: Column) -> Column:

@@ -74,7 +74,9 @@ def document_intake(documents: DataFrame, kind: LoadKind, work: Workspace) -> In
     """
     about = [*kind.labels, "as_of_date", "error"]
     lines = documents.selectExpr(
-        *about, *FIELD_COLUMNS, "posexplode_outer(if(error IS NULL, rows, NULL)) AS (line_no, cells)"
+        *about,
+        *FIELD_COLUMNS,
+        "posexplode_outer(if(error IS NULL, rows, NULL)) AS (line_no, cells)",
     ).selectExpr(*about, "line_no", *(f"get(cells, {field}_col) AS {field}" for field in FIELDS))
     lines = work.stage(cleaning.parse_lines(lines))
     return Intake(kind, lines, work.stage(judge_loads(cleaning.validate_loads(lines, about), kind)))

@@ -29,7 +29,9 @@ def as_lines(feed_lines: DataFrame) -> DataFrame:
         feed_lines.distinct()
         .withColumn("fund", F.upper(null_if_missing(F.col("account"))))
         .drop("account")
-        .withColumnsRenamed({"stock_ticker": "ticker", "security_name": "name", "weightings": "weight"})
+        .withColumnsRenamed(
+            {"stock_ticker": "ticker", "security_name": "name", "weightings": "weight"}
+        )
     )
 
 

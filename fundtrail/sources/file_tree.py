@@ -34,7 +34,9 @@ def read_files(
     return loadable_files(_as_files(found, root, fund), recursive)
 
 
-def stream_files(spark: SparkSession, path: str, fund: str | None = None, **options: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, fund: str | None = None, **options: str
+) -> DataFrame:
     """The files that arrive under a folder, as a stream. A file edited in place is not new."""
     root = Folder(spark, path).qualified()
     options = _tree_options() | FILES_OF_ANY_AGE | options
@@ -58,7 +60,9 @@ def _literal(path: str) -> str:
 
 def _with_empty_files(found: DataFrame) -> DataFrame:
     """Add the files of zero bytes, which Spark lists but does not read, so they get reported."""
-    listed = found.sparkSession.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
+    listed = found.sparkSession.createDataFrame(
+        [(uri,) for uri in found.inputFiles()], "uri string"
+    )
     empty = (
         listed.selectExpr("url_decode(replace(replace(uri, '+', '%2B'), ':///', ':/')) AS path")
         .join(found.select("path"), "path", "left_anti")

@@ -21,7 +21,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table's files as a stream. ``options`` such as ``maxBytesPerTrigger`` size its batches."""
+    """The table's files as a stream, with reader ``options`` such as ``maxBytesPerTrigger``."""
     # A file stream takes a folder or a pattern; the braces make a pattern of a single file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLES[name]).options(**(FILES_OF_ANY_AGE | options))

@@ -14,9 +14,9 @@ from fundtrail.operators.joins import join_groups, keep_greatest, within_range_o
 from fundtrail.operators.loads import Intake
 from fundtrail.schemas import SNAPSHOT
 from fundtrail.sources import feeds
-from fundtrail.storage.keyed_table import KeyedTable, Partitioning
+from fundtrail.storage.keyed_table import Partitioning
 from fundtrail.storage.store import SnapshotStore
-from fundtrail.storage.workspace import Workspace
+from fundtrail.storage.workspace import Workspace, materialize
 from fundtrail.streaming.batches import StreamHome
 
 DELIVERY_PROVENANCE = "delivery_id bigint"
@@ -29,12 +29,11 @@ def ingest_feed(
 ) -> StreamingQuery:
     """Load the funds in ``tracked``, or all. The highest good ``delivery_id`` of a date wins."""
     store = SnapshotStore(home.spark, store_path, DELIVERY_PROVENANCE)
-    ledger = KeyedTable(
-        home.spark, f"{home.path}/good_loads", GOOD_LOADS, SNAPSHOT, Partitioning.by_month("as_of_date")
-    )
+    ledger = home.table("good_loads", GOOD_LOADS, SNAPSHOT, Partitioning.by_month("as_of_date"))
+    funds = None if tracked is None else materialize(tracked.select("fund").distinct())
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        arrived = feeds.load_lines(batch, tracked)
+        arrived = feeds.load_lines(batch, funds)
         touched = work.stage(home.log("lines", arrived, batch_id).select(*feeds.LOAD).distinct())
         logged = home.read_log("lines", arrived.schema)
 

@@ -58,7 +58,9 @@ def ingest_runs(
     return home.start(runs, apply)
 
 
-def replace_snapshots(snapshot_loads: DataFrame, store_path: str, home: StreamHome) -> StreamingQuery:
+def replace_snapshots(
+    snapshot_loads: DataFrame, store_path: str, home: StreamHome
+) -> StreamingQuery:
     """Upsert validated loads whose rows may come twice, late, or in different batches."""
     store = SnapshotStore(home.spark, store_path, LOAD_PROVENANCE)
 

@@ -100,7 +100,7 @@ def latest_changes(home: StreamHome) -> KeyedTable:
 
 
 def track_latest_changes(snapshot_loads: DataFrame, home: StreamHome) -> StreamingQuery:
-    """Maintain ``latest_changes``. An older date never returns, so two per fund are all it keeps."""
+    """Maintain ``latest_changes``. Older dates never matter again, so it keeps two per fund."""
     recent = home.table("recent", f"{HOLDINGS}, load_id bigint", ["fund"])
     changes = latest_changes(home)
 

@@ -64,9 +64,14 @@ def workbook_sheets(content: bytes) -> list[tuple[int, str, list[list]]] | None:
         return None
     package = zipfile.ZipFile(io.BytesIO(content))
     parts = {name: package.read(name).decode() for name in package.namelist()}
-    strings = [_markup_text(s) for s in re.findall("(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))]
+    strings = [
+        _markup_text(s)
+        for s in re.findall("(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))
+    ]
     formats = re.findall(r'numFmtId="(\d+)"', parts["xl/styles.xml"].split("<cellXfs")[1])
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    targets = dict(
+        re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])
+    )
 
     def value(attributes: str, inner: str) -> str:
         text = _markup_text(re.sub("<f>.*?</f>", "", inner))
@@ -78,15 +83,22 @@ def workbook_sheets(content: bytes) -> list[tuple[int, str, list[list]]] | None:
         return text
 
     sheets = []
-    for at, (name, link) in enumerate(re.findall(r'name="(.*?)".*?r:id="(\w+)"', parts["xl/workbook.xml"])):
+    for at, (name, link) in enumerate(
+        re.findall(r'name="(.*?)".*?r:id="(\w+)"', parts["xl/workbook.xml"])
+    ):
         rows = [
-            {ord(c) - 65: value(a, inner) for c, a, inner in re.findall(r'(?s)<c r="(\w)\d+"(.*?)>(.*?)</c>', row)}
+            {
+                ord(c) - 65: value(a, inner)
+                for c, a, inner in re.findall(r'(?s)<c r="(\w)\d+"(.*?)>(.*?)</c>', row)
+            }
             for row in parts[f"xl/{targets[link]}"].split("<row")
         ]
         rows = list(filter(None, ({c: text for c, text in row.items() if text} for row in rows)))
         if len(rows) > 1:
             columns = range(max(map(max, rows)) + 1)
-            sheets.append((at, html.unescape(name), [[row.get(c) for c in columns] for row in rows]))
+            sheets.append(
+                (at, html.unescape(name), [[row.get(c) for c in columns] for row in rows])
+            )
     return sheets
 
 
@@ -102,7 +114,9 @@ def page_tables(page: str | None) -> list[list[tuple[bool, list]]]:
                 x = min(x for x in range(99) if (y, x) not in grid)
                 text = " ".join(_markup_text(re.sub("(?i)<br/?>", " ", inner)).split()) or None
                 for down in range(spans.get("row", 1)):
-                    grid.update({(y + down, x + right): text for right in range(spans.get("col", 1))})
+                    grid.update(
+                        {(y + down, x + right): text for right in range(spans.get("col", 1))}
+                    )
             if "</thead>" in markup.lower():
                 is_header = row.start() < markup.lower().index("</thead>")
             else:
@@ -163,7 +177,9 @@ def run_load(run: tuple, fund: str, responses: dict[str, str | None]) -> Load:
     if load.error:
         return load
     keys, rows = _pick([(_keys(head), body) for head, body in tables])
-    return _cleaned(load, keys, rows, date_override or _stated_date(keys, rows) or started_at.date())
+    return _cleaned(
+        load, keys, rows, date_override or _stated_date(keys, rows) or started_at.date()
+    )
 
 
 def winners(loads: list[Load]) -> dict[tuple, Load]:
@@ -210,7 +226,9 @@ def _keys(header_rows: list[list]) -> dict[str, int]:
     width = max(map(len, header_rows), default=0)
     levels = [[row[at] for row in header_rows if at < len(row)] for at in range(width)]
     headers = [" ".join(c for c in cells if c not in (None, "nan")).strip() for cells in levels]
-    return {"".join(re.findall("[a-z0-9]", h.lower())): headers.index(h) for h in dict.fromkeys(headers)}
+    return {
+        "".join(re.findall("[a-z0-9]", h.lower())): headers.index(h) for h in dict.fromkeys(headers)
+    }
 
 
 def _pick(tables: list[tuple[dict, list]]) -> tuple[dict, list]:
@@ -241,7 +259,9 @@ def _amount(cell: str | None) -> Decimal | None:
 def _cleaned(load: Load, keys: dict[str, int], rows: list[list], as_of_date: date) -> Load:
     loose = [key for key in keys if re.search("weight", key) and not re.search("average|avg", key)]
     choices = {**FIELD_ALIASES, "weight": FIELD_ALIASES["weight"] + loose}.values()
-    columns = [next((keys[alias] for alias in aliases if alias in keys), None) for aliases in choices]
+    columns = [
+        next((keys[alias] for alias in aliases if alias in keys), None) for aliases in choices
+    ]
     if None in columns[:4]:
         load.error = "missing_columns"
         return load
@@ -252,7 +272,15 @@ def _cleaned(load: Load, keys: dict[str, int], rows: list[list], as_of_date: dat
     lines = [line for line in lines if line[0] not in ("", "NAN", "TOTAL")]
     total = sum(line[3] or 0 for line in lines)
     complete = [
-        (ticker, (name, float(shares), float(value), float(100 * value / total if weight is None else weight)))
+        (
+            ticker,
+            (
+                name,
+                float(shares),
+                float(value),
+                float(100 * value / total if weight is None else weight),
+            ),
+        )
         for ticker, name, shares, value, weight in lines
         if None not in (shares, value) and (total or weight is not None)
     ]

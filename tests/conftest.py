@@ -27,7 +27,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Hundreds of tiny queries spend their time compiling, so compile fast and only once.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -21,10 +21,14 @@ TICKERS = ["X", "x", "Y Z", "007", "A", "B", "C", "CASH", "ZWEEP", "P", "Q", "
 NAMES = ["Alpha", "Alpha", "ALPHA", "Beta", "nan", "Cashmere Mills", "Ω"]
 DAYS = [2, 31, 32, 61, 122, 145, 152, 171, 172, 175]
 
-TICKER_CELLS = ["X", " x ", "\xa0y\t", "Z", "Q", "007", "straße", "Total", "TOTALS", "NA", " nan", "", None]
+TICKER_CELLS = [
+    "X", " x ", "\xa0y\t", "Z", "Q", "007", "straße", "Total", "TOTALS", "NA", " nan", "", None
+]
 NAME_CELLS = [*["Alpha", " Beta, Inc ", 'Two\n"lines"', "N/A", " N/A", None] * 5, " \t"]
 AMOUNT_CELLS = [
-    *["100", "$1,234.50", "(100)", "0.1", "0.2", "-0.3", "5.", ".5", "1e3", "0", "$ 5", "5.25%"] * 2,
+    *[
+        "100", "$1,234.50", "(100)", "0.1", "0.2", "-0.3", "5.", ".5", "1e3", "0", "$ 5", "5.25%"
+    ] * 2,
     *["(-5)", "($ 5)", "12d", "1_000", "inf", "1e999", "１２", "--", "n/a", "", None],
 ]
 DATE_CELLS = [
@@ -79,8 +83,12 @@ def _positions(pick: Random) -> list[tuple]:
 
 
 def _holdings(pick: Random) -> list[tuple]:
-    snapshots = {(f, day(n)): _positions(pick) for f in FUNDS for n in pick.sample(DAYS, pick.randint(2, 9))}
-    snapshots["A", day(176)] = snapshots["A", day(177)] = snapshots["TWIN", day(177)] = _positions(pick)
+    snapshots = {
+        (f, day(n)): _positions(pick) for f in FUNDS for n in pick.sample(DAYS, pick.randint(2, 9))
+    }
+    snapshots["A", day(176)] = snapshots["A", day(177)] = snapshots["TWIN", day(177)] = _positions(
+        pick
+    )
     snapshots["LIQUID", day(2)] = [("CASH", "Cash", 1.0, 0.0, 100.0)]
     return [(*snapshot, *position) for snapshot, held in snapshots.items() for position in held]
 
@@ -90,7 +98,12 @@ def _snapshot_loads(pick: Random) -> list[tuple]:
     for load_id in pick.sample(range(-5, 60), 30):
         snapshot = pick.choice([*FUNDS[:4], "NEW"]), day(pick.choice([1, 31, 152, 177, 180]))
         rows += [
-            (load_id, at(pick.choice([181, 183]), pick.choice([0, 23]), pick.choice([0, 59])), *snapshot, *held)
+            (
+                load_id,
+                at(pick.choice([181, 183]), pick.choice([0, 23]), pick.choice([0, 59])),
+                *snapshot,
+                *held,
+            )
             for held in _positions(pick)
         ]
     return rows + pick.choices(rows, k=30)
@@ -98,14 +111,19 @@ def _snapshot_loads(pick: Random) -> list[tuple]:
 
 def _feed_lines(pick: Random) -> list[tuple]:
     accounts = ["A", "a", "B", "B", "é", " A", "UNKNOWN", "N/A", None]
-    cells = [DATE_CELLS, accounts, TICKER_CELLS, NAME_CELLS, AMOUNT_CELLS, AMOUNT_CELLS, ["5%", None]]
+    cells = [
+        DATE_CELLS, accounts, TICKER_CELLS, NAME_CELLS, AMOUNT_CELLS, AMOUNT_CELLS, ["5%", None]
+    ]
     rows = [
         (delivery_id, line_no, at(pick.choice([2, 31])), *map(pick.choice, cells))
         for delivery_id in range(12)
         for line_no in pick.sample(range(-3, 10**12), 30)
     ]
     cancelling = [("0.1", None), ("0.2", "7"), ("(0.3)", None)]
-    rows += [(50, n, at(61), None, "A", f"T{n}", "Alpha", "1", *sums) for n, sums in enumerate(cancelling)]
+    rows += [
+        (50, n, at(61), None, "A", f"T{n}", "Alpha", "1", *sums)
+        for n, sums in enumerate(cancelling)
+    ]
     return rows + pick.choices(rows, k=60)
 
 
@@ -122,22 +140,33 @@ def _csv_text(pick: Random, grid: list[list]) -> str:
     text = io.StringIO()
     csv.writer(text, quoting=pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(grid)
     ending = pick.choice(["\r\n", "\n", "\r", "\n\n"])
-    return text.getvalue().replace("\r\n", ending) + pick.choice([*[""] * 12, " ", '"open', "," * 20])
+    return text.getvalue().replace("\r\n", ending) + pick.choice(
+        [*[""] * 12, " ", '"open', "," * 20]
+    )
 
 
 def _archive_files(pick: Random) -> list[tuple]:
-    files = {"A/empty.csv": b"", "A/latin_2024-01-02.csv": b"Ticker\n\xe9", "A/old.xls": b"\xd0\xcf"}
+    files = {
+        "A/empty.csv": b"", "A/latin_2024-01-02.csv": b"Ticker\n\xe9", "A/old.xls": b"\xd0\xcf"
+    }
     files |= {"A/.csv": b"a", "A/copy.csv.bak": b"a", "A/blank.xlsx": workbook({"Sheet": []})}
     stems = ["x_2024-01-02", "X 01_02-2024", "x_2024-13-40_01-31-2024", "x_20240102", "a.b"]
     for _ in range(90):
-        path = f"{pick.choice(FUNDS[2:5])}/{pick.choice(['', '', '2024/', '2024-fixes/'])}{pick.choice(stems)}"
+        subfolder = pick.choice(["", "", "2024/", "2024-fixes/"])
+        path = f"{pick.choice(FUNDS[2:5])}/{subfolder}{pick.choice(stems)}"
         if pick.random() < 0.3:
             sheets = {"Notes": [["Note"], ["text"]], "P & L": _grid(pick), "Old": _grid(pick)}
             files[f"{path}.{pick.choice(['xlsx', 'XLSM'])}"] = workbook(sheets)
         else:
-            title = pick.choice(["", "", "\ufeff", '\ufeffTitle "\n\n', "Tick'er names, by market\r"])
-            files[f"{path}.{pick.choice(['csv', 'Csv'])}"] = (title + _csv_text(pick, _grid(pick))).encode()
-    return [(path, path.split("/")[0], at(pick.choice(DAYS[:3])), data) for path, data in files.items()]
+            title = pick.choice(
+                ["", "", "\ufeff", '\ufeffTitle "\n\n', "Tick'er names, by market\r"]
+            )
+            files[f"{path}.{pick.choice(['csv', 'Csv'])}"] = (
+                title + _csv_text(pick, _grid(pick))
+            ).encode()
+    return [
+        (path, path.split("/")[0], at(pick.choice(DAYS[:3])), data) for path, data in files.items()
+    ]
 
 
 def _page(pick: Random) -> str:
@@ -146,22 +175,35 @@ def _page(pick: Random) -> str:
         rows = ("".join(f"<{t}>{html.escape(c or '')}" for c in row) for t, row in zip(tags, grid))
         return f"<TABLE><tr>{'<tr>'.join(rows)}</TABLE>"
 
-    script = pick.choice(["", "var FundName\n= ' b '", 'FundName=" "; FundName="C"', "fundname='C'"])
-    link = pick.choice([*[""] * 4, "href='.csv'", 'HREF="../f.CSV?a=1&amp;b#c"', "href='//h/?f=a.csv'"])
+    script = pick.choice(
+        ["", "var FundName\n= ' b '", 'FundName=" "; FundName="C"', "fundname='C'"]
+    )
+    link = pick.choice(
+        [*[""] * 4, "href='.csv'", 'HREF="../f.CSV?a=1&amp;b#c"', "href='//h/?f=a.csv'"]
+    )
     tables = pick.choice([[], [_grid(pick)], [[["Fact"], ["NAV"]], _grid(pick)]])
-    return f"<script>{script}</script><!-- {table([['Ticker']])} --><a {link}>{''.join(map(table, tables))}"
+    start = f"<script>{script}</script><!-- {table([['Ticker']])} --><a {link}>"
+    return start + "".join(map(table, tables))
 
 
 def _feed(pick: Random) -> str:
     header, *rows = _grid(pick)
     account = pick.choice(["Account", "Account", "Fund Ticker", "account"])
-    return _csv_text(pick, [[account, *header], *([pick.choice(["A", "b", " A", ""]), *r] for r in rows)])
+    return _csv_text(
+        pick, [[account, *header], *([pick.choice(["A", "b", " A", ""]), *r] for r in rows)]
+    )
 
 
 def _collection(pick: Random) -> tuple[list[tuple], list[tuple]]:
     urls = ["https://a.example/f/holdings/", "https://b.example/x.html?tab=1", "https://c.example"]
     runs = [
-        (n, at(pick.choice(DAYS[:3])), pick.choice(urls), pick.choice("aB"), pick.choice([None, None, day(2)]))
+        (
+            n,
+            at(pick.choice(DAYS[:3])),
+            pick.choice(urls),
+            pick.choice("aB"),
+            pick.choice([None, None, day(2)]),
+        )
         for n in range(80)
     ]
     bodies = {"page": _page, "feed": _feed, "linked_csv": lambda _: _csv_text(pick, _grid(pick))}
@@ -180,7 +222,9 @@ def _raw_tables(pick: Random) -> tuple[list[tuple], list[tuple]]:
         fund, received_at = pick.choice(FUNDS[:3]), at(pick.choice(DAYS[:5]))
         for table_idx in pick.sample(range(5), pick.randint(1, 2)):
             header, *rows = _grid(pick)
-            levels = [[*pick.choice([*[[], [None], ["nan"]] * 9, ["Fund"]]), name] for name in header]
+            levels = [
+                [*pick.choice([*[[], [None], ["nan"]] * 9, ["Fund"]]), name] for name in header
+            ]
             raw_tables.append((source_id, table_idx, fund, received_at, levels))
             raw_rows += [(source_id, table_idx, 3 * n, cells) for n, cells in enumerate(rows)]
     return raw_tables, raw_rows

@@ -61,7 +61,9 @@ def run_sql(data_dir: Path | str, statement: str) -> tuple[list[str], list[tuple
     with duckdb.connect() as database:
         for path in (Path(data_dir) / f"{table}.parquet" for table in TABLES):
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(
+                    path.stem
+                )
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

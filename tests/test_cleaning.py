@@ -71,7 +71,9 @@ def test_aliases_resolve_by_priority_and_not_by_column_order(spark):
         "Ticker|Name|Shares|Market Value|% Market Value|Ticker": (0, 1, 2, 4, None, []),
         "Ticker|Name|Price": (0, 1, None, None, None, ["market_value", "shares"]),
     }
-    rows = [(n, 0, "F", at(1), [[None, h] for h in line.split("|")]) for n, line in enumerate(cases)]
+    rows = [
+        (n, 0, "F", at(1), [[None, h] for h in line.split("|")]) for n, line in enumerate(cases)
+    ]
     resolved = conform.resolve_aliases(conform.flatten_headers(frame(spark, "raw_tables", rows)))
     found = rows_of(resolved, "source_id", *conform.FIELD_COLUMNS, "missing")
     assert [row[1:] for row in found] == list(cases.values())

@@ -58,7 +58,11 @@ def test_the_default_report_writes_its_six_tables(spark, store_path, tmp_path):
 
 def test_hiding_changes_the_lists_and_excluding_also_the_totals(spark, store_path, tmp_path):
     options = ReportOptions(
-        metric="market_value", top_n=2, cash_mode="hide", listed_ticker="sweep", listed_mode="exclude"
+        metric="market_value",
+        top_n=2,
+        cash_mode="hide",
+        listed_ticker="sweep",
+        listed_mode="exclude",
     )
     headline = comparison_report(spark, store_path, tmp_path, options)
 
@@ -99,7 +103,9 @@ a_few = settings(max_examples=4, deadline=None, database=None, derandomize=True)
 def test_both_ways_to_diff_consecutive_snapshots_agree(spark, rows):
     holdings = frame(spark, "holdings", rows)
     pairs = comparison_pairs(holdings, latest_only=False).where("start_date < end_date")
-    assert rows_of(diffing.diff_consecutive(holdings)) == rows_of(diffing.diff_snapshots(holdings, pairs))
+    assert rows_of(diffing.diff_consecutive(holdings)) == rows_of(
+        diffing.diff_snapshots(holdings, pairs)
+    )
 
 
 @a_few

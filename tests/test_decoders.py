@@ -18,7 +18,9 @@ def second_row(cells: str, **parts: str) -> list:
 
 
 def test_sheets_come_in_tab_order_without_the_empty_ones():
-    sheets = {"Template": [["Ticker"]], "P & L": [["a"], [], [None, None, 5]], "Last": [["b"], [" c "]]}
+    sheets = {
+        "Template": [["Ticker"]], "P & L": [["a"], [], [None, None, 5]], "Last": [["b"], [" c "]]
+    }
     assert read_sheets(workbook(sheets)) == [
         (1, "P & L", [["a"], [None, None, "5"]]),
         (2, "Last", [["b"], [" c "]]),
@@ -114,6 +116,12 @@ def test_comments_and_scripts_hold_no_tables_and_empty_ones_keep_their_number():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "/", "<table>", "table", "tr", "td", " colspan=", "2", '"', "!--"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<", ">", "/", "<table>", "table", "tr", "td", " colspan=", "2", '"', "!--"]
+        )
+    )
+)
 def test_no_markup_makes_a_page_raise(pieces):
     assert isinstance(read_tables("".join(pieces)), list)

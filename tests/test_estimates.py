@@ -17,7 +17,9 @@ def data_dir(request) -> str:
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     _, exact = run_sql(data_dir, sql.statement("exact_distinct_tickers"))
-    for found, true in zip(rows_of(market.approx_distinct_tickers(spark, data_dir)), sorted(exact), strict=True):
+    for found, true in zip(
+        rows_of(market.approx_distinct_tickers(spark, data_dir)), sorted(exact), strict=True
+    ):
         assert found[:2] == true[:2]
         assert found[2:] == pytest.approx(true[2:], rel=0.05)
 
@@ -29,7 +31,9 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
     for date, n, *estimates in found:
         assert estimates == sorted(estimates)
         for quantile, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
-            first, last = bisect_left(values[date], estimate) + 1, bisect_right(values[date], estimate)
+            first, last = bisect_left(values[date], estimate) + 1, bisect_right(
+                values[date], estimate
+            )
             slack = 0.005 * n + 1
             assert first <= last
             assert first - slack <= quantile * n <= last + slack

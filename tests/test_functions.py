@@ -85,7 +85,10 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
 def test_random_text_splits_as_with_the_csv_module(check):
     pick = Random(3)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "$1", " "]
-    texts = ["h,h,h\n"[: pick.choice([0, 6])] + "".join(pick.choices(pieces, k=n % 14)) for n in range(4000)]
+    texts = [
+        "h,h,h\n"[: pick.choice([0, 6])] + "".join(pick.choices(pieces, k=n % 14))
+        for n in range(4000)
+    ]
 
     def padded(text):
         return F.transform(
@@ -98,7 +101,9 @@ def test_random_text_splits_as_with_the_csv_module(check):
 
 def test_long_documents_and_cells_need_no_deep_stack(spark):
     cell = F.concat(F.lit('"'), F.repeat(F.lit('x,""\n'), 100_000), F.lit('"'))
-    text = F.concat(F.repeat(F.lit("h,"), 20_000), F.repeat(F.lit('\n1,"2"'), 100_000), F.lit("\n"), cell)
+    text = F.concat(
+        F.repeat(F.lit("h,"), 20_000), F.repeat(F.lit('\n1,"2"'), 100_000), F.lit("\n"), cell
+    )
     table = spark.range(1).select(delimited.parse_csv(text).alias("table"))
     shape = table.selectExpr("size(table)", "size(table[0])", "length(element_at(table, -1)[0])")
     assert tuple(shape.first()) == (100_002, 20_001, 400_000)
@@ -136,5 +141,7 @@ def test_sums_are_exact_under_any_partitioning(spark):
 
 def test_sums_leave_no_dust_and_lose_no_tiny_amounts(spark):
     rows = [("cancels", 0.1), ("cancels", 0.2), ("cancels", -0.3), ("tiny", 1e-9), ("none", None)]
-    totals = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(stable_sum("amount"))
+    totals = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(
+        stable_sum("amount")
+    )
     assert dict(totals.collect()) == {"cancels": 0, "tiny": pytest.approx(1e-9, abs=0), "none": 0}

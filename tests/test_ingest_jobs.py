@@ -79,7 +79,9 @@ def test_a_path_may_be_an_archive_one_funds_folder_or_any_single_file(spark, tmp
         return rows_of(read_files(spark, str(path), **options), "file_path", "fund")
 
     assert listing(tmp_path) == [("F/a.csv", "F")]
-    assert listing(tmp_path / "F", fund="X", recursive=True) == [("X/a.csv", "X"), ("X/sub/b.csv", "X")]
+    assert listing(tmp_path / "F", fund="X", recursive=True) == [
+        ("X/a.csv", "X"), ("X/sub/b.csv", "X")
+    ]
     assert listing(tmp_path / "F/c.dat") == [("F/c.dat", "F")]
 
 
@@ -108,7 +110,11 @@ def test_runs_prefer_the_link_then_the_feed_then_the_page(spark, store, tmp_path
         6: {"page": table, "feed": '"open'},
         7: {"page": "nothing here"},
     }
-    runs = frame(spark, "capture_runs", [(n, at(1), "https://f.example/", f"F{n}", day(2)) for n in responses])
+    runs = frame(
+        spark,
+        "capture_runs",
+        [(n, at(1), "https://f.example/", f"F{n}", day(2)) for n in responses],
+    )
     bodies = [(n, kind, True, body) for n, got in responses.items() for kind, body in got.items()]
 
     result = ingest_captures(
@@ -129,7 +135,9 @@ def test_runs_prefer_the_link_then_the_feed_then_the_page(spark, store, tmp_path
 
 def test_rejected_raw_sources_are_reported_with_their_reason(spark, tmp_path):
     levels = [[name] for name in HEADER.split(",")]
-    tables = [(1, 0, "F", at(2), levels), (2, 0, "F", at(2), levels[:2]), (3, 0, "F", at(2), levels)]
+    tables = [
+        (1, 0, "F", at(2), levels), (2, 0, "F", at(2), levels[:2]), (3, 0, "F", at(2), levels)
+    ]
     rows = [(n, 0, 0, ["a", "b", "1", "2"]) for n in (1, 2)]
     conform_snapshots(frame(spark, "raw_tables", tables), frame(spark, "raw_rows", rows), tmp_path)
     assert rows_of(read_latest(spark, tmp_path / "report"), "source_id", "outcome", "error") == [
@@ -144,7 +152,11 @@ def test_the_command_line_loads_and_reports(spark, store, tmp_path, capsys):
         return cli.main([*map(str, arguments), "--store", store.folder.path])
 
     archive = put(tmp_path / "archive", {"F/2024-01-02.csv": holding("AAA"), "F/bad.csv": HEADER})
-    deliver(tmp_path, "feed_lines", [(1, n, at(3), None, f, "BBB", "b", "1", "1", None) for n, f in enumerate("FG")])
+    deliver(
+        tmp_path,
+        "feed_lines",
+        [(1, n, at(3), None, f, "BBB", "b", "1", "1", None) for n, f in enumerate("FG")],
+    )
     report = ("--report", tmp_path / "report")
 
     assert run("backfill", archive, *report, "--dry-run") == cli.SOME_FAILED
@@ -153,12 +165,16 @@ def test_the_command_line_loads_and_reports(spark, store, tmp_path, capsys):
     assert run("backfill", f"{archive}/F/2024-01-02.csv", *report) == cli.DONE
     assert run("feed", "--data", tmp_path, *report) == cli.DONE
     assert run("report", "--output", tmp_path / "out", "--top", 1) == cli.DONE
-    assert rows_of(read_latest(spark, tmp_path / "out/headline"), "fund", "movers") == [("F", ["AAA"])]
+    assert rows_of(read_latest(spark, tmp_path / "out/headline"), "fund", "movers") == [
+        ("F", ["AAA"])
+    ]
 
 
 def test_a_watched_folder_lets_the_latest_arrival_win(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
-    arguments = ["watch", str(inbox), "--store", store.folder.path, "--home", str(tmp_path / "home")]
+    arguments = [
+        "watch", str(inbox), "--store", store.folder.path, "--home", str(tmp_path / "home")
+    ]
     put(inbox, {"F/z_2024-01-02.csv": holding("AAA"), "F/z_2024-01-04.csv": holding("DDD")})
     assert cli.main(arguments) == cli.DONE
 

@@ -58,7 +58,9 @@ HOT_KEY_JOBS = {
     "latest snapshots": latest_snapshots,
     "change log": change_log,
     "diff of pairs": lambda holdings: diffing.diff_snapshots(holdings, comparison_pairs(holdings)),
-    "cleaning": lambda rows: cleaning.clean_loads(rows.withColumn("line_no", rows.shares), ["fund"]),
+    "cleaning": lambda rows: cleaning.clean_loads(
+        rows.withColumn("line_no", rows.shares), ["fund"]
+    ),
 }
 
 
@@ -79,7 +81,9 @@ def test_a_hot_group_full_of_ties_is_numbered_in_slices(skewed):
 @pytest.mark.parametrize("n", [3, 2000])
 def test_top_rows_never_sort_a_hot_group_whole(skewed, n):
     top = ranking.top_rows(skewed, ["fund"], ["shares"], n, "place")
-    assert rows_of(top.where("fund = 'HOT'"), "place", "shares") == [(k + 1, 3 * k) for k in range(n)]
+    assert rows_of(top.where("fund = 'HOT'"), "place", "shares") == [
+        (k + 1, 3 * k) for k in range(n)
+    ]
     assert re.search(r"WindowGroupLimit .*Partial|_slice", executed_plan(top))
 
 
@@ -91,7 +95,8 @@ def test_a_key_that_repeats_on_both_sides_is_joined_in_blocks(skewed):
 
 
 @pytest.mark.parametrize(
-    "name", ["scan_csv", "extract_csv_links", "filter_feed_by_fund", "content_dates", "format_report"]
+    "name",
+    ["scan_csv", "extract_csv_links", "filter_feed_by_fund", "content_dates", "format_report"],
 )
 def test_text_work_stays_in_the_jvm(spark, odd_dir, name):
     plan = QUERIES[name](spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
@@ -108,5 +113,7 @@ def test_the_large_table_is_scanned_once(spark, odd_dir, name, column):
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir):
-    assert "EqualTo(as_of_date,2024-05-31)" in executed_plan(QUERIES["scan_snapshot"](spark, odd_dir))
+    assert "EqualTo(as_of_date,2024-05-31)" in executed_plan(
+        QUERIES["scan_snapshot"](spark, odd_dir)
+    )
     assert "struct<file_path:string>" in executed_plan(QUERIES["filename_dates"](spark, odd_dir))

@@ -42,7 +42,9 @@ def crowded_portfolios() -> dict[str, set[str]]:
 
 
 def members_of(spark, portfolios):
-    return frame(spark, "fund string, ticker string", [(f, t) for f in portfolios for t in portfolios[f]])
+    return frame(
+        spark, "fund string, ticker string", [(f, t) for f in portfolios for t in portfolios[f]]
+    )
 
 
 def all_similar(portfolios, threshold) -> list[tuple]:
@@ -74,7 +76,9 @@ def test_groups_are_complete_although_crowds_are_not_paired_up(spark, work, smal
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, work):
     edges = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
-    edges += [("hub", f"a{n}") for n in range(100)] + [("x", "y"), ("y", "x"), ("y", "z"), ("z", "x")]
+    edges += [("hub", f"a{n}") for n in range(100)] + [
+        ("x", "y"), ("y", "x"), ("y", "z"), ("z", "x")
+    ]
     found = graphs.connected_components(frame(spark, "a string, b string", edges), work)
     assert_rows(found, components_of(edges))
 
@@ -106,7 +110,9 @@ def exposures_by_matrix(data_dir) -> dict[tuple, float]:
 
 
 def assert_exposures(spark, data_dir) -> None:
-    found = {row[:2]: row[2] for row in rows_of(QUERIES["lookthrough_exposure"](spark, str(data_dir)))}
+    found = {
+        row[:2]: row[2] for row in rows_of(QUERIES["lookthrough_exposure"](spark, str(data_dir)))
+    }
     assert found == pytest.approx(exposures_by_matrix(data_dir), rel=1e-9, abs=0)
 
 
@@ -124,14 +130,21 @@ def test_exposures_through_slow_leaks_traps_and_short_positions(spark, tmp_path)
         "SHORT": {"x": -1},
         **{f"CHAIN{n}": {f"CHAIN{n + 1}": 1} for n in range(12)},
     }
-    rows = [(fund, day(1), t, "n", 1, value, 1) for fund in values for t, value in values[fund].items()]
+    rows = [
+        (fund, day(1), t, "n", 1, value, 1) for fund in values for t, value in values[fund].items()
+    ]
     deliver(tmp_path, "holdings", rows)
     assert_exposures(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
     "analysis",
-    [relations.fund_overlap, relations.fund_families, relations.fund_nesting, relations.lookthrough_exposure],
+    [
+        relations.fund_overlap,
+        relations.fund_families,
+        relations.fund_nesting,
+        relations.lookthrough_exposure,
+    ],
 )
 def test_no_holdings_give_no_relations(spark, analysis):
     assert analysis(frame(spark, "holdings", [])).isEmpty()

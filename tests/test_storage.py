@@ -20,7 +20,9 @@ KEYS = "fund string, as_of_date date"
 
 
 def positions(spark, *held: tuple[str, int, str]):
-    return frame(spark, "holdings", [(fund, day(n), ticker, "n", 1, 1, 1) for fund, n, ticker in held])
+    return frame(
+        spark, "holdings", [(fund, day(n), ticker, "n", 1, 1, 1) for fund, n, ticker in held]
+    )
 
 
 def content(store: SnapshotStore) -> list[tuple]:
@@ -72,7 +74,9 @@ def test_the_next_writer_completes_an_interrupted_overwrite(spark, store):
         shutil.rmtree(f"{store.folder.path}/as_of_date={day(1)}")
         raise InterruptedError
 
-    with patch.object(store, "_apply", stop_after_dropping_the_partition), pytest.raises(InterruptedError):
+    with patch.object(store, "_apply", stop_after_dropping_the_partition), pytest.raises(
+        InterruptedError
+    ):
         store.replace(positions(spark, ("F", 1, "c")))
 
     store.replace(positions(spark, ("F", 3, "d")))
@@ -92,11 +96,15 @@ def test_an_empty_input_is_refused_and_leaves_the_store_alone(spark, store):
 def test_a_rerun_repairs_a_stop_between_the_daily_writes(spark, store, tmp_path):
     changes = daily_changes_table(spark, tmp_path / "changes")
     late = frame(spark, "snapshot_loads", [(1, at(9), "F", day(2), "b", "n", 5, 7, 1)])
-    with patch.object(changes, "replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with patch.object(changes, "replace", side_effect=InterruptedError), pytest.raises(
+        InterruptedError
+    ):
         load_and_refresh_changes(late, store, changes)
 
     load_and_refresh_changes(late, store, changes)
-    assert rows_of(changes.read()) == [("F", day(1), day(2), 0, 1, 1, 5), ("F", day(2), day(3), 1, 1, 0, -6)]
+    assert rows_of(changes.read()) == [
+        ("F", day(1), day(2), 0, 1, 1, 5), ("F", day(2), day(3), 1, 1, 0, -6)
+    ]
 
 
 def test_readers_get_the_newest_complete_edition(spark, tmp_path):

@@ -7,7 +7,7 @@ import zipfile
 from datetime import date
 from xml.sax.saxutils import escape
 
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
@@ -20,7 +20,7 @@ def workbook(sheets: dict[str, list[list] | str], strings="", styles=STYLES, set
     tabs = "".join(f'<sheet name="{escape(name)}" r:id="s{at}"/>' for at, name in enumerate(sheets))
     links = {f"s{at}": ("worksheet", f"sheets/{len(sheets) - at}.xml") for at in range(len(sheets))}
     parts = {
-        f"xl/{target}": f'<worksheet xmlns="{MAIN}"><sheetData>{_rows(rows)}</sheetData></worksheet>'
+        f"xl/{target}": f'<worksheet {MAIN}><sheetData>{_rows(rows)}</sheetData></worksheet>'
         for (_, target), rows in zip(links.values(), sheets.values())
     }
     links |= {"t": ("sharedStrings", "sharedStrings.xml"), "f": ("styles", "styles.xml")}
@@ -28,10 +28,10 @@ def workbook(sheets: dict[str, list[list] | str], strings="", styles=STYLES, set
         "_rels/.rels": _links({"w": ("officeDocument", "/xl/workbook.xml")}),
         "xl/_rels/workbook.xml.rels": _links(links),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>'
+            f'<workbook {MAIN} xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>'
         ),
-        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
-        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
+        "xl/sharedStrings.xml": f'<sst {MAIN}>{strings}</sst>',
+        "xl/styles.xml": f'<styleSheet {MAIN}>{styles}</styleSheet>',
     }
     return zipped(dict(reversed(parts.items())))
 
@@ -55,7 +55,10 @@ def _links(links: dict[str, tuple[str, str]]) -> str:
 def _rows(rows: list[list] | str) -> str:
     if isinstance(rows, str):
         return rows
-    cells = ("".join(_cell(f"{chr(65 + x)}{y}", v) for x, v in enumerate(r)) for y, r in enumerate(rows, 1))
+    cells = (
+        "".join(_cell(f"{chr(65 + x)}{y}", v) for x, v in enumerate(r))
+        for y, r in enumerate(rows, 1)
+    )
     return "".join(f"<row>{row}</row>" for row in cells)
 
 
