@@ -90,7 +90,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the files that have arrived in a folder since the last run."""
     files = file_tree.stream_files(spark, options.path, options.fund)
     home = StreamHome(spark, options.home, options.every)
-    ingest_files(files, options.store, home).awaitTermination()
+    ingest_files(files, SnapshotStore(spark, options.store), home).awaitTermination()
     return DONE
 
 

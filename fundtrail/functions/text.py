@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ WHITE_SPACE = (
 )
 
 
-def null_if_missing(cell: Column) -> Column:
-    """The cell, or null if it is exactly one of ``MISSING_TOKENS`` before any trimming."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The cell, or null if it is exactly one of the ``tokens`` before any trimming."""
+    return F.when(~cell.isin(list(tokens)), cell)
 
 
 def trim_space(text: Column | str) -> Column:

@@ -17,25 +17,46 @@ No rule gathers a load in one task: totals and verdicts are aggregated and joine
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.amounts import parse_amount, stable_sum
-from fundtrail.functions.text import null_if_missing, trim_space
+from fundtrail.functions.text import MISSING_TOKENS, null_if_missing, trim_space
 from fundtrail.operators.joins import join_groups
 from fundtrail.operators.ranking import top_rows
 from fundtrail.schemas import AMOUNTS
 
 # Cleaned tickers that mark a line as no position, and the name of a position that has none.
-JUNK_TICKERS = ("", "NAN", "TOTAL")
+JUNK_TICKERS = ("NAN", "TOTAL")
 UNNAMED = "nan"
 
 
-def clean_identifiers(lines: DataFrame) -> DataFrame:
-    """Trim ticker and name and upper-case the ticker. Inner spaces and leading zeros stay."""
-    ticker, name = (trim_space(null_if_missing(F.col(field))) for field in ("ticker", "name"))
-    return lines.withColumns({"ticker": F.upper(ticker), "name": F.coalesce(name, F.lit(UNNAMED))})
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words with a special meaning in tickers and names.
+
+    By default a real ticker ``NA`` or ``NAN`` is lost; leave it out of these lists to keep it.
+    """
+
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    junk_tickers: tuple[str, ...] = JUNK_TICKERS
+    unnamed: str = UNNAMED
+
+
+STANDARD = Vocabulary()
+
+
+def clean_identifiers(lines: DataFrame, words: Vocabulary = STANDARD) -> DataFrame:
+    """Trim ticker and name and upper-case the ticker, which becomes null on a junk line."""
+    ticker, name = (
+        trim_space(null_if_missing(F.col(field), words.missing_tokens))
+        for field in ("ticker", "name")
+    )
+    return lines.withColumns(
+        {"ticker": F.upper(ticker), "name": F.coalesce(name, F.lit(words.unnamed))}
+    ).withColumn("ticker", null_if_missing(F.col("ticker"), ("", *words.junk_tickers)))
 
 
 def parse_amounts(lines: DataFrame, columns: Sequence[str] = AMOUNTS) -> DataFrame:
@@ -43,14 +64,14 @@ def parse_amounts(lines: DataFrame, columns: Sequence[str] = AMOUNTS) -> DataFra
     return lines.withColumns({column: parse_amount(column) for column in columns})
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, words: Vocabulary = STANDARD) -> DataFrame:
     """Read every field without dropping a line. The other steps take lines in this state."""
-    return parse_amounts(clean_identifiers(lines))
+    return parse_amounts(clean_identifiers(lines, words))
 
 
 def drop_junk_rows(lines: DataFrame) -> DataFrame:
     """Drop total, footnote and blank lines. The match is exact, so ``TOTALS`` stays."""
-    return lines.where(~_is_junk())
+    return lines.where("ticker IS NOT NULL")
 
 
 def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
@@ -66,7 +87,7 @@ def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
     }
     cases = {"imputing": "is_priced", "as_supplied": "is_priced AND weight IS NOT NULL"}
     tallied = (
-        lines.withColumn("is_position", ~_is_junk())
+        lines.withColumn("is_position", F.isnotnull("ticker"))
         .withColumn(
             "is_priced", F.expr("is_position AND shares IS NOT NULL AND market_value IS NOT NULL")
         )
@@ -143,7 +164,7 @@ def discarded_lines(lines: DataFrame, load: Sequence[str]) -> DataFrame:
     loads = validate_loads(lines, load).select(*load, "total_value", "verdict")
     judged = impute_weights(lines, loads, load).withColumn(
         "reason",
-        F.when(_is_junk(), "junk_ticker")
+        F.when(F.isnull("ticker"), "junk_ticker")
         .when(~_is_complete(), "incomplete")
         .when(F.col("name") == "", "empty_name")
         .when(F.col("verdict") == "invalid_record", "load_failed"),
@@ -162,9 +183,5 @@ def discarded_lines(lines: DataFrame, load: Sequence[str]) -> DataFrame:
     return judged.where("reason IS NOT NULL").select(*lines.columns, "reason").unionByName(outdated)
 
 
-def _is_junk() -> Column:
-    return F.isnull("ticker") | F.col("ticker").isin(*JUNK_TICKERS)
-
-
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{amount} IS NOT NULL" for amount in AMOUNTS))

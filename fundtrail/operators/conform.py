@@ -6,13 +6,15 @@ tables' ``cells``. Headers are resolved once per table; the rows only look up po
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions import headers
 from fundtrail.functions.arrays import with_once
 from fundtrail.functions.dates import parse_date
-from fundtrail.functions.text import null_if_missing
+from fundtrail.functions.text import MISSING_TOKENS, null_if_missing
 from fundtrail.operators.joins import join_groups
 from fundtrail.operators.ranking import with_previous
 from fundtrail.schemas import FIELDS
@@ -52,15 +54,16 @@ def resolve_aliases(tables: DataFrame) -> DataFrame:
     return located.withColumn("missing", headers.missing_fields())
 
 
-def project_canonical(resolved: DataFrame, raw_rows: DataFrame) -> DataFrame:
+def project_canonical(
+    resolved: DataFrame, raw_rows: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """The rows of the tables that lack no required field, as five fields of unparsed text."""
     usable = resolved.where("size(missing) = 0").select(*TABLE, "fund", *FIELD_COLUMNS)
-    return join_groups(raw_rows, usable, TABLE).select(
-        "source_id",
-        "row_idx",
-        "fund",
-        *(null_if_missing(F.expr(f"get(cells, {field}_col)")).alias(field) for field in FIELDS),
+    fields = (
+        null_if_missing(F.expr(f"get(cells, {field}_col)"), missing_tokens).alias(field)
+        for field in FIELDS
     )
+    return join_groups(raw_rows, usable, TABLE).select("source_id", "row_idx", "fund", *fields)
 
 
 def content_dates(tables: DataFrame, raw_rows: DataFrame) -> DataFrame:

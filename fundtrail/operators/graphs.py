@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.joins import join_groups
@@ -16,18 +16,13 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``: its ``component`` and ``n_nodes``.
 
     A component is named after its smallest node. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): each node merges into the neighbour with the lowest hash, so the graph
-    shrinks by a constant factor per pass whatever its shape, be it a long chain or a star.
+    and Todor, 2020): each node merges into the one with the lowest hash within two hops. A star
+    collapses at once, and any graph, a long chain too, shrinks by a constant factor per pass.
     """
     merges = []
     edges = work.stage(_without_loops(edges))
     while not merges or not edges.isEmpty():
-        lowest = F.min(F.least(_draw("node", len(merges)), _draw("other", len(merges))))
-        leaders = work.stage(
-            edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-            .groupBy("node")
-            .agg(lowest["node"].alias("leader"))
-        )
+        leaders = work.stage(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
             edges = join_groups(edges, leaders.toDF(end, f"leader_{end}"), [end])
@@ -105,5 +100,11 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _draw(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, via)")
+    one_hop = near.groupBy("node").agg(F.expr(f"min(struct(xxhash64({seed}, via), via))"))
+    return (
+        join_groups(near, one_hop.toDF("via", "lowest"), ["via"])
+        .groupBy("node")
+        .agg(F.min("lowest")["via"].alias("leader"))
+    )

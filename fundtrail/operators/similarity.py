@@ -57,34 +57,40 @@ def similar_groups(members: DataFrame, threshold: Fraction, work: Workspace) ->
 def likely_similar_pairs(
     members: DataFrame, scope: Sequence[str], threshold: Fraction, work: Workspace
 ) -> DataFrame:
-    """``similar_pairs`` within each value of ``scope``, with candidates from MinHash bands.
+    """``similar_pairs`` within each value of ``scope``, narrowed down by MinHash first.
 
-    One aggregate replaces the exact search's ranking of every position, and popular tickers do
-    not multiply the candidates. Similarities are exact and equal sets are always found; the bands
-    suit thresholds from 0.8.
+    One aggregate rules out every portfolio that shares no bucket with another. Of the rest, a
+    candidate must share a bucket and a rare ticker. Either test alone would pair up whole crowds:
+    buckets when small funds all hold one popular ticker, rare tickers when the universe is small.
+    Similarities are exact and equal sets are always found. The bands suit thresholds from 0.8.
     """
+    portfolio = [*scope, "fund"]
     # Hashing the scope too keeps a pair from being missed in all scopes alike.
     hashed = members.withColumn("token", F.xxhash64(*scope, "ticker"))
-    bands = (
-        ", ".join(
-            f"min(xxhash64({band * HASHES_PER_BAND + at}, token))" for at in range(HASHES_PER_BAND)
-        )
-        for band in range(BANDS)
+    portfolios = work.stage(_portfolios(hashed, scope, _buckets()))
+    entries = portfolios.withColumn("bucket", F.explode_outer("buckets"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    involved = (
+        join_groups(entries, shared, ["bucket"], "left_semi")
+        .groupBy(*portfolio, "size", "fingerprint")
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
-    buckets = F.array(*(F.expr(f"xxhash64({minima})") for minima in bands)).alias("buckets")
-    portfolios = work.stage(_portfolios(hashed, scope, buckets))
-    copies = work.stage(_collapse_copies(portfolios, scope))
-    entries = copies.where("fund = original").selectExpr(
-        *scope, "fund", "size", "explode(buckets) AS bucket"
+    copies = work.stage(_collapse_copies(involved, scope))
+    members = work.stage(
+        join_groups(members, copies.where("fund = original"), portfolio, "left_semi")
     )
-    bucket = [*scope, "bucket"]
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    entries = work.stage(join_groups(entries, shared, ["bucket"], "left_semi"))
-    candidates = join_many_to_many(_side(entries, "b"), _side(entries, "a"), bucket, "fund_a")
-    involved = entries.select(*scope, "fund").distinct()
-    members = work.stage(join_groups(members, involved, involved.columns, "left_semi"))
-    pairs = _verified(candidates.where(_sizes_allow(threshold)), members, threshold, scope)
-    return _expand_copies(pairs, copies, scope)
+
+    prefixes = work.stage(_prefixes(members, copies, threshold, scope))
+    prefixes = prefixes.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+    candidates = _prefix_candidates(prefixes, threshold, [*scope, "bucket"])
+    return _expand_copies(_verified(candidates, members, threshold, scope), copies, scope)
+
+
+def _buckets() -> Column:
+    """Aggregate: one hash per band, of the band's minimum hashes of ``token``."""
+    minima = [f"min(xxhash64({seed}, token))" for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = (f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS))
+    return F.expr(f"array({', '.join(bands)}) AS buckets")
 
 
 def _portfolios(members: DataFrame, scope: Sequence[str] = (), *extra: Column) -> DataFrame:
@@ -122,33 +128,38 @@ def _expand_copies(pairs: DataFrame, copies: DataFrame, scope: Sequence[str] = (
     )
 
 
-def _prefixes(members: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(
+    members: DataFrame, copies: DataFrame, threshold: Fraction, scope: Sequence[str] = ()
+) -> DataFrame:
     """Each original's rarest tickers, of which any similar portfolio must hold one.
 
     This is the prefix filter of PPJoin (Xiao, Wang, Lin and Yu, 2008). ``rest`` counts the tickers
     from this one on, and so bounds the overlap of two portfolios that first meet here. As the
     smaller of a pair, a portfolio needs only the shorter prefix that ``is_indexed``.
     """
-    originals = copies.where("fund = original").select("fund", "size")
-    held = join_groups(members.select("fund", "ticker"), originals, ["fund"])
-    holders = held.groupBy("ticker").agg(F.count("*").alias("n_holders"))
+    portfolio, quote = [*scope, "fund"], [*scope, "ticker"]
+    originals = copies.where("fund = original").drop("original", "n_copies")
+    held = join_groups(members.select(*portfolio, "ticker"), originals, portfolio)
+    holders = held.groupBy(*quote).agg(F.count("*").alias("n_holders"))
+    popular_first = [F.desc("n_holders"), "ticker"]
     largest = copies.agg(F.max("size")).first()[0] or 0
     ranked = number_rows(
-        join_groups(held, holders, ["ticker"]),
-        ["fund"],
-        [F.desc("n_holders"), "ticker"],
-        "rest",
-        largest,
+        join_groups(held, holders, quote), portfolio, popular_first, "rest", largest
     )
     p, q = threshold.as_integer_ratio()
-    return ranked.where(f"rest * {q} >= size * {p}").selectExpr(
-        "ticker", "fund", "size", "rest", f"rest * {p + q} >= size * {2 * p} AS is_indexed"
+    return (
+        ranked.where(f"rest * {q} >= size * {p}")
+        .withColumn("is_indexed", F.expr(f"rest * {p + q} >= size * {2 * p}"))
+        .drop("n_holders")
     )
 
 
-def _prefix_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefix_candidates(
+    prefixes: DataFrame, threshold: Fraction, within: Sequence[str] = ()
+) -> DataFrame:
     index, probes = _index_and_probes(prefixes)
-    return join_many_to_many(probes, index, ["ticker"], "fund_a").where(_prefixes_allow(threshold))
+    met = join_many_to_many(probes, index, [*within, "ticker"], "fund_a")
+    return met.where(_prefixes_allow(threshold))
 
 
 def _hub_candidates(prefixes: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.loads import Intake, load_report, newest_loads, rank_loads
 from fundtrail.sources import archive, captures, feeds, file_tree
+from fundtrail.sources.documents import document_intake
 from fundtrail.sources.raw_tables import raw_table_intake
 from fundtrail.storage.outputs import publish
 from fundtrail.storage.store import SnapshotStore
@@ -42,14 +44,15 @@ def ingest_captures(
     report_location: str,
     date_override: date | str | None = None,
     fund_variable: str = captures.FUND_VARIABLE,
+    words: Vocabulary = STANDARD,
 ) -> IngestResult:
     """The daily collection: load each run's linked CSV, feed records or page table.
 
     The highest good ``capture_id`` of a fund and date wins. Without a store this is a dry run.
     """
-    override = iso_date(date_override)
+    documents = captures.run_documents(runs, responses, iso_date(date_override), fund_variable)
     with Workspace(runs.sparkSession) as work:
-        intake = captures.run_intake(runs, responses, work, override, fund_variable)
+        intake = document_intake(documents, captures.BY_RUN, words, work)
         return _conclude(intake, store, report_location, work)
 
 
@@ -61,6 +64,7 @@ def backfill(
     recursive: bool = False,
     date_override: date | str | None = None,
     fund: str | None = None,
+    words: Vocabulary = STANDARD,
 ) -> IngestResult:
     """Load historical CSV files and workbooks from a file, a folder or a table of files.
 
@@ -75,7 +79,9 @@ def backfill(
     if files.isEmpty():
         raise FileNotFoundError("The archive has no CSV file or workbook to load.")
     with Workspace(spark) as work:
-        intake = archive.file_intake(files, work, override)
+        intake = document_intake(
+            archive.file_documents(files, override), archive.BY_PATH, words, work
+        )
         return _conclude(intake, store, report_location, work)
 
 
@@ -84,23 +90,26 @@ def ingest_feed(
     tracked: DataFrame | None,
     store: SnapshotStore | None,
     report_location: str,
+    words: Vocabulary = STANDARD,
 ) -> IngestResult:
     """Split feed deliveries into the snapshots of the funds in ``tracked``, or of all funds.
 
     The highest good ``delivery_id`` of a fund and date wins. Without a store this is a dry run.
     """
     with Workspace(feed_lines.sparkSession) as work:
-        intake = feeds.feed_intake(feed_lines, tracked, work)
+        intake = feeds.feed_intake(feed_lines, tracked, words, work)
         return _conclude(intake, store, report_location, work)
 
 
-def conform_snapshots(raw_tables: DataFrame, raw_rows: DataFrame, output: str) -> DataFrame:
+def conform_snapshots(
+    raw_tables: DataFrame, raw_rows: DataFrame, output: str, words: Vocabulary = STANDARD
+) -> DataFrame:
     """Turn arbitrary tables into validated snapshots; the highest good ``source_id`` wins.
 
     Publishes ``snapshots``, which it returns, and a ``report`` with each rejected source's reason.
     """
     with Workspace(raw_tables.sparkSession) as work:
-        intake = raw_table_intake(raw_tables, raw_rows, work)
+        intake = raw_table_intake(raw_tables, raw_rows, words, work)
         ranked = work.stage(rank_loads(intake.loads, intake.kind))
         publish(load_report(ranked, intake.kind), f"{output}/report")
         return publish(intake.positions(ranked.where("outcome = 'loaded'")), f"{output}/snapshots")
@@ -113,10 +122,12 @@ def replace_snapshots(snapshot_loads: DataFrame, store: SnapshotStore) -> None:
     store.replace(newest_loads(snapshot_loads), keys=snapshot_loads)
 
 
-def quarantine_feed_lines(feed_lines: DataFrame, location: str) -> DataFrame:
+def quarantine_feed_lines(
+    feed_lines: DataFrame, location: str, words: Vocabulary = STANDARD
+) -> DataFrame:
     """Publish the feed lines that cleaning discards, so that none is lost silently."""
     with Workspace(feed_lines.sparkSession) as work:
-        return publish(feeds.discarded_feed_lines(feed_lines, work), location)
+        return publish(feeds.discarded_feed_lines(feed_lines, words, work), location)
 
 
 def store_winners(

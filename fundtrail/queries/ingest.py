@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.analytics import quality
 from fundtrail.operators import loads
 from fundtrail.plans import ingest, reports
-from fundtrail.queries.sandbox import copy_of_holdings, new_location
+from fundtrail.queries.sandbox import copy_of_holdings, new_location, new_store
 from fundtrail.sources.tables import read_table, read_tables
-from fundtrail.storage.store import SnapshotStore
 
 
 def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +16,7 @@ def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_of_holdings(spark, data_dir)
     runs, captures = read_tables(spark, data_dir, "capture_runs", "captures")
     ingest.ingest_captures(runs, captures, store, new_location(spark))
-    return store.read()
+    return store.holdings()
 
 
 def live_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_of_holdings(spark, data_dir)
     files = read_table(spark, data_dir, "archive_files")
     ingest.backfill(spark, files, store, new_location(spark), recursive=True)
-    return store.read()
+    return store.holdings()
 
 
 def archive_backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +43,10 @@ def archive_backfill_override(
     spark: SparkSession, data_dir: str, as_of_date: str = "2024-06-28"
 ) -> DataFrame:
     """A new store of the files directly in each fund's folder, all under one forced date."""
-    store = SnapshotStore(spark, new_location(spark), provenance="file_path string")
+    store = new_store(spark)
     files = read_table(spark, data_dir, "archive_files")
     ingest.backfill(spark, files, store, new_location(spark), date_override=as_of_date)
-    return store.read()
+    return store.holdings("file_path")
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_of_holdings(spark, data_dir)
     feed_lines, tracked = read_tables(spark, data_dir, "feed_lines", "holdings")
     ingest.ingest_feed(feed_lines, tracked, store, new_location(spark))
-    return store.read()
+    return store.holdings()
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after upserting the validated loads."""
     store = copy_of_holdings(spark, data_dir)
     ingest.replace_snapshots(read_table(spark, data_dir, "snapshot_loads"), store)
-    return store.read()
+    return store.holdings()
 
 
 def load_and_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,13 @@ def new_location(spark: SparkSession) -> str:
     return Workspace(spark).path
 
 
+def new_store(spark: SparkSession) -> SnapshotStore:
+    """A store that does not exist yet."""
+    return SnapshotStore(spark, new_location(spark))
+
+
 def copy_of_holdings(spark: SparkSession, data_dir: str) -> SnapshotStore:
     """A new store with the content of the ``holdings`` table."""
-    store = SnapshotStore(spark, new_location(spark))
+    store = new_store(spark)
     store.create(read_table(spark, data_dir, "holdings"))
     return store

@@ -6,45 +6,44 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.queries.sandbox import copy_of_holdings, new_location
+from fundtrail.queries.sandbox import copy_of_holdings, new_location, new_store
 from fundtrail.sources.tables import read_table, stream_table
-from fundtrail.storage.store import SnapshotStore
 from fundtrail.streaming import feed, ingest, monitors
 from fundtrail.streaming.batches import StreamHome
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store of the archive files in their order of arrival, with each row's file."""
-    store_path = new_location(spark)
+    store = new_store(spark)
     files = stream_table(spark, data_dir, "archive_files")
-    ingest.ingest_files(files, store_path, _new_home(spark)).awaitTermination()
-    return SnapshotStore(spark, store_path, ingest.FILE_PROVENANCE).read().drop("arrived_at")
+    ingest.ingest_files(files, store, _new_home(spark)).awaitTermination()
+    return store.holdings("file_path")
 
 
 def stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store of the collection runs, with each row's run."""
-    store_path = new_location(spark)
+    store = new_store(spark)
     runs = stream_table(spark, data_dir, "capture_runs")
     responses = partial(read_table, spark, data_dir, "captures")
-    ingest.ingest_runs(runs, responses, store_path, _new_home(spark)).awaitTermination()
-    return SnapshotStore(spark, store_path, ingest.RUN_PROVENANCE).read()
+    ingest.ingest_runs(runs, responses, store, _new_home(spark)).awaitTermination()
+    return store.holdings("capture_id")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store of the tracked funds' feed lines, with each row's delivery."""
-    store_path = new_location(spark)
+    store = new_store(spark)
     lines = stream_table(spark, data_dir, "feed_lines")
     tracked = read_table(spark, data_dir, "holdings")
-    feed.ingest_feed(lines, tracked, store_path, _new_home(spark)).awaitTermination()
-    return SnapshotStore(spark, store_path, feed.DELIVERY_PROVENANCE).read()
+    feed.ingest_feed(lines, tracked, store, _new_home(spark)).awaitTermination()
+    return store.holdings("delivery_id")
 
 
 def stream_replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the holdings after the validated loads have streamed into it."""
     store = copy_of_holdings(spark, data_dir)
     loads = stream_table(spark, data_dir, "snapshot_loads")
-    ingest.replace_snapshots(loads, store.folder.path, _new_home(spark)).awaitTermination()
-    return store.read()
+    ingest.replace_snapshots(loads, store, _new_home(spark)).awaitTermination()
+    return store.holdings()
 
 
 def stream_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from fundtrail.functions.arrays import bind, pad
 from fundtrail.functions.dates import date_in_name
 from fundtrail.functions.headers import has_ticker, single_row_headers
 from fundtrail.operators.conform import resolve_aliases
-from fundtrail.operators.loads import Intake, LoadKind
+from fundtrail.operators.loads import LoadKind
 from fundtrail.operators.ranking import number_rows
 from fundtrail.sources import workbook_cells
-from fundtrail.sources.documents import content_date, decoded_by, document_intake, spread
-from fundtrail.storage.workspace import Workspace
+from fundtrail.sources.documents import content_date, decoded_by, spread
 
 # The extensions that a backfill loads.
 CSV_EXTENSIONS = ("csv",)
@@ -125,13 +124,6 @@ def file_documents(files: DataFrame, date_override: date | None = None) -> DataF
     return resolve_aliases(tables).withColumn("as_of_date", as_of_date).withColumn("error", error)
 
 
-def file_intake(
-    files: DataFrame, work: Workspace, date_override: date | None = None, kind: LoadKind = BY_PATH
-) -> Intake:
-    """The lines of all ``files`` and the verdict on each."""
-    return document_intake(file_documents(files, date_override), kind, work)
-
-
 def _has_extension(*extensions: str) -> Column:
     return paths.extension("file_path").isin(*extensions)
 

@@ -14,10 +14,9 @@ from fundtrail.functions.headers import flatten_header, has_ticker, single_row_h
 from fundtrail.functions.text import trim_space
 from fundtrail.functions.urls import resolve_url
 from fundtrail.operators.conform import resolve_aliases
-from fundtrail.operators.loads import Intake, LoadKind
+from fundtrail.operators.loads import LoadKind
 from fundtrail.sources import html_cells
-from fundtrail.sources.documents import content_date, decoded_by, document_intake, spread
-from fundtrail.storage.workspace import Workspace
+from fundtrail.sources.documents import content_date, decoded_by, spread
 
 SOURCES = ("linked_csv", "feed", "page")
 
@@ -141,17 +140,6 @@ def run_documents(
     return resolve_aliases(tables).withColumns({"as_of_date": as_of_date, "error": error})
 
 
-def run_intake(
-    runs: DataFrame,
-    captures: DataFrame,
-    work: Workspace,
-    date_override: date | None = None,
-    variable: str = FUND_VARIABLE,
-) -> Intake:
-    """The lines of all ``runs`` and the verdict on each."""
-    return document_intake(run_documents(runs, captures, date_override, variable), BY_RUN, work)
-
-
 def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame:
     """One row per run with its ``fund``, its responses, and the parsed ``feed``, header first.
 

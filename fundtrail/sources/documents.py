@@ -66,7 +66,9 @@ def content_date() -> Column:
     return F.get(F.array_compact(F.transform(cells, parse_date)), 0)
 
 
-def document_intake(documents: DataFrame, kind: LoadKind, work: Workspace) -> Intake:
+def document_intake(
+    documents: DataFrame, kind: LoadKind, words: cleaning.Vocabulary, work: Workspace
+) -> Intake:
     """Turn resolved documents, each with its ``as_of_date`` and ``error``, into lines and loads.
 
     A document without usable rows leaves one line without a ``line_no``, so that it is reported
@@ -78,5 +80,5 @@ def document_intake(documents: DataFrame, kind: LoadKind, work: Workspace) -> In
         *FIELD_COLUMNS,
         "posexplode_outer(if(error IS NULL, rows, NULL)) AS (line_no, cells)",
     ).selectExpr(*about, "line_no", *(f"get(cells, {field}_col) AS {field}" for field in FIELDS))
-    lines = work.stage(cleaning.parse_lines(lines))
+    lines = work.stage(cleaning.parse_lines(lines, words))
     return Intake(kind, lines, work.stage(judge_loads(cleaning.validate_loads(lines, about), kind)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundtrail.functions.dates import parse_date
 from fundtrail.functions.text import null_if_missing
 from fundtrail.operators import cleaning
+from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.joins import join_groups
 from fundtrail.operators.loads import Intake, LoadKind, judge_loads
 from fundtrail.storage.workspace import Workspace
@@ -35,12 +36,14 @@ def as_lines(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def load_lines(feed_lines: DataFrame, tracked: DataFrame | None = None) -> DataFrame:
+def load_lines(
+    feed_lines: DataFrame, tracked: DataFrame | None = None, words: Vocabulary = STANDARD
+) -> DataFrame:
     """The parsed lines that belong to a fund; if given, to a ``fund`` in ``tracked``."""
     lines = as_lines(feed_lines).where("fund IS NOT NULL")
     if tracked is not None:
         lines = join_groups(lines, tracked.select("fund").distinct(), ["fund"], "left_semi")
-    return cleaning.parse_lines(lines)
+    return cleaning.parse_lines(lines, words)
 
 
 def assign_dates(lines: DataFrame) -> DataFrame:
@@ -67,16 +70,18 @@ def judge_feed_loads(lines: DataFrame) -> DataFrame:
     return judge_loads(dated.withColumn("error", F.lit(None).cast("string")), BY_DELIVERY)
 
 
-def feed_intake(feed_lines: DataFrame, tracked: DataFrame | None, work: Workspace) -> Intake:
+def feed_intake(
+    feed_lines: DataFrame, tracked: DataFrame | None, words: Vocabulary, work: Workspace
+) -> Intake:
     """The lines of the tracked funds and the verdict on each of their loads."""
-    lines = work.stage(load_lines(feed_lines, tracked))
+    lines = work.stage(load_lines(feed_lines, tracked, words))
     return Intake(BY_DELIVERY, lines, work.stage(judge_feed_loads(lines)))
 
 
-def discarded_feed_lines(feed_lines: DataFrame, work: Workspace) -> DataFrame:
+def discarded_feed_lines(feed_lines: DataFrame, words: Vocabulary, work: Workspace) -> DataFrame:
     """Every distinct line that cleaning discards, with its raw cells and the ``reason``."""
     with_raw = as_lines(feed_lines.withColumn("raw", F.struct(*CELLS)))
-    lines = work.stage(cleaning.parse_lines(with_raw))
+    lines = work.stage(cleaning.parse_lines(with_raw, words))
     unowned = lines.where("fund IS NULL").withColumn("reason", F.lit("no_account"))
     discarded = cleaning.discarded_lines(lines.where("fund IS NOT NULL"), LOAD)
     return unowned.unionByName(discarded).select(

@@ -11,15 +11,17 @@ from fundtrail.storage.workspace import Workspace
 BY_SOURCE = LoadKind(key=("source_id",), precedence="source_id")
 
 
-def raw_table_intake(raw_tables: DataFrame, raw_rows: DataFrame, work: Workspace) -> Intake:
+def raw_table_intake(
+    raw_tables: DataFrame, raw_rows: DataFrame, words: cleaning.Vocabulary, work: Workspace
+) -> Intake:
     """The lines of each source's picked table and the verdict on it.
 
     The as-of date is the one in the table, else the day on which the table was received.
     """
     picked = conform.pick_tables(conform.flatten_headers(raw_tables))
     resolved = work.stage(conform.resolve_aliases(picked))
-    rows = conform.project_canonical(resolved, raw_rows).withColumnRenamed("row_idx", "line_no")
-    lines = work.stage(cleaning.parse_lines(rows))
+    rows = conform.project_canonical(resolved, raw_rows, words.missing_tokens)
+    lines = work.stage(cleaning.parse_lines(rows.withColumnRenamed("row_idx", "line_no"), words))
     sources = conform.content_dates(resolved, raw_rows).selectExpr(
         "source_id",
         "fund",

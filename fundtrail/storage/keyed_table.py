@@ -65,7 +65,9 @@ class KeyedTable:
         schema: str | StructType,
         key: Sequence[str],
         partitioning: Partitioning,
+        optional: Collection[str] = (),
     ):
+        """Key columns are never null. The ``optional`` columns may be left out of written rows."""
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
@@ -75,6 +77,7 @@ class KeyedTable:
         if partitioning.name not in self.columns:
             fields.add(partitioning.name, partitioning.data_type)
         self._stored_schema = fields
+        self._optional = optional
         self._journal = self.folder / "_journal"
 
     def exists(self) -> bool:
@@ -84,18 +87,18 @@ class KeyedTable:
         """The whole table; empty if it does not exist yet."""
         return self._scan([self.folder.path] if self.exists() else [])
 
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The partitions that the rows of ``wanted`` fall in. No other is listed or opened."""
-        return self._scan(self._paths(self._stored_partitions(wanted)))
-
     def read_for_update(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted`` on all its columns, as the next write will find them."""
+        """The rows that match ``wanted`` on all its columns, as the next write will find them.
+
+        Only the partitions that ``wanted`` falls in are listed and opened.
+        """
         self.recover()
-        return join_groups(self.read_partitions(wanted), wanted, wanted.columns, "left_semi")
+        stored = self._scan(self._paths(self._stored_partitions(wanted)))
+        return join_groups(stored, wanted, wanted.columns, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Bulk-load a table that does not exist yet."""
-        rows = self._with_partition(rows).hint("rebalance", self.partitioning.name)
+        rows = self._as_stored(rows).hint("rebalance", self.partitioning.name)
         self._writer(rows).mode("errorifexists").parquet(self.folder.path)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -108,15 +111,13 @@ class KeyedTable:
         self.folder.make()
         keys = (rows if keys is None else keys).select(*self.key).distinct()
         touched = self._stored_partitions(keys)
-        content = rows.select(*self.columns)
+        content = self._as_stored(rows)
         if touched:
             others = join_groups(self._scan(self._paths(touched)), keys, self.key, "left_anti")
-            content = content.unionByName(others)
+            content = content.union(self._as_stored(others)).union(self._placeholders(touched))
 
         entry = OwnFolder(self._journal)
-        self._with_partition(content).unionByName(
-            self._placeholders(touched), allowMissingColumns=True
-        ).write.parquet(entry.path)
+        content.write.parquet(entry.path)
         entry.mark(READY)
         self._apply(entry)
         entry.mark(APPLIED)
@@ -156,6 +157,7 @@ class KeyedTable:
             self.spark.range(1, numPartitions=1)
             .select(F.explode(values).alias("value"))
             .select(F.col("value").cast(self.partitioning.data_type).alias(self.partitioning.name))
+            .to(self._stored_schema)
         )
 
     def _is_row(self) -> Column:
@@ -173,16 +175,16 @@ class KeyedTable:
         return [f"{self.folder.path}/{self.partitioning.name}={value}" for value in partitions]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
+        if not paths:
+            return self.spark.range(0).to(self._stored_schema).select(*self.columns).limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).where(self._is_row()).select(*self.columns)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.columns)
-        return rows.withColumn(self.partitioning.name, self.partitioning.value).to(
-            self._stored_schema
-        )
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        left_out = set(self._optional).difference(rows.columns)
+        rows = rows.selectExpr(*(name for name in self.columns if name not in left_out))
+        partitioned = rows.withColumn(self.partitioning.name, self.partitioning.value)
+        return partitioned.to(self._stored_schema)
 
     def _file_order(self) -> list[str]:
         """The partition, the key, and the next column, which tells a key's rows apart."""

@@ -11,24 +11,36 @@ from fundtrail.schemas import HOLDINGS, POSITION_COLUMNS, SNAPSHOT
 from fundtrail.storage.folders import Folder
 from fundtrail.storage.keyed_table import KeyedTable, Partitioning
 
+# Which load supplied a row. Each job fills the columns of its own kind of source.
+PROVENANCE = {
+    "file_path": "string",
+    "arrived_at": "timestamp_ntz",
+    "capture_id": "bigint",
+    "delivery_id": "bigint",
+    "load_id": "bigint",
+}
+
 
 class SnapshotStore(KeyedTable):
     """Holdings as Parquet, partitioned by date and sorted by fund and ticker within each file.
 
     A day's load touches one partition, and a fund is found through the files' statistics. A
-    folder per fund and date would instead mean millions of tiny files.
-
-    ``provenance`` declares further columns, such as ``"capture_id bigint"``, that say which load
-    supplied each snapshot. Streams use them to tell a correction from an outdated arrival.
+    folder per fund and date would instead mean millions of tiny files. Rows also carry their
+    ``PROVENANCE``, by which streams tell a correction from an outdated arrival.
     """
 
-    def __init__(self, spark: SparkSession, path: str, provenance: str | None = None):
-        schema = f"{HOLDINGS}, {provenance}" if provenance else HOLDINGS
-        super().__init__(spark, path, schema, SNAPSHOT, Partitioning.by_date("as_of_date"))
+    def __init__(self, spark: SparkSession, path: str):
+        schema = ", ".join([HOLDINGS, *map(" ".join, PROVENANCE.items())])
+        partitioning = Partitioning.by_date("as_of_date")
+        super().__init__(spark, path, schema, SNAPSHOT, partitioning, optional=PROVENANCE)
+
+    def holdings(self, *provenance: str) -> DataFrame:
+        """All positions, with the named provenance columns."""
+        return self.read().select(*POSITION_COLUMNS, *provenance)
 
     def snapshot(self, as_of_date: date, fund: str | None = None) -> DataFrame:
         """The positions of exactly one date, of all funds or of one."""
-        return scan_snapshot(self.read(), as_of_date, fund)
+        return scan_snapshot(self.holdings(), as_of_date, fund)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.storage.folders import Folder, OwnFolder
 
+# Small row groups let several tasks read what one task wrote, such as the lines of a huge file.
+ROW_GROUP_ROWS = 200_000
+
 
 class Workspace(OwnFolder):
     """A job's own scratch folder. As a context manager it is discarded when the job ends."""
@@ -22,7 +25,7 @@ class Workspace(OwnFolder):
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` now and return a reader of the written rows."""
         path = OwnFolder(self).path
-        frame.write.parquet(path)
+        frame.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Workspace:

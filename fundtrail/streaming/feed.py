@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.joins import join_groups, keep_greatest, within_range_of
 from fundtrail.operators.loads import Intake
 from fundtrail.schemas import SNAPSHOT
@@ -19,21 +20,22 @@ from fundtrail.storage.store import SnapshotStore
 from fundtrail.storage.workspace import Workspace, materialize
 from fundtrail.streaming.batches import StreamHome
 
-DELIVERY_PROVENANCE = "delivery_id bigint"
-
 GOOD_LOADS = "delivery_id bigint, fund string, as_of_date date, total_value double"
 
 
 def ingest_feed(
-    feed_lines: DataFrame, tracked: DataFrame | None, store_path: str, home: StreamHome
+    feed_lines: DataFrame,
+    tracked: DataFrame | None,
+    store: SnapshotStore,
+    home: StreamHome,
+    words: Vocabulary = STANDARD,
 ) -> StreamingQuery:
     """Load the funds in ``tracked``, or all. The highest good ``delivery_id`` of a date wins."""
-    store = SnapshotStore(home.spark, store_path, DELIVERY_PROVENANCE)
     ledger = home.table("good_loads", GOOD_LOADS, SNAPSHOT, Partitioning.by_month("as_of_date"))
     funds = None if tracked is None else materialize(tracked.select("fund").distinct())
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        arrived = feeds.load_lines(batch, funds)
+        arrived = feeds.load_lines(batch, funds, words)
         touched = work.stage(home.log("lines", arrived, batch_id).select(*feeds.LOAD).distinct())
         logged = home.read_log("lines", arrived.schema)
 

@@ -1,7 +1,7 @@
 """Streams that load files, collection runs and validated loads into the store.
 
 Each stored row says which load it came from, so a load that arrives out of turn is recognised and
-changes nothing. Rows without that provenance, such as an imported history, lose to any load.
+changes nothing. Rows from another kind of source, or an imported history, lose to any load.
 """
 
 from __future__ import annotations
@@ -9,65 +9,67 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.joins import within_range_of
 from fundtrail.operators.loads import Intake, newest_loads
 from fundtrail.plans.ingest import store_winners
-from fundtrail.schemas import SNAPSHOT
+from fundtrail.schemas import POSITION_COLUMNS, SNAPSHOT
 from fundtrail.sources import archive, captures
+from fundtrail.sources.documents import document_intake
 from fundtrail.storage.store import SnapshotStore
 from fundtrail.storage.workspace import Workspace
 from fundtrail.streaming.batches import StreamHome
 
-FILE_PROVENANCE = "file_path string, arrived_at timestamp_ntz"
-RUN_PROVENANCE = "capture_id bigint"
-LOAD_PROVENANCE = "load_id bigint"
-
 # The log in a stream's home with every load's outcome on arrival, and its error.
 REPORTS = "reports"
 
 
-def ingest_files(files: DataFrame, store_path: str, home: StreamHome) -> StreamingQuery:
+def ingest_files(
+    files: DataFrame, store: SnapshotStore, home: StreamHome, words: Vocabulary = STANDARD
+) -> StreamingQuery:
     """Let each good file replace the snapshot of its date. The latest arrival wins."""
-    store = SnapshotStore(home.spark, store_path, FILE_PROVENANCE)
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        intake = archive.file_intake(batch, work, kind=archive.BY_ARRIVAL)
+        intake = document_intake(archive.file_documents(batch), archive.BY_ARRIVAL, words, work)
         home.log(REPORTS, _store_if_newer(intake, store, work), batch_id)
 
     return home.start(archive.loadable_files(files), apply)
 
 
 def ingest_runs(
-    runs: DataFrame, read_responses: Callable[[], DataFrame], store_path: str, home: StreamHome
+    runs: DataFrame,
+    read_responses: Callable[[], DataFrame],
+    store: SnapshotStore,
+    home: StreamHome,
+    fund_variable: str = captures.FUND_VARIABLE,
+    words: Vocabulary = STANDARD,
 ) -> StreamingQuery:
     """Load collection runs as they finish. The highest good ``capture_id`` wins.
 
     ``read_responses`` opens the captures table anew for each batch, to see those added since.
     """
-    store = SnapshotStore(home.spark, store_path, RUN_PROVENANCE)
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
         new_runs = work.stage(batch)
         responses = within_range_of(read_responses(), new_runs, "capture_id")
-        intake = captures.run_intake(new_runs, responses, work)
+        documents = captures.run_documents(new_runs, responses, variable=fund_variable)
+        intake = document_intake(documents, captures.BY_RUN, words, work)
         home.log(REPORTS, _store_if_newer(intake, store, work), batch_id)
 
     return home.start(runs, apply)
 
 
 def replace_snapshots(
-    snapshot_loads: DataFrame, store_path: str, home: StreamHome
+    snapshot_loads: DataFrame, store: SnapshotStore, home: StreamHome
 ) -> StreamingQuery:
     """Upsert validated loads whose rows may come twice, late, or in different batches."""
-    store = SnapshotStore(home.spark, store_path, LOAD_PROVENANCE)
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        rows = work.stage(batch.select(*store.columns))
+        rows = work.stage(batch.select(*POSITION_COLUMNS, "load_id"))
         touched = rows.select(*SNAPSHOT).distinct()
-        stored = store.read_for_update(touched).where(F.isnotnull("load_id"))
+        stored = store.read_for_update(touched).select(*rows.columns).where("load_id IS NOT NULL")
         store.replace(newest_loads(rows.unionByName(stored)), keys=touched)
 
     return home.start(snapshot_loads, apply)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from fundtrail import cli
+from fundtrail.operators.cleaning import Vocabulary
 from fundtrail.plans.ingest import backfill, conform_snapshots, ingest_captures
 from fundtrail.sources.file_tree import read_files
 from fundtrail.storage.outputs import read_latest
@@ -72,6 +73,13 @@ def test_a_backfill_isolates_every_kind_of_bad_file(spark, store, tmp_path):
     ]
 
 
+def test_another_vocabulary_keeps_a_ticker_that_looks_missing(spark, store, tmp_path):
+    archive = put(tmp_path / "archive", {"F/2024-01-02.csv": holding("NA", "Summe") + "B,,1,1"})
+    words = Vocabulary(missing_tokens=("",), junk_tickers=("SUMME",), unnamed="?")
+    backfill(spark, archive, store, tmp_path / "report", words=words)
+    assert rows_of(store.holdings(), "ticker", "name") == [("B", "?"), ("NA", "Some name")]
+
+
 def test_a_path_may_be_an_archive_one_funds_folder_or_any_single_file(spark, tmp_path):
     put(tmp_path, dict.fromkeys(["F/a.csv", "F/sub/b.csv", "F/c.dat"], "x"))
 

@@ -74,6 +74,16 @@ def test_groups_are_complete_although_crowds_are_not_paired_up(spark, work, smal
     assert_rows(found, components_of(all_similar(portfolios, Fraction(1, 2))))
 
 
+def test_a_ticker_in_half_of_all_rows_makes_no_candidates(spark, work):
+    members = spark.range(200_000).selectExpr(
+        "1 AS day", "string(id DIV 2) AS fund", "if(id % 2 = 0, 'SWEEP', string(id)) AS ticker"
+    )
+    with patch.object(similarity, "_verified", wraps=similarity._verified) as verification:
+        similarity.likely_similar_pairs(members, ["day"], Fraction(4, 5), work)
+    candidates = verification.call_args.args[0]
+    assert candidates.isEmpty()
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, work):
     edges = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
     edges += [("hub", f"a{n}") for n in range(100)] + [

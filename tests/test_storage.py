@@ -49,6 +49,19 @@ def test_a_snapshot_is_replaced_whole_and_nothing_else_changes(spark, store):
     assert (store.folder / "_journal").names() == []
 
 
+def test_one_job_keeps_the_provenance_that_another_recorded(spark, store):
+    replace_snapshots(
+        frame(spark, "snapshot_loads", [(7, at(9), "F", day(1), "b", "n", 1, 1, 1)]), store
+    )
+    store.replace(positions(spark, ("G", 1, "a")).selectExpr("*", "'G/a.csv' AS file_path"))
+    first_day = store.holdings("load_id", "file_path").where("day(as_of_date) = 1")
+    assert rows_of(first_day, "fund", "load_id", "file_path") == [
+        ("007", None, None),
+        ("F", 7, None),
+        ("G", None, "G/a.csv"),
+    ]
+
+
 def test_the_last_snapshot_of_a_date_can_be_withdrawn(spark, store):
     store.replace(positions(spark), keys=frame(spark, KEYS, [("F", day(1)), ("F", day(3))]))
     assert content(store) == [("007", 1, "a")]

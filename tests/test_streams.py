@@ -35,8 +35,7 @@ class Resumable:
     def __init__(self, spark, name: str, folder: Path):
         self.spark, self.name, self.folder = spark, name, folder
         self.home = StreamHome(spark, str(folder / "home"), buckets=2)
-        self.path = str(folder / "store")
-        self.store = partial(SnapshotStore, spark, self.path)
+        self.store = SnapshotStore(spark, folder / "store")
         self.table = partial(read_table, spark, str(folder))
         tables = odd_tables.tables()
         self.rows = tables.pop(STREAMED_TABLES[name])
@@ -47,38 +46,42 @@ class Resumable:
         table = STREAMED_TABLES[self.name]
         if new_rows is not None:
             deliver(self.folder, table, new_rows)
-        query, result = getattr(self, self.name)(stream_table(self.spark, str(self.folder), table))
+        query, read = getattr(self, self.name)(stream_table(self.spark, str(self.folder), table))
         query.awaitTermination()
-        return result.read().drop("arrived_at")
+        return read()
 
     def stream_archive_ingest(self, files):
-        return ingest.ingest_files(files, self.path, self.home), self.store(ingest.FILE_PROVENANCE)
+        query = ingest.ingest_files(files, self.store, self.home)
+        return query, partial(self.store.holdings, "file_path")
 
     def stream_live_ingest(self, runs):
-        query = ingest.ingest_runs(runs, partial(self.table, "captures"), self.path, self.home)
-        return query, self.store(ingest.RUN_PROVENANCE)
+        query = ingest.ingest_runs(runs, partial(self.table, "captures"), self.store, self.home)
+        return query, partial(self.store.holdings, "capture_id")
 
     def stream_feed_ingest(self, lines):
-        query = feed.ingest_feed(lines, self.table("holdings"), self.path, self.home)
-        return query, self.store(feed.DELIVERY_PROVENANCE)
+        query = feed.ingest_feed(lines, self.table("holdings"), self.store, self.home)
+        return query, partial(self.store.holdings, "delivery_id")
 
     def stream_replace_snapshots(self, loads):
-        if not self.store().exists():
-            self.store().create(self.table("holdings"))
-        return ingest.replace_snapshots(loads, self.path, self.home), self.store()
+        if not self.store.exists():
+            self.store.create(self.table("holdings"))
+        return ingest.replace_snapshots(loads, self.store, self.home), self.store.holdings
 
     def stream_snapshot_totals(self, loads):
-        return monitors.track_snapshot_totals(loads, self.home), monitors.snapshot_totals(self.home)
+        query = monitors.track_snapshot_totals(loads, self.home)
+        return query, monitors.snapshot_totals(self.home).read
 
     def stream_latest_changes(self, loads):
-        return monitors.track_latest_changes(loads, self.home), monitors.latest_changes(self.home)
+        query = monitors.track_latest_changes(loads, self.home)
+        return query, monitors.latest_changes(self.home).read
 
     def stream_load_arrivals(self, loads):
-        return monitors.track_load_arrivals(loads, self.home), monitors.load_arrivals(self.home)
+        query = monitors.track_load_arrivals(loads, self.home)
+        return query, monitors.load_arrivals(self.home).read
 
     def stream_page_outages(self, runs):
         query = monitors.track_outages(runs, partial(self.table, "captures"), self.home)
-        return query, monitors.outages(self.home)
+        return query, monitors.outages(self.home).read
 
     def forget_commit(self, batch_id: int) -> None:
         """Make it look as if the stream had died just before it recorded this batch as done."""
