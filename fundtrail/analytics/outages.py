@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.ranking import largest_group, number_rows
+from fundtrail.operators.joins import largest_group
+from fundtrail.operators.ranking import number_rows
 from fundtrail.sources.captures import pages
 
 

@@ -16,6 +16,7 @@ from fundtrail.schemas import SNAPSHOT
 from fundtrail.session import build_session
 from fundtrail.sources import file_tree
 from fundtrail.sources.captures import FUND_VARIABLE
+from fundtrail.sources.feed_files import read_feed_file
 from fundtrail.sources.tables import read_table, read_tables
 from fundtrail.storage.outputs import publish
 from fundtrail.storage.store import SnapshotStore, read_store
@@ -25,7 +26,32 @@ from fundtrail.streaming.ingest import ingest_files
 # Exit codes: all went well; the job ran but some loads failed; the job could not run.
 DONE, SOME_FAILED, REFUSED = 0, 1, 2
 
-Command = Callable[[SparkSession, argparse.Namespace], int]
+ARGUMENTS = {
+    "path": {"help": "a file, or a folder with one subfolder per fund"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries in the README"},
+    "--data": {"help": "the folder with the input tables, each as NAME.parquet"},
+    "--store": {"help": "the folder of the holdings store"},
+    "--report": {"help": "where to publish each load's outcome"},
+    "--output": {"help": "where to publish the whole result; its first rows are shown anyway"},
+    "--dry-run": {"action": "store_true", "help": "report only, and leave the store as it is"},
+    "--date": {"type": ingest.iso_date, "help": "force this as-of date, written YYYY-MM-DD"},
+    "--fund": {"help": "the one fund that all files at the path belong to"},
+    "--fund-variable": {"default": FUND_VARIABLE, "help": "the script variable naming the fund"},
+    "--recursive": {"action": "store_true", "help": "also read folders inside a fund's folder"},
+    "--csv": {"help": "a downloaded feed file of any size"},
+    "--multiline": {"action": "store_true", "help": "its cells may hold line breaks; slower"},
+    "--all-funds": {"action": "store_true", "help": "also load funds that are not stored yet"},
+    "--changes": {"help": "a table of day-to-day comparisons to refresh afterwards"},
+    "--home": {"help": "where the stream keeps its progress and its reports"},
+    "--every": {"help": "keep running and look this often, such as '10 minutes'"},
+    "--dates": {"nargs": 2, "type": ingest.iso_date, "help": "compare these, not the last two"},
+    "--metric": {"choices": reports.METRICS, "default": "shares", "help": "what movers go by"},
+    "--top": {"type": int, "default": DEFAULT_MOVERS, "help": "how many movers to keep"},
+    "--cash": {"choices": reports.MODES, "default": "show", "help": "how to treat cash"},
+    "--ticker": {"help": "one more position to treat apart, such as a sweep fund"},
+    "--ticker-mode": {"choices": reports.MODES, "default": "hide", "help": "how to treat it"},
+    "--text": {"action": "store_true", "help": "write the lists' numbers as report text"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -66,12 +92,20 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Load the deliveries in the table feed_lines."""
+    """Load a multi-fund feed: the deliveries in the table feed_lines, or one CSV file."""
     tracked = None if options.all_funds else read_store(spark, options.store)
-    lines = read_table(spark, options.data, "feed_lines")
-    return _tally(
-        ingest.ingest_feed(lines, tracked, _store_unless_dry(spark, options), options.report)
-    )
+    if options.csv:
+        lines = read_feed_file(spark, options.csv, multiline=options.multiline)
+    else:
+        lines = read_table(spark, options.data, "feed_lines")
+    store = _store_unless_dry(spark, options)
+    return _tally(ingest.ingest_feed(lines, tracked, store, options.report))
+
+
+def _create(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Start a new store from an existing history in the table holdings."""
+    SnapshotStore(spark, options.store).create(read_table(spark, options.data, "holdings"))
+    return DONE
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -110,6 +144,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         cash_mode=options.cash,
         listed_ticker=options.ticker,
         listed_mode=options.ticker_mode,
+        as_text=options.text,
     )
     return _present(reports.comparison_report(spark, options.store, options.output, choices), None)
 
@@ -140,63 +175,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundtrail", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    shared = {
-        "path": {"help": "a file, or a folder with one subfolder per fund"},
-        "--fund": {"help": "the one fund that all files at the path belong to"},
-        "--data": {"required": True, "help": "the folder with the input tables, as NAME.parquet"},
-        "--store": {"required": True, "help": "the folder of the holdings store"},
-        "--report": {"required": True, "help": "where to publish each load's outcome"},
-        "--output": {"help": "where to publish the whole result; else its first rows are shown"},
-        "--date": {"type": ingest.iso_date, "help": "force this as-of date, written YYYY-MM-DD"},
-        "--dry-run": {"action": "store_true", "help": "report only, and leave the store as it is"},
-    }
-
-    def command(run: Command, *arguments: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(
-            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__
-        )
+
+    def command(run: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
+        name = run.__name__.lstrip("_")
+        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.set_defaults(command=run)
-        for argument in arguments:
-            own.add_argument(argument, **shared[argument])
+        for argument in required.split():
+            own.add_argument(argument, **ARGUMENTS[argument]).required = True
+        for argument in optional.split():
+            own.add_argument(argument, **ARGUMENTS[argument])
         return own
 
-    loading = ("--store", "--report", "--dry-run")
-    command(_ingest, "--data", *loading, "--date").add_argument(
-        "--fund-variable",
-        default=FUND_VARIABLE,
-        help="the script variable that names a page's fund",
-    )
-    command(_backfill, "path", "--fund", *loading, "--date").add_argument(
-        "--recursive", action="store_true", help="also read the folders inside a fund's folder"
-    )
-    command(_feed, "--data", *loading).add_argument(
-        "--all-funds", action="store_true", help="also load funds that the store does not have yet"
-    )
-    command(_upsert, "--data", "--store").add_argument(
-        "--changes", help="a table of day-to-day comparisons to refresh afterwards"
-    )
-    watch = command(_watch, "path", "--fund", "--store")
-    watch.add_argument(
-        "--home", required=True, help="where the stream keeps its progress and reports"
-    )
-    watch.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
+    command(_create, "--data --store")
+    command(_ingest, "--data --store --report", "--date --fund-variable --dry-run")
+    command(_backfill, "path --store --report", "--recursive --date --fund --dry-run")
+    feed = command(_feed, "--store --report", "--multiline --all-funds --dry-run")
+    feed_source = feed.add_mutually_exclusive_group(required=True)
+    for argument in ("--data", "--csv"):
+        feed_source.add_argument(argument, **ARGUMENTS[argument])
+    command(_upsert, "--data --store", "--changes")
+    command(_watch, "path --store --home", "--fund --every")
     command(_snapshots, "--store", "--output")
-    report = command(_report, "--store")
-    report.add_argument("--output", required=True, help="where to publish the report's six tables")
-    report.add_argument(
-        "--dates",
-        nargs=2,
-        type=ingest.iso_date,
-        help="start and end; else each fund's last two dates",
-    )
-    report.add_argument(
-        "--metric", choices=reports.METRICS, default="shares", help="what movers go by"
-    )
-    report.add_argument("--top", type=int, default=DEFAULT_MOVERS, help="how many movers to keep")
-    report.add_argument("--cash", choices=reports.MODES, default="show", help="how to treat cash")
-    report.add_argument("--ticker", help="one more position to treat apart, such as a sweep fund")
-    report.add_argument(
-        "--ticker-mode", choices=reports.MODES, default="hide", help="how to treat it"
+    command(
+        _report, "--store --output", "--dates --metric --top --cash --ticker --ticker-mode --text"
     )
-    command(_query, "--data", "--output").add_argument("name", choices=QUERIES, metavar="NAME")
+    command(_query, "name --data", "--output")
     return parser

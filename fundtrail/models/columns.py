@@ -18,6 +18,7 @@ from fundtrail.functions.text import null_if_missing, trim_space
 from fundtrail.models.training import in_fixed_order
 from fundtrail.operators.conform import TABLE, flatten_headers, resolve_aliases
 from fundtrail.schemas import FIELDS
+from fundtrail.sources.documents import spread
 from fundtrail.storage.workspace import materialize
 
 CLASSES = [*FIELDS, "other"]
@@ -77,7 +78,7 @@ def _profiled_columns(raw_tables: DataFrame, raw_rows: DataFrame) -> DataFrame:
         resolve_aliases(flatten_headers(raw_tables))
         .join(raw_rows.select(*TABLE).distinct(), list(TABLE), "left_semi")
         .select("*", F.posexplode("headers").alias("col_idx", "header"))
-        .join(_profiles(raw_rows), list(COLUMN), "left")
+        .join(_profiles(spread(raw_rows)), list(COLUMN), "left")
         .selectExpr(
             *COLUMN,
             "received_at",

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 256
 
 
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
 def join_groups(
     rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,8 +47,10 @@ def join_many_to_many(
 
     The work of such a key grows with the product of its sides, which adaptive execution cannot
     see. So each key's right rows are salted into blocks of about ``BLOCK_ROWS`` by ``right_id``,
-    and its left rows visit every block. A key with one block costs nothing extra.
+    and its left rows visit every block. If no key needs a second block, this is a plain join.
     """
+    if largest_group(right, key) <= BLOCK_ROWS:
+        return join_groups(left, right, key)
     blocks = right.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
     salted = join_groups(right, blocks, key).withColumn(
         "_block", F.pmod(F.xxhash64(right_id), "_blocks")

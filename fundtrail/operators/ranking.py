@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtrail.operators.joins import join_groups
+from fundtrail.operators.joins import join_groups, largest_group
 from fundtrail.storage.workspace import materialize
 
 HOT_GROUP_ROWS = "spark.fundtrail.hotGroupRows"
@@ -21,11 +21,6 @@ DEFAULT_HOT_GROUP_ROWS = 250_000
 Order = Sequence[Column | str]
 
 
-def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Order, name: str, at_most: int | None = None
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.graphs import connected_components
-from fundtrail.operators.joins import BLOCK_ROWS, join_groups, join_many_to_many
-from fundtrail.operators.ranking import largest_group, number_rows
+from fundtrail.operators.joins import BLOCK_ROWS, join_groups, join_many_to_many, largest_group
+from fundtrail.operators.ranking import number_rows
 from fundtrail.storage.workspace import Workspace
 
 # A pair with similarity s is missed with probability (1 - s**5)**18: 0.08% at s = 0.8.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundtrail.analytics import history
 from fundtrail.analytics.requests import OFF_LISTS, OFF_TOTALS
 from fundtrail.operators import diffing, position_lists, snapshots
-from fundtrail.operators.ranking import largest_group
+from fundtrail.operators.joins import largest_group
 from fundtrail.plans.ingest import replace_snapshots
 from fundtrail.schemas import PAIR, SNAPSHOT
 from fundtrail.storage.keyed_table import KeyedTable, Partitioning
@@ -41,7 +41,7 @@ class ReportOptions:
 
     Without ``dates`` each fund's latest snapshot is compared with the one before. The modes say
     how to treat cash and ``listed_ticker``: ``show`` them, ``hide`` them from lists and movers,
-    or ``exclude`` them from the headline figures too.
+    or ``exclude`` them from the headline figures too. ``as_text`` formats the lists for export.
     """
 
     dates: tuple[date, date] | None = None
@@ -50,6 +50,7 @@ class ReportOptions:
     cash_mode: str = "show"
     listed_ticker: str | None = None
     listed_mode: str = "show"
+    as_text: bool = False
 
     def __post_init__(self):
         if self.metric not in METRICS:
@@ -81,7 +82,10 @@ def comparison_report(
 
         longest = largest_group(shown, PAIR)
         for name, which in LISTS.items():
-            publish(which.of(shown, PAIR, longest), f"{output}/{name}")
+            positions = which.of(shown, PAIR, longest)
+            if options.as_text:
+                positions = position_lists.format_report(positions)
+            publish(positions, f"{output}/{name}")
         movers = position_lists.top_movers(shown, PAIR, options.metric, options.top_n)
         movers = publish(movers, f"{output}/movers")
         figures = diffing.pair_figures(options.without(diff, OFF_TOTALS))

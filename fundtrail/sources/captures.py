@@ -140,6 +140,12 @@ def run_documents(
     return resolve_aliases(tables).withColumns({"as_of_date": as_of_date, "error": error})
 
 
+def account_column(header: Column) -> Column:
+    """The zero-based position of a feed's account column, the leftmost if repeated, else null."""
+    account = F.get(F.array_intersect(F.lit(ACCOUNT_HEADERS), header), 0)
+    return (F.array_position(header, account) - 1).cast("int")
+
+
 def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame:
     """One row per run with its ``fund``, its responses, and the parsed ``feed``, header first.
 
@@ -161,15 +167,13 @@ def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame
         .withColumn("page_body", F.expr("if(has_link, NULL, page_body)"))
     )
     parts = runs.unionByName(responses, allowMissingColumns=True)
-    header = F.expr("get(feed, 0)")
-    account = F.get(F.array_intersect(F.lit(ACCOUNT_HEADERS), header), 0)
     return (
         spread(parts, "capture_id")
         .groupBy("capture_id")
         .agg(*(F.expr(f"max({name}) AS {name}") for name in parts.columns if name != "capture_id"))
         .where("started_at IS NOT NULL")
         .withColumns({"fund": _fund(), "feed": _csv_body("feed_body")})
-        .withColumn("account_col", (F.array_position(header, account) - 1).cast("int"))
+        .withColumn("account_col", account_column(F.expr("get(feed, 0)")))
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.sources.archive import CSV_EXTENSIONS, WORKBOOK_EXTENSIONS, loadable_files
-from fundtrail.sources.tables import FILES_OF_ANY_AGE
+from fundtrail.sources.tables import BATCH_BYTES, file_stream
 from fundtrail.storage.folders import Folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,24 +27,44 @@ def read_files(
     location = Folder(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"There is no file or folder at {path}.")
-    root = location.qualified()
+    root = _listable(location)
     reader = spark.read.format("binaryFile")
     if location.is_file():
         folder = root.rpartition("/")[0]
         found = _with_empty_files(reader.load(_literal(root)))
         return _as_files(found, folder, fund or folder.rpartition("/")[2])
-    found = _with_empty_files(reader.options(**_tree_options()).load(_literal(root)))
-    return loadable_files(_as_files(found, root, fund), recursive)
+    found = reader.options(**_tree_options()).load(_literal(root))
+    if not recursive:
+        # A filter on the metadata keeps Spark from opening the deeper files at all.
+        depth = len(re.split("/+", root)) + (1 if fund else 2)
+        found = found.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
+    return loadable_files(_as_files(_with_empty_files(found), root, fund), recursive)
 
 
 def stream_files(
-    spark: SparkSession, path: str, fund: str | None = None, **options: str
+    spark: SparkSession, path: str, fund: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The files that arrive under a folder, as a stream. A file edited in place is not new."""
-    root = Folder(spark, path).qualified()
-    options = _tree_options() | FILES_OF_ANY_AGE | options
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**options)
-    return _as_files(reader.load(_literal(root)), root, fund)
+    root = _listable(Folder(spark, path))
+    reader = file_stream(spark, BINARY_FILE, batch_bytes).format("binaryFile")
+    return _as_files(reader.options(**_tree_options()).load(_literal(root)), root, fund)
+
+
+def _listable(location: Folder) -> str:
+    """The qualified path, once it is certain that Spark can see all names under it.
+
+    A JVM without a UTF-8 locale leaves local names that are not ASCII out of its listings.
+    """
+    root = location.qualified()
+    if root.startswith("file:") and _name_encoding(location.spark) != "UTF-8":
+        for entry in Path(root.removeprefix("file:")).rglob("*"):
+            if not entry.name.isascii():
+                raise ValueError(f"Spark cannot see {entry}. Start it with LANG=C.UTF-8.")
+    return root
+
+
+def _name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
 
 
 def _tree_options() -> dict[str, str]:

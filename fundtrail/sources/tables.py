@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fundtrail.schemas import TABLES
 
-# By default a file stream ignores files stamped a week before its newest, such as restored ones.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# The most input that one micro-batch takes, which bounds the work that a restart repeats.
+BATCH_BYTES = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,9 +21,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table's files as a stream, with reader ``options`` such as ``maxBytesPerTrigger``."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The table's files as a stream."""
     # A file stream takes a folder or a pattern; the braces make a pattern of a single file's name.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).options(**(FILES_OF_ANY_AGE | options))
-    return reader.parquet(pattern)
+    return file_stream(spark, TABLES[name], batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader of new files of any age. By default Spark skips those stamped a week ago."""
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )

@@ -16,7 +16,7 @@ from fundtrail.storage.folders import Folder, OwnFolder
 
 ROWS_PER_FILE = 2_000_000
 
-# Markers in a journal entry: it is completely written; a later run has copied it into the table.
+# Markers in a journal entry: it is completely written; it has been copied into the table.
 READY = "_READY"
 APPLIED = "_APPLIED"
 
@@ -93,7 +93,7 @@ class KeyedTable:
         Only the partitions that ``wanted`` falls in are listed and opened.
         """
         self.recover()
-        stored = self._scan(self._paths(self._stored_partitions(wanted)))
+        stored = self._scan(self._paths(self._partitions_of(wanted)))
         return join_groups(stored, wanted, wanted.columns, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
@@ -110,7 +110,7 @@ class KeyedTable:
         self.recover()
         self.folder.make()
         keys = (rows if keys is None else keys).select(*self.key).distinct()
-        touched = self._stored_partitions(keys)
+        touched = self._partitions_of(keys)
         content = self._as_stored(rows)
         if touched:
             others = join_groups(self._scan(self._paths(touched)), keys, self.key, "left_anti")
@@ -118,8 +118,12 @@ class KeyedTable:
 
         entry = OwnFolder(self._journal)
         content.write.parquet(entry.path)
+        sizes = self._partition_sizes(entry)
+        if set(sizes).intersection(self._partitions()).difference(touched):
+            entry.discard()
+            raise ValueError("Some rows have a key that is not listed among those to replace.")
         entry.mark(READY)
-        self._apply(entry)
+        self._apply(entry, sizes)
         entry.mark(APPLIED)
         entry.discard()
 
@@ -128,17 +132,22 @@ class KeyedTable:
         for name in self._journal.names():
             entry = self._journal / name
             if (entry / READY).exists() and not (entry / APPLIED).exists():
-                self._apply(entry)
+                self._apply(entry, self._partition_sizes(entry))
                 entry.mark(APPLIED)
 
-    def _apply(self, entry: Folder) -> None:
+    def _journalled(self, entry: Folder) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(entry.path)
+
+    def _partition_sizes(self, entry: Folder) -> dict[str, int]:
         partition = F.col(self.partitioning.name).cast("string")
-        rows = self.spark.read.schema(self._stored_schema).parquet(entry.path)
-        sizes = dict(rows.groupBy(partition).agg(F.count(self.key[0])).collect())
+        return dict(self._journalled(entry).groupBy(partition).agg(F.count(self.key[0])).collect())
+
+    def _apply(self, entry: Folder, sizes: dict[str, int]) -> None:
         if not sizes:
             return
         emptied = [value for value, size in sizes.items() if size == 0]
-        rows = rows.where(self._is_row() | partition.isin(emptied))
+        is_emptied = F.col(self.partitioning.name).cast("string").isin(emptied)
+        rows = self._journalled(entry).where(self._is_row() | is_emptied)
         total = sum(sizes.values())
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
@@ -163,9 +172,15 @@ class KeyedTable:
     def _is_row(self) -> Column:
         return F.col(self.key[0]).isNotNull()
 
-    def _stored_partitions(self, wanted: DataFrame) -> list[str]:
+    def _partitions(self) -> set[str]:
         prefix = f"{self.partitioning.name}="
-        stored = {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
+        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.folder.path} holds other things than {prefix}... folders.")
+        return {name.removeprefix(prefix) for name in names}
+
+    def _partitions_of(self, wanted: DataFrame) -> list[str]:
+        stored = self._partitions()
         if not stored:
             return []
         values = wanted.select(self.partitioning.value.cast("string")).distinct().collect()

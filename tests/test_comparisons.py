@@ -63,6 +63,7 @@ def test_hiding_changes_the_lists_and_excluding_also_the_totals(spark, store_pat
         cash_mode="hide",
         listed_ticker="sweep",
         listed_mode="exclude",
+        as_text=True,
     )
     headline = comparison_report(spark, store_path, tmp_path, options)
 
@@ -70,6 +71,7 @@ def test_hiding_changes_the_lists_and_excluding_also_the_totals(spark, store_pat
     assert figures == [(4700, 5700, 5, 1, ["CCC", "AAA"])]
     assert listed(spark, tmp_path / "all") == ["AAA", "BBB", "DDD", "CCC"]
     assert listed(spark, tmp_path / "new") == []
+    assert rows_of(read_latest(spark, tmp_path / "sold"))[0][-3:] == ("50", "$500.00", "10.00%")
 
 
 def test_dates_without_a_snapshot_report_zeros(spark, store_path, tmp_path):

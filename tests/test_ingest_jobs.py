@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from fundtrail import cli
 from fundtrail.operators.cleaning import Vocabulary
 from fundtrail.plans.ingest import backfill, conform_snapshots, ingest_captures
+from fundtrail.sources.feed_files import read_feed_file
 from fundtrail.sources.file_tree import read_files
 from fundtrail.storage.outputs import read_latest
 from fundtrail.storage.store import SnapshotStore
-from tests.support import at, day, deliver, frame, rows_of
+from tests.support import at, day, deliver, frame, rows_of, settings
 from tests.workbooks import workbook
 
 HEADER = "Ticker,Name,Shares,Market Value\n"
@@ -93,6 +95,13 @@ def test_a_path_may_be_an_archive_one_funds_folder_or_any_single_file(spark, tmp
     assert listing(tmp_path / "F/c.dat") == [("F/c.dat", "F")]
 
 
+def test_files_that_the_jvm_could_not_list_are_not_lost_silently(spark, tmp_path):
+    put(tmp_path, {"F/relevé.csv": "x"})
+    with patch("fundtrail.sources.file_tree._name_encoding", return_value="ANSI_X3.4-1968"):
+        with pytest.raises(ValueError, match="cannot see .*relevé"):
+            read_files(spark, str(tmp_path))
+
+
 def test_a_backfill_refuses_bad_arguments_before_it_writes(spark, store, tmp_path):
     archive = put(tmp_path / "archive", {"F/notes.txt": "x"})
     with pytest.raises(FileNotFoundError, match="no file or folder"):
@@ -141,6 +150,35 @@ def test_runs_prefer_the_link_then_the_feed_then_the_page(spark, store, tmp_path
     assert held(store) == [(fund, day(9), ticker) for fund, ticker in loaded.items()]
 
 
+def test_a_large_feed_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
+    records = "".join(f'{n},"A ""B"", C",1,2,f\r\n' for n in range(20_000))
+    put(tmp_path, {"feed.csv": f"\ufeffSymbol,Security,Shs,Market Value,Account\r\n{records}"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        lines = read_feed_file(spark, str(tmp_path / "feed.csv"), delivery_id=3)
+        assert lines.rdd.getNumPartitions() > 5
+        found = rows_of(lines)
+    assert lines.dtypes == frame(spark, "feed_lines", []).dtypes
+    assert len({row[1] for row in found}) == len(found)
+    assert [row[3:] for row in found] == [
+        (None, "f", str(n), 'A "B", C', "1", "2", None) for n in range(20_000)
+    ]
+
+
+@pytest.mark.parametrize("text", ["", HEADER, "Account,Ticker\n"])
+def test_a_feed_file_needs_an_account_and_the_required_columns(spark, tmp_path, text):
+    put(tmp_path, {"feed.csv": text})
+    with pytest.raises(ValueError, match="no column for"):
+        read_feed_file(spark, str(tmp_path / "feed.csv"))
+
+
+def test_without_recursion_deeper_files_are_not_even_opened(spark, tmp_path):
+    put(tmp_path, {"F/a.csv": "x", "F/sub/too long.csv": "x" * 99})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 9}):
+        assert rows_of(read_files(spark, str(tmp_path)), "file_path", "content") == [
+            ("F/a.csv", b"x")
+        ]
+
+
 def test_rejected_raw_sources_are_reported_with_their_reason(spark, tmp_path):
     levels = [[name] for name in HEADER.split(",")]
     tables = [

@@ -83,7 +83,7 @@ def test_a_huge_snapshot_is_written_by_several_tasks(spark, store):
 
 
 def test_the_next_writer_completes_an_interrupted_overwrite(spark, store):
-    def stop_after_dropping_the_partition(entry):
+    def stop_after_dropping_the_partition(*_):
         shutil.rmtree(f"{store.folder.path}/as_of_date={day(1)}")
         raise InterruptedError
 
@@ -99,6 +99,15 @@ def test_the_next_writer_completes_an_interrupted_overwrite(spark, store):
     assert ("F", 1, "e") in content(store)
 
 
+def test_writes_that_would_destroy_or_mix_up_data_are_refused(spark, store, tmp_path):
+    before = content(store)
+    with pytest.raises(ValueError, match="not listed"):
+        store.replace(positions(spark, ("F", 1, "c")), keys=frame(spark, KEYS, [("F", day(3))]))
+    with pytest.raises(ValueError, match="other things"):
+        SnapshotStore(spark, tmp_path).replace(positions(spark, ("F", 1, "c")))
+    assert content(store) == before
+
+
 def test_an_empty_input_is_refused_and_leaves_the_store_alone(spark, store):
     before = content(store)
     with pytest.raises(ValueError, match="no positions"):

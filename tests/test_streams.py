@@ -127,6 +127,15 @@ def test_late_feed_lines_reweigh_fail_and_redate_their_load(spark, tmp_path):
     assert after(line(1, 4, "Total", date_text="2024-03-01")) == [(day(61), "OLD", 100, 1)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path):
+    home = StreamHome(spark, str(tmp_path))
+    loads = stream_table(spark, odd_dir, "snapshot_loads", batch_bytes=1)
+    query = monitors.track_snapshot_totals(loads, home)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert_matches_sql(monitors.snapshot_totals(home).read(), "stream_snapshot_totals", odd_dir)
+
+
 def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     stream = Resumable(spark, "stream_archive_ingest", tmp_path)
     written = stream.run(stream.rows).inputFiles()
