@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundtrail.functions.amounts import stable_sum
 from fundtrail.functions.positions import is_cash
 from fundtrail.operators import graphs, similarity
-from fundtrail.operators.joins import join_groups
+from fundtrail.operators.joins import join_groups, join_many_to_many
 from fundtrail.operators.snapshots import latest_snapshots
 from fundtrail.storage.workspace import Workspace, materialize
 
@@ -85,7 +85,7 @@ def lookthrough_exposure(holdings: DataFrame) -> DataFrame:
             "is_final AS is_settled",
         ).distinct()
         return materialize(
-            join_groups(graphs.settle_flows(flows, work), finals, ["target"])
+            join_many_to_many(graphs.settle_flows(flows, work), finals, ["target"], "ticker")
             .groupBy(F.col("source").alias("fund"), "ticker")
             .agg(F.expr("sum(share * fraction) AS exposure"))
         )

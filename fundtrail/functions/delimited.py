@@ -1,8 +1,8 @@
 """Comma-separated text held in a column.
 
 Spark's CSV source applies one schema to all its files. These expressions split documents that
-each have their own header and width, and stay inside the JVM. Every pattern is possessive, so it
-runs in linear time and constant stack on a document of any size.
+each have their own header and width, and stay inside the JVM. Repetitions are possessive, so the
+patterns run in linear time and constant stack on a document of any size.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.arrays import bind
 
-# A header line has all of these words.
+# A header line has all of these words, in any case and whatever quotes stand between the letters.
 HEADER_WORDS = ("ticker", "name", "market")
 
-_LINE = r"(?!\z)[^\r\n]*+(?:\r\n?+|\n|\z)"
+_LINE_END = r"(?:\r\n?+|\n)"
+_ANY_QUOTES = """["']*+"""
+_AT_HEADER = "".join(rf"(?=[^\r\n]*?{_ANY_QUOTES.join(word)})" for word in HEADER_WORDS)
+_PREAMBLE = rf"(?i)\A(?:(?!{_AT_HEADER})[^\r\n]*+{_LINE_END})*+{_AT_HEADER}"
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _WHOLE_RECORD = rf"{_CELL}(?:,{_CELL})*+(?![^\r\n])"
@@ -28,31 +32,43 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
 
 
-def physical_lines(text: Column) -> Column:
-    """The lines of a text with their endings (LF, CRLF or CR), regardless of quotes."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 0)
-
-
-def header_line_no(lines: Column) -> Column:
-    """The one-based number of the first line that has all ``HEADER_WORDS``, else 0."""
-
-    def has_words(plain: Column) -> Column:
-        return F.forall(F.lit(list(HEADER_WORDS)), lambda word: plain.contains(word))
-
-    def is_header(line: Column) -> Column:
-        return bind(F.replace(F.replace(F.lower(line), F.lit('"')), F.lit("'")), has_words)
+def header_line(text: Column) -> Column:
+    """The zero-based number of the first line with all ``HEADER_WORDS``, else null.
 
-    return F.array_position(F.transform(lines, is_header), True)
+    Lines end at LF, CRLF or CR, also inside quotes, and blank ones count.
+    """
+    above = F.regexp_extract(text, _PREAMBLE, 0)
+    return F.when(text.rlike(_PREAMBLE), F.regexp_count(above, F.lit(_LINE_END)))
 
 
 def without_preamble(text: Column) -> Column:
     """The text from its header line on, or all of it if no line looks like a header."""
+    return F.regexp_replace(text, _PREAMBLE, "")
+
 
-    def from_header(lines: Column) -> Column:
-        first = F.greatest(header_line_no(lines), F.lit(1)).cast("int")
-        return F.array_join(F.slice(lines, first, F.size(lines)), "")
+def split_into_parts(text: Column, records_per_part: int) -> Column:
+    """A text as an array of texts, each with its header and the next so many data records.
+
+    A text that ``parse_csv`` would reject gives one unreadable part, never some readable ones.
+    Nothing is built per record, which makes this far faster than parsing.
+    """
 
-    return bind(physical_lines(text), from_header)
+    def split(whole: Column, header: Column) -> Column:
+        width = F.regexp_count(F.concat(header, F.lit(",")), F.lit(f"{_CELL},"))
+        fitting = rf"\A(?:{_CELL}(?:,{_CELL}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
+        is_readable = F.rlike(whole, F.format_string(fitting, F.greatest(width - 1, F.lit(0))))
+        data = F.regexp_replace(whole, rf"\A[\r\n]*+{_WHOLE_RECORD}", "")
+        # The second alternative gives a header without data its one part.
+        block = rf"(?:[\r\n]++(?!\z){_WHOLE_RECORD}){{1,{records_per_part}}}+|\A"
+        blocks = F.regexp_extract_all(data, F.lit(block), 0)
+        parts = F.transform(blocks, lambda records: F.concat(header, records))
+        return F.when(is_readable, parts).otherwise(F.array(F.lit(None)))
+
+    def split_if_long(whole: Column) -> Column:
+        parts = bind(F.regexp_extract(whole, _RECORD, 0), lambda header: split(whole, header))
+        return F.when(F.octet_length(whole) > 2 * records_per_part, parts).otherwise(F.array(whole))
+
+    return bind(text, split_if_long)
 
 
 def parse_csv(text: Column) -> Column:

@@ -62,12 +62,12 @@ def _unit_vectors(holdings: DataFrame) -> DataFrame:
 
 def _first_clusters(vectors: DataFrame, k: int, seed: int, work: Workspace) -> DataFrame:
     hashed = work.stage(_hashed(vectors))
-    n_funds, differ = hashed.selectExpr("count(*)", "min(digest) < max(digest)").first()
-    if not differ or k < 2:
+    n_funds = hashed.count()
+    if min(n_funds, k) < 2:
         return hashed.selectExpr("fund", "0 AS cluster")
-    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(
-        in_fixed_order(hashed, n_funds, "fund")
-    )
+    # The block solver fails when there are fewer than k different funds.
+    k_means = KMeans(k=k, seed=seed, solver="row", predictionCol="cluster")
+    model = k_means.fit(in_fixed_order(hashed, n_funds, "fund"))
     return work.stage(model.transform(hashed).select("fund", "cluster"))
 
 
@@ -86,7 +86,7 @@ def _hashed(vectors: DataFrame) -> DataFrame:
         .agg(F.round(F.sum("x"), 9).alias("x"))
         .groupBy("fund")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "x"))).alias("slots"))
-        .select("fund", features.alias("features"), F.xxhash64("slots").alias("digest"))
+        .select("fund", features.alias("features"))
     )
 
 

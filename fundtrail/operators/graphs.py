@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.joins import join_groups
+from fundtrail.operators.joins import join_groups, join_many_to_many
 from fundtrail.storage.workspace import Workspace
 
 # Squaring doubles the correct digits, so a last relative gain of 1e-7 leaves about 1e-14.
@@ -56,7 +56,7 @@ def shortest_paths(edges: DataFrame, work: Workspace) -> DataFrame:
         longest = found.where(F.col("depth") == depth).selectExpr("source", "target AS via")
         onward = known.where(F.col("depth") <= stride).withColumnRenamed("source", "via")
         found = work.stage(
-            join_groups(longest, onward, ["via"])
+            join_many_to_many(longest, onward, ["via"], "target")
             .groupBy("source", "target")
             .agg((F.min("depth") + depth).alias("depth"))
             .join(known, ["source", "target"], "left_anti")
@@ -79,7 +79,8 @@ def settle_flows(flows: DataFrame, work: Workspace) -> DataFrame:
         moving = flows.where("NOT is_settled").selectExpr(
             "source", "target AS via", "share AS sent"
         )
-        arrived = join_groups(moving, flows.withColumnRenamed("source", "via"), ["via"]).selectExpr(
+        onward = flows.withColumnRenamed("source", "via")
+        arrived = join_many_to_many(moving, onward, ["via"], "target").selectExpr(
             "source", "target", "is_settled", "sent * share AS share", "true AS is_new"
         )
         resting = flows.where("is_settled").selectExpr(*arrived.columns[:-1], "false AS is_new")

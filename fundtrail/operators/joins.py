@@ -58,7 +58,9 @@ def join_many_to_many(
     visitors = join_groups(left, blocks, key).withColumn(
         "_block", F.expr("explode(sequence(0, _blocks - 1))")
     )
-    joined = join_groups(visitors, salted.drop("_blocks"), [*key, "_block"])
+    # Few rows can make many, so deal them out even if the other side gets broadcast.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = join_groups(visitors.repartition(tasks), salted.drop("_blocks"), [*key, "_block"])
     return joined.drop("_block", "_blocks")
 
 

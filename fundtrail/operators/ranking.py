@@ -2,7 +2,7 @@
 
 A window sorts each group in a single task. These operators use one only after checking that no
 group exceeds ``spark.fundtrail.hotGroupRows``, and otherwise split the groups by range.
-Group columns must not be null, and the order must have no ties.
+The order must have no ties.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def with_previous(
         (F.col("_place") + 1).alias("_place"),
         *(F.col(old).alias(new) for new, old in columns.items()),
     )
-    return numbered.join(shifted, [*group, "_place"], "left").drop("_place")
+    return _join_alike(numbered, shifted, [*group, "_place"], "left").drop("_place")
 
 
 def group_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -71,7 +71,7 @@ def group_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     numbered = _number_by_range(rows.select(*group, value), group, [value], "place")
     sizes = rows.groupBy(*group).agg(F.count("*").alias("n_rows"))
     return (
-        join_groups(numbered, sizes, group)
+        _join_alike(numbered, sizes, group)
         .where("2 * place BETWEEN n_rows AND n_rows + 2")
         .groupBy(*group, "n_rows")
         .agg(F.avg(value).alias("median"))
@@ -100,5 +100,13 @@ def _number_by_range(rows: DataFrame, group: Sequence[str], order: Order, name:
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
         .select(*group, "_slice", (so_far - F.col("_last")).alias("_shift"))
     )
-    numbered = join_groups(sliced, shifts, [*group, "_slice"])
+    numbered = _join_alike(sliced, shifts, [*group, "_slice"])
     return numbered.select(*rows.columns, F.expr("_serial + _shift").alias(name))
+
+
+def _join_alike(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_groups`` in which null equals null, as it does in a window's partition."""
+    rows, facts = (side.withColumn("_key", F.struct(*key)) for side in (rows, facts))
+    return join_groups(rows, facts.drop(*key), ["_key"], how).drop("_key")

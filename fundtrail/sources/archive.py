@@ -15,16 +15,18 @@ from fundtrail.functions import delimited, paths
 from fundtrail.functions.arrays import bind, pad
 from fundtrail.functions.dates import date_in_name
 from fundtrail.functions.headers import has_ticker, single_row_headers
-from fundtrail.operators.conform import resolve_aliases
 from fundtrail.operators.loads import LoadKind
 from fundtrail.operators.ranking import number_rows
 from fundtrail.sources import workbook_cells
-from fundtrail.sources.documents import content_date, decoded_by, spread
+from fundtrail.sources.documents import decoded_by, spread
 
 # The extensions that a backfill loads.
 CSV_EXTENSIONS = ("csv",)
 WORKBOOK_EXTENSIONS = ("xlsx", "xlsm", "xls")
 
+# A longer CSV file is cut into parts, which different tasks can parse.
+RECORDS_PER_PART = 20_000
+
 BY_PATH = LoadKind(key=("file_path",), precedence="split(file_path, '/')")
 BY_ARRIVAL = LoadKind(
     key=("file_path",),
@@ -59,21 +61,22 @@ def filename_dates(files: DataFrame) -> DataFrame:
 def detect_header_rows(files: DataFrame) -> DataFrame:
     """The zero-based number of each CSV file's header line, below any title and notice lines."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    line_no = delimited.header_line_no(delimited.physical_lines(text))
     return (
-        spread(files.where(_has_extension(*CSV_EXTENSIONS)))
-        .select("file_path", line_no.alias("line_no"))
-        .selectExpr("file_path", "greatest(line_no - 1, 0) AS header_idx", "line_no > 0 AS found")
+        files.where(_has_extension(*CSV_EXTENSIONS))
+        .select("file_path", delimited.header_line(text).cast("bigint").alias("line"))
+        .selectExpr("file_path", "zeroifnull(line) AS header_idx", "line IS NOT NULL AS found")
     )
 
 
 def scan_csv(files: DataFrame) -> DataFrame:
     """One row per CSV record, header first; an unreadable file gives one error row."""
     return (
-        spread(files.where(_has_extension(*CSV_EXTENSIONS)))
-        .select("file_path", _csv_table(F.col("content")).alias("table"))
+        _parts(files.where(_has_extension(*CSV_EXTENSIONS)))
+        .withColumn("table", delimited.parse_csv(F.col("text")))
         .withColumn("width", F.expr("size(get(table, 0))"))
-        .selectExpr("file_path", "width", "posexplode_outer(table) AS (row_idx, cells)")
+        .selectExpr("*", "posexplode_outer(table) AS (at, cells)")
+        .where("at > 0 OR first_line_no = 0")
+        .withColumn("row_idx", F.expr("first_line_no + at"))
         .select("file_path", *_record_columns())
     )
 
@@ -98,30 +101,39 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 
 
 def file_documents(files: DataFrame, date_override: date | None = None) -> DataFrame:
-    """Read, map and date every file in one pass. Whatever is not CSV is taken for a workbook.
+    """Read every file in one pass. Whatever is not CSV is taken for a workbook.
 
     The as-of date is the override, else the date in the name, else the one in the table.
     """
-    is_csv = _has_extension(*CSV_EXTENSIONS)
-    sheet = bind(_sheets(F.when(~is_csv, F.col("content"))), _positions_sheet)
-    tables = (
-        spread(files)
-        .withColumn("table", F.when(is_csv, _csv_table(F.col("content"))).otherwise(sheet))
+    sheet = bind(_sheets(F.col("workbook")), _positions_sheet)
+    error = F.when(F.isnull("table"), "unreadable").when(F.size("table") < 2, "no_rows")
+    return (
+        _parts(files)
+        .withColumn("table", F.coalesce(sheet, delimited.parse_csv(F.col("text"))))
         .withColumns(
             {
                 "headers": single_row_headers(F.expr("get(table, 0)")),
                 "rows": F.expr("slice(table, 2, size(table))"),
+                "given_date": F.coalesce(F.lit(date_override), _filename_date()),
+                "default_date": F.lit(None).cast("date"),
+                "error": error,
             }
         )
     )
-    as_of_date = F.coalesce(F.lit(date_override), _filename_date(), content_date())
-    error = F.expr(
-        """CASE WHEN rows IS NULL THEN 'unreadable'
-                WHEN size(rows) = 0 THEN 'no_rows'
-                WHEN as_of_date IS NULL THEN 'no_date'
-                WHEN size(missing) > 0 THEN 'missing_columns' END"""
+
+
+def _parts(files: DataFrame) -> DataFrame:
+    """One row per ``workbook`` and per part of a CSV file's ``text``, from its header line on."""
+    is_csv, content = _has_extension(*CSV_EXTENSIONS), F.col("content")
+    decoded = F.try_validate_utf8(F.when(is_csv, content).cast("string"))
+    text = delimited.without_preamble(delimited.without_byte_order_mark(decoded))
+    parts = files.select(
+        *(name for name in files.columns if name != "content"),
+        F.when(~is_csv, content).alias("workbook"),
+        F.posexplode(delimited.split_into_parts(text, RECORDS_PER_PART)).alias("part_no", "text"),
     )
-    return resolve_aliases(tables).withColumn("as_of_date", as_of_date).withColumn("error", error)
+    first_line_no = F.col("part_no").cast("bigint") * RECORDS_PER_PART
+    return spread(parts.withColumn("first_line_no", first_line_no), "file_path", "part_no")
 
 
 def _has_extension(*extensions: str) -> Column:
@@ -132,11 +144,6 @@ def _filename_date() -> Column:
     return date_in_name(paths.stem("file_path"))
 
 
-def _csv_table(content: Column) -> Column:
-    text = delimited.without_byte_order_mark(F.try_validate_utf8(content.cast("string")))
-    return delimited.parse_csv(delimited.without_preamble(text))
-
-
 def _sheets(content: Column) -> Column:
     return decoded_by(workbook_cells.read_sheets, workbook_cells.SHEETS, content)
 

@@ -13,10 +13,9 @@ from fundtrail.functions.arrays import bind, pad
 from fundtrail.functions.headers import flatten_header, has_ticker, single_row_headers
 from fundtrail.functions.text import trim_space
 from fundtrail.functions.urls import resolve_url
-from fundtrail.operators.conform import resolve_aliases
 from fundtrail.operators.loads import LoadKind
 from fundtrail.sources import html_cells
-from fundtrail.sources.documents import content_date, decoded_by, spread
+from fundtrail.sources.documents import decoded_by, spread
 
 SOURCES = ("linked_csv", "feed", "page")
 
@@ -111,7 +110,7 @@ def run_documents(
     date_override: date | None = None,
     variable: str = FUND_VARIABLE,
 ) -> DataFrame:
-    """Read, map and date the table of each run's source.
+    """Read the table of each run's source.
 
     The as-of date is the job's override, else the run's own, else the one in the table, else the
     day on which the run started.
@@ -124,20 +123,18 @@ def run_documents(
         )
         .when(source == "page", _positions_table(F.col("page_tables")))
     )
-    tables = (
+    return (
         choose_sources(runs, captures, variable)
         .withColumn("table", table)
-        .select("capture_id", "fund", "source", "error", "started_at", "date_override", "table.*")
-    )
-    as_of_date = F.coalesce(
-        F.lit(date_override), "date_override", content_date(), F.to_date("started_at")
-    )
-    error = F.expr(
-        """CASE WHEN error IS NOT NULL THEN error
-                WHEN rows IS NULL THEN 'unreadable'
-                WHEN size(missing) > 0 THEN 'missing_columns' END"""
+        .select(
+            *BY_RUN.labels,
+            "table.*",
+            F.lit(0).alias("first_line_no"),
+            F.coalesce(F.lit(date_override), "date_override").alias("given_date"),
+            F.to_date("started_at").alias("default_date"),
+            F.expr("coalesce(error, if(table.rows IS NULL, 'unreadable', NULL)) AS error"),
+        )
     )
-    return resolve_aliases(tables).withColumns({"as_of_date": as_of_date, "error": error})
 
 
 def account_column(header: Column) -> Column:

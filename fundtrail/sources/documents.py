@@ -1,7 +1,11 @@
 """What files and captured responses have in common.
 
-A *document* is one row that holds one table: its ``headers`` and its ``rows`` of cells. A document
-is read, mapped and dated in one step, so its rows never have to be joined with their header.
+A *document* is one row that holds a table, or one part of a long one: its ``headers`` and its
+``rows`` of cells. Rows thus never have to be joined with their header. A document also has
+
+- ``first_line_no``, the number of its first row within the whole table,
+- ``given_date``, which beats a date in the table, and ``default_date``, which yields to one,
+- ``error``, if its reader found no usable table.
 """
 
 from __future__ import annotations
@@ -18,19 +22,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fundtrail.functions.dates import parse_date
-from fundtrail.functions.headers import date_columns
+from fundtrail.functions.headers import DATE_KEYS, date_columns
 from fundtrail.functions.text import null_if_missing
 from fundtrail.operators import cleaning
-from fundtrail.operators.conform import FIELD_COLUMNS
+from fundtrail.operators.conform import resolve_aliases
 from fundtrail.operators.loads import Intake, LoadKind, judge_loads
 from fundtrail.schemas import FIELDS
 from fundtrail.storage.workspace import Workspace
 
+# A value can have 2 GB, which is this many splits of a scan.
+SPLITS_PER_VALUE = 16
+
 
 def spread(scanned: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left alone."""
+    """Deal out the rows of a scan evenly if one split or one huge value could hold up the job.
+
+    A scan that gives every core more than the largest possible value is not shuffled.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() < cores else scanned
+    splits = scanned.rdd.getNumPartitions()
+    if splits >= SPLITS_PER_VALUE * cores:
+        return scanned
+    return scanned.repartition(max(splits, cores), *key)
 
 
 def decoded_by(decode: Callable[[Any], Any], result: str, document: Column) -> Column:
@@ -55,30 +68,64 @@ def decoded_by(decode: Callable[[Any], Any], result: str, document: Column) -> C
     return F.arrow_udf(decode_batch, spark_type)(document)
 
 
-def content_date() -> Column:
-    """The date in the first filled cell of the first date column that has one."""
-
-    def first_cell(at: Column) -> Column:
-        cells = F.transform("rows", lambda row: null_if_missing(F.get(row, at)))
-        return F.get(F.array_compact(cells), 0)
-
-    cells = F.transform(F.array_compact(date_columns(F.col("keys"))), first_cell)
-    return F.get(F.array_compact(F.transform(cells, parse_date)), 0)
-
-
 def document_intake(
     documents: DataFrame, kind: LoadKind, words: cleaning.Vocabulary, work: Workspace
 ) -> Intake:
-    """Turn resolved documents, each with its ``as_of_date`` and ``error``, into lines and loads.
+    """Map documents onto the position fields, and date and judge the load of each."""
+    lines = work.stage(cleaning.parse_lines(_lines(documents, kind), words))
+    verdicts = cleaning.validate_loads(lines, kind.key)
+    loads = judge_loads(_describe(lines, kind).join(verdicts, list(kind.key)), kind)
+    return Intake(kind, lines, work.stage(loads))
+
+
+def _lines(documents: DataFrame, kind: LoadKind) -> DataFrame:
+    """One line per row. A document's first line also carries what is known ``about`` it.
+
+    A document without usable rows leaves one line without a ``line_no``, so it is reported without
+    being read again.
+    """
 
-    A document without usable rows leaves one line without a ``line_no``, so that it is reported
-    without being read again.
+    def first_filled(at: Column) -> Column:
+        return F.aggregate(
+            F.when(at.isNotNull(), F.col("rows")),
+            F.lit(None).cast("string"),
+            lambda found, cells: F.coalesce(found, null_if_missing(F.get(cells, at))),
+        )
+
+    date_cells = F.transform(date_columns(F.col("keys")), first_filled).alias("date_cells")
+    about = F.struct("error", "missing", "given_date", "default_date", "first_line_no", date_cells)
+    usable_rows = "if(error IS NULL AND size(missing) = 0, rows, NULL)"
+    return (
+        resolve_aliases(documents)
+        .withColumn("about", about)
+        .selectExpr("*", f"posexplode_outer({usable_rows}) AS (at, cells)")
+        .selectExpr(
+            *kind.labels,
+            "if(at > 0, NULL, about) AS about",
+            "first_line_no + at AS line_no",
+            *(f"get(cells, {field}_col) AS {field}" for field in FIELDS),
+        )
+    )
+
+
+def _describe(lines: DataFrame, kind: LoadKind) -> DataFrame:
+    """Each load's ``as_of_date`` and the ``error`` of its table.
+
+    Only the first filled cell of a date column is read, in whichever part that lies.
     """
-    about = [*kind.labels, "as_of_date", "error"]
-    lines = documents.selectExpr(
-        *about,
-        *FIELD_COLUMNS,
-        "posexplode_outer(if(error IS NULL, rows, NULL)) AS (line_no, cells)",
-    ).selectExpr(*about, "line_no", *(f"get(cells, {field}_col) AS {field}" for field in FIELDS))
-    lines = work.stage(cleaning.parse_lines(lines, words))
-    return Intake(kind, lines, work.stage(judge_loads(cleaning.validate_loads(lines, about), kind)))
+    first_cells = (
+        F.expr(f"min_by(date_cells[{n}], if(date_cells[{n}] IS NULL, NULL, first_line_no))")
+        for n in range(len(DATE_KEYS))
+    )
+    stated = F.get(F.array_compact(F.transform("date_cells", parse_date)), 0)
+    error = """CASE WHEN error IS NOT NULL THEN error
+                    WHEN as_of_date IS NULL THEN 'no_date'
+                    WHEN size(missing) > 0 THEN 'missing_columns' END"""
+    return (
+        lines.where("about.first_line_no IS NOT NULL")
+        .select(*kind.labels, "about.*")
+        .groupBy(*kind.labels, "error", "missing", "given_date", "default_date")
+        .agg(F.array(*first_cells).alias("date_cells"))
+        .withColumn("as_of_date", F.coalesce("given_date", stated, "default_date"))
+        .selectExpr(*kind.labels, "as_of_date", f"{error} AS error")
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from lzma import LZMAError
 from string import ascii_uppercase
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -19,9 +21,10 @@ DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50,
 # The parts of a format code that are no placeholders: quoted text, [colours] and escapes.
 FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 
+# What the zip and XML readers, and the lookups in their results, raise on a damaged file.
 DAMAGE = (
-    BadZipFile, zlib.error, ElementTree.ParseError,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
+    BadZipFile, LZMAError, zlib.error, struct.error, ElementTree.ParseError,
+    ArithmeticError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 
 

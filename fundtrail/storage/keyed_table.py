@@ -14,7 +14,9 @@ from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 from fundtrail.operators.joins import join_groups
 from fundtrail.storage.folders import Folder, OwnFolder
 
+# About the most rows that a file gets, and the size above which a partition is worth splitting.
 ROWS_PER_FILE = 2_000_000
+ROWS_PER_PIECE = 100_000
 
 # Markers in a journal entry: it is completely written; it has been copied into the table.
 READY = "_READY"
@@ -148,10 +150,10 @@ class KeyedTable:
         emptied = [value for value, size in sizes.items() if size == 0]
         is_emptied = F.col(self.partitioning.name).cast("string").isin(emptied)
         rows = self._journalled(entry).where(self._is_row() | is_emptied)
-        total = sum(sizes.values())
+        pieces = sum(math.ceil(max(size, 1) / ROWS_PER_PIECE) for size in sizes.values())
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
-        if total <= ROWS_PER_FILE:
+        tasks = max(math.ceil(sum(sizes.values()) / ROWS_PER_FILE), min(pieces, cores))
+        if max(pieces, tasks) == len(sizes):
             rows = rows.repartition(tasks, self.partitioning.name)
         else:
             # Ranges split a huge partition, or one huge key, into even files.

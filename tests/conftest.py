@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -53,8 +54,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Take the paths meant for huge data: nothing is broadcast, and any group of three is hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 2}):
+    """Take the paths meant for huge data: no broadcasts, and three rows are a hot group or file."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 2}),
+        patch("fundtrail.sources.archive.RECORDS_PER_PART", 2),
+    ):
         yield
 
 

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundtrail.operators import diffing
+from fundtrail.analytics import requests
+from fundtrail.operators import diffing, position_lists
 from fundtrail.operators.snapshots import comparison_pairs
 from fundtrail.plans.reports import ReportOptions, comparison_report
 from fundtrail.schemas import PAIR
@@ -92,6 +93,25 @@ def test_unknown_options_are_refused(choice):
         ReportOptions(**choice)
 
 
+def test_a_request_without_options_is_answered_with_the_defaults(spark):
+    holdings = frame(spark, "holdings", TWO_DAYS)
+    asked = frame(
+        spark, "compare_requests", [(1, "F", day(2), day(3), None, None, "AAA", None, None)]
+    )
+    assert requests.position_list(holdings, asked, position_lists.ALL).count() == 7
+    assert rows_of(requests.top_movers(holdings, asked), "delta") == [(-150,), (-50,), (30,), (50,)]
+    assert rows_of(requests.totals_excluding(holdings, asked)) == [(1, 5000, 6000, 6, 6)]
+
+
+def test_a_thousand_copies_of_a_request_all_get_their_answer(spark):
+    request = ("F", day(2), day(3), "shares", 5, None, "hide", "show")
+    asked = frame(spark, "compare_requests", [(n, *request) for n in range(1000)])
+    changed = requests.position_list(
+        frame(spark, "holdings", TWO_DAYS), asked, position_lists.CHANGED
+    )
+    assert rows_of(changed, "request_id", "ticker") == [(n, "AAA") for n in range(1000)]
+
+
 histories = st.dictionaries(
     st.tuples(st.sampled_from("FGH"), st.integers(1, 5).map(day), st.sampled_from("abcd")),
     st.tuples(st.sampled_from("mn"), *[st.integers(-2, 2)] * 3),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions import delimited, formats, paths
 from fundtrail.functions.amounts import parse_amount, stable_sum
+from fundtrail.functions.arrays import bind, pad
 from fundtrail.functions.dates import date_in_name, parse_date
 from fundtrail.functions.text import null_if_missing, trim_space
 from fundtrail.functions.urls import resolve_url
@@ -82,21 +83,45 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
     check(lambda href: resolve_url(F.lit("http://a/b/c/d;p?q"), href), cases)
 
 
-def test_random_text_splits_as_with_the_csv_module(check):
+def random_texts() -> list[str | None]:
+    """Made-up text, most of it malformed as CSV."""
     pick = Random(3)
-    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "$1", " "]
-    texts = [
-        "h,h,h\n"[: pick.choice([0, 6])] + "".join(pick.choices(pieces, k=n % 14))
-        for n in range(4000)
-    ]
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "$1", "\x85"]
+    bodies = ("".join(pick.choices(pieces, k=n % 14)) for n in range(4000))
+    return [None, *(pick.choice(["", "h,h,h\n"]) + body for body in bodies)]
+
+
+def padded_records(text):
+    def padded(table):
+        return F.transform(table, lambda cells: pad(cells, F.size(table[0])))
+
+    return bind(delimited.parse_csv(text), padded)
+
+
+def test_random_text_splits_as_with_the_csv_module(check):
+    check(padded_records, {text: by_hand.csv_records(text) for text in random_texts()})
+
 
-    def padded(text):
-        return F.transform(
-            delimited.parse_csv(text),
-            lambda cells: F.zip_with(cells, delimited.parse_csv(text)[0], lambda cell, _: cell),
-        )
+def test_the_parts_of_random_text_hold_exactly_its_records(check):
+    def in_twos(records):
+        if records is None:
+            return [None]
+        return [records[:1] + records[at : at + 2] for at in range(1, max(len(records), 2), 2)]
+
+    check(
+        lambda text: F.transform(delimited.split_into_parts(text, 2), padded_records),
+        {text: in_twos(by_hand.csv_records(text)) for text in random_texts()},
+    )
 
-    check(padded, {text: by_hand.csv_records(text) for text in [*texts, None]})
+
+def test_the_header_line_is_the_first_with_all_three_words(check):
+    cases = {
+        "Ticker,Name,Market Value": 0,
+        'Fund\r\n\r"a\nb"\nMARKET na\'me "tick"er\nTicker,Name,Market': 4,
+        "Ticker,Name\nMarket Value\n": None,
+        "": None,
+    }
+    check(delimited.header_line, cases)
 
 
 def test_long_documents_and_cells_need_no_deep_stack(spark):

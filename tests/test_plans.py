@@ -13,6 +13,7 @@ from fundtrail.operators import cleaning, diffing, ranking
 from fundtrail.operators.joins import join_many_to_many
 from fundtrail.operators.snapshots import comparison_pairs, latest_snapshots
 from fundtrail.queries.catalog import QUERIES
+from fundtrail.sources import archive
 from tests.support import rows_of, settings
 
 ROWS = 120_000
@@ -78,6 +79,22 @@ def test_a_hot_group_full_of_ties_is_numbered_in_slices(skewed):
     assert [n for *_, n in hot] == list(range(1, ROWS // 3 + 1))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: ranking.number_rows(rows, ["kind"], [F.desc("id")], "n"),
+        lambda rows: ranking.with_previous(rows, ["kind"], ["id"], {"before": "id"}),
+        lambda rows: ranking.group_medians(rows, ["kind"], "id"),
+    ],
+    ids=["numbers", "previous", "medians"],
+)
+def test_split_groups_give_what_whole_ones_give_even_for_a_null_group(spark, operator):
+    rows = spark.range(50).selectExpr("nullif(id % 3, 0) AS kind", "id")
+    whole = rows_of(operator(rows))
+    with settings(spark, {**MINIATURE, ranking.HOT_GROUP_ROWS: 2}):
+        assert rows_of(operator(rows)) == whole
+
+
 @pytest.mark.parametrize("n", [3, 2000])
 def test_top_rows_never_sort_a_hot_group_whole(skewed, n):
     top = ranking.top_rows(skewed, ["fund"], ["shares"], n, "place")
@@ -94,6 +111,15 @@ def test_a_key_that_repeats_on_both_sides_is_joined_in_blocks(skewed):
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_huge_file_is_parsed_by_many_tasks(spark):
+    files = spark.range(1).selectExpr(
+        "'F/huge.csv' AS file_path", r"""binary(repeat('a,"b\nc"\n', 600001 + id)) AS content"""
+    )
+    records = archive.scan_csv(files)
+    assert records.selectExpr("count(DISTINCT row_idx)", "max(row_idx)").first() == (600001, 600000)
+    assert largest_task_share(records) <= 3 / spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     "name",
     ["scan_csv", "extract_csv_links", "filter_feed_by_fund", "content_dates", "format_report"],
