@@ -9,10 +9,10 @@ from fundtrail.functions.amounts import stable_sum
 from fundtrail.operators.cleaning import UNNAMED
 from fundtrail.operators.diffing import diff_consecutive
 from fundtrail.operators.joins import join_groups
-from fundtrail.operators.loads import newest_loads
 from fundtrail.operators.ranking import group_medians
 from fundtrail.operators.snapshots import fund_timeline
 from fundtrail.schemas import PAIR, SNAPSHOT
+from fundtrail.storage.workspace import materialize
 
 # Weights should add up to about 100.
 PLAUSIBLE_WEIGHT_SUM = (98, 102)
@@ -121,15 +121,16 @@ def split_suspects(holdings: DataFrame) -> DataFrame:
 def restatement_audit(holdings: DataFrame, snapshot_loads: DataFrame) -> DataFrame:
     """What the newest pending loads would insert, delete and update in stored snapshots."""
     audited = ("name", "shares", "market_value")
-    restated = snapshot_loads.select(*SNAPSHOT).distinct().join(
-        holdings.select(*SNAPSHOT).distinct(), list(SNAPSHOT)
-    )
-    old, new = (
-        join_groups(rows, restated, SNAPSHOT, "left_semi").select(
-            *SNAPSHOT, "ticker", F.struct(*audited).alias(side)
-        )
-        for side, rows in (("old", holdings), ("new", newest_loads(snapshot_loads)))
-    )
+    newest = snapshot_loads.groupBy(*SNAPSHOT).agg(F.max("load_id").alias("load_id"))
+    # Staged, the few restated snapshots can filter the history without it being shuffled.
+    restated = materialize(newest.join(holdings.select(*SNAPSHOT).distinct(), list(SNAPSHOT)))
+
+    def side(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        chosen = join_groups(rows, restated, key, "left_semi")
+        return chosen.select(*SNAPSHOT, "ticker", F.struct(*audited).alias(name))
+
+    old = side(holdings, [*SNAPSHOT], "old")
+    new = side(snapshot_loads, [*SNAPSHOT, "load_id"], "new").distinct()
     return (
         old.join(new, [*SNAPSHOT, "ticker"], "full")
         .where("old IS DISTINCT FROM new")

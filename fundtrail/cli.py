@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators.position_lists import DEFAULT_MOVERS
@@ -59,9 +60,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(build_session(options.master), options)
-    except (FileNotFoundError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(refusal, file=sys.stderr)
-        return REFUSED
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(failure.getMessage(), file=sys.stderr)
+    return REFUSED
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:

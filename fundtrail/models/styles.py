@@ -32,7 +32,7 @@ HARTIGAN_PASSES = 4
 def style_clusters(holdings: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Each fund's ``cluster`` among at most ``k``, and its squared ``distance`` to that mean."""
     with Workspace(holdings.sparkSession) as work:
-        vectors = work.stage(_unit_vectors(holdings))
+        vectors = work.stage(_unit_vectors(holdings, work))
         clusters = _first_clusters(vectors, k, seed, work)
         for n_passes in count():
             by_hartigan = n_passes < HARTIGAN_PASSES
@@ -50,8 +50,9 @@ def style_clusters(holdings: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         return materialize(placed.select("fund", "cluster", "distance"))
 
 
-def _unit_vectors(holdings: DataFrame) -> DataFrame:
+def _unit_vectors(holdings: DataFrame, work: Workspace) -> DataFrame:
     invested = latest_snapshots(holdings).where((F.col("market_value") > 0) & ~is_cash())
+    invested = work.stage(invested.select("fund", "ticker", "market_value"))
     lengths = invested.groupBy("fund").agg(
         F.expr("sqrt(sum(market_value * market_value)) AS length")
     )

@@ -14,17 +14,20 @@ from fundtrail.sources.tables import read_table
 from fundtrail.storage.workspace import materialize
 
 LINE = ("delivery_id", "line_no")
+IDENTIFIER_CELLS = ("stock_ticker", "security_name")
+AMOUNT_CELLS = ("shares", "market_value", "weightings")
 
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ticker and name of every line that is a position."""
-    lines = cleaning.clean_identifiers(_lines(spark, data_dir))
+    lines = cleaning.clean_identifiers(feeds.as_lines(_feed(spark, data_dir, *IDENTIFIER_CELLS)))
     return cleaning.drop_junk_rows(lines).select(*LINE, "ticker", "name")
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's shares, market value and weight as numbers."""
-    return cleaning.parse_amounts(_lines(spark, data_dir)).select(*LINE, *AMOUNTS)
+    lines = feeds.as_lines(_feed(spark, data_dir, *AMOUNT_CELLS))
+    return cleaning.parse_amounts(lines).select(*LINE, *AMOUNTS)
 
 
 def drop_junk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def dedupe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The as-of date of each load, and whether its lines state it."""
-    return feeds.assign_dates(_load_lines(spark, data_dir))
+    lines = feeds.as_lines(_feed(spark, data_dir, "date_text", "received_at"))
+    return feeds.assign_dates(lines.where("fund IS NOT NULL"))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated positions of every load that does not fail."""
-    positions = cleaning.clean_loads(_staged_lines(spark, data_dir), LOAD)
+    positions = cleaning.clean_loads(materialize(_load_lines(spark, data_dir)), LOAD)
     return positions.select(*LOAD, "ticker", "line_no", "name", *AMOUNTS)
 
 
@@ -73,18 +77,15 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return discarded.select(*LINE, "account", "stock_ticker", "security_name", "reason")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.as_lines(read_table(spark, data_dir, "feed_lines"))
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only the needed columns: dropping repeated lines would otherwise read and shuffle all."""
+    return read_table(spark, data_dir, "feed_lines").select(*LINE, "account", *columns)
 
 
 def _load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.load_lines(read_table(spark, data_dir, "feed_lines"))
-
-
-def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_load_lines(spark, data_dir).select(*LINE, "fund", *FIELDS))
+    return feeds.load_lines(_feed(spark, data_dir, *IDENTIFIER_CELLS, *AMOUNT_CELLS))
 
 
 def _complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _staged_lines(spark, data_dir)
+    lines = materialize(_load_lines(spark, data_dir))
     return cleaning.complete_lines(lines, cleaning.validate_loads(lines, LOAD), LOAD)

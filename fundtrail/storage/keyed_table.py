@@ -100,6 +100,8 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Bulk-load a table that does not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"There already is a table at {self.folder.path}.")
         rows = self._as_stored(rows).hint("rebalance", self.partitioning.name)
         self._writer(rows).mode("errorifexists").parquet(self.folder.path)
 

@@ -216,6 +216,16 @@ def test_the_command_line_loads_and_reports(spark, store, tmp_path, capsys):
     ]
 
 
+def test_the_command_line_refuses_absent_input_and_a_second_creation(
+    spark, odd_dir, tmp_path, capsys
+):
+    create = ["create", "--store", str(tmp_path / "store"), "--data"]
+    assert cli.main([*create, str(tmp_path)]) == cli.REFUSED
+    assert "does not exist" in capsys.readouterr().err
+    assert cli.main([*create, odd_dir]) == cli.DONE
+    assert cli.main([*create, odd_dir]) == cli.REFUSED
+
+
 def test_a_watched_folder_lets_the_latest_arrival_win(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     arguments = [
