@@ -22,8 +22,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
