@@ -78,10 +78,9 @@ def set_aside(docs: DataFrame, *more: Column) -> DataFrame:
 def restore(rows: DataFrame, names: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
     """The columns that were set aside, under their ``names``, and results after or for them."""
     unplaced = dict(results)
-    own = [
-        unplaced.pop(name.lower(), F.col(f"own_{at}")).alias(name) for at, name in enumerate(names)
-    ]
-    return rows.select(*own, *(value.alias(name) for name, value in unplaced.items()))
+    own = [unplaced.pop(name.lower(), F.col(f"own_{at}")) for at, name in enumerate(names)]
+    # Naming comes last, or a result's expression could pick up an own column of a clashing name.
+    return rows.select(*own, *unplaced.values()).toDF(*names, *unplaced)
 
 
 def without(docs: DataFrame, report: DataFrame) -> DataFrame:

@@ -88,15 +88,12 @@ def fingerprint(
         return F.array_prepend(of_subsets, F.coalesce(signature(in_order), "whole_text"))
 
     in_order = F.sort_array(F.collect_list(F.nullif("term", F.lit(PRESENT))))
-    return corpus.as_report(
+    prints = (
         found.groupBy(*carried, "doc", "whole_text")
         .agg(in_order.alias("in_order"))
-        .select(
-            "doc",
-            *(F.col(key).alias(name) for key, name in carried.items()),
-            bind(F.col("in_order"), signatures).alias("signatures"),
-        )
+        .select("doc", *carried, bind(F.col("in_order"), signatures).alias("signatures"))
     )
+    return corpus.as_report(prints).withColumnsRenamed(carried)
 
 
 def likeness(first: Column, second: Column) -> Column:
