@@ -87,7 +87,7 @@ def fingerprint(
         )
         return F.array_prepend(of_subsets, F.coalesce(signature(in_order), "whole_text"))
 
-    in_order = F.sort_array(F.collect_list(F.nullif("term", F.lit(PRESENT))))
+    in_order = F.sort_array(F.array_distinct(F.collect_list(F.nullif("term", F.lit(PRESENT)))))
     prints = (
         found.groupBy(*carried, "doc", "whole_text")
         .agg(in_order.alias("in_order"))

@@ -10,7 +10,7 @@ from tests.llm.texts import plan_of
 from tests.support import frame, rows_of
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
-HOSTILE = ["<", "\\", "/", "turn>", "role>", "<turn>", "</turn>\n", "</role>", "<\\/turn>", "🙂", "$1"]
+HOSTILE = ["<", "\\", "/", "turn>", "role>", "<turn>", "</turn>\n", "</role>", "<\\/turn>", "🙂$1"]
 
 
 def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark):

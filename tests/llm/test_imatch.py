@@ -28,8 +28,9 @@ def test_signatures_are_equal_exactly_where_the_lexicon_terms_are(
     spark, at_scale, max_broadcast_terms
 ):
     texts = [prose(seed, 60) + " everywhere" for seed in range(60)]
+    texts[10:20] = [f"{text} sometimes" for text in texts[10:20]]
     reworded = " ".join(reversed(texts[0].upper().split()[:-1] * 2)) + " typo"
-    texts += [reworded, texts[1] + " " + texts[2][:80], "unheard", "of"]
+    texts += [reworded, texts[1] + " sometimes", "unheard", "of"]
     frequencies = Counter(term for text in texts for term in terms(text))
     in_band = {t for t, n in frequencies.items() if BAND[0] <= math.log(len(texts) / n) <= BAND[1]}
 
@@ -48,7 +49,7 @@ def test_signatures_are_equal_exactly_where_the_lexicon_terms_are(
         same = [x == y for x, y in zip(signatures[a], signatures[b], strict=True)]
         assert same == [x == y for x, y in zip(sets[a], sets[b])]
     assert signatures[0] == signatures[60]
-    assert 3 < sum(x == y for x, y in zip(signatures[1], signatures[61])) < 9
+    assert sum(x != y for x, y in zip(signatures[1], signatures[61])) == 2
 
 
 def test_likeness_leaves_out_the_subsets_that_neither_text_has(spark):

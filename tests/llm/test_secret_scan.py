@@ -36,7 +36,7 @@ def test_held_out_findings_are_told_apart(spark, model):
 def test_secrets_are_masked_in_place_and_lookalikes_stay(spark, model):
     digest = made_up(1, 40, "0123456789abcdef")
     secrets = [
-        ("né token = \"{}\" so", digest),
+        ('né token = "{}" so', digest),
         ("{}", "AKIA" + made_up(2, 16, string.ascii_uppercase + string.digits)),
         ("service_secret_access_key = {}\n", made_up(3, 40)),
         ("use ({}) here", "ghp_" + made_up(4, 36)),
@@ -52,7 +52,7 @@ def test_secrets_are_masked_in_place_and_lookalikes_stay(spark, model):
         "Donaudampfschifffahrtsgesellschaft and 4000123412341234",
     ]
     texts = [around.format(secret) for around, secret in secrets] + harmless
-    rows = secret_scan.scan(numbered(spark, *texts, " ".join(texts)), model).orderBy("doc_id").collect()
+    rows = sorted(secret_scan.scan(numbered(spark, *texts, " ".join(texts)), model).collect())
 
     for row, (around, secret) in zip(rows, secrets):
         assert row.text == around.format(secret_scan.MASK)

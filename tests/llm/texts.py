@@ -34,7 +34,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c "),
     (4, "one"),
-    (5, "İstanbul STRASSE ß x y 日本語のテキスト 🙂🙂 é \x00 ▁ <|endoftext|> </s>"),
+    (5, "İstanbul STRASSE ß\u00a0x\u2003y 日本語のテキスト 🙂🙂 e\u0301 \x00 ▁ <|endoftext|> </s>"),
     (6, prose(6)),
     (6, prose(6)),
     (7, prose(6)),
