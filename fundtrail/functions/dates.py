@@ -9,7 +9,7 @@ from fundtrail.functions.text import trim_space
 
 # The accepted ways to write a date: the shape of the text and the pattern that reads it.
 DATE_FORMS = (
-    (r"(?s)\A\d{4}-\d\d?-\d\d?(?=\z|[ T]\d\d?:\d\d)", "yyyy-M-d"),
+    (r"\A\d{4}-\d\d?-\d\d?(?=\z|[ T]\d)", "yyyy-M-d"),
     (r"\A\d\d?/\d\d?/\d{4}\z", "M/d/yyyy"),
     (r"\A\d{4}/\d\d?/\d\d?\z", "yyyy/M/d"),
     (r"\A[A-Za-z]{3} \d\d?, \d{4}\z", "MMM d, yyyy"),

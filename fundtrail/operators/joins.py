@@ -24,11 +24,19 @@ def join_groups(
     partitions. But it declines to split when a side is an aggregate on the same key, or when a
     later step reuses the join's partitioning. An extra join column rules out both.
     """
-    route = F.xxhash64(*key)
+    route = F.xxhash64(*_comparable(rows, facts, key))
     routed = rows.withColumn("_route", route)
     return routed.join(facts.withColumn("_route", route), [*key, "_route"], how).drop("_route")
 
 
+def _comparable(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> list[Column | str]:
+    """The key in the types that Spark compares it in. Equal values of two types hash apart."""
+    if all(rows.schema[name].dataType == facts.schema[name].dataType for name in key):
+        return list(key)
+    common = rows.select(*key).union(facts.select(*key)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]
+
+
 def keep_greatest(rows: DataFrame, group: Sequence[str], value: Column | str) -> DataFrame:
     """All rows that have their group's greatest ``value``.
 

@@ -242,9 +242,10 @@ def _cell(row: list, at: int | None) -> str | None:
 def _stated_date(keys: dict[str, int], rows: list[list]) -> date | None:
     for key in DATE_KEYS:
         first = next(filter(None, (_cell(row, keys.get(key)) for row in rows)), "")
+        without_time = re.sub(r"(?s)^(\d{4}-\d+-\d+)[ T]\d.*", r"\1", first.strip())
         for form in DATE_FORMATS:
             try:
-                return datetime.strptime(re.sub(r"[ T]\d+:\d.*", "", first.strip()), form).date()
+                return datetime.strptime(without_time, form).date()
             except ValueError:
                 pass
     return None

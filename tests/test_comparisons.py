@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from fundtrail.analytics import requests
 from fundtrail.operators import diffing, position_lists
+from fundtrail.operators.joins import join_groups
 from fundtrail.operators.snapshots import comparison_pairs
 from fundtrail.plans.reports import ReportOptions, comparison_report
 from fundtrail.schemas import PAIR
@@ -103,6 +104,21 @@ def test_a_request_without_options_is_answered_with_the_defaults(spark):
     assert rows_of(requests.totals_excluding(holdings, asked)) == [(1, 5000, 6000, 6, 6)]
 
 
+def test_a_pair_may_give_its_dates_as_text(spark):
+    holdings = frame(spark, "holdings", [("F", day(n), f"T{n}", "t", 1, 1, 1) for n in (1, 2)])
+    pairs = comparison_pairs(holdings)
+    as_text = pairs.selectExpr(*(f"string({name}) AS {name}" for name in PAIR))
+    diff = rows_of(diffing.diff_snapshots(holdings, as_text), "ticker", "status")
+    assert diff == [("T1", "removed"), ("T2", "added")]
+
+
+@pytest.mark.parametrize("other_type", ["int", "double", "string"])
+def test_keys_of_different_types_join_as_in_a_plain_join(spark, other_type):
+    rows, facts = spark.range(-2, 3), spark.range(-1, 9).selectExpr(f"{other_type}(id) AS id")
+    assert rows_of(join_groups(rows, facts, ["id"])) == [(-1,), (0,), (1,), (2,)]
+    assert join_groups(facts, rows, ["id"]).count() == 4
+
+
 def test_a_thousand_copies_of_a_request_all_get_their_answer(spark):
     request = ("F", day(2), day(3), "shares", 5, None, "hide", "show")
     asked = frame(spark, "compare_requests", [(n, *request) for n in range(1000)])

@@ -43,6 +43,7 @@ def test_dates_read_in_every_accepted_form_and_no_other(check):
     accepted = [
         "2024-01-05", "2024-1-5", "2024-01-05T23:59:59+09:00", " 2024-01-05 9:30", "1/5/2024",
         "01/05/2024", "2024/1/5", "jan 5, 2024", "JANUARY 05, 2024", "5-JAN-2024", "20240105",
+        "2024-01-05T103000", "2024-01-05T10", "2024-01-05 4 PM",
     ]
     rejected = [
         None, "", "2023-02-29", "13/1/2024", "1/5/24", "Janu 5, 2024", "2024-01-05x", "2024-01",
