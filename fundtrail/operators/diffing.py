@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundtrail.functions.amounts import cents, stable_sum
 from fundtrail.functions.positions import direction, is_cash, is_resized, is_ticker
 from fundtrail.operators.joins import join_groups
-from fundtrail.operators.snapshots import position_timeline, snapshot_calendar
+from fundtrail.operators.snapshots import on_dates, position_timeline, snapshot_calendar
 from fundtrail.schemas import AMOUNTS, PAIR, SNAPSHOT
 
 
@@ -22,8 +22,8 @@ def align_snapshots(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Line up the two snapshots of each distinct pair by ticker. The end's name wins.
 
     Further columns of ``pairs`` become part of the key and are passed on. Both sides come from
-    one scan of ``holdings``, and meet in a shuffle by pair and ticker that spreads a huge
-    snapshot over all tasks.
+    one scan of the compared dates alone, and meet in a shuffle by pair and ticker that spreads a
+    huge snapshot over all tasks.
     """
     sides = pairs.distinct().selectExpr(
         "*", "stack(2, start_date, false, end_date, true) AS (as_of_date, is_end)"
@@ -35,7 +35,7 @@ def align_snapshots(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
         for side, is_side in (("start", "NOT is_end"), ("end", "is_end"))
     ]
     return (
-        join_groups(holdings, sides, SNAPSHOT)
+        join_groups(on_dates(holdings, pairs, "start_date", "end_date"), sides, SNAPSHOT)
         .repartition(*key)
         .groupBy(*key)
         .agg(F.max_by("name", "is_end").alias("name"), *amounts)

@@ -81,6 +81,23 @@ def snapshots_of_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("fund", "explode(array(start_date, end_date)) AS as_of_date").distinct()
 
 
+def on_dates(holdings: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The holdings on the dates that ``wanted`` has in any of ``columns``.
+
+    The calendar bounds those dates, so they are named outright, and a table that is partitioned
+    by date opens no others.
+    """
+    dates = F.array(*(F.col(name).cast("date").cast("string") for name in columns))
+    days = wanted.select(F.explode(F.array_compact(dates))).distinct().collect()
+    listed = ", ".join(sorted(f"DATE '{day}'" for (day,) in days))
+    return holdings.where(f"as_of_date IN ({listed})" if days else "false")
+
+
+def of_snapshots(holdings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The positions of the ``wanted`` funds and dates. Other dates are not opened."""
+    return join_groups(on_dates(holdings, wanted, "as_of_date"), wanted, SNAPSHOT, "left_semi")
+
+
 def snapshot_counts(holdings: DataFrame) -> DataFrame:
     """``n_snapshots`` per fund."""
     return holdings.groupBy("fund").agg(F.count_distinct("as_of_date").alias("n_snapshots"))
@@ -91,7 +108,8 @@ def snapshot_totals(holdings: DataFrame, wanted: DataFrame | None = None) -> Dat
 
     A wanted fund and date without rows gives 0 and 0.
     """
-    totals = holdings.groupBy(*SNAPSHOT).agg(
+    positions = holdings if wanted is None else of_snapshots(holdings, wanted)
+    totals = positions.groupBy(*SNAPSHOT).agg(
         stable_sum("market_value").alias("total_aum"), F.count("*").alias("holdings_count")
     )
     if wanted is None:

@@ -76,8 +76,7 @@ def comparison_report(
     holdings = read_store(spark, store_path)
     with Workspace(spark) as work:
         pairs = work.stage(_report_pairs(holdings, options.dates))
-        compared = _on_dates_of(holdings, pairs)
-        diff = work.stage(diffing.diff_snapshots(compared, pairs.select(*PAIR)))
+        diff = work.stage(diffing.diff_snapshots(holdings, pairs.select(*PAIR)))
         shown = options.without(diff, OFF_LISTS)
 
         longest = largest_group(shown, PAIR)
@@ -119,7 +118,7 @@ def load_and_refresh_changes(
             .where("previous_date IS NOT NULL AND (is_loaded OR follows_load)")
             .selectExpr("fund", "previous_date AS start_date", "as_of_date AS end_date")
         )
-        diff = diffing.diff_snapshots(_on_dates_of(holdings, pairs), pairs)
+        diff = diffing.diff_snapshots(holdings, pairs)
         changes.replace(diffing.pair_figures(diff), keys=pairs)
 
 
@@ -147,12 +146,6 @@ def _report_pairs(holdings: DataFrame, dates: tuple[date, date] | None) -> DataF
     )
 
 
-def _on_dates_of(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Name the compared dates, which the calendar bounds, so only their partitions are read."""
-    dates = snapshots.snapshots_of_pairs(pairs).select("as_of_date").distinct().collect()
-    return holdings.where(F.col("as_of_date").isin([day for (day,) in dates]))
-
-
 def _headline(pairs: DataFrame, figures: DataFrame, movers: DataFrame) -> DataFrame:
     tickers = movers.groupBy(*PAIR).agg(position_lists.in_sort_order("ticker").alias("movers"))
     return (
