@@ -23,12 +23,10 @@ def fund_overlap(holdings: DataFrame, threshold: Fraction = LARGELY_THE_SAME) ->
         invested = latest_snapshots(holdings).where(~is_cash())
         members = work.stage(invested.select("fund", "ticker", "weight"))
         pairs = similarity.similar_pairs(members, threshold, work)
-        held_a, held_b = (members.toDF(f"fund_{side}", "ticker", f"weight_{side}") for side in "ab")
         return materialize(
-            join_groups(pairs, held_a, ["fund_a"])
-            .join(held_b, ["fund_b", "ticker"])
-            .groupBy(*pairs.columns, F.expr("n_shared / n_either").alias("similarity"))
-            .agg(stable_sum(F.least("weight_a", "weight_b")).alias("weight_overlap"))
+            pairs.selectExpr(
+                *pairs.columns[:-1], "n_shared / n_either AS similarity", "weight_overlap"
+            )
         )
 
 

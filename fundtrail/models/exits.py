@@ -42,11 +42,11 @@ def exit_probabilities(holdings: DataFrame, cutoff: date) -> DataFrame:
     falls on or after the cutoff is not learned from, since its outcome was not known yet.
     """
     with Workspace(holdings.sparkSession) as work:
-        positions = work.stage(_with_features(holdings))
-        log_odds = _fit(positions.where(F.col("next_date") < cutoff), work)
+        cases = work.stage(_cases(_with_features(holdings), cutoff))
+        log_odds = _fit(cases.where("position IS NULL").drop("position"))
         probability = (1 / (1 + F.exp(-log_odds))).alias("exit_probability")
-        later = positions.where(F.col("as_of_date") >= cutoff)
-        return materialize(later.select(*SNAPSHOT, "ticker", probability, "exited"))
+        later = cases.where("position IS NOT NULL")
+        return materialize(later.select("position.*", probability, "exited"))
 
 
 def _with_features(holdings: DataFrame) -> DataFrame:
@@ -62,19 +62,25 @@ def _with_features(holdings: DataFrame) -> DataFrame:
             "ticker",
             "next_date",
             "if(next_date IS NULL, NULL, is_sold) AS exited",
-            *(f"double({sql}) AS {name}" for name, sql in FEATURES.items()),
+            *(f"rint(100 * double({sql})) / 100 AS {name}" for name, sql in FEATURES.items()),
         )
     )
 
 
-def _fit(examples: DataFrame, work: Workspace) -> Column:
-    """The log odds of an exit, from a logistic regression.
+def _cases(positions: DataFrame, cutoff: date) -> DataFrame:
+    """The rows to score, each with its ``position``, and those to learn from, only counted.
 
-    Rounded features take few values, so any amount of history is first reduced, in one pass, to
-    a small table of counted cases that the optimiser then iterates over.
+    Features are rounded to hundredths, for learning and scoring alike. They take few values, so
+    any amount of history shrinks to a small table that the optimiser then iterates over.
     """
-    rounded = (F.round(name, 1).alias(name) for name in FEATURES)
-    counts = work.stage(examples.groupBy("exited", *rounded).count())
+    is_scored = F.col("as_of_date") >= cutoff
+    position = F.when(is_scored, F.struct(*SNAPSHOT, "ticker")).alias("position")
+    used = positions.where(is_scored | (F.col("next_date") < cutoff))
+    return used.groupBy(position, "exited", *FEATURES).count()
+
+
+def _fit(counts: DataFrame) -> Column:
+    """The log odds of an exit, from a logistic regression on counted cases."""
     n_cases, n_outcomes = counts.selectExpr("count(*)", "size(collect_set(exited))").first()
     if n_outcomes < 2:
         # With nothing to learn from, exits are rare and follow large cuts.

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.amounts import stable_sum
 from fundtrail.operators.graphs import connected_components
 from fundtrail.operators.joins import BLOCK_ROWS, join_groups, join_many_to_many, largest_group
 from fundtrail.operators.ranking import number_rows
@@ -25,9 +26,13 @@ HASHES_PER_BAND = 5
 
 
 def similar_pairs(members: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """All ``(fund_a, fund_b, n_shared, n_either)`` at or above ``threshold``; none is missed."""
+    """All ``(fund_a, fund_b, n_shared, n_either)`` at or above ``threshold``; none is missed.
+
+    If members have a ``weight``, a pair also gets ``weight_overlap``, the sum of the lesser weight
+    of each shared ticker, and only portfolios with the same weights count as identical.
+    """
     copies = work.stage(_collapse_copies(_portfolios(members)))
-    prefixes = work.stage(_prefixes(members, copies, threshold))
+    prefixes = work.stage(_prefixes(members, copies.drop("weight_overlap"), threshold))
     pairs = _verified(_prefix_candidates(prefixes, threshold), members, threshold)
     return _expand_copies(pairs, copies)
 
@@ -73,7 +78,7 @@ def likely_similar_pairs(
     involved = (
         join_groups(entries, shared, ["bucket"], "left_semi")
         .groupBy(*portfolio, "size", "fingerprint")
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
     )
     copies = work.stage(_collapse_copies(involved, scope))
     members = work.stage(
@@ -81,8 +86,11 @@ def likely_similar_pairs(
     )
 
     prefixes = work.stage(_prefixes(members, copies, threshold, scope))
-    prefixes = prefixes.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
-    candidates = _prefix_candidates(prefixes, threshold, [*scope, "bucket"])
+    prefixes = prefixes.withColumn("bucket", F.explode_outer("buckets"))
+    # Near copies share most of their buckets, and are a candidate only in the first of them.
+    candidates = _prefix_candidates(prefixes, threshold, [*scope, "bucket"]).where(
+        "NOT exists(buckets_a, other -> other < bucket AND array_contains(buckets_b, other))"
+    )
     return _expand_copies(_verified(candidates, members, threshold, scope), copies, scope)
 
 
@@ -94,8 +102,11 @@ def _buckets() -> Column:
 
 
 def _portfolios(members: DataFrame, scope: Sequence[str] = (), *extra: Column) -> DataFrame:
-    """One row per portfolio with its ``size`` and a 128-bit ``fingerprint`` of its tickers."""
-    fingerprint = F.expr("struct(bit_xor(xxhash64(1, ticker)), bit_xor(xxhash64(2, ticker)))")
+    """One row per portfolio with its ``size`` and a 128-bit ``fingerprint`` of its members."""
+    member = "ticker"
+    if "weight" in members.columns:
+        member, extra = "ticker, weight", (*extra, stable_sum("weight").alias("weight_overlap"))
+    fingerprint = F.expr(f"struct(bit_xor(xxhash64(1, {member})), bit_xor(xxhash64(2, {member})))")
     return members.groupBy(*scope, "fund").agg(
         F.count("*").alias("size"), fingerprint.alias("fingerprint"), *extra
     )
@@ -113,9 +124,10 @@ def _collapse_copies(portfolios: DataFrame, scope: Sequence[str] = ()) -> DataFr
 def _expand_copies(pairs: DataFrame, copies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Turn pairs of originals into pairs of all their copies. Each row made here is a result."""
     twins = copies.where("fund = original AND n_copies > 1").selectExpr(
-        *scope, "fund AS fund_a", "fund AS fund_b", "size AS n_shared", "size AS n_either"
+        "*", "fund AS fund_a", "fund AS fund_b", "size AS n_shared", "size AS n_either"
     )
-    pairs = pairs.unionByName(twins)
+    measures = pairs.drop(*scope, "fund_a", "fund_b").columns
+    pairs = pairs.unionByName(twins.select(*pairs.columns))
     for side in ("a", "b"):
         funds = copies.selectExpr(*scope, f"original AS fund_{side}", f"fund AS copy_{side}")
         pairs = join_many_to_many(pairs, funds, [*scope, f"fund_{side}"], f"copy_{side}")
@@ -123,8 +135,7 @@ def _expand_copies(pairs: DataFrame, copies: DataFrame, scope: Sequence[str] = (
         *scope,
         "least(copy_a, copy_b) AS fund_a",
         "greatest(copy_a, copy_b) AS fund_b",
-        "n_shared",
-        "n_either",
+        *measures,
     )
 
 
@@ -189,16 +200,21 @@ def _verified(
 ) -> DataFrame:
     """Count each candidate's shared tickers, and keep those that reach the threshold."""
     pair = [*scope, "fund_a", "size_a", "fund_b", "size_b"]
-    held_a, held_b = (members.selectExpr(*scope, f"fund AS fund_{side}", "ticker") for side in "ab")
+    weight = ["weight"] * ("weight" in members.columns)
+    held = members.select(*scope, "fund", "ticker", *weight)
+    held_a, held_b = _side(held, "a"), _side(held, "b")
+    overlap = stable_sum(F.least("weight_a", "weight_b")).alias("weight_overlap")
     offered = join_groups(candidates.select(*pair).distinct(), held_a, [*scope, "fund_a"])
     p, q = threshold.as_integer_ratio()
     return (
         offered.join(held_b, [*scope, "fund_b", "ticker"])
         .groupBy(*pair)
-        .agg(F.count("*").alias("n_shared"))
-        .selectExpr(
-            *scope, "fund_a", "fund_b", "n_shared", "size_a + size_b - n_shared AS n_either"
+        .agg(
+            F.expr("count(*) AS n_shared"),
+            F.expr("size_a + size_b - count(*) AS n_either"),
+            *([overlap] if weight else []),
         )
+        .drop("size_a", "size_b")
         .where(f"n_shared * {q} >= n_either * {p}")
     )
 
@@ -222,7 +238,7 @@ def _index_and_probes(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    names = ("fund", "size", "rest", "component")
+    names = ("fund", "size", "rest", "component", "buckets", "weight")
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
