@@ -17,14 +17,20 @@ ROW_GROUP_ROWS = 200_000
 
 
 class Workspace(OwnFolder):
-    """A job's own scratch folder. As a context manager it is discarded when the job ends."""
+    """A job's own scratch folder. As a context manager it is discarded when the job ends.
 
-    def __init__(self, spark: SparkSession):
+    A job that knows its tables to be small can give ``max_files``, so that a session with very
+    many shuffle partitions does not spend its time creating files of a few rows.
+    """
+
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
         super().__init__(Folder(spark, checkpoint_root(spark)) / "fundtrail")
+        self.max_files = max_files
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` now and return a reader of the written rows."""
         path = OwnFolder(self).path
+        frame = frame.coalesce(self.max_files) if self.max_files else frame
         frame.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
