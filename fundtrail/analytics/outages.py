@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.joins import largest_group
+from fundtrail.operators.joins import join_groups, largest_group
 from fundtrail.operators.ranking import number_rows
 from fundtrail.sources.captures import pages
 
@@ -18,7 +18,10 @@ def page_states(runs: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def page_outages(states: DataFrame) -> DataFrame:
-    """Every longest series of a page's consecutive failed runs, and when it ended, if it has."""
+    """Every longest series of a page's consecutive failed runs, and when it ended, if it has.
+
+    A row of ``states`` stands for ``n_runs`` alike runs from ``capture_id`` to ``last_capture_id``.
+    """
     at_most = largest_group(states, ["page_url"])
     numbered = number_rows(states, ["page_url"], ["capture_id"], "run_no", at_most)
     numbered = number_rows(numbered, ["page_url", "page_ok"], ["capture_id"], "alike_no", at_most)
@@ -29,9 +32,42 @@ def page_outages(states: DataFrame) -> DataFrame:
         .agg(
             F.min("capture_id").alias("first_capture_id"),
             F.min_by("started_at", "capture_id").alias("began_at"),
-            F.expr("count_if(NOT page_ok) AS n_runs"),
+            F.expr("sum(if(page_ok, 0, n_runs)) AS n_runs"),
             F.expr("max(if(page_ok, started_at, NULL)) AS recovered_at"),
+            F.expr("max(if(page_ok, NULL, last_capture_id)) AS last_capture_id"),
+            F.expr("max(if(page_ok, capture_id, NULL)) AS recovered_id"),
         )
         .where("n_runs > 0")
         .drop("good_before")
     )
+
+
+def reopened_from(outages: DataFrame, new_states: DataFrame) -> DataFrame:
+    """For each page with new runs, the id ``since`` which its runs must be looked at again."""
+    earliest = new_states.groupBy("page_url").agg(F.min("capture_id").alias("earliest"))
+    is_hit = F.col("earliest").between(F.col("first_capture_id"), F.col("last_capture_id"))
+    since = F.when(is_hit, F.col("first_capture_id")).otherwise(F.col("earliest"))
+    joined = join_groups(earliest, outages, ["page_url"], "left")
+    return joined.groupBy("page_url").agg(F.min(since).alias("since"))
+
+
+def extend_outages(outages: DataFrame, states: DataFrame, since: DataFrame) -> DataFrame:
+    """The pages' outages, from those known before ``since`` and from the runs since then.
+
+    An outage that had not ended by then goes on as one row for all its runs, so even a page that
+    has been down for years costs no more than its new runs.
+    """
+    earlier = join_groups(outages, since, ["page_url"]).where("first_capture_id < since")
+    has_ended = F.expr("coalesce(recovered_id < since, false)")
+    going_on = earlier.where(~has_ended).selectExpr(
+        "page_url", "first_capture_id", "began_at", "false", "n_runs", "last_capture_id"
+    )
+    runs = (
+        join_groups(states, since, ["page_url"])
+        .where("capture_id >= since")
+        .selectExpr(
+            *("page_url", "capture_id", "started_at", "page_ok"),
+            *("1L AS n_runs", "capture_id AS last_capture_id"),
+        )
+    )
+    return page_outages(runs.union(going_on)).unionByName(earlier.where(has_ended).drop("since"))

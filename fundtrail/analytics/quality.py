@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.amounts import stable_sum
 from fundtrail.operators.cleaning import UNNAMED
 from fundtrail.operators.diffing import diff_consecutive
 from fundtrail.operators.joins import join_groups
-from fundtrail.operators.ranking import group_medians
+from fundtrail.operators.ranking import with_group_median
 from fundtrail.operators.snapshots import fund_timeline
 from fundtrail.schemas import PAIR, SNAPSHOT
 from fundtrail.storage.workspace import materialize
@@ -87,23 +87,27 @@ def price_outliers(holdings: DataFrame, min_funds: int = 3) -> DataFrame:
     priced = holdings.where("shares > 0 AND market_value > 0").selectExpr(
         "fund", *quote, "market_value / shares AS price"
     )
-    medians = group_medians(priced, quote, "price").selectExpr(
-        *quote, "median AS median_price", "n_rows AS n_funds"
-    )
     low, high = ABOUT_THE_SAME
     return (
-        join_groups(priced, medians.where(F.col("n_funds") >= min_funds), quote)
+        with_group_median(priced, quote, "price")
+        .withColumnsRenamed({"median": "median_price", "n_values": "n_funds"})
+        .where(F.col("n_funds") >= min_funds)
         .where(~F.col("price").between(low * F.col("median_price"), high * F.col("median_price")))
         .select(*priced.columns, "median_price", "n_funds")
     )
 
 
-def split_suspects(holdings: DataFrame) -> DataFrame:
-    """Positions whose shares jumped while their value stayed put: splits rather than trades."""
-    share_ratio = F.col("share_ratio")
+def split_kind(share_ratio: Column, value_ratio: Column) -> Column:
+    """``split`` or ``reverse_split`` if shares jumped while the value stayed put, else null."""
     kind = F.when(share_ratio >= SPLIT_RATIO, "split").when(
         share_ratio <= REVERSE_SPLIT_RATIO, "reverse_split"
     )
+    return F.when(value_ratio.between(*ABOUT_THE_SAME), kind)
+
+
+def split_suspects(holdings: DataFrame) -> DataFrame:
+    """Positions whose shares jumped while their value stayed put: splits rather than trades."""
+    kind = split_kind(F.col("share_ratio"), F.col("value_ratio"))
     return (
         diff_consecutive(holdings)
         .where("start_shares > 0 AND end_shares > 0 AND start_market_value > 0")
@@ -114,7 +118,7 @@ def split_suspects(holdings: DataFrame) -> DataFrame:
             }
         )
         .select(*PAIR, "ticker", kind.alias("kind"), "share_ratio", "value_ratio")
-        .where(F.isnotnull("kind") & F.col("value_ratio").between(*ABOUT_THE_SAME))
+        .where("kind IS NOT NULL")
     )
 
 

@@ -15,14 +15,14 @@ from fundtrail.plans import ingest, reports
 from fundtrail.queries.catalog import QUERIES
 from fundtrail.schemas import SNAPSHOT
 from fundtrail.session import build_session
-from fundtrail.sources import file_tree
 from fundtrail.sources.captures import FUND_VARIABLE
 from fundtrail.sources.feed_files import read_feed_file
+from fundtrail.sources.file_tree import FileTree
 from fundtrail.sources.tables import read_table, read_tables
 from fundtrail.storage.outputs import publish
 from fundtrail.storage.store import SnapshotStore, read_store
 from fundtrail.streaming.batches import StreamHome
-from fundtrail.streaming.ingest import ingest_files
+from fundtrail.streaming.ingest import watch_folder
 
 # Exit codes: all went well; the job ran but some loads failed; the job could not run.
 DONE, SOME_FAILED, REFUSED = 0, 1, 2
@@ -127,9 +127,9 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the files that have arrived in a folder since the last run."""
-    files = file_tree.stream_files(spark, options.path, options.fund)
+    tree = FileTree(spark, options.path, options.fund)
     home = StreamHome(spark, options.home, options.every)
-    ingest_files(files, SnapshotStore(spark, options.store), home).awaitTermination()
+    watch_folder(tree, SnapshotStore(spark, options.store), home).awaitTermination()
     return DONE
 
 

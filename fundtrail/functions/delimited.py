@@ -46,6 +46,35 @@ def without_preamble(text: Column) -> Column:
     return F.regexp_replace(text, _PREAMBLE, "")
 
 
+def first_width(text: Column) -> Column:
+    """The number of cells in a text's first record."""
+    first = F.regexp_extract(text, _RECORD, 0)
+    return F.regexp_count(F.concat(first, F.lit(",")), F.lit(f"{_CELL},"))
+
+
+def is_readable(text: Column) -> Column:
+    """Whether ``parse_csv`` would take the text. Nothing is built per record, so this is fast."""
+
+    def fits_its_header(whole: Column) -> Column:
+        n_commas = F.greatest(first_width(whole) - 1, F.lit(0))
+        fitting = rf"\A(?=[\r\n]*+[^\r\n])(?:{_CELL}(?:,{_CELL}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
+        return F.rlike(whole, F.format_string(fitting, n_commas))
+
+    return F.coalesce(bind(text, fits_its_header), F.lit(False))
+
+
+def header_cells(text: Column) -> Column:
+    """The cells of a readable text's first record."""
+    return bind(F.regexp_extract(text, _RECORD, 0), _split_cells)
+
+
+def distinct_cells(text: Column, at: Column) -> Column:
+    """The different cells that a readable text's data records have at one zero-based position."""
+    record = rf"[\r\n]++(?!\z)(?=(?:{_CELL},){{%d}}+({_CELL})|){_WHOLE_RECORD}"
+    cells = F.regexp_extract_all(_without_header(text), F.format_string(record, at), 1)
+    return F.transform(F.array_distinct(cells), _cell_text)
+
+
 def split_into_parts(text: Column, records_per_part: int) -> Column:
     """A text as an array of texts, each with its header and the next so many data records.
 
@@ -54,15 +83,11 @@ def split_into_parts(text: Column, records_per_part: int) -> Column:
     """
 
     def split(whole: Column, header: Column) -> Column:
-        width = F.regexp_count(F.concat(header, F.lit(",")), F.lit(f"{_CELL},"))
-        fitting = rf"\A(?:{_CELL}(?:,{_CELL}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
-        is_readable = F.rlike(whole, F.format_string(fitting, F.greatest(width - 1, F.lit(0))))
-        data = F.regexp_replace(whole, rf"\A[\r\n]*+{_WHOLE_RECORD}", "")
         # The second alternative gives a header without data its one part.
         block = rf"(?:[\r\n]++(?!\z){_WHOLE_RECORD}){{1,{records_per_part}}}+|\A"
-        blocks = F.regexp_extract_all(data, F.lit(block), 0)
+        blocks = F.regexp_extract_all(_without_header(whole), F.lit(block), 0)
         parts = F.transform(blocks, lambda records: F.concat(header, records))
-        return F.when(is_readable, parts).otherwise(F.array(F.lit(None)))
+        return F.when(is_readable(whole), parts).otherwise(F.array(F.lit(None)))
 
     def split_if_long(whole: Column) -> Column:
         parts = bind(F.regexp_extract(whole, _RECORD, 0), lambda header: split(whole, header))
@@ -89,6 +114,10 @@ def parse_csv(text: Column) -> Column:
     return bind(bind(F.regexp_extract_all(text, F.lit(_RECORD), 0), split_records), unless_ragged)
 
 
+def _without_header(text: Column) -> Column:
+    return F.regexp_replace(text, rf"\A[\r\n]*+{_WHOLE_RECORD}", "")
+
+
 def _split_cells(record: Column) -> Column:
     cells = F.when(
         record.contains('"'),

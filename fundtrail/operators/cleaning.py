@@ -32,6 +32,11 @@ from fundtrail.schemas import AMOUNTS
 JUNK_TICKERS = ("NAN", "TOTAL")
 UNNAMED = "nan"
 
+FILLED_WEIGHT = "coalesce(weight, try_divide(market_value, total_value) * 100)"
+# When a line is complete: if its load has a total to fill weights from, and if it has none.
+PRICED = "ticker IS NOT NULL AND shares IS NOT NULL AND market_value IS NOT NULL"
+COMPLETE = {"imputing": PRICED, "as_supplied": f"{PRICED} AND weight IS NOT NULL"}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -74,41 +79,68 @@ def drop_junk_rows(lines: DataFrame) -> DataFrame:
     return lines.where("ticker IS NOT NULL")
 
 
-def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
-    """One row per load with its ``total_value``, an account of its lines and its ``verdict``.
+def condense(lines: DataFrame, load: Sequence[str], *more: Column) -> DataFrame:
+    """One row per load and ticker, the junk lines' null included, and any ``more`` aggregates.
 
-    Whether a line without a weight is complete depends on the load's total. Counting for both
-    cases and choosing afterwards settles everything in one pass.
+    This is the only shuffle of the lines: both ``verdicts`` and ``positions`` derive from it.
+    Whether a line without a weight is complete depends on its load's total, which is not known
+    yet, so the counts and the last line are kept for both of the ``COMPLETE`` cases.
     """
+    line = f"struct(line_no, name, {', '.join(AMOUNTS)})"
+    per_case = {
+        "n_complete": "count_if({})",
+        "n_invalid": "count_if({} AND name = '')",
+        "last": f"max(if({{}}, {line}, NULL))",
+    }
+    return lines.groupBy(*load, "ticker").agg(
+        F.expr("count(line_no) AS n_lines"),
+        stable_sum(F.expr("if(ticker IS NULL, NULL, market_value)")).alias("value"),
+        *(
+            F.expr(f"{aggregate.format(complete)} AS {name}_{case}")
+            for name, aggregate in per_case.items()
+            for case, complete in COMPLETE.items()
+        ),
+        *more,
+    )
+
+
+def positions(tickers: DataFrame, loads: DataFrame, load: Sequence[str]) -> DataFrame:
+    """The last complete line of each condensed ticker of ``loads``, with its load's columns."""
+    return (
+        join_groups(tickers.select(*load, "ticker", *(f"last_{c}" for c in COMPLETE)), loads, load)
+        .withColumn("last", F.expr(_by_total("last")))
+        .where("last IS NOT NULL")
+        .select(*loads.columns, "ticker", "last.*")
+        .withColumn("weight", F.expr(FILLED_WEIGHT))
+    )
+
+
+def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
+    """One row per load with its ``total_value``, an account of its lines and its ``verdict``."""
+    return verdicts(condense(lines, load), load)
+
+
+def verdicts(tickers: DataFrame, load: Sequence[str], **more: Column) -> DataFrame:
+    """``validate_loads`` from condensed lines, with any ``more`` aggregates of a load's tickers."""
     counts = {
-        "n_complete": "count_if({complete})",
-        "n_invalid": "count_if({complete} AND name = '')",
-        "n_positions": "count(DISTINCT if({complete} AND name != '', ticker, NULL))",
+        "n_complete": "sum(n_complete_{0})",
+        "n_invalid": "sum(n_invalid_{0})",
+        "n_positions": "count_if(n_complete_{0} > n_invalid_{0})",
     }
-    cases = {"imputing": "is_priced", "as_supplied": "is_priced AND weight IS NOT NULL"}
     tallied = (
-        lines.withColumn("is_position", F.isnotnull("ticker"))
-        .withColumn(
-            "is_priced", F.expr("is_position AND shares IS NOT NULL AND market_value IS NOT NULL")
-        )
-        .groupBy(*load)
+        tickers.groupBy(*load)
         .agg(
-            F.expr("count(line_no) AS n_lines"),
-            F.expr("count_if(is_position) AS n_kept"),
-            stable_sum(F.expr("if(is_position, market_value, NULL)")).alias("total_value"),
+            F.expr("sum(n_lines) AS n_lines"),
+            F.expr("sum(if(ticker IS NULL, 0, n_lines)) AS n_kept"),
+            stable_sum("value").alias("total_value"),
             *(
-                F.expr(f"{count.format(complete=complete)} AS {name}_{case}")
+                F.expr(f"{count.format(case)} AS {name}_{case}")
                 for name, count in counts.items()
-                for case, complete in cases.items()
-            ),
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"if(total_value != 0, {name}_imputing, {name}_as_supplied) AS {name}"
-                for name in counts
+                for case in COMPLETE
             ),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
+        .selectExpr("*", *(f"{_by_total(name)} AS {name}" for name in counts))
     )
     return tallied.selectExpr(
         *load,
@@ -122,6 +154,7 @@ def validate_loads(lines: DataFrame, load: Sequence[str]) -> DataFrame:
         """CASE WHEN n_invalid > 0 THEN 'invalid_record'
                 WHEN n_complete = 0 THEN 'nothing_to_load'
                 ELSE 'valid' END AS verdict""",
+        *more,
     )
 
 
@@ -131,10 +164,7 @@ def impute_weights(lines: DataFrame, loads: DataFrame, load: Sequence[str]) -> D
     Supplied weights are never rescaled, and a zero total leaves the weight null.
     """
     return join_groups(lines, loads, load).withColumns(
-        {
-            "imputed": F.isnull("weight"),
-            "weight": F.expr("coalesce(weight, try_divide(market_value, total_value) * 100)"),
-        }
+        {"imputed": F.isnull("weight"), "weight": F.expr(FILLED_WEIGHT)}
     )
 
 
@@ -183,5 +213,9 @@ def discarded_lines(lines: DataFrame, load: Sequence[str]) -> DataFrame:
     return judged.where("reason IS NOT NULL").select(*lines.columns, "reason").unionByName(outdated)
 
 
+def _by_total(name: str) -> str:
+    return f"if(total_value != 0, {name}_imputing, {name}_as_supplied)"
+
+
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{amount} IS NOT NULL" for amount in AMOUNTS))

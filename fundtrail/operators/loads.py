@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundtrail.operators import cleaning
 from fundtrail.operators.joins import join_groups, keep_greatest
 from fundtrail.operators.ranking import with_previous
-from fundtrail.schemas import FIELDS, POSITION_COLUMNS, SNAPSHOT
+from fundtrail.schemas import POSITION_COLUMNS, SNAPSHOT
 
 
 @dataclass(frozen=True)
@@ -32,18 +32,16 @@ class LoadKind:
 
 @dataclass(frozen=True)
 class Intake:
-    """What a source delivered: its parsed ``lines``, and one row per load from ``judge_loads``."""
+    """What a source delivered: its condensed ``tickers``, and its loads from ``judge_loads``."""
 
     kind: LoadKind
-    lines: DataFrame
+    tickers: DataFrame
     loads: DataFrame
 
     def positions(self, loads: DataFrame) -> DataFrame:
         """The cleaned positions of the given loads, with the labels of their load."""
-        key = self.kind.key
-        lines = self.lines.select(*key, "line_no", *FIELDS)
         chosen = loads.select(*self.kind.labels, "as_of_date", "total_value")
-        positions = cleaning.dedupe_positions(cleaning.complete_lines(lines, chosen, key), key)
+        positions = cleaning.positions(self.tickers, chosen, self.kind.key)
         return positions.select(*dict.fromkeys([*POSITION_COLUMNS, *self.kind.labels]))
 
 

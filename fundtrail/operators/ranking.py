@@ -62,20 +62,27 @@ def with_previous(
     return _join_alike(numbered, shifted, [*group, "_place"], "left").drop("_place")
 
 
-def group_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``n_rows`` and the exact ``median`` of ``value``, which must not be null."""
-    if _fits_one_task(rows, group):
-        return rows.groupBy(*group).agg(
-            F.count("*").alias("n_rows"), F.median(value).alias("median")
+def with_group_median(
+    rows: DataFrame, group: Sequence[str], value: str, at_most: int | None = None
+) -> DataFrame:
+    """Add the exact ``median`` of ``value`` in each row's group, and its ``n_values`` not null.
+
+    Groups that fit a task take a single shuffle. ``at_most`` is as for ``number_rows``.
+    """
+    if _fits_one_task(rows, group, at_most):
+        whole = Window.partitionBy(*group)
+        return rows.withColumns(
+            {"n_values": F.count(value).over(whole), "median": F.median(value).over(whole)}
         )
-    numbered = _number_by_range(rows.select(*group, value), group, [value], "place")
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("n_rows"))
-    return (
-        _join_alike(numbered, sizes, group)
-        .where("2 * place BETWEEN n_rows AND n_rows + 2")
-        .groupBy(*group, "n_rows")
+    numbered = _number_by_range(rows, group, [F.col(value).asc_nulls_last()], "_place")
+    sizes = numbered.groupBy(*group).agg(F.count(value).alias("n_values"))
+    medians = (
+        _join_alike(numbered.select(*group, value, "_place"), sizes, group)
+        .where("2 * _place BETWEEN n_values AND n_values + 2")
+        .groupBy(*group, "n_values")
         .agg(F.avg(value).alias("median"))
     )
+    return _join_alike(numbered.drop("_place"), medians, group)
 
 
 def _fits_one_task(rows: DataFrame, group: Sequence[str], at_most: int | None = None) -> bool:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.loads import Intake, load_report, newest_loads, rank_loads
-from fundtrail.sources import archive, captures, feeds, file_tree
+from fundtrail.sources import archive, captures, feeds
 from fundtrail.sources.documents import document_intake
+from fundtrail.sources.file_tree import FileTree
 from fundtrail.sources.raw_tables import raw_table_intake
 from fundtrail.storage.outputs import publish
 from fundtrail.storage.store import SnapshotStore
@@ -69,16 +70,20 @@ def backfill(
     """Load historical CSV files and workbooks from a file, a folder or a table of files.
 
     The last good file in path order of a fund and date wins. An override gives all files one
-    date, so only each fund's last good file is kept. Without a store this is a dry run.
+    date, so only each fund's last good file is kept. Every loadable file gets a row in the report,
+    also one that is hidden, empty, has no fund or cannot be opened. Without a store this is a dry
+    run.
     """
     override = iso_date(date_override)
-    if isinstance(source, DataFrame):
-        files = archive.loadable_files(source, recursive)
-    else:
-        files = file_tree.read_files(spark, source, recursive, fund)
-    if files.isEmpty():
-        raise FileNotFoundError("The archive has no CSV file or workbook to load.")
     with Workspace(spark) as work:
+        if isinstance(source, DataFrame):
+            files = listing = archive.loadable_files(source, recursive)
+        else:
+            tree = FileTree(spark, source, fund)
+            listing = tree.listing(recursive, work)
+            files = tree.read(listing)
+        if listing.isEmpty():
+            raise FileNotFoundError("The archive has no CSV file or workbook to load.")
         intake = document_intake(
             archive.file_documents(files, override), archive.BY_PATH, words, work
         )

@@ -18,15 +18,12 @@ from fundtrail.functions.headers import has_ticker, single_row_headers
 from fundtrail.operators.loads import LoadKind
 from fundtrail.operators.ranking import number_rows
 from fundtrail.sources import workbook_cells
-from fundtrail.sources.documents import decoded_by, spread
+from fundtrail.sources.documents import decoded_by, in_parts, spread
 
 # The extensions that a backfill loads.
 CSV_EXTENSIONS = ("csv",)
 WORKBOOK_EXTENSIONS = ("xlsx", "xlsm", "xls")
 
-# A longer CSV file is cut into parts, which different tasks can parse.
-RECORDS_PER_PART = 20_000
-
 BY_PATH = LoadKind(key=("file_path",), precedence="split(file_path, '/')")
 BY_ARRIVAL = LoadKind(
     key=("file_path",),
@@ -35,9 +32,14 @@ BY_ARRIVAL = LoadKind(
 )
 
 
+def is_loadable() -> Column:
+    """Whether ``file_path`` names a CSV file or a workbook."""
+    return _has_extension(*CSV_EXTENSIONS, *WORKBOOK_EXTENSIONS)
+
+
 def loadable_files(files: DataFrame, recursive: bool = True) -> DataFrame:
     """The CSV files and workbooks; unless ``recursive``, only those directly in a fund's folder."""
-    loadable = files.where(_has_extension(*CSV_EXTENSIONS, *WORKBOOK_EXTENSIONS))
+    loadable = files.where(is_loadable())
     return loadable if recursive else loadable.where(paths.is_top_level("file_path"))
 
 
@@ -106,7 +108,11 @@ def file_documents(files: DataFrame, date_override: date | None = None) -> DataF
     The as-of date is the override, else the date in the name, else the one in the table.
     """
     sheet = bind(_sheets(F.col("workbook")), _positions_sheet)
-    error = F.when(F.isnull("table"), "unreadable").when(F.size("table") < 2, "no_rows")
+    error = (
+        F.when(F.isnull("fund"), "no_fund")
+        .when(F.isnull("table"), "unreadable")
+        .when(F.size("table") < 2, "no_rows")
+    )
     return (
         _parts(files)
         .withColumn("table", F.coalesce(sheet, delimited.parse_csv(F.col("text"))))
@@ -127,13 +133,8 @@ def _parts(files: DataFrame) -> DataFrame:
     is_csv, content = _has_extension(*CSV_EXTENSIONS), F.col("content")
     decoded = F.try_validate_utf8(F.when(is_csv, content).cast("string"))
     text = delimited.without_preamble(delimited.without_byte_order_mark(decoded))
-    parts = files.select(
-        *(name for name in files.columns if name != "content"),
-        F.when(~is_csv, content).alias("workbook"),
-        F.posexplode(delimited.split_into_parts(text, RECORDS_PER_PART)).alias("part_no", "text"),
-    )
-    first_line_no = F.col("part_no").cast("bigint") * RECORDS_PER_PART
-    return spread(parts.withColumn("first_line_no", first_line_no), "file_path", "part_no")
+    documents = files.withColumns({"workbook": F.when(~is_csv, content), "text": text})
+    return in_parts(documents.drop("content"), "file_path")
 
 
 def _has_extension(*extensions: str) -> Column:

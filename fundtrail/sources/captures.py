@@ -15,7 +15,7 @@ from fundtrail.functions.text import trim_space
 from fundtrail.functions.urls import resolve_url
 from fundtrail.operators.loads import LoadKind
 from fundtrail.sources import html_cells
-from fundtrail.sources.documents import decoded_by, spread
+from fundtrail.sources.documents import decoded_by, in_parts, spread
 
 SOURCES = ("linked_csv", "feed", "page")
 
@@ -55,25 +55,33 @@ def extract_funds(runs: DataFrame, captures: DataFrame, variable: str = FUND_VAR
 
 def filter_feed_by_fund(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """The records of each run's feed that belong to the run's fund, numbered as in the feed."""
+    feeds = _collected(runs, captures, FUND_VARIABLE).selectExpr(
+        "capture_id", "fund", "account_col", "feed_body AS text"
+    )
     return (
-        _collected(runs, captures, FUND_VARIABLE)
+        in_parts(feeds, "capture_id")
+        .withColumn("feed", delimited.parse_csv(F.col("text")))
         .withColumn("width", F.expr("size(get(feed, 0))"))
         .selectExpr("*", "posexplode_outer(feed) AS (at, cells)")
         .where((F.col("at") > 0) & _is_own_record(F.col("cells")))
         .select(
             "capture_id",
             "fund",
-            F.col("at").cast("bigint").alias("row_idx"),
+            F.expr("first_line_no + at AS row_idx"),
             pad(F.col("cells"), F.col("width")).alias("cells"),
         )
     )
 
 
 def scan_html_tables(captures: DataFrame) -> DataFrame:
-    """One row per row of every table in the pages that were captured successfully."""
+    """One row per row of every table in the pages that were captured successfully.
+
+    A page whose spans are too large to expand gives one row without ``cells``.
+    """
+    too_large = F.expr("array(struct(0, array(NULL)))").cast(html_cells.TABLES)
     return (
         spread(pages(captures))
-        .select("capture_id", F.inline_outer(_page_tables(F.col("body"))))
+        .select("capture_id", F.inline_outer(F.coalesce(_page_tables(F.col("body")), too_large)))
         .selectExpr("capture_id", "table_idx", "posexplode(rows) AS (at, row)")
         .selectExpr("capture_id", "table_idx", "bigint(at) AS row_idx", "row.*")
     )
@@ -85,19 +93,22 @@ def choose_sources(
     """Add each run's ``fund`` and either its ``source`` or its ``error``.
 
     A linked CSV is final, even if its download failed. Without a link the feed is used if it has
-    records of the fund, and only then are the page's own tables parsed.
+    records of the fund, and only then are the page's own tables parsed. No CSV is parsed yet.
     """
-    own_records = F.filter("feed", lambda cells, at: (at > 0) & _is_own_record(cells))
-    without_page = """CASE WHEN has_link THEN if(linked_csv_ok, 'linked_csv', 'link_failed')
-                           WHEN feed_ok AND feed IS NULL THEN 'unreadable'
-                           WHEN size(feed_rows) > 0 THEN 'feed' END"""
-    with_page = "coalesce(choice, if(size(page_tables) > 0, 'page', 'no_source'))"
-    choice = F.col("choice")
+    feed, choice = F.col("feed_body"), F.col("choice")
+    accounts = delimited.distinct_cells(feed, F.zeroifnull("account_col"))
+    without_page = (
+        F.when(F.col("has_link"), F.expr("if(linked_csv_ok, 'linked_csv', 'link_failed')"))
+        .when(F.col("feed_ok") & ~delimited.is_readable(feed), "unreadable")
+        .when(F.exists(accounts, _is_own_account), "feed")
+    )
+    with_page = """coalesce(choice, CASE WHEN page_tables IS NULL THEN 'unreadable'
+                                         WHEN size(page_tables) > 0 THEN 'page'
+                                         ELSE 'no_source' END)"""
     is_source = choice.isin(*SOURCES)
     return (
         _collected(runs, captures, variable)
-        .withColumn("feed_rows", own_records)
-        .withColumn("choice", F.expr(without_page))
+        .withColumn("choice", without_page)
         .withColumn("page_tables", _page_tables(F.expr("if(choice IS NULL, page_body, NULL)")))
         .withColumn("choice", F.expr(with_page))
         .withColumns({"source": F.when(is_source, choice), "error": F.when(~is_source, choice)})
@@ -110,28 +121,28 @@ def run_documents(
     date_override: date | None = None,
     variable: str = FUND_VARIABLE,
 ) -> DataFrame:
-    """Read the table of each run's source.
+    """Read the table of each run's source, a long CSV text in parts.
 
     The as-of date is the job's override, else the run's own, else the one in the table, else the
     day on which the run started.
     """
-    source = F.col("source")
-    table = (
-        F.when(source == "linked_csv", bind(_csv_body("linked_csv_body"), _split_header))
-        .when(
-            source == "feed", _table(single_row_headers(F.expr("get(feed, 0)")), F.col("feed_rows"))
-        )
-        .when(source == "page", _positions_table(F.col("page_tables")))
+    chosen = choose_sources(runs, captures, variable).select(
+        *BY_RUN.labels,
+        "error",
+        "page_tables",
+        F.expr("if(source = 'feed', account_col, NULL) AS account_col"),
+        F.coalesce(F.lit(date_override), "date_override").alias("given_date"),
+        F.to_date("started_at").alias("default_date"),
+        F.expr("decode(source, 'feed', feed_body, 'linked_csv', linked_csv_body) AS text"),
     )
+    from_csv = bind(delimited.parse_csv(F.col("text")), _own_table)
+    table = F.when(F.col("source") == "page", _positions_table(F.col("page_tables")))
     return (
-        choose_sources(runs, captures, variable)
-        .withColumn("table", table)
+        in_parts(chosen, "capture_id")
+        .withColumn("table", table.otherwise(from_csv))
         .select(
             *BY_RUN.labels,
-            "table.*",
-            F.lit(0).alias("first_line_no"),
-            F.coalesce(F.lit(date_override), "date_override").alias("given_date"),
-            F.to_date("started_at").alias("default_date"),
+            *("table.*", "first_line_no", "given_date", "default_date"),
             F.expr("coalesce(error, if(table.rows IS NULL, 'unreadable', NULL)) AS error"),
         )
     )
@@ -144,10 +155,11 @@ def account_column(header: Column) -> Column:
 
 
 def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame:
-    """One row per run with its ``fund``, its responses, and the parsed ``feed``, header first.
+    """One row per run with its ``fund``, its responses, and its feed's ``account_col``.
 
     A run and its three responses at most meet in one shuffle, after a single scan of the bodies.
     """
+    feed, linked_csv = F.col("feed_body"), F.col("linked_csv_body")
     responses = (
         captures.where("ok")
         .selectExpr(
@@ -159,6 +171,8 @@ def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame
             {
                 "has_link": _csv_href(F.col("page_body")).isNotNull(),
                 "named": _named_fund(F.col("page_body"), variable),
+                "feed_body": delimited.without_byte_order_mark(feed),
+                "linked_csv_body": delimited.without_byte_order_mark(linked_csv),
             }
         )
         .withColumn("page_body", F.expr("if(has_link, NULL, page_body)"))
@@ -169,8 +183,9 @@ def _collected(runs: DataFrame, captures: DataFrame, variable: str) -> DataFrame
         .groupBy("capture_id")
         .agg(*(F.expr(f"max({name}) AS {name}") for name in parts.columns if name != "capture_id"))
         .where("started_at IS NOT NULL")
-        .withColumns({"fund": _fund(), "feed": _csv_body("feed_body")})
-        .withColumn("account_col", account_column(F.expr("get(feed, 0)")))
+        .withColumns(
+            {"fund": _fund(), "account_col": bind(delimited.header_cells(feed), account_column)}
+        )
     )
 
 
@@ -187,28 +202,28 @@ def _fund() -> Column:
     return F.upper(F.coalesce("named", "default_fund"))
 
 
-def _is_own_record(cells: Column) -> Column:
+def _is_own_account(account: Column) -> Column:
     """Accounts are upper-cased but not trimmed. A feed without them is all one fund's."""
-    return F.isnull("account_col") | (F.upper(F.get(cells, F.col("account_col"))) == F.col("fund"))
+    return F.isnull("account_col") | (F.upper(account) == F.col("fund"))
 
 
-def _csv_body(name: str) -> Column:
-    return delimited.parse_csv(delimited.without_byte_order_mark(F.col(name)))
+def _is_own_record(cells: Column) -> Column:
+    return _is_own_account(F.get(cells, F.col("account_col")))
 
 
 def _page_tables(html: Column) -> Column:
-    """Only pages that mention a table reach Python."""
-    return decoded_by(
-        html_cells.read_tables, html_cells.TABLES, F.when(html.rlike("(?i)<table"), html)
-    )
+    """A page's tables, or null if it is too large. Only pages that mention one reach Python."""
+    with_table = F.when(html.rlike("(?i)<table"), html).otherwise("")
+    return decoded_by(html_cells.read_tables, html_cells.TABLES, with_table)
 
 
 def _table(headers: Column, rows: Column) -> Column:
     return F.struct(headers.alias("headers"), rows.alias("rows"))
 
 
-def _split_header(records: Column) -> Column:
-    return _table(single_row_headers(F.get(records, 0)), F.slice(records, 2, F.size(records)))
+def _own_table(records: Column) -> Column:
+    rows = F.filter(records, lambda cells, at: (at > 0) & _is_own_record(cells))
+    return _table(single_row_headers(F.get(records, 0)), rows)
 
 
 def _positions_table(page_tables: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from fundtrail.functions import delimited
 from fundtrail.functions.dates import parse_date
 from fundtrail.functions.headers import DATE_KEYS, date_columns
 from fundtrail.functions.text import null_if_missing
@@ -32,6 +33,8 @@ from fundtrail.storage.workspace import Workspace
 
 # A value can have 2 GB, which is this many splits of a scan.
 SPLITS_PER_VALUE = 16
+# A longer CSV text is cut into parts, which different tasks can parse.
+RECORDS_PER_PART = 20_000
 
 
 def spread(scanned: DataFrame, *key: str) -> DataFrame:
@@ -46,6 +49,22 @@ def spread(scanned: DataFrame, *key: str) -> DataFrame:
     return scanned.repartition(max(splits, cores), *key)
 
 
+def in_parts(documents: DataFrame, key: str) -> DataFrame:
+    """One row per part of each document's CSV ``text``, with the part's ``first_line_no``.
+
+    Every part has the header. The parts are always dealt out anew, however many splits the scan
+    has: that is one shuffle of the raw text, and far cheaper than parsing it.
+    """
+    spark = documents.sparkSession
+    parts = F.posexplode(delimited.split_into_parts(F.col("text"), RECORDS_PER_PART))
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        documents.select(*documents.drop("text").columns, parts.alias("part_no", "text"))
+        .withColumn("first_line_no", F.col("part_no").cast("bigint") * RECORDS_PER_PART)
+        .repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), key, "part_no")
+    )
+
+
 def decoded_by(decode: Callable[[Any], Any], result: str, document: Column) -> Column:
     """Run a Python decoder over a column in Arrow batches, skipping nulls.
 
@@ -72,10 +91,13 @@ def document_intake(
     documents: DataFrame, kind: LoadKind, words: cleaning.Vocabulary, work: Workspace
 ) -> Intake:
     """Map documents onto the position fields, and date and judge the load of each."""
-    lines = work.stage(cleaning.parse_lines(_lines(documents, kind), words))
-    verdicts = cleaning.validate_loads(lines, kind.key)
-    loads = judge_loads(_describe(lines, kind).join(verdicts, list(kind.key)), kind)
-    return Intake(kind, lines, work.stage(loads))
+    lines = cleaning.parse_lines(_lines(documents, kind), words)
+    # What the first lines of the parts say about their table rides along in both aggregates.
+    facts = ["about", *(f"date_cell_{n}" for n in range(len(DATE_KEYS)))]
+    firsts = {name: F.min(name).alias(name) for name in facts}
+    tickers = work.stage(cleaning.condense(lines, kind.labels, *firsts.values()))
+    loads = judge_loads(_described(cleaning.verdicts(tickers, kind.labels, **firsts)), kind)
+    return Intake(kind, tickers, work.stage(loads))
 
 
 def _lines(documents: DataFrame, kind: LoadKind) -> DataFrame:
@@ -92,40 +114,36 @@ def _lines(documents: DataFrame, kind: LoadKind) -> DataFrame:
             lambda found, cells: F.coalesce(found, null_if_missing(F.get(cells, at))),
         )
 
-    date_cells = F.transform(date_columns(F.col("keys")), first_filled).alias("date_cells")
-    about = F.struct("error", "missing", "given_date", "default_date", "first_line_no", date_cells)
+    about = F.struct("error", "missing", "given_date", "default_date")
+    date_cells = F.transform(date_columns(F.col("keys")), first_filled)
     usable_rows = "if(error IS NULL AND size(missing) = 0, rows, NULL)"
     return (
         resolve_aliases(documents)
-        .withColumn("about", about)
+        .withColumns({"about": about, "date_cells": date_cells})
         .selectExpr("*", f"posexplode_outer({usable_rows}) AS (at, cells)")
         .selectExpr(
             *kind.labels,
             "if(at > 0, NULL, about) AS about",
+            *(
+                f"""if(at > 0 OR date_cells[{n}] IS NULL, NULL,
+                       struct(first_line_no, date_cells[{n}] AS text)) AS date_cell_{n}"""
+                for n in range(len(DATE_KEYS))
+            ),
             "first_line_no + at AS line_no",
             *(f"get(cells, {field}_col) AS {field}" for field in FIELDS),
         )
     )
 
 
-def _describe(lines: DataFrame, kind: LoadKind) -> DataFrame:
-    """Each load's ``as_of_date`` and the ``error`` of its table.
+def _described(loads: DataFrame) -> DataFrame:
+    """Add each load's ``as_of_date`` and the ``error`` of its table.
 
     Only the first filled cell of a date column is read, in whichever part that lies.
     """
-    first_cells = (
-        F.expr(f"min_by(date_cells[{n}], if(date_cells[{n}] IS NULL, NULL, first_line_no))")
-        for n in range(len(DATE_KEYS))
-    )
-    stated = F.get(F.array_compact(F.transform("date_cells", parse_date)), 0)
-    error = """CASE WHEN error IS NOT NULL THEN error
+    cells = F.array(*(f"date_cell_{n}.text" for n in range(len(DATE_KEYS))))
+    stated = F.get(F.array_compact(F.transform(cells, parse_date)), 0)
+    error = """CASE WHEN about.error IS NOT NULL THEN about.error
                     WHEN as_of_date IS NULL THEN 'no_date'
-                    WHEN size(missing) > 0 THEN 'missing_columns' END"""
-    return (
-        lines.where("about.first_line_no IS NOT NULL")
-        .select(*kind.labels, "about.*")
-        .groupBy(*kind.labels, "error", "missing", "given_date", "default_date")
-        .agg(F.array(*first_cells).alias("date_cells"))
-        .withColumn("as_of_date", F.coalesce("given_date", stated, "default_date"))
-        .selectExpr(*kind.labels, "as_of_date", f"{error} AS error")
-    )
+                    WHEN size(about.missing) > 0 THEN 'missing_columns' END"""
+    as_of_date = F.coalesce("about.given_date", stated, "about.default_date")
+    return loads.withColumn("as_of_date", as_of_date).withColumn("error", F.expr(error))

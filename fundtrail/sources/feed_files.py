@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail.functions import delimited
+from fundtrail.functions.dates import parse_date
 from fundtrail.functions.headers import date_columns, single_row_headers
+from fundtrail.functions.text import null_if_missing
 from fundtrail.operators.conform import resolve_aliases
+from fundtrail.operators.joins import join_groups
 from fundtrail.sources.captures import account_column
 from fundtrail.storage.folders import Folder
 
 # The column of ``feed_lines`` that each located column of the file goes to.
 CELL_COLUMNS = {
-    "date_col": "date_text",
     "account_col": "account",
     "ticker_col": "stock_ticker",
     "name_col": "security_name",
@@ -28,7 +31,8 @@ def read_feed_file(
     """One CSV file as one delivery, received, and by default numbered, by its time stamp.
 
     Spark's CSV source splits the file over many tasks, unless quoted cells may hold line breaks
-    (``multiline``). Line numbers rise with the position in the file but have gaps.
+    (``multiline``). Line numbers rise with the position in the file but have gaps. A record that
+    is wider than the header has its cells in the wrong columns, and fails the whole delivery.
     """
     location = Folder(spark, path)
     if not (location.exists() and location.is_file()):
@@ -46,16 +50,38 @@ def read_feed_file(
     # The high bits say where the task's piece of the file starts, the low 33 count its rows.
     line_no = """shiftleft(_metadata.file_block_start DIV 4096, 33)
                  + monotonically_increasing_id() % shiftleft(1L, 33)"""
-    return (
-        spark.read.options(**options, header=True)
-        .csv(path, schema)
-        .select(
-            delivery.alias("delivery_id"),
-            F.expr(line_no).alias("line_no"),
-            stamp.cast("timestamp_ntz").alias("received_at"),
-            *(cell(found[position]).alias(name) for position, name in CELL_COLUMNS.items()),
-        )
+    reader = spark.read.options(**options, header=True, columnNameOfCorruptRecord="misfit")
+    _refuse_overlong_records(reader.csv(path, f"{schema}, misfit string"), len(header))
+    lines = reader.csv(path, schema).select(
+        delivery.alias("delivery_id"),
+        F.expr(line_no).alias("line_no"),
+        stamp.cast("timestamp_ntz").alias("received_at"),
+        F.array(*map(cell, found.date_cols or [None])).alias("date_cells"),
+        *(cell(found[position]).alias(name) for position, name in CELL_COLUMNS.items()),
     )
+    return _with_date_text(lines, len(found.date_cols)).select(
+        "delivery_id", "line_no", "received_at", "date_text", *CELL_COLUMNS.values()
+    )
+
+
+def _refuse_overlong_records(records: DataFrame, width: int) -> None:
+    """Spark gives the text of each record of another width, and a short one is fine."""
+    overlong = records.where(delimited.first_width(F.col("misfit")) > width).first()
+    if overlong:
+        raise ValueError(f"The feed has a record wider than its header: {overlong.misfit[:200]}")
+
+
+def _with_date_text(lines: DataFrame, n_columns: int) -> DataFrame:
+    """Of several date columns, a fund takes the first whose first filled cell is a date."""
+    if n_columns <= 1:
+        return lines.withColumn("date_text", F.col("date_cells")[0])
+    lines = lines.withColumn("fund", F.upper("account"))
+    cells = (null_if_missing(F.col("date_cells")[n]) for n in range(n_columns))
+    firsts = (F.min_by(cell, F.when(cell.isNotNull(), F.col("line_no"))) for cell in cells)
+    dates = F.filter("firsts", lambda cell: parse_date(cell).isNotNull())
+    stated = lines.groupBy("fund").agg(F.array(*firsts).alias("firsts"))
+    stated = stated.select("fund", F.get(dates, 0).alias("date_text"))
+    return join_groups(lines, stated, ["fund"], "left")
 
 
 def _locate_columns(spark: SparkSession, header: list[str | None]) -> Row:
@@ -63,7 +89,7 @@ def _locate_columns(spark: SparkSession, header: list[str | None]) -> Row:
     found = (
         resolve_aliases(table.withColumn("headers", single_row_headers(F.col("cells"))))
         .withColumn("account_col", account_column(F.col("cells")))
-        .withColumn("date_col", F.get(F.array_compact(date_columns(F.col("keys"))), 0))
+        .withColumn("date_cols", F.array_compact(date_columns(F.col("keys"))))
         .first()
     )
     missing = ["account"] * (found.account_col is None) + found.missing

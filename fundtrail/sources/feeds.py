@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import parse_date
@@ -21,61 +21,50 @@ CELLS = (
 )
 
 
-def as_lines(feed_lines: DataFrame) -> DataFrame:
+def as_lines(feed_lines: DataFrame, tracked: DataFrame | None = None) -> DataFrame:
     """Feed lines under the shared field names, a repeated line counted once.
 
-    ``fund`` is the account in upper case, untrimmed, and null where the account is missing.
+    ``fund`` is the account in upper case, untrimmed, and null where the account is missing. Lines
+    of funds that a given ``tracked`` lacks are dropped before the search for repeats.
     """
-    return (
-        feed_lines.distinct()
-        .withColumn("fund", F.upper(null_if_missing(F.col("account"))))
-        .drop("account")
-        .withColumnsRenamed(
-            {"stock_ticker": "ticker", "security_name": "name", "weightings": "weight"}
-        )
-    )
+    lines = feed_lines.withColumn("fund", F.upper(null_if_missing(F.col("account"))))
+    if tracked is not None:
+        lines = join_groups(lines, tracked.select("fund").distinct(), ["fund"], "left_semi")
+    names = {"stock_ticker": "ticker", "security_name": "name", "weightings": "weight"}
+    return lines.drop("account").distinct().withColumnsRenamed(names)
 
 
 def load_lines(
     feed_lines: DataFrame, tracked: DataFrame | None = None, words: Vocabulary = STANDARD
 ) -> DataFrame:
     """The parsed lines that belong to a fund; if given, to a ``fund`` in ``tracked``."""
-    lines = as_lines(feed_lines).where("fund IS NOT NULL")
-    if tracked is not None:
-        lines = join_groups(lines, tracked.select("fund").distinct(), ["fund"], "left_semi")
-    return cleaning.parse_lines(lines, words)
+    return cleaning.parse_lines(as_lines(feed_lines, tracked).where("fund IS NOT NULL"), words)
 
 
 def assign_dates(lines: DataFrame) -> DataFrame:
     """One ``as_of_date`` per load: its first filled date cell, else the day it began to arrive."""
-    stated = null_if_missing(F.col("date_text"))
-    return (
-        lines.groupBy(*LOAD)
-        .agg(
-            F.min_by("date_text", F.when(stated.isNotNull(), F.col("line_no"))).alias("date_text"),
-            F.min("received_at").alias("received_at"),
-        )
-        .withColumn("content_date", parse_date(F.col("date_text")))
-        .selectExpr(
-            *LOAD,
-            "coalesce(content_date, to_date(received_at)) AS as_of_date",
-            "content_date IS NOT NULL AS from_content",
-        )
-    )
+    dated = _dated(lines.groupBy(*LOAD).agg(*_date_evidence()))
+    return dated.select(*LOAD, "as_of_date", "from_content")
+
 
+def condense_loads(lines: DataFrame) -> DataFrame:
+    """Parsed lines by load and ticker, with what it takes to date each load."""
+    return cleaning.condense(lines, LOAD, *_date_evidence())
 
-def judge_feed_loads(lines: DataFrame) -> DataFrame:
-    """The date of each load and the verdict on it."""
-    dated = cleaning.validate_loads(lines, LOAD).join(assign_dates(lines), list(LOAD))
+
+def judge_feed_loads(tickers: DataFrame) -> DataFrame:
+    """The date of each condensed load and the verdict on it."""
+    firsts = {name: F.min(name) for name in ("date_cell", "received_at")}
+    dated = _dated(cleaning.verdicts(tickers, LOAD, **firsts))
     return judge_loads(dated.withColumn("error", F.lit(None).cast("string")), BY_DELIVERY)
 
 
 def feed_intake(
     feed_lines: DataFrame, tracked: DataFrame | None, words: Vocabulary, work: Workspace
 ) -> Intake:
-    """The lines of the tracked funds and the verdict on each of their loads."""
-    lines = work.stage(load_lines(feed_lines, tracked, words))
-    return Intake(BY_DELIVERY, lines, work.stage(judge_feed_loads(lines)))
+    """The condensed lines of the tracked funds and the verdict on each of their loads."""
+    tickers = work.stage(condense_loads(load_lines(feed_lines, tracked, words)))
+    return Intake(BY_DELIVERY, tickers, work.stage(judge_feed_loads(tickers)))
 
 
 def discarded_feed_lines(feed_lines: DataFrame, words: Vocabulary, work: Workspace) -> DataFrame:
@@ -87,3 +76,20 @@ def discarded_feed_lines(feed_lines: DataFrame, words: Vocabulary, work: Workspa
     return unowned.unionByName(discarded).select(
         "delivery_id", "line_no", "received_at", "raw.*", "reason"
     )
+
+
+def _date_evidence() -> list[Column]:
+    """Aggregates: the first filled date cell, and the first arrival."""
+    is_filled = null_if_missing(F.col("date_text")).isNotNull()
+    return [
+        F.min(F.when(is_filled, F.struct("line_no", "date_text"))).alias("date_cell"),
+        F.min("received_at").alias("received_at"),
+    ]
+
+
+def _dated(loads: DataFrame) -> DataFrame:
+    return loads.withColumn("content_date", parse_date(F.col("date_cell.date_text"))).selectExpr(
+        "*",
+        "coalesce(content_date, to_date(received_at)) AS as_of_date",
+        "content_date IS NOT NULL AS from_content",
+    )

@@ -1,105 +1,102 @@
-"""Reading an archive from a real folder tree, into the *files* that ``sources.archive`` takes."""
+"""Reading an archive from a real folder tree, into the *files* that ``sources.archive`` takes.
+
+Executors list the tree level by level, so the listing is a table and never a list on one machine.
+No name is hidden. A file that cannot be opened has no ``content``, and one that lies outside any
+fund's folder has no ``fund``; both go on to be reported.
+"""
 
 from __future__ import annotations
 
-import re
-from pathlib import Path
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.sources.archive import CSV_EXTENSIONS, WORKBOOK_EXTENSIONS, loadable_files
-from fundtrail.sources.tables import BATCH_BYTES, file_stream
+from fundtrail.sources import file_access
+from fundtrail.sources.archive import is_loadable
 from fundtrail.storage.folders import Folder
+from fundtrail.storage.workspace import Workspace
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# What one task lists or reads. Opening a file costs about as much as reading ``OPEN_BYTES``.
+FOLDERS_PER_TASK = 1000
+BYTES_PER_TASK = 128 * 2**20
+OPEN_BYTES = 2**16
 
+# The code travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(file_access)
 
-def read_files(
-    spark: SparkSession, path: str, recursive: bool = False, fund: str | None = None
-) -> DataFrame:
-    """The loadable files at ``path``.
 
-    A folder holds one subfolder per fund, or with ``fund`` the files of that one fund. A single
-    file is read whatever its extension, and belongs to ``fund`` or else to the folder it is in.
-    Like every Spark source, this passes over names that start with ``_`` or ``.``.
+class FileTree:
+    """A folder with one subfolder per fund, or with ``fund`` the files of that one fund.
+
+    ``path`` may also be a single file. It is read whatever its extension, and belongs to ``fund``
+    or else to the folder that it is in.
     """
-    location = Folder(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"There is no file or folder at {path}.")
-    root = _listable(location)
-    reader = spark.read.format("binaryFile")
-    if location.is_file():
-        folder = root.rpartition("/")[0]
-        found = _with_empty_files(reader.load(_literal(root)))
-        return _as_files(found, folder, fund or folder.rpartition("/")[2])
-    found = reader.options(**_tree_options()).load(_literal(root))
-    if not recursive:
-        # A filter on the metadata keeps Spark from opening the deeper files at all.
-        depth = len(re.split("/+", root)) + (1 if fund else 2)
-        found = found.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
-    return loadable_files(_as_files(_with_empty_files(found), root, fund), recursive)
-
-
-def stream_files(
-    spark: SparkSession, path: str, fund: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """The files that arrive under a folder, as a stream. A file edited in place is not new."""
-    root = _listable(Folder(spark, path))
-    reader = file_stream(spark, BINARY_FILE, batch_bytes).format("binaryFile")
-    return _as_files(reader.options(**_tree_options()).load(_literal(root)), root, fund)
 
+    def __init__(self, spark: SparkSession, path: str, fund: str | None = None):
+        location = Folder(spark, path)
+        if not location.exists():
+            raise FileNotFoundError(f"There is no file or folder at {path}.")
+        self.spark, self.root, self.fund, self.only_file = spark, location.qualified(), fund, None
+        if location.is_file():
+            self.root, _, self.only_file = self.root.rpartition("/")
+            self.fund = fund or self.root.rpartition("/")[2]
+
+    def listing(self, recursive: bool, work: Workspace) -> DataFrame:
+        """``file_path``, ``fund``, ``arrived_at`` and ``size`` of the loadable files.
+
+        Unless ``recursive``, folders inside a fund's folder are not even listed. A folder that
+        cannot be listed is given as a file whose path ends in ``/``.
+        """
+        if self.only_file:
+            return self._as_files(self._entry(self.only_file))
+        depth, list_folders = 1 if self.fund else 2, partial(file_access.list_folders, self.root)
+        levels, folders, n_folders = [], self._entry(""), 1
+        while n_folders and (recursive or len(levels) < depth):
+            folders = folders.repartition(self._tasks(n_folders, n_folders // FOLDERS_PER_TASK))
+            level = work.stage(folders.mapInArrow(list_folders, file_access.ENTRY))
+            levels.append(level)
+            folders = level.where("is_folder AND size IS NOT NULL")
+            n_folders = folders.count()
+        found = self._as_files(reduce(DataFrame.union, levels))
+        return found.where(F.when(F.col("is_folder"), F.isnull("size")).otherwise(is_loadable()))
+
+    def read(self, listing: DataFrame) -> DataFrame:
+        """The listed files with their ``content``."""
+        n_files, n_bytes = listing.selectExpr("count(*)", "zeroifnull(sum(size))").first()
+        tasks = self._tasks(n_files, (n_bytes + n_files * OPEN_BYTES) // BYTES_PER_TASK)
+        schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
+        return (
+            listing.repartition(tasks)
+            .mapInArrow(partial(file_access.read_contents, self.root), schema)
+            .select("file_path", "fund", "arrived_at", "content")
+        )
+
+    def _tasks(self, n_items: int, needed: int) -> int:
+        return max(1, min(n_items, max(needed, self.spark.sparkContext.defaultParallelism)))
+
+    def _entry(self, name: str) -> DataFrame:
+        values = F.struct(F.lit(name), F.lit(not name), F.lit(0), F.lit(None))
+        entry = values.try_cast(f"struct<{file_access.ENTRY}>")
+        return self.spark.range(1, numPartitions=1).select(entry.alias("entry")).select("entry.*")
+
+    def _as_files(self, entries: DataFrame) -> DataFrame:
+        relative = F.col("relative").cast("string")
+        # A name that is not UTF-8 is read as Latin-1, which keeps different names different.
+        relative = F.coalesce(F.try_validate_utf8(relative), F.decode("relative", "ISO-8859-1"))
+        file_path = F.concat(F.lit(f"{self.fund}/"), relative) if self.fund else relative
+        return entries.select(
+            file_path.alias("file_path"),
+            F.when(file_path.contains("/"), F.substring_index(file_path, "/", 1)).alias("fund"),
+            F.timestamp_micros("modified_micros").cast("timestamp_ntz").alias("arrived_at"),
+            *("size", "relative", "is_folder"),
+        )
 
-def _listable(location: Folder) -> str:
-    """The qualified path, once it is certain that Spark can see all names under it.
 
-    A JVM without a UTF-8 locale leaves local names that are not ASCII out of its listings.
-    """
-    root = location.qualified()
-    if root.startswith("file:") and _name_encoding(location.spark) != "UTF-8":
-        for entry in Path(root.removeprefix("file:")).rglob("*"):
-            if not entry.name.isascii():
-                raise ValueError(f"Spark cannot see {entry}. Start it with LANG=C.UTF-8.")
-    return root
-
-
-def _name_encoding(spark: SparkSession) -> str:
-    return spark._jvm.System.getProperty("sun.jnu.encoding")
-
-
-def _tree_options() -> dict[str, str]:
-    """Descend into folders, and open only files with a loadable extension in any letter case."""
-    any_case = (
-        "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        for extension in (*CSV_EXTENSIONS, *WORKBOOK_EXTENSIONS)
-    )
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{{{','.join(any_case)}}}"}
-
-
-def _literal(path: str) -> str:
-    """The path with the characters escaped that Spark would take for a pattern."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
-
-
-def _with_empty_files(found: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but does not read, so they get reported."""
-    listed = found.sparkSession.createDataFrame(
-        [(uri,) for uri in found.inputFiles()], "uri string"
-    )
-    empty = (
-        listed.selectExpr("url_decode(replace(replace(uri, '+', '%2B'), ':///', ':/')) AS path")
-        .join(found.select("path"), "path", "left_anti")
-        .selectExpr("path", "X'' AS content")
-    )
-    return found.unionByName(empty, allowMissingColumns=True)
-
-
-def _as_files(found: DataFrame, root: str, fund: str | None) -> DataFrame:
-    relative = F.substr("path", F.lit(len(root) + 2))
-    file_path = F.concat(F.lit(f"{fund}/"), relative) if fund else relative
-    return found.where(file_path.contains("/")).select(
-        file_path.alias("file_path"),
-        F.substring_index(file_path, "/", 1).alias("fund"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        "content",
-    )
+def read_files(
+    spark: SparkSession, path: str, recursive: bool = False, fund: str | None = None
+) -> DataFrame:
+    """The loadable files of a ``FileTree``. Its listing stays in the checkpoint folder."""
+    tree = FileTree(spark, path, fund)
+    return tree.read(tree.listing(recursive, Workspace(spark)))

@@ -10,9 +10,8 @@ TABLES = (
 )
 
 SECTIONS = ("thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot")
-# The largest spans that the HTML standard allows.
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
+# The most cells that spans may add to a page. A few bytes can ask for more than fit in memory.
+MAX_ADDED_CELLS = 5_000_000
 
 # Everything that is not text. What is left open runs to the end of the page, as in a browser.
 _MARKUP = re.compile(
@@ -23,31 +22,56 @@ _MARKUP = re.compile(
          )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=[\s"']*0*([1-9][0-9]{0,8})""")
+_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=[\s"']*0*([1-9][0-9]{0,17})""")
 
 
-def read_tables(html: str) -> list[tuple[int, list[tuple[bool, list[str | None]]]]]:
+def read_tables(html: str) -> list[tuple[int, list[tuple[bool, list[str | None]]]]] | None:
     """The tables that have a row, in document order, with spanning cells repeated.
 
-    A nested table counts as one of its own, and its text is no part of the cell around it.
+    A nested table counts as one of its own, and its text is no part of the cell around it. Every
+    span is honoured in full; if they add up to too many cells, the page gives None.
     """
+    room = _Room(len(html) + MAX_ADDED_CELLS)
+    try:
+        finished = enumerate(table.finish() for table in _parse(html, room))
+        return [(table_idx, rows) for table_idx, rows in finished if rows]
+    except OverflowError:
+        return None
+
+
+def _parse(html: str, room: _Room) -> list[_Table]:
     tables, open_tables = [], []
     pieces = _MARKUP.split(html)
     for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
         tag = tag and tag.lower()
         if tag == "table":
-            tables.append(_Table())
+            tables.append(_Table(room))
             open_tables.append(tables[-1])
         elif tag == "/table":
             del open_tables[-1:]
         if open_tables:
             open_tables[-1].take(tag, attributes, text)
-    finished = enumerate(table.finish() for table in tables)
-    return [(table_idx, rows) for table_idx, rows in finished if rows]
+    return tables
+
+
+class _Room:
+    """How many more cells a page may have."""
+
+    def __init__(self, n_cells: int):
+        self.n_cells = n_cells
+
+    def require(self, n_cells: int) -> None:
+        if n_cells > self.n_cells:
+            raise OverflowError
+
+    def take(self, n_cells: int) -> None:
+        self.require(n_cells)
+        self.n_cells -= n_cells
 
 
 class _Table:
-    def __init__(self):
+    def __init__(self, room: _Room):
+        self.room = room
         self.rows = []
         self.in_head = self.has_head = False
         self.only_th_so_far = True
@@ -83,12 +107,12 @@ class _Table:
         if self.row is None:
             self.start_row()
         spans = dict(_SPAN.findall(attributes.lower())) if attributes else {}
-        colspan = min(int(spans.get("col", 1)), MAX_COLSPAN)
-        rowspan = min(int(spans.get("row", 1)), MAX_ROWSPAN)
+        colspan, rowspan = int(spans.get("col", 1)), int(spans.get("row", 1))
         self.cell = []
         self.only_th_so_far &= tag == "th"
         while self.column in self.row:
             self.column += 1
+        self.room.require(self.column + colspan)
         for at in range(self.column, self.column + colspan):
             self.row[at] = self.cell
             if rowspan > 1:
@@ -98,6 +122,7 @@ class _Table:
         if self.row is not None:
             pieces = (self.row.get(at, ()) for at in range(max(self.row, default=-1) + 1))
             cells = [" ".join("".join(cell).split()) or None for cell in pieces]
+            self.room.take(len(cells))
             self.rows.append((self.in_head, self.only_th_so_far, cells))
         self.row = self.cell = None
 

@@ -21,12 +21,13 @@ def raw_table_intake(
     picked = conform.pick_tables(conform.flatten_headers(raw_tables))
     resolved = work.stage(conform.resolve_aliases(picked))
     rows = conform.project_canonical(resolved, raw_rows, words.missing_tokens)
-    lines = work.stage(cleaning.parse_lines(rows.withColumnRenamed("row_idx", "line_no"), words))
+    lines = cleaning.parse_lines(rows.withColumnRenamed("row_idx", "line_no"), words)
+    tickers = work.stage(cleaning.condense(lines, BY_SOURCE.key))
     sources = conform.content_dates(resolved, raw_rows).selectExpr(
         "source_id",
         "fund",
         "coalesce(content_date, to_date(received_at)) AS as_of_date",
         "if(size(missing) > 0, 'missing_columns', NULL) AS error",
     )
-    validated = sources.join(cleaning.validate_loads(lines, BY_SOURCE.key), "source_id", "left")
-    return Intake(BY_SOURCE, lines, work.stage(judge_loads(validated, BY_SOURCE)))
+    validated = sources.join(cleaning.verdicts(tickers, BY_SOURCE.key), "source_id", "left")
+    return Intake(BY_SOURCE, tickers, work.stage(judge_loads(validated, BY_SOURCE)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from fundtrail.schemas import TABLES
 
@@ -24,13 +23,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The table's files as a stream."""
+    """The table's files as a stream, of any age. By default Spark skips those a week old."""
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream takes a folder or a pattern; the braces make a pattern of a single file's name.
-    return file_stream(spark, TABLES[name], batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
-    """A reader of new files of any age. By default Spark skips those stamped a week ago."""
-    return spark.readStream.schema(schema).options(
-        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
-    )
+    return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

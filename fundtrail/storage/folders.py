@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,25 @@ class Folder:
         file_system, path = self._locate()
         file_system.mkdirs(path)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file in the folder."""
+    def size(self) -> int:
+        """The bytes of all files below."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small marker file in the folder."""
         file_system, path = (self / name)._locate()
-        file_system.createNewFile(path)
+        with closing(file_system.create(path)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        file_system, path = self._locate()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructType
+from pyspark.sql.types import DataType, DateType, LongType, StructType
 
 from fundtrail.operators.joins import join_groups
 from fundtrail.storage.folders import Folder, OwnFolder
+from fundtrail.storage.workspace import Workspace
 
-# About the most rows that a file gets, and the size above which a partition is worth splitting.
+BUCKET_BYTES = "spark.fundtrail.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 * 2**20
+MAX_BUCKETS = 2**14
+# What a row takes in Parquet, for sizing a bulk load before it is written.
+ROW_BYTES = 32
 ROWS_PER_FILE = 2_000_000
-ROWS_PER_PIECE = 100_000
 
-# Markers in a journal entry: it is completely written; it has been copied into the table.
-READY = "_READY"
-APPLIED = "_APPLIED"
+# A partition has as many buckets as the greatest of its markers says, and one without any.
+N_BUCKETS = "_BUCKETS_"
+JOURNAL = "_journal"
+# Markers in a journal entry. The first lists the buckets whose overwrite has begun.
+BEGUN, ENDED = "_BEGUN", "_ENDED"
+
+# A partition's value and a bucket's number.
+Bucket = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column derived from a table's key.
-
-    The calendar or a bucket count bounds its values, so a list of them is always small.
-    """
+    """A partition column derived from a table's key. Its values are few, as dates are."""
 
     name: str
     data_type: DataType
@@ -38,26 +43,46 @@ class Partitioning:
     def by_date(cls, column: str) -> Partitioning:
         return cls(column, DateType(), column)
 
+    @classmethod
+    def by_day(cls, column: str) -> Partitioning:
+        return cls("day", DateType(), f"to_date({column})")
+
     @classmethod
     def by_month(cls, column: str) -> Partitioning:
         return cls("month", DateType(), f"trunc(to_date({column}), 'month')")
 
     @classmethod
-    def by_bucket(cls, column: str, buckets: int) -> Partitioning:
-        return cls("bucket", IntegerType(), f"pmod(hash({column}), {buckets})")
+    def by_number(cls, column: str) -> Partitioning:
+        return cls(column, LongType(), column)
 
     @property
     def value(self) -> Column:
-        return F.expr(self.sql)
+        return F.expr(self.sql).cast(self.data_type)
+
+
+ONE_PARTITION = Partitioning("part", LongType(), "0")
+
+
+class InterruptedWrite(ValueError):
+    """A table is being written, or its writer stopped halfway, so a read might miss rows."""
+
+
+def require_settled(folder: Folder) -> None:
+    """Refuse the table in ``folder`` if a write to it has begun and not ended."""
+    if _unfinished(folder):
+        raise InterruptedWrite(
+            f"A write to {folder.path} is running or was interrupted. If it was, run it again."
+        )
 
 
 class KeyedTable:
     """Upserts by key on plain Parquet, for one writer at a time.
 
-    An upsert rewrites only the partitions that its keys fall in, by Spark's dynamic partition
-    overwrite. That overwrite is not atomic, and a partition also holds rows of other keys which
-    no rerun could bring back. So the new content of the partitions goes to a journal inside the
-    table's folder first, and the next writer completes an overwrite that was interrupted.
+    Each partition is split into hash buckets of the first key column, as many as keep them near
+    ``spark.fundtrail.bucketBytes`` on average. An upsert rewrites only the buckets that its keys
+    fall in, by Spark's dynamic partition overwrite, and writes its rows once. That overwrite is
+    not atomic, and a bucket also holds rows of other keys, which no rerun could bring back. So the
+    buckets are first copied to a journal, from which the next writer undoes an interrupted write.
     """
 
     def __init__(
@@ -66,7 +91,7 @@ class KeyedTable:
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        partitioning: Partitioning,
+        partitioning: Partitioning = ONE_PARTITION,
         optional: Collection[str] = (),
     ):
         """Key columns are never null. The ``optional`` columns may be left out of written rows."""
@@ -80,30 +105,40 @@ class KeyedTable:
             fields.add(partitioning.name, partitioning.data_type)
         self._stored_schema = fields
         self._optional = optional
-        self._journal = self.folder / "_journal"
 
     def exists(self) -> bool:
         return self.folder.exists()
 
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, sorted as text."""
+        prefix = f"{self.partitioning.name}="
+        return [name.removeprefix(prefix) for name in _visible(self.folder, prefix)]
+
     def read(self) -> DataFrame:
         """The whole table; empty if it does not exist yet."""
-        return self._scan([self.folder.path] if self.exists() else [])
+        require_settled(self.folder)
+        return self._scan([self.folder] if self.exists() else [])
 
     def read_for_update(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted`` on all its columns, as the next write will find them.
 
-        Only the partitions that ``wanted`` falls in are listed and opened.
+        Only the buckets that ``wanted`` falls in are listed and opened.
         """
         self.recover()
-        stored = self._scan(self._paths(self._partitions_of(wanted)))
-        return join_groups(stored, wanted, wanted.columns, "left_semi")
+        if not self.exists():
+            return self._scan([])
+        slots = self._slots(wanted)
+        buckets = _buckets(slots, {value: self._n_buckets(value) for value in slots})
+        return join_groups(self._scan(self._stored(buckets)), wanted, wanted.columns, "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Bulk-load a table that does not exist yet."""
         if self.exists():
             raise FileExistsError(f"There already is a table at {self.folder.path}.")
-        rows = self._as_stored(rows).hint("rebalance", self.partitioning.name)
-        self._writer(rows).mode("errorifexists").parquet(self.folder.path)
+        sizes = rows.groupBy(self._partition_text()).count().collect()
+        counts = {value: self._fitting(n_rows * ROW_BYTES) for value, n_rows in sizes}
+        self._record(counts)
+        self._writer(self._bucketed(rows, counts)).parquet(self.folder.path, "append")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of their keys, creating the table if it is absent.
@@ -112,104 +147,171 @@ class KeyedTable:
         rows is withdrawn. Passing it also means that ``rows`` is computed only once.
         """
         self.recover()
-        self.folder.make()
-        keys = (rows if keys is None else keys).select(*self.key).distinct()
-        touched = self._partitions_of(keys)
-        content = self._as_stored(rows)
-        if touched:
-            others = join_groups(self._scan(self._paths(touched)), keys, self.key, "left_anti")
-            content = content.union(self._as_stored(others)).union(self._placeholders(touched))
-
-        entry = OwnFolder(self._journal)
-        content.write.parquet(entry.path)
-        sizes = self._partition_sizes(entry)
-        if set(sizes).intersection(self._partitions()).difference(touched):
+        keys = (rows if keys is None else keys).select(*self.key)
+        counts, touched = self._plan(self._slots(keys))
+        stored = self._stored(touched)
+        entry = OwnFolder(self.folder / JOURNAL)
+        rows = self._in_table_order(rows)
+        if stored:
+            self._scan(stored).write.parquet(entry.path)
+            others = join_groups(self._journalled(entry), keys.distinct(), self.key, "left_anti")
+            rows = rows.unionByName(others)
+        entry.mark(BEGUN, json.dumps({"counts": counts, "touched": touched}))
+        try:
+            self._overwrite(rows, counts, touched)
+        except _UnlistedKey:
             entry.discard()
-            raise ValueError("Some rows have a key that is not listed among those to replace.")
-        entry.mark(READY)
-        self._apply(entry, sizes)
-        entry.mark(APPLIED)
+            raise
+        entry.mark(ENDED)
         entry.discard()
 
+    def add(self, rows: DataFrame, work: Workspace) -> DataFrame:
+        """Add those of ``rows`` that the table lacks, and return all rows that their keys now have.
+
+        This drops repeats of any age at the cost of the keys touched. ``rows`` is read repeatedly.
+        """
+        stored = self.read_for_update(rows.select(*self.key).distinct())
+        merged = work.stage(rows.select(*self.columns).unionByName(stored).distinct())
+        self.replace(merged)
+        return merged
+
     def recover(self) -> None:
-        """Complete the overwrite of a writer that stopped after it had written its journal."""
-        for name in self._journal.names():
-            entry = self._journal / name
-            if (entry / READY).exists() and not (entry / APPLIED).exists():
-                self._apply(entry, self._partition_sizes(entry))
-                entry.mark(APPLIED)
+        """Undo the overwrite of a writer that stopped halfway."""
+        for entry in _unfinished(self.folder):
+            # A marker that was cut short was never followed by an overwrite.
+            if (begun := (entry / BEGUN).read_text()).endswith("]}"):
+                self._overwrite(self._journalled(entry), **json.loads(begun))
+            entry.mark(ENDED)
+
+    def _plan(self, slots: Mapping[str, list[int]]) -> tuple[dict[str, int], list[Bucket]]:
+        """The number of buckets of each partition to be written, and the buckets to overwrite.
+
+        A new partition is sized like the last one. A stored one is split anew once its buckets
+        average twice their size, so it at least doubles between two such rewrites.
+        """
+        known = self.partitions()
+        like_last = self._fitting(self._partition(known[-1]).size()) if known else 1
+        counts, outgrown = dict.fromkeys(slots, like_last), {}
+        for value in set(known).intersection(slots):
+            present, needed = self._n_buckets(value), self._fitting(self._partition(value).size())
+            counts[value] = present
+            if needed > 2 * present:
+                counts[value], outgrown[value] = needed, range(needed)
+        return counts, _buckets({**slots, **outgrown}, counts)
+
+    def _overwrite(self, rows: DataFrame, counts: Mapping[str, int], touched: list[Bucket]) -> None:
+        before = {folder.path: folder.names() for folder in self._stored(touched)}
+        listed = _sql_list(f"{value}/{bucket}" for value, bucket in touched)
+        is_listed = F.expr(f"concat({self.partitioning.name}, '/', bucket) IN {listed}")
+        checked = F.when(is_listed, F.col("bucket")).otherwise(F.raise_error(_UnlistedKey.SAYS))
+        writer = self._writer(self._bucketed(rows, counts).withColumn("bucket", checked))
+        try:
+            writer.save(self.folder.path, "parquet", "overwrite", partitionOverwriteMode="dynamic")
+        except Exception as failure:
+            if _UnlistedKey.SAYS in str(failure):
+                raise _UnlistedKey(_UnlistedKey.SAYS) from failure
+            raise
+        self._record(counts)
+        # An overwrite passes over the buckets that get no row, so these get a file without rows.
+        for path, names in before.items():
+            if Folder(self.spark, path).names() == names:
+                self._scan([]).drop(self.partitioning.name).write.parquet(path, "overwrite")
+
+    def _fitting(self, n_bytes: int) -> int:
+        """The least power of two of buckets that hold so many bytes."""
+        room = int(self.spark.conf.get(BUCKET_BYTES, str(DEFAULT_BUCKET_BYTES)))
+        return min(1 << (n_bytes // room).bit_length(), MAX_BUCKETS)
+
+    def _n_buckets(self, value: str) -> int:
+        markers = (name for name in self._partition(value).names() if name.startswith(N_BUCKETS))
+        return max((int(name.removeprefix(N_BUCKETS)) for name in markers), default=1)
+
+    def _record(self, counts: Mapping[str, int]) -> None:
+        for value, count in counts.items():
+            if count > 1:
+                self._partition(value).mark(f"{N_BUCKETS}{count}")
+
+    def _slot(self) -> Column:
+        """A key's bucket among the most that there can be. Among fewer, it is the remainder."""
+        first = self._stored_schema[self.key[0]]
+        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), MAX_BUCKETS)
+
+    def _slots(self, keys: DataFrame) -> dict[str, list[int]]:
+        slots = keys.groupBy(self._partition_text()).agg(F.collect_set(self._slot())).collect()
+        return {value: found for value, found in slots if value is not None}
+
+    def _partition_text(self) -> Column:
+        return self.partitioning.value.cast("string")
+
+    def _partition(self, value: str) -> Folder:
+        return self.folder / f"{self.partitioning.name}={value}"
+
+    def _stored(self, buckets: Sequence[Bucket]) -> list[Folder]:
+        """The folders of those buckets that exist."""
+        names = {value: set(_visible(self._partition(value), "bucket=")) for value in dict(buckets)}
+        wanted = ((value, f"bucket={bucket}") for value, bucket in buckets)
+        return [self._partition(value) / name for value, name in wanted if name in names[value]]
 
     def _journalled(self, entry: Folder) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(entry.path)
-
-    def _partition_sizes(self, entry: Folder) -> dict[str, int]:
-        partition = F.col(self.partitioning.name).cast("string")
-        return dict(self._journalled(entry).groupBy(partition).agg(F.count(self.key[0])).collect())
-
-    def _apply(self, entry: Folder, sizes: dict[str, int]) -> None:
-        if not sizes:
-            return
-        emptied = [value for value, size in sizes.items() if size == 0]
-        is_emptied = F.col(self.partitioning.name).cast("string").isin(emptied)
-        rows = self._journalled(entry).where(self._is_row() | is_emptied)
-        pieces = sum(math.ceil(max(size, 1) / ROWS_PER_PIECE) for size in sizes.values())
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(sum(sizes.values()) / ROWS_PER_FILE), min(pieces, cores))
-        if max(pieces, tasks) == len(sizes):
-            rows = rows.repartition(tasks, self.partitioning.name)
-        else:
-            # Ranges split a huge partition, or one huge key, into even files.
-            rows = rows.repartitionByRange(tasks, *self._file_order())
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
-
-    def _placeholders(self, partitions: Collection[str]) -> DataFrame:
-        """One keyless row per partition: an overwrite cannot empty a partition without a row."""
-        values = F.from_json(F.lit(json.dumps(list(partitions))), "array<string>")
-        return (
-            self.spark.range(1, numPartitions=1)
-            .select(F.explode(values).alias("value"))
-            .select(F.col("value").cast(self.partitioning.data_type).alias(self.partitioning.name))
-            .to(self._stored_schema)
-        )
-
-    def _is_row(self) -> Column:
-        return F.col(self.key[0]).isNotNull()
+        return self.spark.read.schema(self._stored_schema).parquet(entry.path).select(*self.columns)
 
-    def _partitions(self) -> set[str]:
-        prefix = f"{self.partitioning.name}="
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{self.folder.path} holds other things than {prefix}... folders.")
-        return {name.removeprefix(prefix) for name in names}
-
-    def _partitions_of(self, wanted: DataFrame) -> list[str]:
-        stored = self._partitions()
-        if not stored:
-            return []
-        values = wanted.select(self.partitioning.value.cast("string")).distinct().collect()
-        return sorted(stored.intersection(value for (value,) in values))
-
-    def _paths(self, partitions: Collection[str]) -> list[str]:
-        return [f"{self.folder.path}/{self.partitioning.name}={value}" for value in partitions]
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
             return self.spark.range(0).to(self._stored_schema).select(*self.columns).limit(0)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).where(self._is_row()).select(*self.columns)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.columns)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
         left_out = set(self._optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in self.columns if name not in left_out))
-        partitioned = rows.withColumn(self.partitioning.name, self.partitioning.value)
-        return partitioned.to(self._stored_schema)
+        return rows.to(self._stored_schema).select(*self.columns)
+
+    def _bucketed(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        """The rows with their partition and ``bucket``. A null in a key fails the write."""
+        name, n_buckets = self.partitioning.name, F.lit(1)
+        for count in set(counts.values()) - {1}:
+            values = _sql_list(value for value in counts if counts[value] == count)
+            n_buckets = F.when(F.expr(f"string({name}) IN {values}"), count).otherwise(n_buckets)
+        has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in self.key))
+        bucket = F.when(has_key, self._slot() % n_buckets)
+        return (
+            self._in_table_order(rows)
+            .withColumn(name, self.partitioning.value)
+            .withColumn("bucket", bucket.otherwise(F.raise_error(_UnlistedKey.SAYS)))
+        )
 
-    def _file_order(self) -> list[str]:
-        """The partition, the key, and the next column, which tells a key's rows apart."""
+    def _writer(self, rows: DataFrame):
+        """Adaptive execution joins small buckets into one task, and shares a huge one among many.
+
+        Files are sorted by the key and the next column, which tells a key's rows apart.
+        """
+        folders = [self.partitioning.name, "bucket"]
         within_key = [name for name in self.columns if name not in self.key][:1]
-        return list(dict.fromkeys([self.partitioning.name, *self.key, *within_key]))
+        order = dict.fromkeys([*folders, *self.key, *within_key])
+        ordered = rows.hint("rebalance", *folders).sortWithinPartitions(*order)
+        return ordered.write.partitionBy(*folders).option("maxRecordsPerFile", ROWS_PER_FILE)
 
-    def _writer(self, rows: DataFrame):
-        ordered = rows.sortWithinPartitions(*self._file_order())
-        return ordered.write.partitionBy(self.partitioning.name)
+
+class _UnlistedKey(ValueError):
+    SAYS = "Some rows have a key that is null or not listed among those to replace."
+
+
+def _buckets(slots: Mapping[str, Iterable[int]], counts: Mapping[str, int]) -> list[Bucket]:
+    return sorted({(value, slot % counts[value]) for value in slots for slot in slots[value]})
+
+
+def _sql_list(texts: Iterable[str]) -> str:
+    return "(" + ", ".join(f"'{text}'" for text in ["", *texts]) + ")"
+
+
+def _visible(folder: Folder, prefix: str) -> list[str]:
+    """The names that Spark would read in a folder, all of which must start with ``prefix``."""
+    names = [name for name in folder.names() if not name.startswith(("_", "."))]
+    if not all(name.startswith(prefix) for name in names):
+        raise ValueError(f"{folder.path} holds other things than {prefix}... folders.")
+    return names
+
+
+def _unfinished(table: Folder) -> list[Folder]:
+    entries = (table / JOURNAL / name for name in (table / JOURNAL).names())
+    return [entry for entry in entries if (entry / BEGUN).exists() and not (entry / ENDED).exists()]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.operators.snapshots import scan_snapshot
 from fundtrail.schemas import HOLDINGS, POSITION_COLUMNS, SNAPSHOT
 from fundtrail.storage.folders import Folder
-from fundtrail.storage.keyed_table import KeyedTable, Partitioning
+from fundtrail.storage.keyed_table import KeyedTable, Partitioning, require_settled
 
 # Which load supplied a row. Each job fills the columns of its own kind of source.
 PROVENANCE = {
@@ -22,11 +22,11 @@ PROVENANCE = {
 
 
 class SnapshotStore(KeyedTable):
-    """Holdings as Parquet, partitioned by date and sorted by fund and ticker within each file.
+    """Holdings as Parquet, partitioned by date and by a hash bucket of the fund.
 
-    A day's load touches one partition, and a fund is found through the files' statistics. A
-    folder per fund and date would instead mean millions of tiny files. Rows also carry their
-    ``PROVENANCE``, by which streams tell a correction from an outdated arrival.
+    A day's load writes one date, and a correction rewrites one bucket of one. A folder per fund
+    and date would instead mean millions of tiny files. Rows also carry their ``PROVENANCE``, by
+    which streams tell a correction from an outdated arrival.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,7 +47,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The holdings at ``path``, a store or any Parquet table of them. Having none is an error."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is no store at {path}. Load a snapshot to create it.")
-    holdings = spark.read.schema(HOLDINGS).parquet(path).where("fund IS NOT NULL")
+    require_settled(Folder(spark, path))
+    holdings = spark.read.schema(HOLDINGS).parquet(path)
     if holdings.isEmpty():
         raise ValueError(f"The store at {path} is empty. Load a snapshot first.")
     return holdings.select(*POSITION_COLUMNS)

@@ -3,6 +3,8 @@
 A correction may be any age, so no stream has a watermark. Each folds its micro-batches into
 tables by steps that neither order nor repetition can change. Together with Spark's record of the
 input it has read, that lets a stream stop anywhere and resume without losing or repeating rows.
+No stream keeps state in Spark: its memory is those tables, of which a batch opens only the
+buckets that its own keys fall in.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundtrail.storage.folders import Folder
-from fundtrail.storage.keyed_table import KeyedTable, Partitioning
+from fundtrail.storage.keyed_table import ONE_PARTITION, KeyedTable, Partitioning
 from fundtrail.storage.workspace import Workspace
 
 
@@ -25,20 +27,15 @@ class StreamHome:
     """The shared folder in which one stream keeps its progress and its own tables.
 
     Without ``interval`` (such as ``"10 minutes"``) the stream takes what has arrived and stops,
-    which suits a scheduler. ``buckets`` splits its tables that have no date; keep it unchanged
-    for the life of the folder.
+    which suits a scheduler.
     """
 
     spark: SparkSession
     path: str
     interval: str | None = None
-    buckets: int = 8
 
     def start(
-        self,
-        stream: DataFrame,
-        apply: Callable[[DataFrame, int, Workspace], None],
-        output_mode: str = "append",
+        self, stream: DataFrame, apply: Callable[[DataFrame, int, Workspace], None]
     ) -> StreamingQuery:
         """Run ``apply(batch, batch_id, workspace)`` on every micro-batch."""
 
@@ -48,8 +45,7 @@ class StreamHome:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(on_batch)
+            stream.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**trigger)
             .start()
@@ -60,10 +56,9 @@ class StreamHome:
         name: str,
         schema: str | StructType,
         key: Sequence[str],
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning = ONE_PARTITION,
     ) -> KeyedTable:
-        """One of the stream's tables, in buckets of its first key column unless told otherwise."""
-        partitioning = partitioning or Partitioning.by_bucket(key[0], self.buckets)
+        """One of the stream's tables. Its buckets multiply as it grows."""
         return KeyedTable(self.spark, f"{self.path}/{name}", schema, key, partitioning)
 
     def log(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -1,17 +1,20 @@
 """Keeping snapshots current from raw feed lines whose loads arrive in pieces.
 
 A late line can change its load's filled weights or its date, or fail the load and bring an earlier
-one back. So every line is logged, a load is judged anew on all its lines whenever one arrives,
-and a ledger of the verdicts tells which load each affected snapshot now comes from.
+one back. So the lines are kept by load, a load is judged anew on all its lines whenever one
+arrives, and a ledger of the verdicts tells which load each affected snapshot now comes from. A
+batch opens only the buckets of its own deliveries and snapshots, however long the stream has run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail.functions.dates import parse_date
 from fundtrail.operators.cleaning import STANDARD, Vocabulary
-from fundtrail.operators.joins import join_groups, keep_greatest, within_range_of
+from fundtrail.operators.joins import keep_greatest
 from fundtrail.operators.loads import Intake
 from fundtrail.schemas import SNAPSHOT
 from fundtrail.sources import feeds
@@ -31,30 +34,33 @@ def ingest_feed(
     words: Vocabulary = STANDARD,
 ) -> StreamingQuery:
     """Load the funds in ``tracked``, or all. The highest good ``delivery_id`` of a date wins."""
-    ledger = home.table("good_loads", GOOD_LOADS, SNAPSHOT, Partitioning.by_month("as_of_date"))
+    ledger = home.table("good_loads", GOOD_LOADS, SNAPSHOT, Partitioning.by_date("as_of_date"))
     funds = None if tracked is None else materialize(tracked.select("fund").distinct())
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        arrived = feeds.load_lines(batch, funds, words)
-        touched = work.stage(home.log("lines", arrived, batch_id).select(*feeds.LOAD).distinct())
-        logged = home.read_log("lines", arrived.schema)
+        arrived = work.stage(feeds.load_lines(batch, funds, words))
+        kept = home.table("lines", arrived.schema, feeds.LOAD)
+        lines = kept.add(arrived, work)
 
-        judged = feeds.judge_feed_loads(_rows_of(logged, touched).distinct())
+        judged = feeds.judge_feed_loads(feeds.condense_loads(lines))
         good = work.stage(judged.where("error IS NULL").select(*ledger.columns))
-        ledger.recover()
-        formerly_good = _rows_of(ledger.read(), touched)
+        formerly_good = ledger.read_for_update(work.stage(_possible_dates(lines)))
         affected = work.stage(good.unionByName(formerly_good).select(*SNAPSHOT).distinct())
+        touched = arrived.select(*feeds.LOAD).distinct()
         others = ledger.read_for_update(affected).join(touched, list(feeds.LOAD), "left_anti")
         rivals = good.unionByName(others)
 
         winners = work.stage(keep_greatest(rivals, SNAPSHOT, "delivery_id"))
-        lines = within_range_of(logged, winners, "delivery_id")
-        store.replace(Intake(feeds.BY_DELIVERY, lines, winners).positions(winners), keys=affected)
+        tickers = feeds.condense_loads(kept.read_for_update(winners.select(*feeds.LOAD)))
+        store.replace(Intake(feeds.BY_DELIVERY, tickers, winners).positions(winners), keys=affected)
         # The ledger comes last: a replayed batch needs its old state to find the affected dates.
         ledger.replace(rivals, keys=affected)
 
     return home.start(feed_lines, apply)
 
 
-def _rows_of(table: DataFrame, loads: DataFrame) -> DataFrame:
-    return join_groups(within_range_of(table, loads, "delivery_id"), loads, feeds.LOAD, "left_semi")
+def _possible_dates(lines: DataFrame) -> DataFrame:
+    """Every date that some part of a load's lines could have given it."""
+    cells = lines.select(*feeds.LOAD, "date_text", F.to_date("received_at").alias("day")).distinct()
+    dates = F.array_compact(F.array(parse_date(F.col("date_text")), "day"))
+    return cells.select(*feeds.LOAD, F.explode(dates).alias("as_of_date"))

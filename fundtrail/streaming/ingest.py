@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from fundtrail.operators.cleaning import STANDARD, Vocabulary
 from fundtrail.operators.joins import within_range_of
@@ -18,6 +20,8 @@ from fundtrail.plans.ingest import store_winners
 from fundtrail.schemas import POSITION_COLUMNS, SNAPSHOT
 from fundtrail.sources import archive, captures
 from fundtrail.sources.documents import document_intake
+from fundtrail.sources.file_tree import FileTree
+from fundtrail.storage.keyed_table import Partitioning
 from fundtrail.storage.store import SnapshotStore
 from fundtrail.storage.workspace import Workspace
 from fundtrail.streaming.batches import StreamHome
@@ -25,6 +29,10 @@ from fundtrail.streaming.batches import StreamHome
 # The log in a stream's home with every load's outcome on arrival, and its error.
 REPORTS = "reports"
 
+SEEN_FILES = "file_path string, stamp bigint, batch_id bigint"
+# A few batches share a partition, so the table has neither many folders nor much to rewrite.
+SEEN_BY_BATCHES = Partitioning("era", LongType(), "batch_id DIV 32")
+
 
 def ingest_files(
     files: DataFrame, store: SnapshotStore, home: StreamHome, words: Vocabulary = STANDARD
@@ -32,12 +40,34 @@ def ingest_files(
     """Let each good file replace the snapshot of its date. The latest arrival wins."""
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        intake = document_intake(archive.file_documents(batch), archive.BY_ARRIVAL, words, work)
-        home.log(REPORTS, _store_if_newer(intake, store, work), batch_id)
+        home.log(REPORTS, _store_files(batch, store, words, work), batch_id)
 
     return home.start(archive.loadable_files(files), apply)
 
 
+def watch_folder(
+    tree: FileTree, store: SnapshotStore, home: StreamHome, words: Vocabulary = STANDARD
+) -> StreamingQuery:
+    """``ingest_files`` for the files that have appeared or changed in a real folder.
+
+    Spark's file stream would pass over hidden and empty files in silence. So each trigger lists
+    the tree as a backfill does, and takes what a table of the files seen so far does not have.
+    """
+    seen = home.table("seen", SEEN_FILES, ["batch_id"], SEEN_BY_BATCHES)
+
+    def apply(_: DataFrame, batch_id: int, work: Workspace) -> None:
+        seen.recover()
+        earlier = seen.read().where(F.col("batch_id") < batch_id)
+        listing = tree.listing(True, work).withColumn("stamp", F.xxhash64("arrived_at", "size"))
+        new = work.stage(listing.join(earlier, ["file_path", "stamp"], "left_anti"))
+        if not new.isEmpty():
+            home.log(REPORTS, _store_files(tree.read(new), store, words, work), batch_id)
+            seen.replace(new.withColumn("batch_id", F.lit(batch_id)))
+
+    ticks = home.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return home.start(ticks, apply)
+
+
 def ingest_runs(
     runs: DataFrame,
     read_responses: Callable[[], DataFrame],
@@ -75,6 +105,13 @@ def replace_snapshots(
     return home.start(snapshot_loads, apply)
 
 
+def _store_files(
+    files: DataFrame, store: SnapshotStore, words: Vocabulary, work: Workspace
+) -> DataFrame:
+    intake = document_intake(archive.file_documents(files), archive.BY_ARRIVAL, words, work)
+    return _store_if_newer(intake, store, work)
+
+
 def _store_if_newer(intake: Intake, store: SnapshotStore, work: Workspace) -> DataFrame:
     contested = intake.loads.where("error IS NULL").select(*SNAPSHOT).distinct()
     return store_winners(intake, store, work, store.read_for_update(contested))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.analytics.history import change_log
-from fundtrail.analytics.outages import page_outages, page_states
+from fundtrail.analytics.outages import extend_outages, page_states, reopened_from
 from fundtrail.functions.amounts import cents, stable_sum
 from fundtrail.operators.joins import join_groups, within_range_of
 from fundtrail.operators.ranking import top_rows
@@ -23,6 +23,20 @@ from fundtrail.streaming.batches import StreamHome
 
 # A load that arrives more days than this after its as-of date is a late correction.
 USUAL_LAG_DAYS = 1
+ARRIVALS = (
+    "sum(n_rows) AS n_rows",
+    "count(DISTINCT load_id) AS n_loads",
+    "count(DISTINCT fund) AS n_funds",
+    f"count(DISTINCT if(lag_days > {USUAL_LAG_DAYS}, load_id, NULL)) AS n_late_loads",
+    "max(lag_days) AS max_lag_days",
+)
+
+OUTAGES = (
+    "page_url string, first_capture_id bigint, began_at timestamp_ntz, n_runs bigint, "
+    "recovered_at timestamp_ntz"
+)
+# Runs are kept in partitions of so many consecutive ids.
+RUNS_PER_ERA = 2**20
 
 
 def snapshot_totals(home: StreamHome) -> KeyedTable:
@@ -36,23 +50,24 @@ def snapshot_totals(home: StreamHome) -> KeyedTable:
 
 def track_snapshot_totals(snapshot_loads: DataFrame, home: StreamHome) -> StreamingQuery:
     """Maintain ``snapshot_totals``. A correction replaces the figures instead of adding to them."""
-    loads = (
-        _once(snapshot_loads)
-        .groupBy(*SNAPSHOT, "load_id")
-        .agg(cents(stable_sum("market_value")).alias("total"), F.count("*").alias("n_rows"))
-    )
-    return _roll_up(
-        loads,
-        (*SNAPSHOT, "load_id"),
-        [
-            "max(load_id) AS load_id",
-            "max_by(total, load_id) AS total_aum",
-            "max_by(n_rows, load_id) AS holdings_count",
-            "count(*) AS n_loads",
-        ],
-        snapshot_totals(home),
-        home,
-    )
+    schema = "fund string, as_of_date date, load_id bigint, ticker string, market_value double"
+    seen = home.table("rows", schema, SNAPSHOT, Partitioning.by_date("as_of_date"))
+    totals = snapshot_totals(home)
+
+    def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
+        rows = seen.add(batch, work)
+        loads = rows.groupBy(*SNAPSHOT, "load_id").agg(
+            cents(stable_sum("market_value")).alias("total"), F.count("*").alias("n_rows")
+        )
+        figures = loads.groupBy(*SNAPSHOT).agg(
+            F.expr("max(load_id) AS load_id"),
+            F.expr("max_by(total, load_id) AS total_aum"),
+            F.expr("max_by(n_rows, load_id) AS holdings_count"),
+            F.expr("count(*) AS n_loads"),
+        )
+        totals.replace(figures, keys=rows)
+
+    return home.start(snapshot_loads, apply)
 
 
 def load_arrivals(home: StreamHome) -> KeyedTable:
@@ -66,28 +81,29 @@ def load_arrivals(home: StreamHome) -> KeyedTable:
 
 def track_load_arrivals(snapshot_loads: DataFrame, home: StreamHome) -> StreamingQuery:
     """Maintain ``load_arrivals``."""
-    loads = (
-        _once(snapshot_loads)
-        .groupBy(F.window("received_at", "1 hour"), "load_id", "fund")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("max(datediff(to_date(received_at), as_of_date)) AS lag_days"),
+    load = ("load_id", "fund", "hour_start")
+    of_load = "load_id bigint, fund string, hour_start timestamp_ntz, lag_days int"
+    by_day = Partitioning.by_day("hour_start")
+    seen = home.table("rows", f"{of_load}, ticker string", load, by_day)
+    # A late row changes one load's entry here, so its hour is recounted without the other rows.
+    ledger = home.table("loads", f"{of_load}, n_rows bigint", load[::-1], by_day)
+    arrivals = load_arrivals(home)
+
+    def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
+        arrived = batch.selectExpr(
+            "*",
+            "timestampadd(HOUR, hour(received_at), to_timestamp_ntz(to_date(received_at)))"
+            " AS hour_start",
+            "datediff(to_date(received_at), as_of_date) AS lag_days",
         )
-        .selectExpr("window.start AS hour_start", "load_id", "fund", "n_rows", "lag_days")
-    )
-    return _roll_up(
-        loads,
-        ("hour_start", "load_id", "fund"),
-        [
-            "sum(n_rows) AS n_rows",
-            "count(DISTINCT load_id) AS n_loads",
-            "count(DISTINCT fund) AS n_funds",
-            f"count(DISTINCT if(lag_days > {USUAL_LAG_DAYS}, load_id, NULL)) AS n_late_loads",
-            "max(lag_days) AS max_lag_days",
-        ],
-        load_arrivals(home),
-        home,
-    )
+        rows = seen.add(arrived, work)
+        loads = rows.groupBy(*load).agg(F.max("lag_days"), F.count("*"))
+        ledger.replace(loads.toDF(*ledger.columns), keys=rows)
+        hours = rows.select("hour_start").distinct()
+        figures = ledger.read_for_update(hours).groupBy("hour_start").agg(*map(F.expr, ARRIVALS))
+        arrivals.replace(figures, keys=hours)
+
+    return home.start(snapshot_loads, apply)
 
 
 def latest_changes(home: StreamHome) -> KeyedTable:
@@ -119,49 +135,35 @@ def track_latest_changes(snapshot_loads: DataFrame, home: StreamHome) -> Streami
 
 def outages(home: StreamHome) -> KeyedTable:
     """Every unbroken series of runs that could not get a page."""
-    schema = (
-        "page_url string, first_capture_id bigint, began_at timestamp_ntz, n_runs bigint, "
-        "recovered_at timestamp_ntz"
-    )
-    return home.table("outages", schema, ["page_url"])
+    return home.table("outages", OUTAGES, ["page_url"])
 
 
 def track_outages(
     runs: DataFrame, read_responses: Callable[[], DataFrame], home: StreamHome
 ) -> StreamingQuery:
-    """Maintain ``outages``. A late run can split an old outage, so its page is derived anew."""
-    table = outages(home)
-
-    def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        responses = within_range_of(read_responses(), batch, "capture_id")
-        states = home.log("runs", page_states(batch, responses), batch_id)
-        pages = states.select("page_url").distinct()
-        known = join_groups(home.read_log("runs", states.schema), pages, ["page_url"], "left_semi")
-        table.replace(page_outages(known), keys=pages)
-
-    return home.start(runs, apply)
-
+    """Maintain ``outages``.
 
-def _once(snapshot_loads: DataFrame) -> DataFrame:
-    """Drop repeated rows. The state holds one small key per row, spread evenly over the cluster."""
-    return snapshot_loads.dropDuplicates(["load_id", "ticker"])
-
-
-def _roll_up(
-    loads: DataFrame, key: tuple[str, ...], figures: list[str], table: KeyedTable, home: StreamHome
-) -> StreamingQuery:
-    """Keep ``table`` equal to ``figures`` over a streaming aggregate with one row per ``key``.
-
-    Spark cannot stack a second aggregate on one that is still being updated. So the updates go
-    into a ledger, and only the groups that they touch are aggregated again.
+    A page is derived anew from its earliest new run on, or from the start of the outage that a
+    late run falls into. The runs before that are not opened.
     """
-    ledger = home.table("loads", loads.schema, key, table.partitioning)
+    schema = f"{OUTAGES}, last_capture_id bigint, recovered_id bigint"
+    table = home.table("outages", schema, ["page_url"])
+    seen = home.table(
+        "runs",
+        "page_url string, era bigint, capture_id bigint, started_at timestamp_ntz, page_ok boolean",
+        ["page_url", "era"],
+        Partitioning.by_number("era"),
+    )
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
-        updates = work.stage(batch)
-        ledger.replace(updates)
-        touched = updates.select(*table.key).distinct()
-        groups = ledger.read_for_update(touched).groupBy(*table.key)
-        table.replace(groups.agg(*map(F.expr, figures)), keys=touched)
+        states = page_states(batch, within_range_of(read_responses(), batch, "capture_id"))
+        states = work.stage(states.withColumn("era", F.expr(f"capture_id DIV {RUNS_PER_ERA}")))
+        seen.add(states, work)
+        before = work.stage(table.read_for_update(states.select("page_url").distinct()))
+        since = work.stage(reopened_from(before, states))
+        eras = F.explode(F.lit(seen.partitions()).cast("array<bigint>"))
+        wanted = since.withColumn("era", eras).where(f"era >= since DIV {RUNS_PER_ERA}")
+        recent = seen.read_for_update(wanted.drop("since"))
+        table.replace(extend_outages(before, recent, since), keys=since)
 
-    return home.start(loads, apply, output_mode="update")
+    return home.start(runs, apply)

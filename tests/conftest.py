@@ -43,6 +43,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample"))
 
 
@@ -58,7 +60,7 @@ def at_scale(spark):
     """Take the paths meant for huge data: no broadcasts, and three rows are a hot group or file."""
     with (
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 2}),
-        patch("fundtrail.sources.archive.RECORDS_PER_PART", 2),
+        patch("fundtrail.sources.documents.RECORDS_PER_PART", 2),
     ):
         yield
 

@@ -83,6 +83,15 @@ def test_no_flipped_byte_makes_a_workbook_raise():
             assert read_sheets(damaged) in (None, read_sheets(intact))
 
 
+def test_no_span_is_cut_and_a_page_too_large_to_expand_fails():
+    ((_, [(_, cells)]),) = read_tables("<table><tr><td colspan=1200>a<td>b")
+    assert cells == ["a"] * 1200 + ["b"]
+    ((_, rows),) = read_tables("<table><tr><td rowspan=70000>a" + "<tr><td>b" * 70000)
+    assert [cells for _, cells in rows[-2:]] == [["a", "b"], ["b"]]
+    assert read_tables("<table><td colspan=10000000000>") is None
+    assert read_tables("<table><td colspan=100000 rowspan=99>" + "<tr>" * 99) is None
+
+
 def test_spanning_cells_repeat_in_every_position_they_cover():
     page = """<table><thead><tr><th rowspan=2>Ticker<th COLSPAN="2">Market<tr><th>Value<th>Weight
               <tbody><tr><td>A<td>1<td rowspan='9'>5<tr><td>B<tfoot><tr><th>Total</table>"""

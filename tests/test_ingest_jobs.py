@@ -10,12 +10,16 @@ import pytest
 
 from fundtrail import cli
 from fundtrail.operators.cleaning import Vocabulary
-from fundtrail.plans.ingest import backfill, conform_snapshots, ingest_captures
+from fundtrail.plans.ingest import backfill, conform_snapshots, ingest_captures, ingest_feed
+from fundtrail.sources import file_access
 from fundtrail.sources.feed_files import read_feed_file
-from fundtrail.sources.file_tree import read_files
+from fundtrail.sources.file_tree import FileTree, read_files
 from fundtrail.storage.outputs import read_latest
 from fundtrail.storage.store import SnapshotStore
-from tests.support import at, day, deliver, frame, rows_of, settings
+from fundtrail.storage.workspace import Workspace
+from fundtrail.streaming.batches import StreamHome
+from fundtrail.streaming.ingest import REPORTS, watch_folder
+from tests.support import arrow_table, at, day, deliver, frame, rows_of, settings
 from tests.workbooks import workbook
 
 HEADER = "Ticker,Name,Shares,Market Value\n"
@@ -95,11 +99,64 @@ def test_a_path_may_be_an_archive_one_funds_folder_or_any_single_file(spark, tmp
     assert listing(tmp_path / "F/c.dat") == [("F/c.dat", "F")]
 
 
-def test_files_that_the_jvm_could_not_list_are_not_lost_silently(spark, tmp_path):
-    put(tmp_path, {"F/relevé.csv": "x"})
-    with patch("fundtrail.sources.file_tree._name_encoding", return_value="ANSI_X3.4-1968"):
-        with pytest.raises(ValueError, match="cannot see .*relevé"):
-            read_files(spark, str(tmp_path))
+def awkward_archive(folder: Path) -> list[tuple]:
+    """Fill a folder with entries that Spark's own readers lose. The result is their report."""
+    good = ["F/_a", "F/.b", "F/_old/c", "F/relevé", "F/h T10:30", "_G/x=1/d"]
+    names = [f"{name} 2024-01-0{n}.csv" for n, name in enumerate(good, start=1)]
+    put(folder, {**dict.fromkeys([*names, "top 2024-01-09.csv"], holding("A")), "F/empty.csv": ""})
+    (folder / "F/dangling.csv").symlink_to(folder / "nowhere")
+    (folder / "F/loop").symlink_to(folder)
+    os.mkfifo(folder / "F/pipe.csv")
+    return sorted(
+        [(name, None) for name in names]
+        + [(f"F/{name}.csv", "unreadable") for name in ("dangling", "empty", "pipe")]
+        + [("top 2024-01-09.csv", "no_fund")]
+    )
+
+
+def test_a_backfill_accounts_for_hidden_homeless_empty_and_unopenable_files(spark, store, tmp_path):
+    report = awkward_archive(tmp_path / "archive")
+    with patch.object(type(spark), "createDataFrame", side_effect=AssertionError("a local list")):
+        result = backfill(spark, str(tmp_path / "archive"), store, tmp_path / "report", True)
+    assert rows_of(result.report, "file_path", "error") == report
+    assert result.outcomes == {"loaded": 6, "superseded": 0, "failed": 4}
+    assert held(store) == [*(("F", day(n), "A") for n in range(1, 6)), ("_G", day(6), "A")]
+
+
+def test_a_watched_folder_accounts_for_them_too_and_once(spark, store, tmp_path):
+    report = awkward_archive(tmp_path / "inbox")
+    tree, home = FileTree(spark, str(tmp_path / "inbox")), StreamHome(spark, str(tmp_path / "home"))
+    watch_folder(tree, store, home).awaitTermination()
+    # As if the stream had died just before it recorded its first batch as done.
+    for record in (tmp_path / "home/progress/commits").iterdir():
+        record.unlink()
+    for _ in range(2):
+        watch_folder(tree, store, home).awaitTermination()
+        assert rows_of(home.read_log(REPORTS), "file_path", "error") == report
+    assert len(held(store)) == 6
+
+    put(tmp_path / "inbox", {"F/empty.csv": f"Date,{HEADER}1/7/2024,B,b,1,1"})
+    watch_folder(tree, store, home).awaitTermination()
+    assert ("F", day(7), "B") in held(store)
+
+
+def test_a_flat_folder_loads_once_its_fund_is_named(spark, store, tmp_path):
+    folder = put(tmp_path / "flat", {"2024-01-02.csv": holding("A")})
+    assert backfill(spark, folder, store, tmp_path / "report").outcomes["failed"] == 1
+    assert backfill(spark, folder, store, tmp_path / "report", fund="F").outcomes["failed"] == 0
+    assert held(store) == [("F", day(2), "A")]
+
+
+def test_a_remote_tree_gives_hidden_files_and_reports_a_folder_that_has_gone(tmp_path):
+    put(tmp_path, {"_F/.a b.csv": "text"})
+    folders = arrow_table(file_access.ENTRY, [(b"_F", True, 0, None), (b"gone", True, 0, None)])
+    with patch.object(file_access, "open_tree", file_access.RemoteTree):
+        found = file_access.list_folders(tmp_path.as_uri(), folders.to_batches())
+        read = file_access.read_contents(tmp_path.as_uri(), found)
+        files = [file for batch in read for file in batch.to_pylist()]
+    assert [(file["relative"], file["content"]) for file in files] == [
+        (b"_F/.a b.csv", b"text"), (b"gone/", None)
+    ]
 
 
 def test_a_backfill_refuses_bad_arguments_before_it_writes(spark, store, tmp_path):
@@ -126,6 +183,7 @@ def test_runs_prefer_the_link_then_the_feed_then_the_page(spark, store, tmp_path
         5: {"page": "Symbol = ' named '" + table, "feed": feed},
         6: {"page": table, "feed": '"open'},
         7: {"page": "nothing here"},
+        8: {"page": table + "<td colspan=99999999999>"},
     }
     runs = frame(
         spark,
@@ -145,6 +203,7 @@ def test_runs_prefer_the_link_then_the_feed_then_the_page(spark, store, tmp_path
         ("page", None),
         (None, "unreadable"),
         (None, "no_source"),
+        (None, "unreadable"),
     ]
     loaded = {"F1": "LINK", "F3": "FEED", "F4": "FEED", "NAMED": "PAGE"}
     assert held(store) == [(fund, day(9), ticker) for fund, ticker in loaded.items()]
@@ -171,12 +230,36 @@ def test_a_feed_file_needs_an_account_and_the_required_columns(spark, tmp_path,
         read_feed_file(spark, str(tmp_path / "feed.csv"))
 
 
-def test_without_recursion_deeper_files_are_not_even_opened(spark, tmp_path):
-    put(tmp_path, {"F/a.csv": "x", "F/sub/too long.csv": "x" * 99})
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 9}):
-        assert rows_of(read_files(spark, str(tmp_path)), "file_path", "content") == [
-            ("F/a.csv", b"x")
-        ]
+@pytest.mark.parametrize("multiline", [[], ["--multiline"]])
+def test_an_overlong_feed_record_fails_its_delivery_and_a_short_one_does_not(
+    spark, store, tmp_path, multiline
+):
+    def run(record: str) -> int:
+        header = "Date,Account,Ticker,Name,Shares,Market Value,Weight"
+        put(tmp_path, {"feed.csv": f"{header}\n1/2/2024,F,B,Beta,1,1,1\n{record}\nFootnote\n"})
+        paths = ["--csv", f"{tmp_path}/feed.csv", "--report", f"{tmp_path}/report"]
+        return cli.main(["feed", *paths, "--store", store.folder.path, "--all-funds", *multiline])
+
+    assert run('1/2/2024,F,A,"A,l,p,h,a",7,25000') == cli.DONE
+    before = rows_of(store.read())
+    assert run("1/2/2024,F,A,Alpha,1,000,25000,5") == cli.REFUSED
+    assert rows_of(store.read()) == before and len(before) == 2
+
+
+def test_a_bad_date_cell_in_a_feed_file_falls_through_to_the_next_column(spark, store, tmp_path):
+    records = "soon,1/5/2024,F,A,a,1,1\n1/9/2024,,F,B,b,1,1\n1/3/2024,1/5/2024,G,A,a,1,1\n"
+    put(tmp_path, {"feed.csv": f"Date,As Of,Account,{HEADER}{records}"})
+    ingest_feed(read_feed_file(spark, f"{tmp_path}/feed.csv"), None, store, tmp_path / "report")
+    assert held(store) == [("F", day(5), "A"), ("F", day(5), "B"), ("G", day(3), "A")]
+
+
+def test_without_recursion_deeper_files_are_not_even_listed(spark, tmp_path):
+    put(tmp_path, {"F/a.csv": "x", "F/sub/b.csv": "y"})
+    tree = FileTree(spark, str(tmp_path))
+    with Workspace(spark) as work:
+        files = tree.read(tree.listing(False, work))
+        assert rows_of(files, "file_path", "content") == [("F/a.csv", b"x")]
+        assert spark.read.parquet(f"{work.path}/*").where("NOT is_folder").count() == 1
 
 
 def test_rejected_raw_sources_are_reported_with_their_reason(spark, tmp_path):

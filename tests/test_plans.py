@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.analytics import requests
 from fundtrail.analytics.history import change_log
-from fundtrail.operators import cleaning, diffing, ranking
+from fundtrail.operators import cleaning, diffing, position_lists, ranking, snapshots
 from fundtrail.operators.joins import join_many_to_many
 from fundtrail.operators.snapshots import comparison_pairs, latest_snapshots
 from fundtrail.queries.catalog import QUERIES
-from fundtrail.sources import archive
-from tests.support import rows_of, settings
+from fundtrail.schemas import PAIR
+from fundtrail.sources import archive, captures
+from fundtrail.storage.store import SnapshotStore
+from tests.support import at, day, frame, rows_of, settings
 
 ROWS = 120_000
 
@@ -84,7 +87,7 @@ def test_a_hot_group_full_of_ties_is_numbered_in_slices(skewed):
     [
         lambda rows: ranking.number_rows(rows, ["kind"], [F.desc("id")], "n"),
         lambda rows: ranking.with_previous(rows, ["kind"], ["id"], {"before": "id"}),
-        lambda rows: ranking.group_medians(rows, ["kind"], "id"),
+        lambda rows: ranking.with_group_median(rows, ["kind"], "id"),
     ],
     ids=["numbers", "previous", "medians"],
 )
@@ -111,8 +114,10 @@ def test_a_key_that_repeats_on_both_sides_is_joined_in_blocks(skewed):
     assert largest_task_share(joined) < 0.1
 
 
-def test_a_huge_file_is_parsed_by_many_tasks(spark):
-    files = spark.range(1).selectExpr(
+@pytest.mark.parametrize("splits_per_core", [1, 17])
+def test_a_huge_file_is_parsed_by_many_tasks(spark, splits_per_core):
+    splits = splits_per_core * spark.sparkContext.defaultParallelism
+    files = spark.range(1, numPartitions=splits).selectExpr(
         "'F/huge.csv' AS file_path", r"""binary(repeat('a,"b\nc"\n', 600001 + id)) AS content"""
     )
     records = archive.scan_csv(files)
@@ -120,6 +125,46 @@ def test_a_huge_file_is_parsed_by_many_tasks(spark):
     assert largest_task_share(records) <= 3 / spark.sparkContext.defaultParallelism
 
 
+def test_a_huge_captured_feed_is_parsed_by_many_tasks(spark):
+    runs = frame(spark, "capture_runs", [(0, at(1), "https://f.example/", "F", None)])
+    feed = spark.range(1).selectExpr(
+        "id AS capture_id",
+        "'feed' AS kind",
+        "true AS ok",
+        r"""concat('Name,Account\n', repeat('"b\nc",f\nd,G\n', int(200000 + id))) AS body""",
+    )
+    records = captures.filter_feed_by_fund(runs, feed)
+    assert records.selectExpr("count(DISTINCT row_idx)", "max(row_idx)").first() == (200000, 399999)
+    for rows in (records, captures.run_documents(runs, feed).select(F.explode_outer("rows"))):
+        assert largest_task_share(rows) <= 3 / spark.sparkContext.defaultParallelism
+
+
+REQUEST_JOBS = {
+    "diff_snapshots": lambda holdings, asked: diffing.diff_snapshots(holdings, asked.select(*PAIR)),
+    "snapshot_totals": lambda holdings, asked: snapshots.snapshot_totals(
+        holdings, snapshots.snapshots_of_pairs(asked)
+    ),
+    "all_positions": lambda *tables: requests.position_list(*tables, position_lists.ALL),
+    "top_movers": requests.top_movers,
+    "format_headlines": requests.format_headlines,
+}
+
+
+@pytest.mark.parametrize("job", REQUEST_JOBS)
+def test_one_requested_pair_opens_two_dates_and_no_pass_opens_another(spark, tmp_path, job):
+    store = SnapshotStore(spark, tmp_path / "store")
+    store.create(frame(spark, "holdings", [("F", day(n), "A", "a", n, n, 1) for n in range(1, 7)]))
+    # Corrupted on purpose: any pass that opened one of these files would fail.
+    for file in tmp_path.glob("store/as_of_date=2024-01-0[1346]/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    request = (1, "F", day(2), day(5), "shares", 5, None, "show", "show")
+
+    result = REQUEST_JOBS[job](store.holdings(), frame(spark, "compare_requests", [request]))
+    filters = re.findall(r"PartitionFilters: \[[^\]]*", executed_plan(result))
+    assert any("IN (2024-01-02,2024-01-05)" in each for each in filters)
+    assert not result.isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     ["scan_csv", "extract_csv_links", "filter_feed_by_fund", "content_dates", "format_report"],

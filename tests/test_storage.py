@@ -12,9 +12,9 @@ from fundtrail.plans.ingest import replace_snapshots
 from fundtrail.plans.reports import daily_changes_table, load_and_refresh_changes
 from fundtrail.storage import keyed_table
 from fundtrail.storage.outputs import publish, read_latest
-from fundtrail.storage.store import SnapshotStore
+from fundtrail.storage.store import SnapshotStore, read_store
 from fundtrail.storage.workspace import Workspace, checkpoint_root
-from tests.support import at, day, frame, rows_of
+from tests.support import at, day, frame, rows_of, settings
 
 KEYS = "fund string, as_of_date date"
 
@@ -30,7 +30,7 @@ def content(store: SnapshotStore) -> list[tuple]:
 
 
 def files_of(store: SnapshotStore, n: int) -> set[Path]:
-    return set(Path(store.folder.path).glob(f"as_of_date={day(n)}/*.parquet"))
+    return set(Path(store.folder.path).glob(f"as_of_date={day(n)}/*/*.parquet"))
 
 
 @pytest.fixture
@@ -65,6 +65,37 @@ def test_one_job_keeps_the_provenance_that_another_recorded(spark, store):
 def test_the_last_snapshot_of_a_date_can_be_withdrawn(spark, store):
     store.replace(positions(spark), keys=frame(spark, KEYS, [("F", day(1)), ("F", day(3))]))
     assert content(store) == [("007", 1, "a")]
+    assert rows_of(spark.read.parquet(store.folder.path), "fund", "ticker") == [("007", "a")]
+
+
+def many_funds(spark, n: int, n_funds: int = 1000):
+    return positions(spark, *((f"F{k}", n, ticker) for k in range(n_funds) for ticker in "ab"))
+
+
+def test_correcting_one_of_a_thousand_funds_rewrites_only_its_bucket(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path / "store")
+    with settings(spark, {keyed_table.BUCKET_BYTES: 8000}):
+        store.create(many_funds(spark, 1))
+    before = files_of(store, 1)
+    assert len(before) == 16
+
+    # The number of buckets is kept with the table, so this writer needs no setting.
+    SnapshotStore(spark, store.folder.path).replace(positions(spark, ("F500", 1, "c")))
+    assert len(before - files_of(store, 1)) == len(files_of(store, 1) - before) == 1
+    assert len(content(store)) == 1999 and ("F500", 1, "c") in content(store)
+    assert len(store.read_for_update(frame(spark, KEYS, [("F7", day(1))])).inputFiles()) == 1
+
+
+def test_buckets_multiply_as_a_table_grows(spark, store):
+    store.replace(many_funds(spark, 5))
+    (only_file,) = files_of(store, 5)
+    wanted = sorted({*content(store), ("G", 5, "a")})
+    with settings(spark, {keyed_table.BUCKET_BYTES: only_file.stat().st_size // 3}):
+        store.replace(many_funds(spark, 6))
+        store.replace(positions(spark, ("G", 5, "a")))
+    assert len(files_of(store, 5)) == len(files_of(store, 6)) == 4
+    store.replace(many_funds(spark, 5))
+    assert [row for row in content(store) if row[1] < 6] == wanted
 
 
 def test_reading_one_date_opens_only_its_partition(store):
@@ -76,24 +107,30 @@ def test_reading_one_date_opens_only_its_partition(store):
 
 
 def test_a_huge_snapshot_is_written_by_several_tasks(spark, store):
-    with patch.object(keyed_table, "ROWS_PER_FILE", 100):
-        store.replace(positions(spark, *(("F", 9, f"t{n}") for n in range(400))))
+    rows = positions(spark, *(("F", 9, f"t{n}") for n in range(400))).repartition(4)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 100}):
+        store.replace(rows)
     assert len(files_of(store, 9)) == 4
     assert store.snapshot(day(9)).count() == 400
 
 
-def test_the_next_writer_completes_an_interrupted_overwrite(spark, store):
-    def stop_after_dropping_the_partition(*_):
-        shutil.rmtree(f"{store.folder.path}/as_of_date={day(1)}")
+@pytest.mark.parametrize("lost_a_partition", [True, False])
+def test_an_interrupted_overwrite_is_refused_to_readers_and_undone_by_the_next_writer(
+    spark, store, lost_a_partition
+):
+    def stop(*_):
+        if lost_a_partition:
+            shutil.rmtree(f"{store.folder.path}/as_of_date={day(1)}")
         raise InterruptedError
 
-    with patch.object(store, "_apply", stop_after_dropping_the_partition), pytest.raises(
-        InterruptedError
-    ):
-        store.replace(positions(spark, ("F", 1, "c")))
+    with patch.object(store, "_record", stop), pytest.raises(InterruptedError):
+        store.replace(positions(spark, ("F", 1, "c"), ("F", 2, "c")))
+    for read in (store.read, lambda: read_store(spark, store.folder.path)):
+        with pytest.raises(keyed_table.InterruptedWrite):
+            read()
 
     store.replace(positions(spark, ("F", 3, "d")))
-    assert content(store) == [("007", 1, "a"), ("F", 1, "c"), ("F", 3, "d")]
+    assert content(store) == [("007", 1, "a"), ("F", 1, "a"), ("F", 1, "b"), ("F", 3, "d")]
     store.replace(positions(spark, ("F", 1, "e")))
     store.recover()
     assert ("F", 1, "e") in content(store)
@@ -103,6 +140,8 @@ def test_writes_that_would_destroy_or_mix_up_data_are_refused(spark, store, tmp_
     before = content(store)
     with pytest.raises(ValueError, match="not listed"):
         store.replace(positions(spark, ("F", 1, "c")), keys=frame(spark, KEYS, [("F", day(3))]))
+    with pytest.raises(ValueError, match="null"):
+        store.replace(positions(spark, (None, 1, "c")))
     with pytest.raises(ValueError, match="other things"):
         SnapshotStore(spark, tmp_path).replace(positions(spark, ("F", 1, "c")))
     assert content(store) == before

@@ -5,16 +5,18 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from fundtrail.queries import sql
 from fundtrail.sources.tables import read_table, stream_table
+from fundtrail.storage.keyed_table import BUCKET_BYTES, KeyedTable
 from fundtrail.storage.store import SnapshotStore
 from fundtrail.streaming import feed, ingest, monitors
 from fundtrail.streaming.batches import StreamHome
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, at, day, deliver, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, day, deliver, rows_of, settings
 from tests.test_documents_by_hand import Expected
 
 STREAMED_TABLES = {
@@ -34,7 +36,7 @@ class Resumable:
 
     def __init__(self, spark, name: str, folder: Path):
         self.spark, self.name, self.folder = spark, name, folder
-        self.home = StreamHome(spark, str(folder / "home"), buckets=2)
+        self.home = StreamHome(spark, str(folder / "home"))
         self.store = SnapshotStore(spark, folder / "store")
         self.table = partial(read_table, spark, str(folder))
         tables = odd_tables.tables()
@@ -43,12 +45,17 @@ class Resumable:
             deliver(folder, table, rows)
 
     def run(self, new_rows: list[tuple] | None = None):
+        return self.advance(new_rows)()
+
+    def advance(self, new_rows: list[tuple] | None):
+        """Take in all that has arrived, and return the function that reads the result."""
         table = STREAMED_TABLES[self.name]
         if new_rows is not None:
             deliver(self.folder, table, new_rows)
         query, read = getattr(self, self.name)(stream_table(self.spark, str(self.folder), table))
         query.awaitTermination()
-        return read()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+        return read
 
     def stream_archive_ingest(self, files):
         query = ingest.ingest_files(files, self.store, self.home)
@@ -141,3 +148,48 @@ def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     written = stream.run(stream.rows).inputFiles()
     assert written
     assert sorted(stream.run().inputFiles()) == sorted(written)
+
+
+def arrivals_of_day(name: str, n: int, late: bool = False) -> list[tuple]:
+    """One day's input of a stream, or one row of that day that comes late."""
+    tickers = ["LATE"] if late else [Random(n * 999 + k).randbytes(8).hex() for k in range(400)]
+    if name == "stream_feed_ingest":
+        cells = [(str(day(n)), "A", ticker, "n", "1", "2", None) for ticker in tickers]
+        return [(n, line_no - late, at(n), *line) for line_no, line in enumerate(cells)]
+    if name == "stream_page_outages":
+        ids = [1000 * n + 999] if late else range(1000 * n, 1000 * n + 400)
+        return [(each, at(n), f"https://f.example/{each % 400}", "F", None) for each in ids]
+    return [(n, at(n), f"F{n}", day(n), ticker, "n", 1, 2, 3) for ticker in tickers]
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name in sql.names()])
+def test_a_small_batch_after_a_long_history_opens_little_of_it(spark, tmp_path, name):
+    stream, scan, opened = Resumable(spark, name, tmp_path), KeyedTable._scan, set()
+
+    def noting(table, folders):
+        opened.update(file for each in folders for file in Path(each.path).rglob("*.parquet"))
+        return scan(table, folders)
+
+    with settings(spark, {BUCKET_BYTES: 24_000}), patch.object(monitors, "RUNS_PER_ERA", 1000):
+        stream.run([row for n in range(1, 24) for row in arrivals_of_day(name, n)])
+        stream.run(arrivals_of_day(name, 24))
+        tables = (tmp_path / "home", tmp_path / "store")
+        sizes = {file: file.stat().st_size for each in tables for file in each.rglob("*.parquet")}
+        # An old day's row comes late, or one more run finds a page down that always was.
+        late = arrivals_of_day(name, 24 if name == "stream_page_outages" else 3, late=True)
+        with patch.object(KeyedTable, "_scan", noting):
+            read = stream.advance(late)
+
+    assert 0 < sum(sizes.get(file, 0) for file in opened) < 0.2 * sum(sizes.values())
+    assert_matches_sql(read(), name, tmp_path)
+
+
+def test_outages_come_out_the_same_from_runs_in_any_order(spark, tmp_path):
+    random, stream = Random(4), Resumable(spark, "stream_page_outages", tmp_path)
+    runs = [(n, at(1, n // 60 % 24, n % 60), f"p{n % 25}", "F", None) for n in range(1000, 1300)]
+    deliver(tmp_path, "captures", [(run[0], "page", random.random() < 0.4, "") for run in runs])
+    runs.sort(key=lambda run: run[0] + random.gauss(0, 40))
+    with patch.object(monitors, "RUNS_PER_ERA", 100):
+        for batch in range(3):
+            result = stream.run(runs[100 * batch : 100 * batch + 100])
+    assert_matches_sql(result, "stream_page_outages", tmp_path)
