@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.analytics import history, portfolios, quality
+from fundtrail.analytics import history, portfolios, quality, trades
 from fundtrail.plans import reports
 from fundtrail.queries.sandbox import new_location
 from fundtrail.sources.tables import read_table
@@ -80,3 +80,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in shares that look like splits or reverse splits."""
     return quality.split_suspects(read_table(spark, data_dir, "holdings"))
+
+
+def flow_adjusted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The managers' own buys and sells, apart from what money entering or leaving a fund causes."""
+    return trades.flow_adjusted_trades(read_table(spark, data_dir, "holdings"))
+
+
+def position_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund paid for every position, and its realised and unrealised gain."""
+    return trades.position_cost_basis(read_table(spark, data_dir, "holdings"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.analytics import quality
 from fundtrail.operators import loads
 from fundtrail.plans import ingest, reports
+from fundtrail.plans.reconciliation import reconcile_routes
 from fundtrail.queries.sandbox import copy_of_holdings, new_location, new_store
 from fundtrail.sources.tables import read_table, read_tables
 
@@ -92,3 +93,9 @@ def latest_load_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the validated loads would change in snapshots that are already stored."""
     return quality.restatement_audit(*read_tables(spark, data_dir, "holdings", "snapshot_loads"))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions on which the archive, the feed, the live runs and the loads disagree."""
+    routes = ("archive_files", "capture_runs", "captures", "feed_lines", "snapshot_loads")
+    return reconcile_routes(*read_tables(spark, data_dir, *routes, "holdings"), new_location(spark))

@@ -22,6 +22,8 @@ class Expected:
         def query(name: str) -> list[tuple]:
             return run_sql(data_dir, sql.statement(name))[1]
 
+        self._query = query
+        self._loads = table_rows(data_dir, "snapshot_loads")
         self._holdings = table_rows(data_dir, "holdings")
         self._name_dates = dict(query("filename_dates"))
         listed = {row[0] for row in query("scan_files")}
@@ -91,6 +93,28 @@ class Expected:
     def stream_archive_ingest(self):
         return by_hand.labelled_positions(self._file_loads(by_arrival=True))
 
+    def source_reconciliation(self):
+        newest = {row[2:4]: row[0] for row in sorted(self._loads)}
+        routes = {
+            "archive": by_hand.labelled_positions(self._file_loads()),
+            "feed": self._query("stream_feed_ingest"),
+            "live": self.stream_live_ingest(),
+            "load": [row[2:] for row in self._loads if newest[row[2:4]] == row[0]],
+        }
+        suppliers, held = defaultdict(set), defaultdict(dict)
+        for route, rows in routes.items():
+            for fund, day, ticker, _, shares, value, *_ in rows:
+                suppliers[fund, day].add(route)
+                held[fund, day, ticker][route] = (shares, value)
+        for key, amounts in held.items():
+            missing = sorted(suppliers[key[:2]] - set(amounts))
+            shares, values = zip(*amounts.values())
+            is_far = max(values) - min(values) > 0.01 * max(map(abs, values))
+            kinds = {"absent": missing, "shares": len(set(shares)) > 1, "market_value": is_far}
+            if kind := next(filter(kinds.get, kinds), None):
+                ranges = (min(shares), max(shares), min(values), max(values))
+                yield *key, kind, len(suppliers[key[:2]]), missing, *ranges
+
     def _contents(self, csv: bool):
         return [(row[0], row[3]) for row in self._files if row[0].lower().endswith(".csv") == csv]
 
