@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.operators.joins import join_groups
+from fundtrail.storage.workspace import Workspace
 
 # A table below this size may well be a single Parquet row group, which only one task can read.
 SMALL_TABLE_BYTES = 24 * 2**20
@@ -51,14 +52,24 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(docs).select(identity(), body().alias("text"), *more)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a stored table is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores. A larger one has splits enough and is not shuffled."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) > SMALL_TABLE_BYTES:
+    if estimated_bytes(rows) > SMALL_TABLE_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def workspace(docs: DataFrame) -> Workspace:
+    """A scratch folder for tables derived from ``docs``, with no more files than its size needs."""
+    spark, needed = docs.sparkSession, estimated_bytes(docs) // SMALL_TABLE_BYTES
+    return Workspace(spark, min(max(needed, spark.sparkContext.defaultParallelism), 2**30))
+
+
 def as_report(facts: DataFrame) -> DataFrame:
     """Facts keyed by ``doc`` as operators return them: ``doc_id``, the facts, ``text_hash``."""
     return facts.select("doc.doc_id", *facts.drop("doc").columns, "doc.text_hash")

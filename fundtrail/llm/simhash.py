@@ -20,7 +20,7 @@ from fundtrail.llm import corpus
 from fundtrail.llm.batches import map_texts
 from fundtrail.operators.graphs import connected_components
 from fundtrail.operators.joins import join_groups, join_many_to_many
-from fundtrail.storage.workspace import Workspace, materialize
+from fundtrail.storage.workspace import Workspace
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -42,8 +42,8 @@ def near_duplicates(
     Texts without a word have the fingerprint zero and link like any other. Equal fingerprints
     are collapsed before the search, so a crowd of copies costs no more than one document.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    with Workspace(docs.sparkSession) as work:
+    with corpus.workspace(docs) as work:
+        prints = work.stage(fingerprints(docs, shingle_words))
         distinct = work.stage(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")))
         components = connected_components(links(distinct, max_distance, segments, work), work)
         labelled = join_groups(
@@ -51,12 +51,11 @@ def near_duplicates(
         ).select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
         labelled = work.stage(labelled)
         firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-        named = materialize(join_groups(labelled.drop("first"), firsts, ["component"]))
-    return corpus.as_report(
-        join_groups(prints, named, ["fingerprint"]).selectExpr(
+        named = join_groups(labelled.drop("first"), firsts, ["component"])
+        grouped = join_groups(prints, named, ["fingerprint"]).selectExpr(
             "doc", "fingerprint", "first.doc_id AS component_id", "doc = first AS is_first"
         )
-    )
+        return corpus.workspace(docs).stage(corpus.as_report(grouped))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
