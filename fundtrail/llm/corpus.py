@@ -18,7 +18,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.operators.joins import join_groups
 from fundtrail.storage.workspace import Workspace
 
 # A table below this size may well be a single Parquet row group, which only one task can read.
@@ -94,11 +93,5 @@ def restore(rows: DataFrame, names: Sequence[str], results: Mapping[str, Column]
     return rows.select(*own, *unplaced.values()).toDF(*names, *unplaced)
 
 
-def without(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The documents that a report does not list, unchanged."""
-    kept = join_groups(set_aside(docs), as_facts(report).select("doc"), ["doc"], "left_anti")
-    return restore(kept, docs.columns, {})
-
-
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

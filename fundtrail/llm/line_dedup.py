@@ -2,7 +2,7 @@
 
 Single lines repeat by chance; a run of them seldom does. Every window of consecutive lines is
 hashed, each hash keeps its first occurrence, and the lines under all later ones go. Only hashes
-and positions are shuffled to decide that, and the text moves once, to be rebuilt.
+and positions are shuffled to decide that, and the text moves once at most, to be rebuilt.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.arrays import bind, with_once
-from fundtrail.llm import corpus
+from fundtrail.llm import corpus, verdicts
 from fundtrail.llm.repeats import later_occurrences, merged_spans
-from fundtrail.operators.joins import join_groups
-from fundtrail.storage.workspace import materialize
+from fundtrail.storage.workspace import Workspace
 
 WINDOW_LINES = 3
 
@@ -26,8 +25,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     then the least line number, so a document can repeat itself. A text with fewer lines than a
     window stays as it is, and so do windows of blank lines. A null text comes back empty.
     """
-    spans = repeated_line_spans(docs, window_lines)
-    rows = join_groups(corpus.set_aside(docs), materialize(spans), ["doc"], "left")
+    with corpus.workspace(docs) as work:
+        rows = verdicts.joined(docs, repeated_line_spans(docs, window_lines, work))
     rows = with_once(rows, {"lines": F.split("text", "\n")})
     lines = F.col("lines")
     kept = F.flatten(
@@ -50,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     )
 
 
-def repeated_line_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+def repeated_line_spans(docs: DataFrame, window_lines: int, work: Workspace) -> DataFrame:
     """For each ``doc`` that has any: the ``spans`` of line numbers that later windows cover."""
     if window_lines < 1:
         raise ValueError("A window must hold a line at least.")
@@ -60,7 +59,7 @@ def repeated_line_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> Da
         .select("doc", F.posexplode(digests).alias("start", "digest"))
         .where(F.col("digest").isNotNull())
     )
-    later = later_occurrences(windows, ["digest"])
+    later = later_occurrences(windows, ["digest"], work)
     return merged_spans(later.withColumn("end", F.col("start") + window_lines))
 
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm import corpus
+from fundtrail.llm import corpus, verdicts
 from fundtrail.llm.batches import TextWork, map_texts
 from fundtrail.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, PieceModel, ship
 from fundtrail.operators.joins import join_groups
@@ -77,7 +77,7 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, **measuring) -> DataF
 
 def drop_rejected(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``assess`` keeps, unchanged."""
-    return corpus.without(docs, assess(docs, **options).where(~F.col("kept")))
+    return verdicts.without(docs, assess(docs, **options).where(~F.col("kept")))
 
 
 def measure(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.operators.joins import join_groups
-from fundtrail.storage.workspace import materialize
+from fundtrail.storage.workspace import Workspace
 
 
-def later_occurrences(stretches: DataFrame, digest: Sequence[str]) -> DataFrame:
+def later_occurrences(stretches: DataFrame, digest: Sequence[str], work: Workspace) -> DataFrame:
     """The stretches (``doc``, ``start`` and the digest columns) that are not their digest's first.
 
     Most digests occur once, so a count of bare digests first narrows the rest of the work to the
@@ -19,7 +19,7 @@ def later_occurrences(stretches: DataFrame, digest: Sequence[str]) -> DataFrame:
     passage that is everywhere never gathers in one task.
     """
     repeated = stretches.groupBy(*digest).count().where("count > 1").drop("count")
-    occurrences = materialize(join_groups(stretches, repeated, digest, "left_semi"))
+    occurrences = work.stage(join_groups(stretches, repeated, digest, "left_semi"))
     place = F.struct("doc", "start")
     firsts = occurrences.groupBy(*digest).agg(F.min(place).alias("first"))
     return join_groups(occurrences, firsts, digest).where(place != F.col("first")).drop("first")

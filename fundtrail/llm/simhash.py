@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtrail.llm import corpus
+from fundtrail.llm import corpus, verdicts
 from fundtrail.llm.batches import map_texts
 from fundtrail.operators.graphs import connected_components
 from fundtrail.operators.joins import join_groups, join_many_to_many
@@ -60,7 +60,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The first document of each component, unchanged."""
-    return corpus.without(docs, near_duplicates(docs, **options).where(~F.col("is_first")))
+    return verdicts.without(docs, near_duplicates(docs, **options).where(~F.col("is_first")))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.arrays import bind
-from fundtrail.llm import corpus
+from fundtrail.llm import corpus, verdicts
 from fundtrail.llm.batches import lists, map_texts, offsets_of
 from fundtrail.llm.repeats import later_occurrences, merged_spans
-from fundtrail.operators.joins import join_groups
-from fundtrail.storage.workspace import materialize
+from fundtrail.storage.workspace import Workspace
 
 MIN_CHUNK_BYTES = 24
 MAX_CHUNK_BYTES = 256
@@ -43,9 +42,10 @@ def remove_repeated_passages(
     at least; shorter runs are the phrases that any two texts share. The ends of a passage, up to
     its first and from its last cut, stay. A null text comes back empty.
     """
-    later = later_occurrences(chunks(docs, min_chunk_bytes), ["digest", "length"])
-    spans = merged_spans(later.withColumn("end", F.expr("start + length")), min_passage_bytes)
-    rows = join_groups(corpus.set_aside(docs), materialize(spans), ["doc"], "left")
+    with corpus.workspace(docs) as work:
+        later = later_occurrences(chunks(docs, work, min_chunk_bytes), ["digest", "length"], work)
+        spans = merged_spans(later.withColumn("end", F.expr("start + length")), min_passage_bytes)
+        rows = verdicts.joined(docs, spans)
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     kept = bind(
         F.col("text").cast("binary"),
@@ -66,10 +66,10 @@ def remove_repeated_passages(
     )
 
 
-def chunks(docs: DataFrame, min_chunk_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
+def chunks(docs: DataFrame, work: Workspace, min_chunk_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
     """Every chunk of every ``doc``: its ``start`` and ``length`` in bytes, and its ``digest``."""
 
-    def work(texts: list[bytes]) -> dict:
+    def cut(texts: list[bytes]) -> dict:
         bounds = [cut_points(text, min_chunk_bytes) for text in texts]
         digests = [
             [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(cuts)]
@@ -79,10 +79,10 @@ def chunks(docs: DataFrame, min_chunk_bytes: int = MIN_CHUNK_BYTES) -> DataFrame
         return {"bounds": bounds, "digests": lists(flat.view(np.int64), offsets_of(digests))}
 
     chunked = map_texts(
-        corpus.keyed_texts(docs), lambda: work, "bounds array<int>, digests array<long>"
+        corpus.keyed_texts(docs), lambda: cut, "bounds array<int>, digests array<long>"
     )
     return (
-        materialize(chunked)
+        work.stage(chunked)
         .select("doc", "bounds", F.posexplode("digests").alias("at", "digest"))
         .selectExpr("doc", "bounds[at] AS start", "bounds[at + 1] - bounds[at] AS length", "digest")
     )

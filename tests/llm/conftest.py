@@ -7,9 +7,19 @@ from pathlib import Path
 
 import pytest
 
+from fundtrail.llm.verdicts import MAX_BROADCAST_BYTES
+from tests.support import settings
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("Set TOKENIZER_DIR to the folder with the vocabulary files.", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def at_scale(spark, at_scale):
+    """Also take the path for verdicts that are too many to broadcast."""
+    with settings(spark, {MAX_BROADCAST_BYTES: 0}):
+        yield
