@@ -59,7 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
     try:
-        return options.command(build_session(options.master), options)
+        spark = build_session(options.master)
+        code = options.command(spark, options)
+        only_read = options.command in (_snapshots, _report, _query) or vars(options).get("dry_run")
+        if not only_read:
+            SnapshotStore(spark, options.store).update_index()
+        return code
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(refusal, file=sys.stderr)
     except AnalysisException as failure:

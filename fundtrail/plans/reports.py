@@ -16,7 +16,7 @@ from fundtrail.plans.ingest import replace_snapshots
 from fundtrail.schemas import PAIR, SNAPSHOT
 from fundtrail.storage.keyed_table import KeyedTable, Partitioning
 from fundtrail.storage.outputs import publish
-from fundtrail.storage.store import SnapshotStore, read_store
+from fundtrail.storage.store import SnapshotStore, read_index, read_store
 from fundtrail.storage.workspace import Workspace
 
 MODES = ("show", "hide", "exclude")
@@ -75,7 +75,7 @@ def comparison_report(
     """
     holdings = read_store(spark, store_path)
     with Workspace(spark) as work:
-        pairs = work.stage(_report_pairs(holdings, options.dates))
+        pairs = work.stage(_report_pairs(read_index(spark, store_path) or holdings, options.dates))
         diff = work.stage(diffing.diff_snapshots(holdings, pairs.select(*PAIR)))
         shown = options.without(diff, OFF_LISTS)
 
@@ -107,18 +107,18 @@ def load_and_refresh_changes(
     depends only on the loads and the updated store, so a rerun repairs a stop between the two.
     """
     replace_snapshots(snapshot_loads, store)
+    store.update_index()
     loaded = snapshot_loads.select(*SNAPSHOT).distinct().withColumn("is_loaded", F.lit(True))
     follows_load = F.lag("is_loaded").over(snapshots.fund_timeline())
     with Workspace(store.spark) as work:
-        holdings = store.read()
         pairs = work.stage(
-            snapshots.snapshot_calendar(holdings)
+            snapshots.snapshot_calendar(store.snapshots())
             .join(loaded, list(SNAPSHOT), "left")
             .withColumn("follows_load", follows_load)
             .where("previous_date IS NOT NULL AND (is_loaded OR follows_load)")
             .selectExpr("fund", "previous_date AS start_date", "as_of_date AS end_date")
         )
-        diff = diffing.diff_snapshots(holdings, pairs)
+        diff = diffing.diff_snapshots(store.read(), pairs)
         changes.replace(diffing.pair_figures(diff), keys=pairs)
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.operators.snapshots import scan_snapshot
 from fundtrail.schemas import HOLDINGS, POSITION_COLUMNS, SNAPSHOT
 from fundtrail.storage.folders import Folder
-from fundtrail.storage.keyed_table import KeyedTable, Partitioning, require_settled
+from fundtrail.storage.keyed_table import Bucket, KeyedTable, Partitioning, require_settled
 
 # Which load supplied a row. Each job fills the columns of its own kind of source.
 PROVENANCE = {
@@ -20,6 +22,9 @@ PROVENANCE = {
     "load_id": "bigint",
 }
 
+# A small table of the snapshots in a store, and the marker that lists the dates it is right for.
+INDEX, INDEXED = "_snapshots", "_INDEXED"
+
 
 class SnapshotStore(KeyedTable):
     """Holdings as Parquet, partitioned by date and by a hash bucket of the fund.
@@ -33,6 +38,13 @@ class SnapshotStore(KeyedTable):
         schema = ", ".join([HOLDINGS, *map(" ".join, PROVENANCE.items())])
         partitioning = Partitioning.by_date("as_of_date")
         super().__init__(spark, path, schema, SNAPSHOT, partitioning, optional=PROVENANCE)
+        self._index = KeyedTable(
+            spark,
+            (self.folder / INDEX).path,
+            "as_of_date date, fund string, n_rows bigint",
+            ["as_of_date"],
+            Partitioning.by_month("as_of_date"),
+        )
 
     def holdings(self, *provenance: str) -> DataFrame:
         """All positions, with the named provenance columns."""
@@ -42,6 +54,44 @@ class SnapshotStore(KeyedTable):
         """The positions of exactly one date, of all funds or of one."""
         return scan_snapshot(self.holdings(), as_of_date, fund)
 
+    def snapshots(self) -> DataFrame:
+        """Every snapshot's ``n_rows``. Only dates written since ``update_index`` are opened."""
+        require_settled(self.folder)
+        indexed = self._indexed()
+        counted = self._counted(set(self.partitions()) - indexed)
+        if not indexed:
+            return counted
+        return self._index.read().join(self._dates(indexed), "as_of_date").unionByName(counted)
+
+    def update_index(self) -> None:
+        """Index the dates that were written since the last call. This counts as a write."""
+        self.recover()
+        indexed, dates = self._indexed(), self.partitions()
+        if outdated := set(dates) - indexed:
+            # Until the index is whole again, nobody may rely on it.
+            self.folder.mark(INDEXED)
+            self._index.replace(self._counted(outdated), keys=self._dates(outdated))
+            self.folder.mark(INDEXED, " ".join(dates))
+
+    def _overwrite(self, rows: DataFrame, counts: Mapping[str, int], touched: list[Bucket]) -> None:
+        if (indexed := self._indexed()).intersection(counts):
+            self.folder.mark(INDEXED, " ".join(indexed.difference(counts)))
+        super()._overwrite(rows, counts, touched)
+
+    def _indexed(self) -> set[str]:
+        marker = self.folder / INDEXED
+        if not marker.exists():
+            return set()
+        return set(marker.read_text().split()).intersection(self.partitions())
+
+    def _counted(self, dates: set[str]) -> DataFrame:
+        rows = self._scan([self._partition(day) for day in sorted(dates)])
+        return rows.groupBy("as_of_date", "fund").agg(F.count("*").alias("n_rows"))
+
+    def _dates(self, dates: set[str]) -> DataFrame:
+        days = F.split(F.lit(" ".join(dates)), " ").cast("array<date>")
+        return self.spark.range(1, numPartitions=1).select(F.explode(days).alias("as_of_date"))
+
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The holdings at ``path``, a store or any Parquet table of them. Having none is an error."""
@@ -49,6 +99,12 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"There is no store at {path}. Load a snapshot to create it.")
     require_settled(Folder(spark, path))
     holdings = spark.read.schema(HOLDINGS).parquet(path)
-    if holdings.isEmpty():
+    if (read_index(spark, path) or holdings).isEmpty():
         raise ValueError(f"The store at {path} is empty. Load a snapshot first.")
     return holdings.select(*POSITION_COLUMNS)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``snapshots`` of the holdings at ``path``, if they are a store that has an index."""
+    has_index = (Folder(spark, path) / INDEXED).exists()
+    return SnapshotStore(spark, path).snapshots() if has_index else None

@@ -9,7 +9,7 @@ from unittest.mock import Mock, patch
 import pytest
 
 from fundtrail.plans.ingest import replace_snapshots
-from fundtrail.plans.reports import daily_changes_table, load_and_refresh_changes
+from fundtrail.plans.reports import comparison_report, daily_changes_table, load_and_refresh_changes
 from fundtrail.storage import keyed_table
 from fundtrail.storage.outputs import publish, read_latest
 from fundtrail.storage.store import SnapshotStore, read_store
@@ -168,6 +168,25 @@ def test_a_rerun_repairs_a_stop_between_the_daily_writes(spark, store, tmp_path)
     ]
 
 
+def test_the_index_is_never_out_of_date_and_spares_a_report_the_old_dates(spark, store, tmp_path):
+    def listed() -> list[tuple]:
+        return [(date.day, fund, n_rows) for date, fund, n_rows in rows_of(store.snapshots())]
+
+    store.update_index()
+    assert listed() == [(1, "007", 1), (1, "F", 2), (3, "F", 1)]
+    keys = [("007", day(1)), ("F", day(3)), ("F", day(4)), ("F", day(5))]
+    store.replace(positions(spark, ("F", 4, "a"), ("F", 5, "b")), frame(spark, KEYS, keys))
+    assert listed() == [(1, "F", 2), (4, "F", 1), (5, "F", 1)]
+
+    store.update_index()
+    # Corrupted on purpose: whatever opened this date would fail.
+    for file in files_of(store, 1):
+        file.write_bytes(b"not Parquet")
+    assert listed() == [(1, "F", 2), (4, "F", 1), (5, "F", 1)]
+    headline = comparison_report(spark, store.folder.path, f"{tmp_path}/report")
+    assert rows_of(headline, "start_date", "end_date", "n_snapshots") == [(day(4), day(5), 3)]
+
+
 def test_readers_get_the_newest_complete_edition(spark, tmp_path):
     publish(spark.range(1), tmp_path)
     publish(spark.range(2), tmp_path)
