@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.models.training import in_fixed_order
-from fundtrail.operators.diffing import flag_cash, position_history
+from fundtrail.operators.diffing import position_history
 from fundtrail.operators.snapshots import position_timeline
 from fundtrail.schemas import SNAPSHOT
 from fundtrail.storage.workspace import Workspace, materialize
@@ -26,9 +26,6 @@ FEATURES = {
     "sold_heavily": "sqrt(0.9 - greatest(0, least(0.9, kept)))",
     "sold_heavily_before": "sqrt(0.9 - greatest(0, least(0.9, kept_before)))",
     "not_added_to": "1 / greatest(1, kept)",
-    "is_emptied": "shares = 0",
-    "is_invested": "NOT is_cash",
-    "log_weeks_apart": "log2(1 + zeroifnull(datediff(as_of_date, previous_date)) DIV 7)",
 }
 # A snapshot that was cut short looks like hundreds of exits at once. Keeping every weight positive
 # stops such accidents from turning a feature's meaning around.
@@ -54,7 +51,7 @@ def _with_features(holdings: DataFrame) -> DataFrame:
         F.lag("kept").over(position_timeline())
     )
     return (
-        position_history(flag_cash(holdings))
+        position_history(holdings)
         .withColumn("kept", F.expr("coalesce(try_divide(shares, prior_shares), 1)"))
         .withColumn("kept_before", kept_before)
         .selectExpr(
