@@ -1,3 +1,3 @@
 """Fund holdings on Spark: messy sources in, validated daily snapshots and their changes out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
