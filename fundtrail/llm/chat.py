@@ -61,7 +61,7 @@ def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     kind and text decide the rest; an event that was logged twice applies once. A message has the
     first role that any of its events states, else an empty one. A null kind is ``message``, other
     kinds are passed over, and a null text is empty. A null conversation or turn is one of its
-    own; such a turn has a null part.
+    own; such a turn has a null part. Further columns are ignored, and no rows give no rows.
     """
     log = events.selectExpr(
         "conv_id",

@@ -154,6 +154,9 @@ def score(
     A filter of up to ``max_broadcast_bytes`` is broadcast and the texts stay where they are. A
     larger one stays in its shards and the probes travel to them; the scores are the same. A
     model that has seen nothing knows only the unknown word, and scores every text 0.
+
+    Every row is scored on its own and whole, whatever its id; an empty or null text is just its
+    end token. Further columns are ignored, and no rows give no rows.
     """
     texts = corpus.keyed_texts(docs)
     if model.n_bytes <= max_broadcast_bytes:

@@ -23,7 +23,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
     Lines end at ``\\n`` and compare exactly. The first occurrence is the one with the least id,
     then the least line number, so a document can repeat itself. A text with fewer lines than a
-    window stays as it is, and so do windows of blank lines. A null text comes back empty.
+    window stays as it is, and so do windows of blank lines.
+
+    A null text comes back empty, and a null id counts as the least. A repeated row comes back as
+    often, with one result. Further columns are carried along, and no rows give no rows.
     """
     with corpus.workspace(docs) as work:
         rows = verdicts.joined(docs, repeated_line_spans(docs, window_lines, work))

@@ -37,10 +37,12 @@ def pack(
     lies in ``sequence_id`` at ``offset``, and ``ids`` holds it in binary. Every row of ``docs``
     is packed, a repeated one each time, and closed by ``end_id``, which is all that an empty or
     null text has. Documents keep the order in which Spark reads them. All sequences but the last
-    are full.
+    are full, so a long text spans many. A null id stays null, further columns are ignored, and no
+    rows give no rows.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold a token at least.")
+    # Written once, offsets stay true even if a lost task would have met its rows in another order.
     tokens = materialize(_tokenize(docs, tokenizer_path, end_id))
     # One row per task of the first pass.
     bases = F.broadcast(_partition_bases(tokens))

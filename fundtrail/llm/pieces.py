@@ -30,6 +30,9 @@ def encode(
     piece that stands for no source text of its own has an empty span: the space put before the
     text, all but the last piece of one character, and the end id. An empty or null text has only
     the end id. ``read_back`` adds ``decoded``, the text that the ids decode to.
+
+    Every row is encoded on its own and whole, whatever its id. Further columns are ignored, and no
+    rows give no rows.
     """
     file = ship(docs.sparkSession, model_path, PIECE_BPE)
 

@@ -76,7 +76,10 @@ def scan(
 
     A finding is a candidate for which at least ``threshold`` of the trees vote. It has that
     ``score``, and its ``start`` from 0 and ``length`` in code points of the old text; the secret
-    itself is in no column. A null text comes back empty, and a missing path counts as empty.
+    itself is in no column.
+
+    Every row is scanned on its own and whole, whatever its id. A null text comes back empty, and a
+    missing path counts as empty. Further columns are carried along, and no rows give no rows.
     """
     path = F.coalesce(corpus.optional(docs, path_column), F.lit(""))
     rows = corpus.set_aside(corpus.spread(docs), path.alias("path"))

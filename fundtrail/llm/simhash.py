@@ -27,6 +27,8 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 # With 32 segments, unrelated fingerprints are in range once in 4e10 pairs; with 16, once in 3e6.
 SEGMENTS = 32
+# As many shingles as a 16-bit count can take.
+VOTES_AT_ONCE = 2**16 - 1
 
 
 def near_duplicates(
@@ -41,6 +43,9 @@ def near_duplicates(
     component is all that links connect, named by its least id; ``is_first`` marks that document.
     Texts without a word have the fingerprint zero and link like any other. Equal fingerprints
     are collapsed before the search, so a crowd of copies costs no more than one document.
+
+    A null text is empty, and a null id counts as the least. A repeated row comes back as often,
+    with one result. Further columns are ignored, and no rows give no rows.
     """
     with corpus.workspace(docs) as work:
         prints = work.stage(fingerprints(docs, shingle_words))
@@ -138,5 +143,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()

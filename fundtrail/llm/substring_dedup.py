@@ -40,7 +40,10 @@ def remove_repeated_passages(
     Spans are byte ranges of the old text. One is removed if it is a run of chunks that occurred
     before, in a document with a lesser id or earlier in the same one, and has ``min_passage_bytes``
     at least; shorter runs are the phrases that any two texts share. The ends of a passage, up to
-    its first and from its last cut, stay. A null text comes back empty.
+    its first and from its last cut, stay.
+
+    A null text comes back empty, and a null id counts as the least. A repeated row comes back as
+    often, with one result. Further columns are carried along, and no rows give no rows.
     """
     with corpus.workspace(docs) as work:
         later = later_occurrences(chunks(docs, work, min_chunk_bytes), ["digest", "length"], work)
