@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return documents with the columns that they were given.
+
+Every stage takes odd rows. A null text counts as empty: the quality rules drop it, and the later
+stages would keep or pack it as such. A null id is the least id, and null in any other column stays
+null. Long texts are processed whole. A repeated row is the same document again, kept or dropped
+each time; of different documents that tie, the one with the least id, then text hash, is first.
+Further columns may have any name, and an empty table stays empty.
 """
 
 from __future__ import annotations
