@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -32,7 +34,11 @@ IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
 UNPRINTABLE = [*range(SPACE + 1), *range(0x7F, 0xA1), 0xAD]
-BYTE_NAMES = [0x100 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b for b in range(256)]
+BYTE_OF_CHARACTER = [*range(0x100), *UNPRINTABLE]
+# How such a vocabulary splits text before it merges bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Short, without a special token, and of characters whose class is the same in any recent Unicode.
+PLAIN_WORD = re.compile(rb"[^<\xe0-\xff]{1,256}")
 
 # Field numbers and values of SentencePiece's model format.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -94,7 +100,8 @@ class WordCache:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(distinct), pa.large_binary())
         _, starts, ids = encoded.take(words.indices).buffers()
         offsets = np.frombuffer(starts, np.int64)[np.searchsorted(cuts, bounds)] // 4
         return np.frombuffer(ids or b"", np.int32, offsets[-1]), offsets
@@ -117,8 +124,7 @@ class ByteBpe:
         tokenizer = tokenizers.Tokenizer.from_buffer(file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
-        added = tokenizer.get_added_tokens_decoder().values()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         splits_words = (
             tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
@@ -127,13 +133,12 @@ class ByteBpe:
             and all(re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
             and not any(token.lstrip or token.rstrip for token in added)
         )
+        quick = splits_words and _merging_by_rank(json.loads(file)["model"], tokenizer.model)
 
         def encode_word(word: bytes) -> list[int]:
-            text = word.decode()
-            # A run of letters needs no splitting, which is most of the cost of a call.
-            if splits_words and text.removeprefix(" ").isalpha() and max(word) < 0xE0:
-                return [token.id for token in merge(word.decode("latin-1").translate(BYTE_NAMES))]
-            return tokenizer.encode(text, add_special_tokens=False).ids
+            if quick and PLAIN_WORD.fullmatch(word):
+                return quick.encode_ordinary(word.decode())
+            return tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
         starts = (at_spaces, at_punctuation) if splits_words else ()
         self.encode = WordCache(lambda words: map(encode_word, words), starts)
@@ -170,6 +175,23 @@ class PieceModel:
         return self.segment([self.normalize(text)[0] for text in texts])
 
 
+def _merging_by_rank(spec: dict, model: tokenizers.models.Model) -> tiktoken.Encoding | None:
+    """The same vocabulary in tiktoken, which is three times as fast, if it must give the same ids.
+
+    tiktoken joins any two neighbours that make a token, lowest id first. That is the vocabulary's
+    own order of merges if the ids follow it, and if every token is what its own bytes merge into.
+    """
+    merges = (each.split(" ") if isinstance(each, str) else each for each in spec.get("merges", ()))
+    tokens = [*map(model.id_to_token, range(256)), *map("".join, merges)]
+    if set(tokens[:256]) != set(tokenizers.pre_tokenizers.ByteLevel.alphabet()):
+        return None
+    if any([each.id for each in model.tokenize(token)] != [n] for n, token in enumerate(tokens)):
+        return None
+    as_bytes = (token.translate(BYTE_OF_CHARACTER).encode("latin-1") for token in tokens)
+    ranks = {token: rank for rank, token in enumerate(as_bytes)}
+    return tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _settings(model: bytes, section: int) -> dict[int, int | bytes]:
     return dict(_fields(b"".join(value for field, value in _fields(model) if field == section)))
 
