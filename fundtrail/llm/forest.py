@@ -58,6 +58,7 @@ def fit(examples: DataFrame, max_rows: int, n_trees: int, depth: int, seed: int
         examples.where(F.col("label").isNotNull())
         .orderBy(F.xxhash64(*examples.columns))
         .limit(max_rows)
+        .coalesce(1)
         .select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
         .cache()
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fundtrail.llm import forest, secret_scan
 from fundtrail.llm.secret_examples import labelled_findings
-from tests.llm.texts import ODD_ROWS, assert_carried, numbered, odd_documents, prose
-from tests.support import assert_rows, frame, rows_of
+from tests.llm.texts import ODD_ROWS, assert_carried, numbered, odd_documents
+from tests.support import assert_rows, frame, rows_of, settings
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 
@@ -85,6 +85,8 @@ def test_the_expression_follows_deep_trees(spark):
         "(id % 10 < 3) != (id div 10 % 10 < 6) AS label",
     )
     model = forest.fit(points, max_rows=2000, n_trees=5, depth=8)
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert forest.fit(points, max_rows=2000, n_trees=5, depth=8) == model
     assert points.where((model.vote(F.col("features")) > 0.5) != F.col("label")).isEmpty()
 
 
