@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus, verdicts
 from fundtrail.llm.batches import TextWork, map_texts
+from fundtrail.llm.bloom import mix
 from fundtrail.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, PieceModel, ship
 from fundtrail.operators.joins import join_groups
 from fundtrail.storage.workspace import materialize
@@ -31,6 +33,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # Entropy grows with length, so it is averaged over stretches of about this many tokens.
 ENTROPY_TOKENS = 128
+# Documents are of one family if the same run of so many tokens has the least hash in both.
+FAMILY_TOKENS = 16
 # Fewer documents than this do not tell what is ordinary.
 MIN_CALIBRATION_DOCS = 30
 
@@ -70,7 +74,11 @@ RULES = (
 
 
 def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, **measuring) -> DataFrame:
-    """Measure every row, calibrate the bands on the same rows, and give each its verdict."""
+    """Measure every row, calibrate the bands on the same rows, and give each its verdict.
+
+    An empty or null text is not kept. A null id stays null, and a repeated row comes back as
+    often, with one verdict. Further columns are ignored, and no rows give no rows.
+    """
     measures = materialize(measure(docs, **measuring))
     return judge(measures, materialize(calibrate(measures, rules)), rules)
 
@@ -193,11 +201,15 @@ def _count_words(text: bytes) -> tuple[int, ...]:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WORDS))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    if len(words) <= REPEAT_WORDS:
+        return 0
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    windows = _run_hashes(hashes, REPEAT_WORDS)
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
         return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    starts = np.flatnonzero(np.isin(windows, repeated))
     return REPEAT_WORDS + int(np.minimum(np.diff(starts), REPEAT_WORDS).sum())
 
 
@@ -209,7 +221,7 @@ def _fertility(text: str, pieces: np.ndarray, tokens: np.ndarray, is_fallback: n
         2 * len(text) / (len(pieces) + len(tokens)),
         np.count_nonzero(is_fallback[pieces]) / len(pieces),
         (_entropy(pieces) + _entropy(tokens)) / 2,
-        _family(tokens),
+        int(_run_hashes(tokens.astype(np.uint64), FAMILY_TOKENS).min() >> 1),
     )
 
 
@@ -235,10 +247,9 @@ def _entropy(ids: np.ndarray) -> float:
     return max(0.0, 1 - repeats @ np.log(repeats) / (len(ids) * np.log(len(ids) / n_stretches)))
 
 
-def _family(ids: np.ndarray) -> int:
-    """The least hash of any run of 16 tokens."""
-    hashes = ids.astype(np.int64)
-    for width in (1, 2, 4, 8):
-        if len(hashes) > width:
-            hashes = (hashes[:-width] * (2 * width + 0x10001) ^ hashes[width:]) * 0x2545F4914F6CDD1D
-    return int(hashes.min())
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` values, a power of two; of shorter ones if none fits."""
+    width = 1
+    while width < min(length, len(hashes)):
+        hashes, width = mix(hashes[:-width] + width) + hashes[width:], 2 * width
+    return hashes
