@@ -3,9 +3,10 @@
 It has an integer ``doc_id`` and a string ``text``. For every operator:
 
 - A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
+- A text of any length is processed whole. It must fit the memory of one task.
 - A document is known by its id together with a hash of its text. So a null id is an id like any
   other, which sorts first; different texts under one id are different documents; and a repeated
-  row is the same document again, never a copy of itself.
+  row is the same document again, never a copy of itself. The hash also breaks ties of the id.
 - Other columns may have any name. An operator that returns documents carries them along, and
   replaces those that have the name of one of its results. The other operators ignore them.
 - A table without rows gives a result without rows.
@@ -22,6 +23,10 @@ from fundtrail.storage.workspace import Workspace
 
 # A table below this size may well be a single Parquet row group, which only one task can read.
 SMALL_TABLE_BYTES = 24 * 2**20
+JOINS_SMALL_PARTITIONS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +62,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores. A larger one has splits enough and is not shuffled."""
-    if estimated_bytes(rows) > SMALL_TABLE_BYTES:
+    """Deal a small table of few files out to all cores. Any other has splits enough."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) > SMALL_TABLE_BYTES or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(cores)
 
 
 def workspace(docs: DataFrame) -> Workspace:
-    """A scratch folder for tables derived from ``docs``, with no more files than its size needs."""
-    spark, needed = docs.sparkSession, estimated_bytes(docs) // SMALL_TABLE_BYTES
-    return Workspace(spark, min(max(needed, spark.sparkContext.defaultParallelism), 2**30))
+    """A scratch folder for tables derived from ``docs``, with no more files than its size needs.
+
+    Adaptive execution sees to that, and more evenly, unless the session has it switched off.
+    """
+    spark = docs.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in JOINS_SMALL_PARTITIONS):
+        return Workspace(spark)
+    needed = min(estimated_bytes(docs) // SMALL_TABLE_BYTES, 2**30)
+    return Workspace(spark, max(needed, spark.sparkContext.defaultParallelism))
 
 
 def as_report(facts: DataFrame) -> DataFrame:

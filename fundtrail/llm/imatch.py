@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from fundtrail.functions.arrays import bind
 from fundtrail.llm import corpus
 from fundtrail.operators.joins import join_groups
-from fundtrail.storage.workspace import materialize
 
 # Natural logarithms: terms that one document in 20 to one in 3,000 has.
 IDF_BAND = (3.0, 8.0)
@@ -39,7 +38,7 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     However large the corpus, it has at most e^(top of the band) times as many terms as the
     average document.
     """
-    return materialize(
+    return corpus.workspace(docs).stage(
         corpus.keyed_texts(docs)
         .select(F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("term")
@@ -61,6 +60,9 @@ def fingerprint(
     text has no term of that subset. Without any lexicon term, as in an empty or null text, the
     first is a hash of the text itself, so that only equal texts match. Rows that are partitioned
     by carried columns are not shuffled, unless the lexicon is too large to broadcast.
+
+    A null id stays null, and a repeated row gives one row. Columns that are not carried are
+    ignored, and no rows give no rows.
     """
     carried = {f"carried_{at}": name for at, name in enumerate(carry)}
     texts = corpus.keyed_texts(docs, *(F.col(name).alias(key) for key, name in carried.items()))
