@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Words, ids and offsets take tens of times the room of their text.
 SLICE_BYTES = 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -46,6 +48,22 @@ def map_texts(
     return as_bytes(texts).mapInArrow(run, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block send texts to Python 8 MB at a time, unless the session has a size.
+
+    Both sides hold a batch or two outside the heap, and Spark's own limit is many times larger.
+    """
+    is_unset = spark.conf.get(ARROW_BATCH_BYTES, None) is None
+    if is_unset:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(ARROW_BATCH_BYTES)
+
+
 def as_bytes(texts: DataFrame) -> DataFrame:
     """The same rows with ``text`` in UTF-8."""
     return texts.withColumn("text", F.col("text").cast("binary"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus
-from fundtrail.llm.batches import TextWork, map_texts
+from fundtrail.llm.batches import TextWork, map_texts, small_batches
 from fundtrail.llm.vocabularies import BYTE_BPE, ByteBpe, ship
 from fundtrail.storage.workspace import materialize
 
@@ -43,7 +43,8 @@ def pack(
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold a token at least.")
     # Written once, offsets stay true even if a lost task would have met its rows in another order.
-    tokens = materialize(_tokenize(docs, tokenizer_path, end_id))
+    with small_batches(docs.sparkSession):
+        tokens = materialize(_tokenize(docs, tokenizer_path, end_id))
     # One row per task of the first pass.
     bases = F.broadcast(_partition_bases(tokens))
     size, width = sequence_tokens, ID_TYPE.itemsize

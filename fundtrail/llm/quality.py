@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus, verdicts
-from fundtrail.llm.batches import TextWork, map_texts
+from fundtrail.llm.batches import TextWork, map_texts, small_batches
 from fundtrail.llm.bloom import mix
 from fundtrail.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, PieceModel, ship
 from fundtrail.operators.joins import join_groups
@@ -79,7 +79,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, **measuring) -> DataF
     An empty or null text is not kept. A null id stays null, and a repeated row comes back as
     often, with one verdict. Further columns are ignored, and no rows give no rows.
     """
-    measures = materialize(measure(docs, **measuring))
+    with small_batches(docs.sparkSession):
+        measures = materialize(measure(docs, **measuring))
     return judge(measures, materialize(calibrate(measures, rules)), rules)
 
 

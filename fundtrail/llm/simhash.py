@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus, verdicts
-from fundtrail.llm.batches import map_texts
+from fundtrail.llm.batches import map_texts, small_batches
 from fundtrail.operators.graphs import connected_components
 from fundtrail.operators.joins import join_groups, join_many_to_many
 from fundtrail.storage.workspace import Workspace
@@ -47,7 +47,7 @@ def near_duplicates(
     A null text is empty, and a null id counts as the least. A repeated row comes back as often,
     with one result. Further columns are ignored, and no rows give no rows.
     """
-    with corpus.workspace(docs) as work:
+    with corpus.workspace(docs) as work, small_batches(docs.sparkSession):
         prints = work.stage(fingerprints(docs, shingle_words))
         distinct = work.stage(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")))
         components = connected_components(links(distinct, max_distance, segments, work), work)
