@@ -20,7 +20,7 @@ from fundtrail.operators.joins import join_groups
 
 # Natural logarithms: terms that one document in 20 to one in 3,000 has.
 IDF_BAND = (3.0, 8.0)
-SUBSETS = 32
+SUBSETS = 64
 MAX_BROADCAST_TERMS = 2_000_000
 # Every text and every lexicon gets this term, so that a text without any other is not lost.
 PRESENT = 0
@@ -78,16 +78,9 @@ def fingerprint(
     else:
         found = join_groups(found, wanted, ["term"], "left_semi")
 
-    def signature(in_order: Column) -> Column:
-        return F.when(F.size(in_order) > 0, F.xxhash64(in_order))
-
     def signatures(in_order: Column) -> Column:
-        # A term is a hash, so its remainder is a random choice of subset.
-        of_subsets = F.transform(
-            F.sequence(F.lit(0), F.lit(subsets - 1)),
-            lambda k: bind(F.filter(in_order, lambda term: F.pmod(term, subsets) == k), signature),
-        )
-        return F.array_prepend(of_subsets, F.coalesce(signature(in_order), "whole_text"))
+        whole = F.coalesce(_signature(in_order), "whole_text")
+        return F.array_prepend(_subset_signatures(in_order, subsets), whole)
 
     in_order = F.sort_array(F.array_distinct(F.collect_list(F.nullif("term", F.lit(PRESENT)))))
     prints = (
@@ -108,3 +101,25 @@ def likeness(first: Column, second: Column) -> Column:
 def as_text(signatures: Column) -> Column:
     """A fingerprint as lower-case hexadecimal signatures between colons."""
     return F.lower(F.array_join(F.transform(signatures, lambda each: F.hex(each)), ":", ""))
+
+
+def _signature(in_order: Column) -> Column:
+    return F.when(F.size(in_order) > 0, F.xxhash64(in_order))
+
+
+def _subset_signatures(in_order: Column, subsets: int) -> Column:
+    """32 bits for each subset. A term is a hash, so its remainder is a random choice of subset.
+
+    Terms are dealt to groups of eight subsets first, which spares most of the comparisons.
+    """
+
+    def of_group(first: Column) -> Column:
+        members = F.filter(in_order, lambda term: F.pmod(term, subsets).bitwiseAND(~7) == first)
+        numbers = F.sequence(first, F.least(first + 7, F.lit(subsets - 1)))
+        return bind(members, lambda terms: F.transform(numbers, lambda k: of_subset(terms, k)))
+
+    def of_subset(terms: Column, k: Column) -> Column:
+        members = F.filter(terms, lambda term: F.pmod(term, subsets) == k)
+        return F.shiftrightunsigned(bind(members, _signature), 32)
+
+    return F.flatten(F.transform(F.lit(list(range(0, subsets, 8))), of_group))

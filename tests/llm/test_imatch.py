@@ -37,12 +37,12 @@ def test_signatures_are_equal_exactly_where_the_lexicon_terms_are(
     docs = numbered(spark, *texts)
     lexicon = imatch.build_lexicon(docs, BAND)
     assert {term for (term,) in rows_of(lexicon, "term")} == in_band
-    prints = imatch.fingerprint(docs, lexicon, 8, max_broadcast_terms=max_broadcast_terms)
+    prints = imatch.fingerprint(docs, lexicon, 20, max_broadcast_terms=max_broadcast_terms)
     signatures = [row[1] for row in rows_of(prints)]
 
     def subsets(text: str) -> list:
         kept = terms(text) & in_band
-        return [kept or text, *({term for term in kept if term % 8 == k} for k in range(8))]
+        return [kept or text, *({term for term in kept if term % 20 == k} for k in range(20))]
 
     sets = [subsets(text) for text in texts]
     for a, b in combinations(range(len(texts)), 2):
