@@ -23,6 +23,7 @@ from fundtrail.storage.workspace import Workspace
 
 # A table below this size may well be a single Parquet row group, which only one task can read.
 SMALL_TABLE_BYTES = 24 * 2**20
+TEXT_BYTES_PER_FACT_FILE = 256 * 2**20
 JOINS_SMALL_PARTITIONS = (
     "spark.sql.adaptive.enabled",
     "spark.sql.adaptive.coalescePartitions.enabled",
@@ -69,16 +70,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def workspace(docs: DataFrame) -> Workspace:
-    """A scratch folder for tables derived from ``docs``, with no more files than its size needs.
+class FactTables(Workspace):
+    """A scratch folder for tables that are far smaller than the ``docs`` that they are about.
 
-    Adaptive execution sees to that, and more evenly, unless the session has it switched off.
+    Each task would leave a tiny file of such a table, so its rows are gathered into few first.
     """
-    spark = docs.sparkSession
-    if all(spark.conf.get(setting) == "true" for setting in JOINS_SMALL_PARTITIONS):
-        return Workspace(spark)
-    needed = min(estimated_bytes(docs) // SMALL_TABLE_BYTES, 2**30)
-    return Workspace(spark, max(needed, spark.sparkContext.defaultParallelism))
+
+    def __init__(self, docs: DataFrame):
+        super().__init__(docs.sparkSession)
+        self.n_files = estimated_bytes(docs) // TEXT_BYTES_PER_FACT_FILE + 1
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        settings = self.spark.conf
+        if all(settings.get(name) == "true" for name in JOINS_SMALL_PARTITIONS):
+            frame = frame.hint("rebalance")
+        elif self.n_files < int(settings.get("spark.sql.shuffle.partitions")):
+            frame = frame.repartition(self.n_files)
+        return super().stage(frame)
 
 
 def as_report(facts: DataFrame) -> DataFrame:

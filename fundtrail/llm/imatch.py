@@ -38,7 +38,7 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     However large the corpus, it has at most e^(top of the band) times as many terms as the
     average document.
     """
-    return corpus.workspace(docs).stage(
+    return corpus.FactTables(docs).stage(
         corpus.keyed_texts(docs)
         .select(F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("term")

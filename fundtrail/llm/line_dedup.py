@@ -28,7 +28,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     A null text comes back empty, and a null id counts as the least. A repeated row comes back as
     often, with one result. Further columns are carried along, and no rows give no rows.
     """
-    with corpus.workspace(docs) as work:
+    with corpus.FactTables(docs) as work:
         rows = verdicts.joined(docs, repeated_line_spans(docs, window_lines, work))
     rows = with_once(rows, {"lines": F.split("text", "\n")})
     lines = F.col("lines")

@@ -24,7 +24,6 @@ from fundtrail.llm.batches import TextWork, map_texts, small_batches
 from fundtrail.llm.bloom import mix
 from fundtrail.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, PieceModel, ship
 from fundtrail.operators.joins import join_groups
-from fundtrail.storage.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -79,9 +78,10 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, **measuring) -> DataF
     An empty or null text is not kept. A null id stays null, and a repeated row comes back as
     often, with one verdict. Further columns are ignored, and no rows give no rows.
     """
+    facts = corpus.FactTables(docs)
     with small_batches(docs.sparkSession):
-        measures = materialize(measure(docs, **measuring))
-    return judge(measures, materialize(calibrate(measures, rules)), rules)
+        measures = facts.stage(measure(docs, **measuring))
+    return judge(measures, facts.stage(calibrate(measures, rules)), rules)
 
 
 def drop_rejected(docs: DataFrame, **options) -> DataFrame:

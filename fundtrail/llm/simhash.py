@@ -47,7 +47,7 @@ def near_duplicates(
     A null text is empty, and a null id counts as the least. A repeated row comes back as often,
     with one result. Further columns are ignored, and no rows give no rows.
     """
-    with corpus.workspace(docs) as work, small_batches(docs.sparkSession):
+    with corpus.FactTables(docs) as work, small_batches(docs.sparkSession):
         prints = work.stage(fingerprints(docs, shingle_words))
         distinct = work.stage(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")))
         components = connected_components(links(distinct, max_distance, segments, work), work)
@@ -60,7 +60,7 @@ def near_duplicates(
         grouped = join_groups(prints, named, ["fingerprint"]).selectExpr(
             "doc", "fingerprint", "first.doc_id AS component_id", "doc = first AS is_first"
         )
-        return corpus.workspace(docs).stage(corpus.as_report(grouped))
+        return corpus.FactTables(docs).stage(corpus.as_report(grouped))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -45,8 +45,8 @@ def remove_repeated_passages(
     A null text comes back empty, and a null id counts as the least. A repeated row comes back as
     often, with one result. Further columns are carried along, and no rows give no rows.
     """
-    with corpus.workspace(docs) as work:
-        later = later_occurrences(chunks(docs, work, min_chunk_bytes), ["digest", "length"], work)
+    with Workspace(docs.sparkSession) as work, corpus.FactTables(docs) as facts:
+        later = later_occurrences(chunks(docs, work, min_chunk_bytes), ["digest", "length"], facts)
         spans = merged_spans(later.withColumn("end", F.expr("start + length")), min_passage_bytes)
         rows = verdicts.joined(docs, spans)
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))

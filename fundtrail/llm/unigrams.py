@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     texts = as_bytes(corpus.keyed_texts(docs).select("text"))
     partial = texts.mapInArrow(count, "token long, count long")
-    return corpus.workspace(docs).stage(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
+    return corpus.FactTables(docs).stage(counts)
 
 
 def score(docs: DataFrame, counts: DataFrame, frequent_tokens: int = FREQUENT_TOKENS) -> DataFrame:

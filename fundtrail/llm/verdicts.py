@@ -19,7 +19,7 @@ def joined(docs: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame
     The verdicts are computed and stored now. If they then prove small they are broadcast, and no
     text moves. Otherwise the texts are shuffled, once, by a key that is never hot.
     """
-    verdicts = corpus.workspace(docs).stage(verdicts)
+    verdicts = corpus.FactTables(docs).stage(verdicts)
     limit = docs.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
     if corpus.estimated_bytes(verdicts) <= int(limit):
         return corpus.set_aside(docs).join(F.broadcast(verdicts), "doc", how)
