@@ -15,11 +15,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# One machine lists a store's folders sooner than it starts a job with a task for each.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("fundtrail").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName("fundtrail").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
