@@ -39,7 +39,7 @@ BLOCK_BYTES = 4 * 2**20
 SHARD_TEXT_BYTES = 16 * 2**20
 
 COUNTED = pa.schema(
-    {"shard": pa.int64(), "n": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
+    {"shard": pa.int32(), "n": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 )
 PROBES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "data": pa.binary()})
 
@@ -132,9 +132,11 @@ def train(
 
     shards = materialize(
         as_bytes(texts)
-        .mapInArrow(count, "shard long, n int, keys binary, counts binary")
+        .mapInArrow(count, "shard int, n int, keys binary, counts binary")
+        # Shards are equal in size, so dealing them in turn loads tasks more evenly than a hash.
+        .repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
         .groupBy("shard")
-        .applyInArrow(build, "shard long, bits binary, n_tokens long, n_distinct long")
+        .applyInArrow(build, "shard int, bits binary, n_tokens long, n_distinct long")
         .withColumn("n_bytes", F.length("bits"))
     )
     totals = shards.select(F.sum("n_bytes"), F.sum("n_tokens"), F.sum("n_distinct")).first()
