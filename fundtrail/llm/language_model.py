@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus
-from fundtrail.llm.batches import as_bytes, hashed_tokens, map_texts, slices
+from fundtrail.llm.batches import as_bytes, hashed_tokens, map_texts, slices, small_batches
 from fundtrail.llm.bloom import GOLDEN, Layout, mix
-from fundtrail.storage.workspace import materialize
+from fundtrail.storage.workspace import Workspace, materialize
 
 ORDER = 2
 PRIOR = 300.0
@@ -130,7 +130,7 @@ def train(
             }
         )
 
-    shards = materialize(
+    built = (
         as_bytes(texts)
         .mapInArrow(count, "shard int, n int, keys binary, counts binary")
         # Shards are equal in size, so dealing them in turn loads tasks more evenly than a hash.
@@ -139,6 +139,8 @@ def train(
         .applyInArrow(build, "shard int, bits binary, n_tokens long, n_distinct long")
         .withColumn("n_bytes", F.length("bits"))
     )
+    with small_batches(docs.sparkSession):
+        shards = materialize(built)
     totals = shards.select(F.sum("n_bytes"), F.sum("n_tokens"), F.sum("n_distinct")).first()
     n_bytes, n_tokens, n_distinct = (total or 0 for total in totals)
     smoothing = Smoothing(order, prior, n_tokens, n_distinct)
@@ -162,13 +164,14 @@ def score(
     """
     texts = corpus.keyed_texts(docs)
     if model.n_bytes <= max_broadcast_bytes:
-        scores = _score_by_broadcast(texts, model)
+        scores = _score_by_broadcast(texts, model, corpus.FactTables(docs))
     else:
         scores = _score_by_shard(texts, model, block_bytes)
     return corpus.as_report(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
 
-def _score_by_broadcast(texts: DataFrame, model: Model) -> DataFrame:
+def _score_by_broadcast(texts: DataFrame, model: Model, facts: Workspace) -> DataFrame:
+    """The scores are stored at once, so that the filter need not outlive the call anywhere."""
     layout, smoothing = model.layout, model.smoothing
     # A shard that got no n-gram is one empty word.
     sizes = np.ones(layout.n_shards, np.uint64)
@@ -179,13 +182,18 @@ def _score_by_broadcast(texts: DataFrame, model: Model) -> DataFrame:
     for shard, bits in model.shards.select("shard", "bits").toLocalIterator():
         words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, "<u8")
     shipped = texts.sparkSession.sparkContext.broadcast(words)
+    del words
 
     def work(texts: list[bytes]) -> dict:
         return smoothing.log_probabilities(
             texts, lambda keys: layout.read_all(shipped.value, offsets, keys)
         )
 
-    return map_texts(texts, lambda: work, "n_tokens long, score double")
+    try:
+        with small_batches(texts.sparkSession):
+            return facts.stage(map_texts(texts, lambda: work, "n_tokens long, score double"))
+    finally:
+        shipped.destroy()
 
 
 def _score_by_shard(texts: DataFrame, model: Model, block_bytes: int) -> DataFrame:

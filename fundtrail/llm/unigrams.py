@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus
-from fundtrail.llm.batches import TextWork, as_bytes, hashed_tokens, lists, map_texts, slices
+from fundtrail.llm.batches import (
+    TextWork,
+    as_bytes,
+    hashed_tokens,
+    lists,
+    map_texts,
+    slices,
+    small_batches,
+)
 from fundtrail.llm.language_model import BLOCK_BYTES, UNIGRAM_PRIOR
 from fundtrail.operators.joins import join_groups
 from fundtrail.storage.workspace import materialize
@@ -37,7 +45,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     texts = as_bytes(corpus.keyed_texts(docs).select("text"))
     partial = texts.mapInArrow(count, "token long, count long")
     counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
-    return corpus.FactTables(docs).stage(counts)
+    with small_batches(docs.sparkSession):
+        return corpus.FactTables(docs).stage(counts)
 
 
 def score(docs: DataFrame, counts: DataFrame, frequent_tokens: int = FREQUENT_TOKENS) -> DataFrame:
@@ -71,7 +80,8 @@ def score(docs: DataFrame, counts: DataFrame, frequent_tokens: int = FREQUENT_TO
 
     results = "n_tokens long, n_frequent long, gain double, rare array<long>"
     rows = map_texts(corpus.keyed_texts(docs), start, results)
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.explode("rare").alias("token"))
     found = (
         join_groups(rare, counts.where(~is_frequent), ["token"])
