@@ -82,7 +82,7 @@ def fingerprint(
         whole = F.coalesce(_signature(in_order), "whole_text")
         return F.array_prepend(_subset_signatures(in_order, subsets), whole)
 
-    in_order = F.sort_array(F.array_distinct(F.collect_list(F.nullif("term", F.lit(PRESENT)))))
+    in_order = F.sort_array(F.collect_set(F.nullif("term", F.lit(PRESENT))))
     prints = (
         found.groupBy(*carried, "doc", "whole_text")
         .agg(in_order.alias("in_order"))
