@@ -148,17 +148,27 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
 
 
 def _findings(gaps: Column, values: Column, scores: Column, threshold: float) -> Column:
-    """Walk along the text, adding up lengths, and note the candidates that count."""
-
-    def step(so_far: Column, at: Column) -> Column:
-        start, length = so_far["end"] + F.length(gaps[at]), F.length(values[at])
-        finding = F.struct(start.alias("start"), length.alias("length"), scores[at].alias("score"))
-        found = F.when(scores[at] >= threshold, F.array_append(so_far["found"], finding))
-        return F.struct(
-            (start + length).alias("end"), found.otherwise(so_far["found"]).alias("found")
-        )
-
-    nothing = F.struct(F.lit(0), F.array()).cast(
-        "struct<end: int, found: array<struct<start: int, length: int, score: double>>>"
-    )
-    return F.aggregate(F.transform(values, lambda _, at: at), nothing, step)["found"]
+    """The candidates that count. Each ends where the gaps and values up to it add up to."""
+
+    def placed(end: Column, at: Column) -> Column:
+        length = F.length(values[at])
+        start = (end - length).alias("start")
+        return F.struct(start, length.alias("length"), scores[at].alias("score"))
+
+    steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    candidates = F.transform(_running_totals(steps), placed)
+    return F.filter(candidates, lambda candidate: candidate["score"] >= threshold)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Each number plus all before it, by adding at distances that double.
+
+    Appending one total after another would copy the array each time, and so take quadratic time
+    on a dump of credentials.
+    """
+
+    def add(totals: Column, back: Column) -> Column:
+        added = F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - back)))
+        return F.when(back < F.size(totals), added).otherwise(totals)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(31)]), numbers, add)

@@ -63,6 +63,13 @@ def test_secrets_are_masked_in_place_and_lookalikes_stay(spark, model):
     assert found == [secret for _, secret in secrets]
 
 
+def test_every_key_of_a_long_dump_is_found_at_its_place(spark, model):
+    keys = ["ghp_" + made_up(n, 36) for n in range(5000)]
+    dump = "".join(f'{"é" * (n % 7)} token = "{key}"\n' for n, key in enumerate(keys))
+    findings = secret_scan.scan(numbered(spark, dump), model).first().findings
+    assert [dump[start : start + length] for start, length, _ in findings] == keys
+
+
 def test_own_labels_teach_the_forest_that_a_path_matters(spark):
     paths = ["config/prod.yaml", "tests/keys.py"]
     rows = [(made_up(n, 32), "key=", None, paths[n % 2], n % 2 == 0) for n in range(200)]
