@@ -28,13 +28,17 @@ def later_occurrences(stretches: DataFrame, digest: Sequence[str], work: Workspa
 def merged_spans(covered: DataFrame, min_length: int = 1) -> DataFrame:
     """For each ``doc``: its ``start`` to ``end`` ranges in order, merged where they meet.
 
-    They form the array ``spans``. Merged ranges shorter than ``min_length`` are left out.
+    They form the array ``spans``. Merged ranges shorter than ``min_length`` are left out. Equal
+    ranges are collapsed on the map side first, so a document's task gets each of them once,
+    however often its row is repeated.
     """
     in_order = Window.partitionBy("doc").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col("start") > reach, F.lit(True)), F.col("start"))
     return (
-        covered.select("doc", "start", "end", opening.alias("opening"))
+        covered.select("doc", "start", "end")
+        .distinct()
+        .withColumn("opening", opening)
         .select("doc", "end", F.max("opening").over(in_order).alias("start"))
         .groupBy("doc", "start")
         .agg(F.max("end").alias("end"))
