@@ -13,7 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus, verdicts
@@ -86,7 +86,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def links(distinct: DataFrame, max_distance: int, segments: int, work: Workspace) -> DataFrame:
     """The pairs ``a`` < ``b`` of a column of distinct fingerprints that are within the distance.
 
-    A pair comes once for each cell in which it meets. Crowded cells are split into blocks.
+    A pair comes once for each cell in which it meets. Nearly all cells hold one point, and a count
+    on the map side rules those out. Crowded cells are split into blocks.
     """
     if segments not in (2, 4, 8, 16, 32) or max_distance < 0:
         raise ValueError("Segments must be 2, 4, 8, 16 or 32, and the distance not negative.")
@@ -96,11 +97,8 @@ def links(distinct: DataFrame, max_distance: int, segments: int, work: Workspace
     cells = corpus.spread(cells).select(
         "fingerprint", F.explode(_ball("cell", (max_distance + 1) // 2, width)).alias("cell")
     )
-    shared = work.stage(
-        cells.withColumn("n_points", F.count("*").over(Window.partitionBy("cell")))
-        .where("n_points > 1")
-        .drop("n_points")
-    )
+    meetings = work.stage(cells.groupBy("cell").count().where("count > 1").select("cell"))
+    shared = work.stage(join_groups(cells, meetings, ["cell"], "left_semi").select(cells.columns))
     in_range = join_many_to_many(shared.toDF("a", "cell"), shared.toDF("b", "cell"), ["cell"], "b")
     return in_range.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
 

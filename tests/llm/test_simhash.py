@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from fundtrail.llm import simhash
+from fundtrail.operators.joins import BLOCK_ROWS
 from fundtrail.storage.workspace import Workspace
 from tests.llm.texts import ODD_ROWS, assert_carried, numbered, odd_documents, prose
 from tests.support import assert_rows, frame, rows_of
@@ -48,6 +49,17 @@ def test_the_grid_finds_exactly_the_pairs_in_range(spark, at_scale, max_distance
     assert found == [(a, b) for a, b in pairs if distance(a, b) <= max_distance]
 
 
+def test_a_cell_that_holds_most_fingerprints_loses_no_link(spark, at_scale):
+    # Two set bits in the lowest segment are always the same point.
+    crowd = [1 << low | 1 << high for low, high in combinations(range(28), 2)]
+    prints = sorted([*crowd, *(signed(Random(seed).getrandbits(64)) for seed in range(100))])
+    assert len(crowd) > BLOCK_ROWS
+    table = frame(spark, "fingerprint bigint", [(each,) for each in prints])
+    with Workspace(spark) as work:
+        found = rows_of(simhash.links(table, 2, 2, work).distinct())
+    assert found == [(a, b) for a, b in combinations(prints, 2) if distance(a, b) <= 2]
+
+
 def test_components_follow_chains_of_small_edits(spark, at_scale):
     texts = [prose(seed) for seed in range(10)]
     for seed in (20, 21):
