@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+WHITE_SPACE = b" \t\n\v\f\r"
+IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
+
 # The code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -90,14 +93,31 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def stretches(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the stretches of ``data`` between offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def words_of(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts, and each text's offsets into them."""
+    joined = b" ".join([b"", *texts, b""])
+    in_word = np.frombuffer(joined.translate(IN_WORD), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    words = stretches(joined.translate(None, WHITE_SPACE), np.append(0, np.cumsum(ends - starts)))
+    text_starts = offsets_of(texts) + np.arange(len(texts) + 1)
+    return words.dictionary_encode(), np.searchsorted(starts, text_starts)
+
+
 def hashed_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all tokens, and each text's offsets into them.
 
     A text's tokens are its words between ASCII white space, with A-Z in lower case, and one end
     token. That is the empty word, which no text can contain.
     """
-    hashes = [
-        np.fromiter(map(xxhash.xxh3_64_intdigest, [*text.lower().split(), b""]), np.uint64)
-        for text in texts
-    ]
-    return np.concatenate(hashes), offsets_of(hashes)
+    words, offsets = words_of([text.lower() for text in texts])
+    distinct = [*words.dictionary.to_numpy(zero_copy_only=False), b""]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    tokens = np.insert(words.indices.to_numpy(), offsets[1:], len(distinct) - 1)
+    return hashes[tokens], offsets + np.arange(len(offsets))

@@ -92,10 +92,10 @@ def sequences(
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFrame:
-    file = ship(docs.sparkSession, tokenizer_path, BYTE_BPE)
+    byte_bpe = ship(docs.sparkSession, ByteBpe, tokenizer_path, BYTE_BPE)
 
     def start() -> TextWork:
-        tokenizer, partition, total = ByteBpe(file.value), TaskContext.get().partitionId(), 0
+        tokenizer, partition, total = byte_bpe(), TaskContext.get().partitionId(), 0
 
         def work(texts: list[bytes]) -> dict:
             nonlocal total

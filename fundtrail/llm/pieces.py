@@ -12,7 +12,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +33,10 @@ def encode(
     Every row is encoded on its own and whole, whatever its id. Further columns are ignored, and no
     rows give no rows.
     """
-    file = ship(docs.sparkSession, model_path, PIECE_BPE)
+    piece_model = ship(docs.sparkSession, PieceModel, model_path, PIECE_BPE)
 
     def start() -> TextWork:
-        model = PieceModel(file.value)
+        model = piece_model()
 
         def work(texts: list[bytes]) -> dict:
             columns = _encode(model, texts, add_end)
@@ -57,10 +56,10 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     It is null if the ids are null, or hold a null or a number that is no id of the model.
     """
-    file = ship(encoded.sparkSession, model_path, PIECE_BPE)
+    piece_model = ship(encoded.sparkSession, PieceModel, model_path, PIECE_BPE)
 
     def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=file.value)
+        model = piece_model().library
 
         def text_of(row: pa.ListScalar) -> str | None:
             if not row.is_valid or row.values.null_count:

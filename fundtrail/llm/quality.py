@@ -12,21 +12,21 @@ import unicodedata
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import corpus, verdicts
-from fundtrail.llm.batches import TextWork, map_texts, small_batches
+from fundtrail.llm.batches import WHITE_SPACE, TextWork, map_texts, small_batches, words_of
 from fundtrail.llm.bloom import mix
 from fundtrail.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, PieceModel, ship
 from fundtrail.operators.joins import join_groups
 
 SYMBOLS = b"#*$%&|<>"
-WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ASCII_LETTERS = bytes(byte for byte in range(256) if not bytes([byte]).isalpha())
 REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -50,6 +50,9 @@ MEASURES = {
     "family": "long",
 }
 
+# The ids of some texts end to end, and each text's offsets into them.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -107,21 +110,17 @@ def measure(
 
     An empty or null text has zero counts and no fertility. A missing language or script is "".
     """
-    piece_file = ship(docs.sparkSession, piece_model_path, PIECE_BPE)
-    byte_file = ship(docs.sparkSession, byte_bpe_path, BYTE_BPE)
+    piece_model = ship(docs.sparkSession, PieceModel, piece_model_path, PIECE_BPE)
+    byte_bpe = ship(docs.sparkSession, ByteBpe, byte_bpe_path, BYTE_BPE)
 
     def start() -> TextWork:
-        pieces, byte_bpe = PieceModel(piece_file.value), ByteBpe(byte_file.value)
+        pieces, tokens = piece_model(), byte_bpe()
         is_fallback = pieces.is_byte.copy()
         is_fallback[[pieces.library.piece_to_id(f"<0x{byte:02X}>") for byte in WHITE_SPACE]] = False
 
         def work(texts: list[bytes]) -> dict:
-            encodings = zip(_by_text(*pieces.encode(texts)), _by_text(*byte_bpe.encode(texts)))
-            rows = [
-                (*_count_words(text), *_fertility(text.decode(), *ids, is_fallback))
-                for text, ids in zip(texts, encodings)
-            ]
-            return dict(zip(MEASURES, zip(*rows)))
+            fertility = _fertility(texts, pieces.encode(texts), tokens.encode(texts), is_fallback)
+            return _word_counts(texts) | fertility
 
         return work
 
@@ -185,72 +184,93 @@ def judge(measures: DataFrame, bands: DataFrame, rules: Sequence[Rule] = RULES)
     ).withColumn("kept", F.expr("NOT base_failed AND script != '' AND size(out_of_band) = 0"))
 
 
-def _by_text(ids: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    return [ids[first:last] for first, last in pairwise(offsets.tolist())]
-
-
-def _count_words(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return (
-        len(words),
-        len(text.translate(None, WHITE_SPACE).decode()),
-        len(text) - len(text.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _repeated_words(words),
-    )
-
-
-def _repeated_words(words: list[bytes]) -> int:
-    if len(words) <= REPEAT_WORDS:
-        return 0
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    windows = _run_hashes(hashes, REPEAT_WORDS)
-    in_order = np.sort(windows)
-    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
-    if not len(repeated):
-        return 0
-    starts = np.flatnonzero(np.isin(windows, repeated))
-    return REPEAT_WORDS + int(np.minimum(np.diff(starts), REPEAT_WORDS).sum())
-
-
-def _fertility(text: str, pieces: np.ndarray, tokens: np.ndarray, is_fallback: np.ndarray) -> tuple:
-    if not len(pieces) or not len(tokens):
-        return "", None, None, None, 0
-    return (
-        _script(text),
-        2 * len(text) / (len(pieces) + len(tokens)),
-        np.count_nonzero(is_fallback[pieces]) / len(pieces),
-        (_entropy(pieces) + _entropy(tokens)) / 2,
-        int(_run_hashes(tokens.astype(np.uint64), FAMILY_TOKENS).min() >> 1),
-    )
-
-
-def _script(text: str) -> str:
-    if text.isascii():
-        return "LATIN" if any(map(str.isalpha, text)) else ""
-    codes, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
+def _word_counts(texts: list[bytes]) -> dict:
+    words, offsets = words_of(texts)
+    return {
+        "n_words": np.diff(offsets),
+        "word_chars": [len(text.translate(None, WHITE_SPACE).decode()) for text in texts],
+        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
+        "n_dup_lines": list(map(_repeated_lines, texts)),
+        "n_repeat_words": _repeated_words(words.indices.to_numpy(), offsets),
+    }
+
+
+def _repeated_lines(text: bytes) -> int:
+    lines = list(filter(bytes.strip, text.split(b"\n")))
+    return len(lines) - len(set(lines))
+
+
+def _repeated_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A word is hashed with the number of its text, so runs of two texts are never equal."""
+    text = _text_numbers(offsets)
+    runs = _run_hashes(mix((text << 32 | words).view(np.uint64)), REPEAT_WORDS)
+    in_order = np.sort(runs)
+    repeated = pa.array(in_order[1:][in_order[1:] == in_order[:-1]])
+    starts = np.flatnonzero(pc.is_in(runs, repeated))
+    newly_covered = np.minimum(np.diff(starts, prepend=-REPEAT_WORDS), REPEAT_WORDS)
+    return np.bincount(text[starts], newly_covered, len(offsets) - 1).astype(np.int64)
+
+
+def _fertility(
+    texts: list[bytes], pieces: Encoded, tokens: Encoded, is_fallback: np.ndarray
+) -> dict:
+    n_chars = np.array([len(text.decode()) for text in texts])
+    n_pieces, n_tokens = np.diff(pieces[1]), np.diff(tokens[1])
+    n_fallbacks = np.diff(np.searchsorted(np.flatnonzero(is_fallback[pieces[0]]), pieces[1]))
+    ratios = {
+        "chars_per_token": 2 * n_chars / np.maximum(n_pieces + n_tokens, 1),
+        "fallback_share": n_fallbacks / np.maximum(n_pieces, 1),
+        "token_entropy": (_entropies(*pieces) + _entropies(*tokens)) / 2,
+    }
+    is_empty = (n_pieces == 0) | (n_tokens == 0)
+    return {
+        "script": list(map(_script, texts)),
+        "family": _families(*tokens),
+        **{name: pa.array(values, mask=is_empty) for name, values in ratios.items()},
+    }
+
+
+def _script(text: bytes) -> str:
+    if 2 * len(text.translate(None, NOT_ASCII_LETTERS)) > len(text):
+        return "LATIN"
     letters = Counter()
-    for character, count in zip(map(chr, codes.tolist()), counts.tolist()):
+    for character, count in sorted(Counter(text.decode()).items()):
         if character.isalpha():
             letters[unicodedata.name(character, "OTHER").partition(" ")[0]] += count
     return max(letters, key=letters.get, default="")
 
 
-def _entropy(ids: np.ndarray) -> float:
-    """The mean entropy of the stretches, as a share of what distinct tokens would have."""
-    n_stretches = max(1, round(len(ids) / ENTROPY_TOKENS))
-    stretch = np.arange(len(ids)) * n_stretches // len(ids)
-    counts = np.unique(stretch << 32 | ids, return_counts=True)[1]
-    repeats = counts[counts > 1]
-    if not len(repeats):
-        return 1.0
-    return max(0.0, 1 - repeats @ np.log(repeats) / (len(ids) * np.log(len(ids) / n_stretches)))
+def _entropies(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The mean entropy of each text's stretches, as a share of what distinct tokens would have."""
+    n_ids = np.diff(offsets)
+    n_stretches = np.maximum(1, np.round(n_ids / ENTROPY_TOKENS)).astype(np.int64)
+    first_stretch = np.append(0, np.cumsum(n_stretches))
+    text = _text_numbers(first_stretch)
+    nth = np.arange(len(text)) - first_stretch[text]
+    starts = offsets[text] + (nth * n_ids[text] + n_stretches[text] - 1) // n_stretches[text]
+    stretch = _text_numbers(np.append(starts, len(ids)))
+    keys, counts = np.unique(stretch << 32 | ids, return_counts=True)
+    keys, counts = keys[counts > 1], counts[counts > 1]
+    lost = np.bincount(text[keys >> 32], counts * np.log(counts), len(n_ids))
+    most = np.maximum(n_ids, 1) * np.log(np.maximum(n_ids / n_stretches, 2))
+    return np.maximum(0, 1 - lost / most)
+
+
+def _families(ids: np.ndarray, offsets: np.ndarray) -> list[int]:
+    """The least hash of each text's runs of tokens, or 0 if it is shorter than a run."""
+    runs = _run_hashes(ids.astype(np.uint64), FAMILY_TOKENS) >> 1
+    spans = zip(offsets.tolist(), (offsets[1:] - FAMILY_TOKENS + 1).tolist())
+    return [int(runs[first:last].min()) if first < last else 0 for first, last in spans]
+
+
+def _text_numbers(offsets: np.ndarray) -> np.ndarray:
+    """For each item, the number of the pair of offsets that it lies between."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` values, a power of two; of shorter ones if none fits."""
+    """A hash of each run of ``length`` values, which is a power of two."""
     width = 1
-    while width < min(length, len(hashes)):
+    while width < length:
         hashes, width = mix(hashes[:-width] + width) + hashes[width:], 2 * width
     return hashes

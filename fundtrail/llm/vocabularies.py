@@ -5,27 +5,27 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from fundtrail.llm.batches import offsets_of
+from fundtrail.llm.batches import lists, offsets_of, stretches
 from fundtrail.llm.normalizing import SPACE, SPACE_MARK, CharacterMap, Normalizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
 MAX_FILE_BYTES = 64 * 2**20
-CACHE_BYTES = 12 * 2**20
-CACHE_ENTRY_BYTES = 120
+CACHE_BYTES = 16 * 2**20
+ID_LISTS = pa.list_(pa.int32())
 
 # UTF-8 bytes with which a white space character can begin, and a space or its mark can end.
 BEGINS_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -37,8 +37,11 @@ UNPRINTABLE = [*range(SPACE + 1), *range(0x7F, 0xA1), 0xAD]
 BYTE_OF_CHARACTER = [*range(0x100), *UNPRINTABLE]
 # How such a vocabulary splits text before it merges bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Short, without a special token, and of characters whose class is the same in any recent Unicode.
-PLAIN_WORD = re.compile(rb"[^<\xe0-\xff]{1,256}")
+# A plain word is short, and has no special token and no character whose class may differ between
+# versions of Unicode. So the character that opens special tokens can stand between such words.
+MAX_PLAIN_BYTES = 256
+NOT_PLAIN = r"[<\xe0-\xff]"
+WORD_END, WORD_END_ID = "<", 2**31 - 1
 
 # Field numbers and values of SentencePiece's model format.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -50,15 +53,31 @@ NO_NORMALIZING = bytes(
     [NORMALIZER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, ADDS_SPACE << 3, 0, SQUEEZES_SPACES << 3, 0]
 )
 
+Tokenizer = TypeVar("Tokenizer")
 
-def ship(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
-    """Send a vocabulary file to the executors: ``path``, else that name in ``TOKENIZER_DIR``."""
+
+def ship(
+    spark: SparkSession, kind: Callable[[bytes], Tokenizer], path: str | None, default_name: str
+) -> Callable[[], Tokenizer]:
+    """Send a vocabulary file to the executors: ``path``, else that name in ``TOKENIZER_DIR``.
+
+    The result gives a task the file as a ``kind``. That is built once per worker process, which
+    keeps it, with the words that it has learned, for as long as it keeps the file.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Give the path of {default_name}, or set TOKENIZER_DIR to its folder.")
     file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / default_name)
     if file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{file} is too large to be a vocabulary.")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    shipped = spark.sparkContext.broadcast({"file": file.read_bytes()})
+
+    def tokenizer() -> Tokenizer:
+        held = shipped.value
+        if "tokenizer" not in held:
+            held["tokenizer"] = kind(held["file"])
+        return held["tokenizer"]
+
+    return tokenizer
 
 
 def at_spaces(data: np.ndarray) -> np.ndarray:
@@ -81,12 +100,11 @@ class WordCache:
 
     def __init__(
         self,
-        encode_words: Callable[[list[bytes]], Iterable[list[int]]],
+        encode_words: Callable[[pa.Array], pa.ListArray],
         word_starts: Sequence[Callable[[np.ndarray], np.ndarray]],
     ):
         self.encode_words, self.word_starts = encode_words, word_starts
-        self.known: dict[bytes, bytes] = {}
-        self.room = CACHE_BYTES
+        self.known = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets into them."""
@@ -98,23 +116,21 @@ class WordCache:
         for find in self.word_starts:
             is_cut[find(np.frombuffer(joined, np.uint8))] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        _, starts, ids = encoded.take(words.indices).buffers()
-        offsets = np.frombuffer(starts, np.int64)[np.searchsorted(cuts, bounds)] // 4
-        return np.frombuffer(ids or b"", np.int32, offsets[-1]), offsets
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self.encode_words([words[at] for at in missing])):
-            found[at] = packed = array("i", ids).tobytes()
-            if self.room > 0:
-                self.known[words[at]] = packed
-                self.room -= CACHE_ENTRY_BYTES + len(words[at]) + len(packed)
-        return found
+        words = stretches(joined, cuts).dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return encoded.values.to_numpy(), offsets.astype(np.int64)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        words, ids = self.known
+        places = pc.index_in(words, distinct)
+        hits = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), hits)
+        new_words = distinct.take(missing)
+        new_ids = self.encode_words(new_words)
+        if words.nbytes + ids.nbytes + new_words.nbytes + new_ids.nbytes <= CACHE_BYTES:
+            self.known = pa.concat_arrays([words, new_words]), pa.concat_arrays([ids, new_ids])
+        return _interleaved((ids.filter(places.is_valid()), hits), (new_ids, missing))
 
 
 class ByteBpe:
@@ -135,13 +151,27 @@ class ByteBpe:
         )
         quick = splits_words and _merging_by_rank(json.loads(file)["model"], tokenizer.model)
 
-        def encode_word(word: bytes) -> list[int]:
-            if quick and PLAIN_WORD.fullmatch(word):
-                return quick.encode_ordinary(word.decode())
-            return tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        def by_library(words: pa.Array) -> pa.ListArray:
+            texts = map(bytes.decode, words.to_pylist())
+            ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+            return pa.array(ids, ID_LISTS)
+
+        def by_rank(words: pa.Array) -> pa.ListArray:
+            text = WORD_END.encode().join([*words.to_numpy(zero_copy_only=False), b""]).decode()
+            ids = quick.encode_to_numpy(text, allowed_special="all").view(np.int32)
+            ends = np.flatnonzero(ids == WORD_END_ID)
+            return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+        def by_either(words: pa.Array) -> pa.ListArray:
+            is_long = pc.binary_length(words).to_numpy() > MAX_PLAIN_BYTES
+            is_odd = is_long | np.asarray(pc.match_substring_regex(words, NOT_PLAIN))
+            odd, plain = np.flatnonzero(is_odd), np.flatnonzero(~is_odd)
+            return _interleaved(
+                (by_library(words.take(odd)), odd), (by_rank(words.take(plain)), plain)
+            )
 
         starts = (at_spaces, at_punctuation) if splits_words else ()
-        self.encode = WordCache(lambda words: map(encode_word, words), starts)
+        self.encode = WordCache(by_either if quick else by_library, starts)
 
 
 class PieceModel:
@@ -164,17 +194,29 @@ class PieceModel:
         self.is_byte = np.array(self.library.is_byte(ids))
         self.piece_bytes = np.where(self.is_byte, 1, np.diff(offsets_of(pieces)))
         segmenter = sentencepiece.SentencePieceProcessor(model_proto=file + NO_NORMALIZING)
-        joins_words = any(map(re.compile(b"[^ ] ").search, pieces))
-        self.segment = WordCache(
-            lambda words: segmenter.encode([word.decode() for word in words], num_threads=1),
-            (at_spaces,) if trainer.get(MODEL_TYPE) == BPE and not joins_words else (),
-        )
+
+        def segment(words: pa.Array) -> pa.ListArray:
+            texts = words.to_numpy(zero_copy_only=False).tolist()
+            return pa.array(segmenter.encode(texts, num_threads=1), ID_LISTS)
+
+        # Merging cannot reach across a kind of offset that no piece has inside it.
+        insides = {at_spaces: rb"[^ ] ", at_punctuation: rb"[A-Za-z][.,]"}
+        starts = [at for at in insides if not any(map(re.compile(insides[at]).search, pieces))]
+        self.segment = WordCache(segment, starts if trainer.get(MODEL_TYPE) == BPE else ())
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets into them."""
         return self.segment([self.normalize(text)[0] for text in texts])
 
 
+def _interleaved(*parts: tuple[pa.Array, np.ndarray]) -> pa.Array:
+    """One array from parts that each come with their places in it."""
+    values, places = zip(*parts)
+    order = np.empty(sum(map(len, places)), np.int64)
+    order[np.concatenate(places)] = np.arange(len(order))
+    return pa.concat_arrays(values).take(order)
+
+
 def _merging_by_rank(spec: dict, model: tokenizers.models.Model) -> tiktoken.Encoding | None:
     """The same vocabulary in tiktoken, which is three times as fast, if it must give the same ids.
 
@@ -189,7 +231,9 @@ def _merging_by_rank(spec: dict, model: tokenizers.models.Model) -> tiktoken.Enc
         return None
     as_bytes = (token.translate(BYTE_OF_CHARACTER).encode("latin-1") for token in tokens)
     ranks = {token: rank for rank, token in enumerate(as_bytes)}
-    return tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={WORD_END: WORD_END_ID}
+    )
 
 
 def _settings(model: bytes, section: int) -> dict[int, int | bytes]:
