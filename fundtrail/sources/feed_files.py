@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,10 @@ def read_feed_file(
     location = Folder(spark, path)
     if not (location.exists() and location.is_file()):
         raise FileNotFoundError(f"There is no file at {path}.")
+    if location.path.rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"Spark reads no file whose name starts with _ or a dot. Rename {path}.")
+    # Spark takes a path as a pattern, and would read feed1.csv for feed[1].csv.
+    path = re.sub(r"[][{}*?\\]", r"\\\g<0>", location.path)
     options = {"escape": '"', "multiLine": multiline}
     header = spark.read.options(**options).csv(path).first()
     found = _locate_columns(spark, list(header or ()))

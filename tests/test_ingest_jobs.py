@@ -246,6 +246,14 @@ def test_an_overlong_feed_record_fails_its_delivery_and_a_short_one_does_not(
     assert rows_of(store.read()) == before and len(before) == 2
 
 
+def test_a_feed_files_name_is_no_pattern_and_a_hidden_one_is_refused(spark, tmp_path):
+    tickers = {"feed[1].csv": "NAMED", "feed1.csv": "OTHER", "_feed.csv": "HIDDEN"}
+    put(tmp_path, {name: f"Account,{HEADER}F,{each},a,1,1\n" for name, each in tickers.items()})
+    assert rows_of(read_feed_file(spark, f"{tmp_path}/feed[1].csv"), "stock_ticker") == [("NAMED",)]
+    with pytest.raises(ValueError, match="Rename"):
+        read_feed_file(spark, f"{tmp_path}/_feed.csv")
+
+
 def test_a_bad_date_cell_in_a_feed_file_falls_through_to_the_next_column(spark, store, tmp_path):
     records = "soon,1/5/2024,F,A,a,1,1\n1/9/2024,,F,B,b,1,1\n1/3/2024,1/5/2024,G,A,a,1,1\n"
     put(tmp_path, {"feed.csv": f"Date,As Of,Account,{HEADER}{records}"})
