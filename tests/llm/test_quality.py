@@ -98,3 +98,11 @@ def test_odd_rows_each_get_a_verdict(spark):
     assert [n for (n,) in rows_of(kept, "doc_id")] == [None, 6, 6, 7, 8, 8, 2**63 - 1]
     assert_carried(kept)
     assert quality.assess(numbered(spark)).isEmpty()
+
+
+def test_measures_do_not_depend_on_the_other_texts_of_a_batch(spark):
+    texts = [prose(1), prose(1), "a b c d", "e f g h", "", "a b c d", "e f g h", "x " * 9, "x " * 8]
+    together = quality.measure(numbered(spark, *texts * 8)).drop("doc_id")
+    apart = quality.measure(numbered(spark, *reversed(texts))).drop("doc_id")
+    assert rows_of(together.distinct()) == rows_of(apart.distinct())
+    assert rows_of(apart.where("n_repeat_words > 0"), "n_words", "n_repeat_words") == [(9, 9)]
