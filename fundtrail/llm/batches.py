@@ -81,6 +81,8 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
             if filled >= slice_bytes or row == len(batch):
                 yield batch.slice(first, row - first)
                 first, filled = row, 0
+        # Arrow would keep what a batch has freed, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(parts: Iterable) -> np.ndarray:

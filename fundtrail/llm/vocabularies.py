@@ -24,7 +24,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
 MAX_FILE_BYTES = 64 * 2**20
-CACHE_BYTES = 16 * 2**20
+CACHE_BYTES = 8 * 2**20
 ID_LISTS = pa.list_(pa.int32())
 
 # UTF-8 bytes with which a white space character can begin, and a space or its mark can end.
