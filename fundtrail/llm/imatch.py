@@ -5,6 +5,10 @@ Very common terms say nothing about a document, and very rare ones are typos, id
 the hash of its sorted distinct lexicon terms. One changed term changes that, so the lexicon is
 also dealt at random into subsets, each with a signature of its own. An edit that adds or removes
 d lexicon terms changes d of those at most.
+
+The lexicon can miss most of a text: one in a rare language, or one whose near copies are so many
+that its terms look common. Such a text is topped up from its other terms, least hash first, so
+near copies choose alike. There, an edit of d terms changes 2d subsets at most.
 """
 
 from __future__ import annotations
@@ -18,10 +22,14 @@ from fundtrail.functions.arrays import bind
 from fundtrail.llm import corpus
 from fundtrail.operators.joins import join_groups
 
-# Natural logarithms: terms that one document in 20 to one in 3,000 has.
-IDF_BAND = (3.0, 8.0)
+# Natural logarithms: terms that 37% of the distinct texts to one in 3,000 have. The floor is below
+# ln 3, so near copies that are a third of the texts keep their own terms.
+IDF_BAND = (1.0, 8.0)
+# A fingerprint covers at least this share of its text's terms, rounded down.
+MIN_COVERAGE = 0.25
 SUBSETS = 64
 MAX_BROADCAST_TERMS = 2_000_000
+MAX_BROADCAST_TEXTS = 1_000_000
 # Every text and every lexicon gets this term, so that a text without any other is not lost.
 PRESENT = 0
 
@@ -33,16 +41,25 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Each ``term`` whose ``idf``, ln(rows / rows that have it), lies in the band; stored.
+    """Each ``term`` whose ``idf``, ln(texts / texts that have it), lies in the band; stored.
 
+    Equal texts count once: they share one vote, which spares shuffling them to drop the copies.
     However large the corpus, it has at most e^(top of the band) times as many terms as the
-    average document.
+    average text.
     """
-    return corpus.FactTables(docs).stage(
-        corpus.keyed_texts(docs)
-        .select(F.explode(terms(F.col("text"))).alias("term"))
+    facts = corpus.FactTables(docs)
+    texts = corpus.keyed_texts(docs).select("text", F.xxhash64("text").alias("digest"))
+    repeated = facts.stage(texts.groupBy("digest").count().where("count > 1"))
+    n_repeated, n_copies = repeated.selectExpr("count(*)", "coalesce(sum(count - 1), 0)").first()
+    if n_repeated <= MAX_BROADCAST_TEXTS:
+        texts = texts.join(F.broadcast(repeated), "digest", "left")
+    else:
+        texts = join_groups(texts, repeated, ["digest"], "left")
+    return facts.stage(
+        texts.withColumn("vote", 1 / F.coalesce("count", F.lit(1)))
+        .select("vote", F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("term")
-        .agg(F.log(F.lit(docs.count()) / F.count("*")).alias("idf"))
+        .agg(F.log(F.lit(docs.count() - n_copies) / F.round(F.sum("vote"))).alias("idf"))
         .where(F.col("idf").between(*idf_band))
     )
 
@@ -57,36 +74,43 @@ def fingerprint(
     """For each document, once: ``doc_id``, the columns to ``carry``, and its ``signatures``.
 
     The first signature covers the whole lexicon, and each further one a subset; it is null if the
-    text has no term of that subset. Without any lexicon term, as in an empty or null text, the
-    first is a hash of the text itself, so that only equal texts match. Rows that are partitioned
-    by carried columns are not shuffled, unless the lexicon is too large to broadcast.
+    text has no term of that subset. Too few lexicon terms are topped up to ``MIN_COVERAGE``. If a
+    text is so short that this leaves none, the first covers all its terms, or the text itself if
+    it has none, as an empty or null one. Rows that are partitioned by carried columns are not
+    shuffled, unless the lexicon is too large to broadcast.
 
     A null id stays null, and a repeated row gives one row. Columns that are not carried are
     ignored, and no rows give no rows.
     """
     carried = {f"carried_{at}": name for at, name in enumerate(carry)}
     texts = corpus.keyed_texts(docs, *(F.col(name).alias(key) for key, name in carried.items()))
-    found = texts.withColumn("whole_text", F.xxhash64("text")).select(
-        *carried,
-        "doc",
-        "whole_text",
-        F.explode(F.array_append(terms(F.col("text")), PRESENT)).alias("term"),
+    found = (
+        texts.withColumn("terms", F.sort_array(terms(F.col("text"))))
+        .withColumn("whole_text", F.coalesce(_signature(F.col("terms")), F.xxhash64("text")))
+        .withColumn("n_needed", F.floor(F.size("terms") * MIN_COVERAGE))
+        .select("*", F.posexplode(F.array_append("terms", PRESENT)).alias("rank", "term"))
+        .selectExpr(*carried, "doc", "whole_text", "term", "rank < n_needed AS in_reserve")
     )
     wanted = lexicon.select("term").union(docs.sparkSession.range(PRESENT, PRESENT + 1))
+    wanted = wanted.withColumn("in_lexicon", F.col("term") != PRESENT)
     if lexicon.count() <= max_broadcast_terms:
-        found = found.join(F.broadcast(wanted), "term", "left_semi")
+        found = found.join(F.broadcast(wanted), "term", "left")
     else:
-        found = join_groups(found, wanted, ["term"], "left_semi")
+        found = join_groups(found, wanted, ["term"], "left")
 
     def signatures(in_order: Column) -> Column:
         whole = F.coalesce(_signature(in_order), "whole_text")
         return F.array_prepend(_subset_signatures(in_order, subsets), whole)
 
-    in_order = F.sort_array(F.collect_set(F.nullif("term", F.lit(PRESENT))))
+    in_order = _topped_up(F.col("known"), F.col("reserve"))
     prints = (
-        found.groupBy(*carried, "doc", "whole_text")
-        .agg(in_order.alias("in_order"))
-        .select("doc", *carried, bind(F.col("in_order"), signatures).alias("signatures"))
+        found.where("in_reserve OR in_lexicon IS NOT NULL")
+        .groupBy(*carried, "doc", "whole_text")
+        .agg(
+            F.collect_set(F.when(F.col("in_lexicon"), F.col("term"))).alias("known"),
+            F.collect_set(F.when(F.col("in_reserve"), F.col("term"))).alias("reserve"),
+        )
+        .select("doc", *carried, bind(in_order, signatures).alias("signatures"))
     )
     return corpus.as_report(prints).withColumnsRenamed(carried)
 
@@ -103,6 +127,12 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda each: F.hex(each)), ":", ""))
 
 
+def _topped_up(known: Column, reserve: Column) -> Column:
+    """The known terms, sorted, with the least of the reserve until they are as many as it has."""
+    both = F.array_union(known, F.sort_array(reserve))
+    return F.sort_array(F.slice(both, 1, F.greatest(F.size(known), F.size(reserve))))
+
+
 def _signature(in_order: Column) -> Column:
     return F.when(F.size(in_order) > 0, F.xxhash64(in_order))
 

@@ -68,3 +68,44 @@ def test_odd_rows_have_equal_fingerprints_only_for_equal_texts(spark):
     assert len(rows) == len(set(ODD_ROWS))
     assert len({str(row) for row in rows}) == len({str(row[1]) for row in rows}) == n_texts
     assert imatch.fingerprint(numbered(spark), imatch.build_lexicon(numbered(spark))).isEmpty()
+
+
+def likeness_to_first(spark, texts: list[str], **options) -> list[float]:
+    docs = numbered(spark, *texts)
+    prints = imatch.fingerprint(docs, imatch.build_lexicon(docs), **options)
+    pairs = prints.crossJoin(prints.where("doc_id = 0").selectExpr("signatures AS first"))
+    likeness = imatch.likeness(F.col("first"), F.col("signatures"))
+    return [row[1] for row in rows_of(pairs.select("doc_id", likeness.alias("likeness")))]
+
+
+def near_copies(n: int) -> list[str]:
+    """A made-up text, then one that differs in case and spacing, then others by one word each."""
+    text = prose(0)
+    return [text, text.upper().replace(" ", "  "), *(f"{text} edit{k}" for k in range(n - 2))]
+
+
+@pytest.mark.parametrize("max_broadcast_terms", [0, imatch.MAX_BROADCAST_TERMS])
+@pytest.mark.parametrize(("n_copies", "n_others"), [(100, 200), (270, 30), (3, 2), (3, 0)])
+def test_near_copies_match_whatever_their_share_of_the_table(
+    spark, n_copies, n_others, max_broadcast_terms
+):
+    texts = near_copies(n_copies) + [prose(seed + 1) for seed in range(n_others)]
+    likeness = likeness_to_first(spark, texts, max_broadcast_terms=max_broadcast_terms)
+    assert likeness[1] == 1
+    assert min(likeness[:n_copies]) > 0.8
+    assert max(likeness[n_copies:], default=0) < 0.1
+
+
+def test_a_half_edited_text_resembles_a_group_that_is_a_third_of_the_table(spark):
+    half_edited = f"{prose(0, 60)} {prose(1, 60)}"
+    texts = [*near_copies(100), half_edited, *(prose(seed) for seed in range(2, 201))]
+    likeness = likeness_to_first(spark, texts)
+    assert likeness[100] > 0.1 > max(likeness[101:])
+
+
+@pytest.mark.parametrize("max_broadcast_texts", [0, 1000])
+def test_exact_copies_do_not_change_the_lexicon(spark, at_scale, monkeypatch, max_broadcast_texts):
+    monkeypatch.setattr(imatch, "MAX_BROADCAST_TEXTS", max_broadcast_texts)
+    texts = [prose(seed) for seed in range(60)]
+    once = rows_of(imatch.build_lexicon(numbered(spark, *texts)))
+    assert once and rows_of(imatch.build_lexicon(numbered(spark, *texts, *texts[:2] * 48))) == once
