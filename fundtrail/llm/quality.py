@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +36,14 @@ ENTROPY_TOKENS = 128
 FAMILY_TOKENS = 16
 # Fewer documents than this do not tell what is ordinary.
 MIN_CALIBRATION_DOCS = 30
+# Scripts whose prose the vocabularies cut alike. Any further one is of the kind "other".
+SCRIPT_KINDS = {
+    "latin": ["LATIN"],
+    "cyrillic": ["CYRILLIC"],
+    "lettered": ["GREEK", "ARABIC", "HEBREW"],
+    "sparse": ["DEVANAGARI", "BENGALI", "TAMIL", "THAI", "GEORGIAN", "ARMENIAN"],
+    "east_asian": ["CJK", "HIRAGANA", "KATAKANA", "HANGUL"],
+}
 
 MEASURES = {
     "n_words": "long",
@@ -64,14 +72,39 @@ class Rule:
     # A document goes if one measure is outside ``tolerable``, or two are outside ``usual``.
     usual: tuple[float, float]
     tolerable: tuple[float, float]
-    # The tolerable values themselves, for a script with too few documents.
-    uncalibrated: tuple[float, float]
-
-
+    # The usual and the tolerable values themselves, by kind of script, where the corpus has too few
+    # documents to tell.
+    uncalibrated: Mapping[str, tuple[tuple[float, float], tuple[float, float]]]
+
+
+FIXED_CHARS_PER_TOKEN = {
+    "latin": ((1.5, 10), (0.9, 10)),
+    "cyrillic": ((1.0, 10), (0.8, 10)),
+    "lettered": ((0.8, 10), (0.5, 10)),
+    "sparse": ((0.48, 10), (0.4, 10)),
+    "east_asian": ((0.55, 10), (0.45, 10)),
+    "other": ((0.38, 10), (0.3, 10)),
+}
+FIXED_FALLBACK_SHARE = {
+    "latin": ((0, 0.1), (0, 0.24)),
+    "cyrillic": ((0, 0.05), (0, 0.24)),
+    "lettered": ((0, 0.1), (0, 0.4)),
+    "sparse": ((0, 0.3), (0, 0.5)),
+    "east_asian": ((0, 0.4), (0, 0.7)),
+    "other": ((0, 0.87), (0, 0.9)),
+}
+FIXED_TOKEN_ENTROPY = {
+    "latin": ((0.76, 1), (0.74, 1)),
+    "cyrillic": ((0.72, 1), (0.6, 1)),
+    "lettered": ((0.55, 1), (0.45, 1)),
+    "sparse": ((0.48, 1), (0.4, 1)),
+    "east_asian": ((0.7, 1), (0.55, 1)),
+    "other": ((0.46, 1), (0.4, 1)),
+}
 RULES = (
-    Rule("chars_per_token", 0.06, (-2.5, np.inf), (-14, 40), uncalibrated=(0.25, 10)),
-    Rule("fallback_share", 0.02, (-np.inf, 2.5), (-np.inf, 12), uncalibrated=(0, 1)),
-    Rule("token_entropy", 0.012, (-2.5, np.inf), (-6.5, np.inf), uncalibrated=(0.4, 1)),
+    Rule("chars_per_token", 0.06, (-2.5, np.inf), (-14, 40), FIXED_CHARS_PER_TOKEN),
+    Rule("fallback_share", 0.02, (-np.inf, 2.5), (-np.inf, 12), FIXED_FALLBACK_SHARE),
+    Rule("token_entropy", 0.012, (-2.5, np.inf), (-6.5, np.inf), FIXED_TOKEN_ENTROPY),
 )
 
 
@@ -161,21 +194,27 @@ def calibrate(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def judge(measures: DataFrame, bands: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``kept``, and ``out_of_band``, the names of the measures that reject the document.
 
-    A document is held against the bands of its language and script, else of its script, else
-    against the rules' fixed ones. One that fails the base rules, or has no letter, is not kept.
+    A document is held against the bands of its language and script, else of its script, else of
+    its stated language in that language's main script, else against the rules' fixed ones for its
+    kind of script. One that fails the base rules, or has no letter, is not kept.
     """
     of_language = bands.select("script", "lang", F.col("ordinary").alias("of_language"))
     of_script = bands.where("lang IS NULL").select("script", F.col("ordinary").alias("of_script"))
+    in_main_script = F.max_by("ordinary", F.struct("n_docs", "script"))
+    of_stated = bands.where("lang != ''").groupBy("lang").agg(in_main_script.alias("of_stated"))
     rows = join_groups(measures, of_language, ["script", "lang"], "left")
     rows = join_groups(rows, of_script, ["script"], "left")
-    ordinary = F.coalesce("of_language", "of_script")
+    rows = join_groups(rows, of_stated, ["lang"], "left")
+    ordinary = F.coalesce("of_language", "of_script", "of_stated")
 
     unusual, intolerable = [], []
     for rule in rules:
         value, typical = F.col(rule.measure), ordinary[rule.measure]
         away = (value - typical["median"]) / F.greatest(typical["spread"], F.lit(rule.least_spread))
-        tolerable = F.coalesce(away.between(*rule.tolerable), value.between(*rule.uncalibrated))
-        unusual.append(F.when(~away.between(*rule.usual), rule.measure))
+        fixed = _within_fixed_bands(rule)
+        usual = F.coalesce(away.between(*rule.usual), fixed[0])
+        tolerable = F.coalesce(away.between(*rule.tolerable), fixed[1])
+        unusual.append(F.when(~usual, rule.measure))
         intolerable.append(F.when(~tolerable, rule.measure))
     unusual, intolerable = (F.array_compact(F.array(*names)) for names in (unusual, intolerable))
     out_of_band = F.when(F.size(unusual) > 1, F.array_union(unusual, intolerable))
@@ -184,6 +223,18 @@ def judge(measures: DataFrame, bands: DataFrame, rules: Sequence[Rule] = RULES)
     ).withColumn("kept", F.expr("NOT base_failed AND script != '' AND size(out_of_band) = 0"))
 
 
+def _within_fixed_bands(rule: Rule) -> Column:
+    """Whether a row's measure is usual, and whether it is tolerable, for its kind of script."""
+
+    def within(kind: str) -> Column:
+        return F.array(*(F.col(rule.measure).between(*band) for band in rule.uncalibrated[kind]))
+
+    answers = within("other")
+    for kind, scripts in SCRIPT_KINDS.items():
+        answers = F.when(F.col("script").isin(scripts), within(kind)).otherwise(answers)
+    return answers
+
+
 def _word_counts(texts: list[bytes]) -> dict:
     words, offsets = words_of(texts)
     return {

@@ -106,3 +106,43 @@ def test_measures_do_not_depend_on_the_other_texts_of_a_batch(spark):
     apart = quality.measure(numbered(spark, *reversed(texts))).drop("doc_id")
     assert rows_of(together.distinct()) == rows_of(apart.distinct())
     assert rows_of(apart.where("n_repeat_words > 0"), "n_words", "n_repeat_words") == [(9, 9)]
+
+
+def random_words(first: int, last: int) -> str:
+    """Made-up junk: words of random letters from a range of code points."""
+    random, letters = Random(first), list(map(chr, range(first, last)))
+    return " ".join("".join(random.choices(letters, k=6)) for _ in range(60))
+
+
+def test_a_script_with_few_documents_keeps_prose_and_rejects_junk(spark):
+    # The sentences are made up for the test, and one is then decoded wrongly on purpose.
+    russian = (
+        "Рано утром рыбаки вышли в море, хотя ветер ещё не стих и небо оставалось серым. "
+        "К вечеру они вернулись с полными сетями, и вся деревня собралась на берегу."
+    )
+    greek = (
+        "Νωρίς το πρωί οι ψαράδες βγήκαν στη θάλασσα, αν και ο άνεμος δεν είχε κοπάσει. "
+        "Το βράδυ γύρισαν με γεμάτα δίχτυα και όλο το χωριό μαζεύτηκε στην ακτή."
+    )
+    junk = [
+        russian.encode().decode("cp1251", "replace"),
+        russian.encode().decode("latin-1"),
+        random_words(0x3400, 0x4D00),
+        random_words(0x16A0, 0x16EA),
+    ]
+    judged = quality.assess(numbered(spark, prose(1), russian, greek, *junk))
+    kept = rows_of(judged.where("NOT base_failed"), "doc_id", "kept")
+    assert kept == [(n, n < 3) for n in range(7)]
+
+
+def test_a_rare_script_is_held_against_the_stated_language_else_against_fixed_bands(spark):
+    schema = (
+        "family bigint, lang string, script string, chars_per_token double, "
+        "fallback_share double, token_entropy double, base_failed boolean"
+    )
+    rows = [("en", "LATIN", 4.0, 0.0, 0.9), ("", "LATIN", 4.0, 0.0, 0.9)] * 30
+    rows += [(lang, "CYRILLIC", 1.1, 0.0, 0.75) for lang in ("en", "ru", "")]
+    rows += [("ru", "CYRILLIC", 0.9, 0.0, 0.75), ("ru", "CYRILLIC", 0.9, 0.1, 0.75)]
+    measures = frame(spark, schema, [(n, *row, False) for n, row in enumerate(rows)])
+    judged = quality.judge(measures, quality.calibrate(measures))
+    assert rows_of(judged.where("NOT kept"), "family") == [(60,), (64,)]
