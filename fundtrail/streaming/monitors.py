@@ -5,9 +5,9 @@ Each monitor has a function that opens its table in a stream's home, and one tha
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,8 +35,9 @@ OUTAGES = (
     "page_url string, first_capture_id bigint, began_at timestamp_ntz, n_runs bigint, "
     "recovered_at timestamp_ntz"
 )
-# Runs are kept in partitions of so many consecutive ids.
+# Runs are kept in eras: ranges of ids that hold about so many runs, however far apart the ids lie.
 RUNS_PER_ERA = 2**20
+LOWEST_ID = -(2**63)
 
 
 def snapshot_totals(home: StreamHome) -> KeyedTable:
@@ -144,26 +145,57 @@ def track_outages(
     """Maintain ``outages``.
 
     A page is derived anew from its earliest new run on, or from the start of the outage that a
-    late run falls into. The runs before that are not opened.
+    late run falls into. The eras before that are not opened.
     """
     schema = f"{OUTAGES}, last_capture_id bigint, recovered_id bigint"
     table = home.table("outages", schema, ["page_url"])
     seen = home.table(
         "runs",
-        "page_url string, era bigint, capture_id bigint, started_at timestamp_ntz, page_ok boolean",
-        ["page_url", "era"],
-        Partitioning.by_number("era"),
+        "page_url string, era_start bigint, capture_id bigint, started_at timestamp_ntz, "
+        "page_ok boolean",
+        ["page_url", "era_start"],
+        Partitioning.by_number("era_start"),
     )
 
     def apply(batch: DataFrame, batch_id: int, work: Workspace) -> None:
         states = page_states(batch, within_range_of(read_responses(), batch, "capture_id"))
-        states = work.stage(states.withColumn("era", F.expr(f"capture_id DIV {RUNS_PER_ERA}")))
-        seen.add(states, work)
+        states = work.stage(states)
+        starts = _era_starts(seen, states)
+        seen.add(states.withColumn("era_start", _era_of("capture_id", starts)), work)
         before = work.stage(table.read_for_update(states.select("page_url").distinct()))
         since = work.stage(reopened_from(before, states))
-        eras = F.explode(F.lit(seen.partitions()).cast("array<bigint>"))
-        wanted = since.withColumn("era", eras).where(f"era >= since DIV {RUNS_PER_ERA}")
+        eras = since.withColumn("era_start", F.explode(_id_array(starts)))
+        wanted = eras.where(F.col("era_start") >= _era_of("since", starts))
         recent = seen.read_for_update(wanted.drop("since"))
         table.replace(extend_outages(before, recent, since), keys=since)
 
     return home.start(runs, apply)
+
+
+def _era_starts(seen: KeyedTable, states: DataFrame) -> list[int]:
+    """The lowest id of every era, including the eras that the new ``states`` open.
+
+    A new era starts above all stored runs, so no run ever changes its era, not even in a replay.
+    """
+    seen.recover()
+    starts = sorted({LOWEST_ID, *map(int, seen.partitions())})
+    last_era = seen.read_partition(str(starts[-1]))
+    n_stored, highest = last_era.agg(F.count("*"), F.max("capture_id")).first()
+    highest = highest if n_stored else starts[-1]
+    newer = states.where(F.col("capture_id") > highest)
+    n_newer = newer.count()
+    places = range(max(RUNS_PER_ERA - n_stored, 0), n_newer, RUNS_PER_ERA)
+    if not places:
+        return starts
+    shares = [(place + 0.5) / n_newer for place in places]
+    cuts = newer.agg(F.percentile_approx("capture_id", shares)).first()[0]
+    # Percentiles pass through doubles, which can round a huge id down.
+    return starts + sorted({cut for cut in cuts if cut > highest})
+
+
+def _era_of(column: str, starts: Sequence[int]) -> Column:
+    return F.array_max(F.filter(_id_array(starts), lambda start: start <= F.col(column)))
+
+
+def _id_array(ids: Sequence[int]) -> Column:
+    return F.split(F.lit(" ".join(map(str, ids))), " ").cast("array<bigint>")

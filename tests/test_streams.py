@@ -193,3 +193,16 @@ def test_outages_come_out_the_same_from_runs_in_any_order(spark, tmp_path):
         for batch in range(3):
             result = stream.run(runs[100 * batch : 100 * batch + 100])
     assert_matches_sql(result, "stream_page_outages", tmp_path)
+
+
+def test_runs_with_ids_far_apart_share_their_partitions(spark, tmp_path):
+    stream = Resumable(spark, "stream_page_outages", tmp_path)
+    runs = [(2**60 + n * (10**9 + 7), at(1, 0, n), f"p{n % 2}", "F", None) for n in range(60)]
+    deliver(tmp_path, "captures", [(run[0], "page", True, "") for run in runs[::7]])
+    with patch.object(monitors, "RUNS_PER_ERA", 20):
+        stream.run(runs[5:35])
+        stream.run(runs[:5] + runs[35:])
+        stream.forget_commit(1)
+        result = stream.run()
+    assert len(list(tmp_path.glob("home/runs/*=*"))) == 3
+    assert_matches_sql(result, "stream_page_outages", tmp_path)
