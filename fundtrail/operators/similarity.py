@@ -73,24 +73,24 @@ def likely_similar_pairs(
     # Hashing the scope too keeps a pair from being missed in all scopes alike.
     hashed = members.withColumn("token", F.xxhash64(*scope, "ticker"))
     portfolios = work.stage(_portfolios(hashed, scope, _buckets()))
-    entries = portfolios.withColumn("bucket", F.explode_outer("buckets"))
+    entries = portfolios.select(*portfolio, F.explode_outer("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    involved = (
+    buckets = (
         join_groups(entries, shared, ["bucket"], "left_semi")
-        .groupBy(*portfolio, "size", "fingerprint")
+        .groupBy(*portfolio)
         .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
     )
+    buckets = work.stage(buckets)
+    involved = join_groups(portfolios.drop("buckets"), buckets, portfolio, "left_semi")
     copies = work.stage(_collapse_copies(involved, scope))
     members = work.stage(
         join_groups(members, copies.where("fund = original"), portfolio, "left_semi")
     )
 
-    prefixes = work.stage(_prefixes(members, copies, threshold, scope))
-    prefixes = prefixes.withColumn("bucket", F.explode_outer("buckets"))
-    # Near copies share most of their buckets, and are a candidate only in the first of them.
-    candidates = _prefix_candidates(prefixes, threshold, [*scope, "bucket"]).where(
-        "NOT exists(buckets_a, other -> other < bucket AND array_contains(buckets_b, other))"
-    )
+    # The buckets are far wider than a member, so only the rare tickers that can pair up get them.
+    prefixes = _prefixes(members, copies, threshold, scope).where("n_holders > 1")
+    prefixes = work.stage(join_groups(prefixes, buckets, portfolio))
+    candidates = _bucket_candidates(prefixes, threshold, scope)
     return _expand_copies(_verified(candidates, members, threshold, scope), copies, scope)
 
 
@@ -158,11 +158,8 @@ def _prefixes(
         join_groups(held, holders, quote), portfolio, popular_first, "rest", largest
     )
     p, q = threshold.as_integer_ratio()
-    return (
-        ranked.where(f"rest * {q} >= size * {p}")
-        .withColumn("is_indexed", F.expr(f"rest * {p + q} >= size * {2 * p}"))
-        .drop("n_holders")
-    )
+    is_indexed = F.expr(f"rest * {p + q} >= size * {2 * p}")
+    return ranked.where(f"rest * {q} >= size * {p}").withColumn("is_indexed", is_indexed)
 
 
 def _prefix_candidates(
@@ -173,6 +170,21 @@ def _prefix_candidates(
     return met.where(_prefixes_allow(threshold))
 
 
+def _bucket_candidates(prefixes: DataFrame, threshold: Fraction, scope: Sequence[str]) -> DataFrame:
+    """Those ``_prefix_candidates`` that also share one of their ``buckets``.
+
+    The few holders of a ticker meet once and compare their buckets. Only a crowd is dealt out by
+    bucket, at the cost of a row for each, and its pairs count in the first bucket that they share.
+    """
+    dealt = prefixes.withColumn("is_crowd", F.col("n_holders") > BLOCK_ROWS).withColumn(
+        "bucket", F.explode_outer(F.expr("if(is_crowd, buckets, array(0L))"))
+    )
+    met_before = "exists(buckets_a, other -> other < bucket AND array_contains(buckets_b, other))"
+    return _prefix_candidates(dealt, threshold, [*scope, "is_crowd", "bucket"]).where(
+        f"if(is_crowd, NOT {met_before}, arrays_overlap(buckets_a, buckets_b))"
+    )
+
+
 def _hub_candidates(prefixes: DataFrame) -> DataFrame:
     """Pair each portfolio with one pseudo-randomly drawn holder of each of its rare tickers."""
     index, probes = _index_and_probes(prefixes)
@@ -233,6 +245,7 @@ def _prefixes_allow(threshold: Fraction) -> str:
 
 
 def _index_and_probes(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    prefixes = prefixes.drop("n_holders")
     index = prefixes.where("is_indexed")
     return _side(index.drop("is_indexed"), "a"), _side(prefixes.drop("is_indexed"), "b")
 

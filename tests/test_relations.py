@@ -84,6 +84,28 @@ def test_a_ticker_in_half_of_all_rows_makes_no_candidates(spark, work):
     assert candidates.isEmpty()
 
 
+def test_only_the_holders_of_a_crowded_ticker_are_repeated_for_each_bucket(spark, work):
+    portfolios = {
+        f"F{family}.{n}": {f"t{family}.{item}" for item in range(20) if item != n}
+        for family in range(10)
+        for n in range(2 + family % 4)
+    }
+    members = members_of(spark, portfolios).selectExpr("1 AS day", "*")
+    expected = [(1, *pair) for pair in all_similar(portfolios, Fraction(4, 5))]
+
+    def most_repeats() -> int:
+        with patch.object(
+            similarity, "_prefix_candidates", wraps=similarity._prefix_candidates
+        ) as pairing:
+            found = similarity.likely_similar_pairs(members, ["day"], Fraction(4, 5), work)
+        assert_rows(found, expected)
+        return joins.largest_group(pairing.call_args.args[0], ["fund", "ticker"])
+
+    assert most_repeats() == 1
+    with patch.object(similarity, "BLOCK_ROWS", 2):
+        assert most_repeats() > 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, work):
     edges = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
     edges += [("hub", f"a{n}") for n in range(100)] + [
