@@ -73,10 +73,16 @@ class SnapshotStore(KeyedTable):
             self._index.replace(self._counted(outdated), keys=self._dates(outdated))
             self.folder.mark(INDEXED, " ".join(dates))
 
-    def _overwrite(self, rows: DataFrame, counts: Mapping[str, int], touched: list[Bucket]) -> None:
+    def _overwrite(
+        self,
+        rows: DataFrame,
+        counts: Mapping[str, int],
+        touched: list[Bucket],
+        in_place: DataFrame | None = None,
+    ) -> None:
         if (indexed := self._indexed()).intersection(counts):
             self.folder.mark(INDEXED, " ".join(indexed.difference(counts)))
-        super()._overwrite(rows, counts, touched)
+        super()._overwrite(rows, counts, touched, in_place)
 
     def _indexed(self) -> set[str]:
         marker = self.folder / INDEXED
