@@ -9,9 +9,12 @@ from unittest.mock import patch
 import pytest
 
 from fundtrail.plans import ingest
+from fundtrail.sources.tables import stream_table
 from fundtrail.storage import keyed_table
 from fundtrail.storage.store import SnapshotStore
-from tests.support import at, day, frame, rows_of, settings
+from fundtrail.streaming import ingest as streams
+from fundtrail.streaming.batches import StreamHome
+from tests.support import at, day, deliver, frame, rows_of, settings
 
 DAYS, FUNDS, TICKERS = 4, 400, 100
 ROWS = DAYS * FUNDS * TICKERS
@@ -87,3 +90,12 @@ def test_an_interrupted_rewrite_of_a_large_store_is_undone(spark, store):
     assert store.read().count() == store.read().where("ticker != 'NEW'").count() == ROWS
     ingest.replace_snapshots(loads, store)
     assert_corrected(store)
+
+
+def test_streamed_corrections_shuffle_little_of_the_store(spark, store, tmp_path):
+    deliver(tmp_path, "snapshot_loads", CORRECTIONS)
+    loads = stream_table(spark, str(tmp_path), "snapshot_loads")
+    home = StreamHome(spark, str(tmp_path / "home"))
+    assert_corrects_cheaply(
+        store, lambda: streams.replace_snapshots(loads, store, home).awaitTermination()
+    )
