@@ -99,3 +99,10 @@ def test_streamed_corrections_shuffle_little_of_the_store(spark, store, tmp_path
     assert_corrects_cheaply(
         store, lambda: streams.replace_snapshots(loads, store, home).awaitTermination()
     )
+
+
+def test_corrections_from_a_feed_shuffle_little_of_the_store(spark, store, tmp_path):
+    cells = [(n, 1, time, str(date), fund, *rest) for n, time, fund, date, *rest in CORRECTIONS]
+    lines = frame(spark, "feed_lines", [(*line[:3], *map(str, line[3:])) for line in cells])
+    report = str(tmp_path / "report")
+    assert_corrects_cheaply(store, lambda: ingest.ingest_feed(lines, None, store, report))
