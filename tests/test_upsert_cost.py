@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from fundtrail.plans import ingest
+from fundtrail.plans import ingest, reports
 from fundtrail.sources.tables import stream_table
 from fundtrail.storage import keyed_table
 from fundtrail.storage.store import SnapshotStore
@@ -106,3 +106,12 @@ def test_corrections_from_a_feed_shuffle_little_of_the_store(spark, store, tmp_p
     lines = frame(spark, "feed_lines", [(*line[:3], *map(str, line[3:])) for line in cells])
     report = str(tmp_path / "report")
     assert_corrects_cheaply(store, lambda: ingest.ingest_feed(lines, None, store, report))
+
+
+def test_the_daily_cycle_shuffles_little_of_the_store(spark, store, tmp_path):
+    loads = frame(spark, "snapshot_loads", CORRECTIONS)
+    changes = reports.daily_changes_table(spark, tmp_path / "changes")
+    assert_corrects_cheaply(store, lambda: reports.load_and_refresh_changes(loads, store, changes))
+    assert rows_of(changes.read(), "n_added", "n_removed") == (
+        [(1, TICKERS)] * (DAYS - 1) + [(TICKERS, 1)] * (DAYS - 1)
+    )
