@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from fundtrail.operators.snapshots import scan_snapshot
 from fundtrail.schemas import HOLDINGS, POSITION_COLUMNS, SNAPSHOT
 from fundtrail.storage.folders import Folder
-from fundtrail.storage.keyed_table import Bucket, KeyedTable, Partitioning, require_settled
+from fundtrail.storage.keyed_table import (
+    DENSE_FILES,
+    Bucket,
+    KeyedTable,
+    Partitioning,
+    require_settled,
+)
 
 # Which load supplied a row. Each job fills the columns of its own kind of source.
 PROVENANCE = {
@@ -34,6 +40,8 @@ class SnapshotStore(KeyedTable):
     which streams tell a correction from an outdated arrival.
     """
 
+    file_options = DENSE_FILES
+
     def __init__(self, spark: SparkSession, path: str):
         schema = ", ".join([HOLDINGS, *map(" ".join, PROVENANCE.items())])
         partitioning = Partitioning.by_date("as_of_date")

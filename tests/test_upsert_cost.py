@@ -12,6 +12,7 @@ from fundtrail.plans import ingest, reports
 from fundtrail.sources.tables import stream_table
 from fundtrail.storage import keyed_table
 from fundtrail.storage.store import SnapshotStore
+from fundtrail.storage.workspace import SPLIT_BYTES, small_splits
 from fundtrail.streaming import ingest as streams
 from fundtrail.streaming.batches import StreamHome
 from tests.support import at, day, deliver, frame, rows_of, settings
@@ -115,3 +116,65 @@ def test_the_daily_cycle_shuffles_little_of_the_store(spark, store, tmp_path):
     assert rows_of(changes.read(), "n_added", "n_removed") == (
         [(1, TICKERS)] * (DAYS - 1) + [(TICKERS, 1)] * (DAYS - 1)
     )
+
+
+def history_file(spark, folder: Path, day_no: str):
+    """Holdings in one Parquet file, dated by the SQL expression ``day_no`` of their ``id``."""
+    spark.range(ROWS, numPartitions=1).selectExpr(
+        f"concat('F', id % {FUNDS}) AS fund",
+        f"date_add(DATE '{day(1)}', int({day_no})) AS as_of_date",
+        "concat('T', id) AS ticker",
+        "sha2(string(id), 256) AS name",
+        *(f"1D AS {amount}" for amount in ("shares", "market_value", "weight")),
+    ).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def assert_holds(store: SnapshotStore, history) -> None:
+    assert store.read().count() == history.count()
+    assert history.exceptAll(store.holdings()).isEmpty()
+
+
+def test_a_bulk_load_shuffles_only_the_rows_that_are_out_of_place(spark, tmp_path):
+    mostly_in_order = f"if(id % 101 = 0, id % 9, id DIV {FUNDS * TICKERS})"
+    history = history_file(spark, tmp_path / "history", mostly_in_order)
+    store = SnapshotStore(spark, tmp_path / "store")
+    assert 0 < shuffled_bytes(spark, lambda: store.create(history)) < store.folder.size() / 10
+    assert_holds(store, history)
+
+
+def test_a_bulk_load_in_no_order_still_gives_one_file_per_bucket(spark, tmp_path):
+    history = history_file(spark, tmp_path / "history", f"id % {DAYS}")
+    store = SnapshotStore(spark, tmp_path / "store")
+    with patch.object(keyed_table, "STRETCH_ROWS", keyed_table.MIN_FILE_ROWS):
+        store.create(history)
+    assert len(store.read().inputFiles()) == DAYS
+    assert_holds(store, history)
+
+
+def test_the_store_packs_text_that_never_repeats(store):
+    # A name is 64 hexadecimal digits, which hold 32 bytes.
+    assert store.folder.size() < 48 * ROWS
+
+
+def test_a_bulk_load_is_not_compacted_by_the_next_correction(spark, tmp_path):
+    history = history_file(spark, tmp_path / "history", "0")
+    history.repartition(8).write.parquet(str(tmp_path / "parts"))
+    store = SnapshotStore(spark, tmp_path / "store")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        store.create(spark.read.parquet(str(tmp_path / "parts")))
+    assert len(store.read().inputFiles()) == 8
+
+    loads = frame(spark, "snapshot_loads", CORRECTIONS[:1])
+    shuffled = shuffled_bytes(spark, lambda: ingest.replace_snapshots(loads, store))
+    assert 0 < shuffled < store.folder.size() / 10
+    assert store.read().count() == ROWS - ROWS // FUNDS + 1
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", str(SPLIT_BYTES)), ("1m", "1m")])
+def test_splits_are_small_whatever_the_session_chose(spark, chosen, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {setting: chosen}):
+        with small_splits(spark):
+            assert spark.conf.get(setting) == used
+        assert spark.conf.get(setting) == chosen
