@@ -8,7 +8,9 @@ from unittest.mock import patch
 
 import pytest
 
+from fundtrail.operators import joins
 from fundtrail.plans import ingest, reports
+from fundtrail.sources import feeds
 from fundtrail.sources.tables import stream_table
 from fundtrail.storage import keyed_table
 from fundtrail.storage.store import SnapshotStore
@@ -178,3 +180,47 @@ def test_splits_are_small_whatever_the_session_chose(spark, chosen, used):
         with small_splits(spark):
             assert spark.conf.get(setting) == used
         assert spark.conf.get(setting) == chosen
+
+
+def test_too_many_keys_to_broadcast_still_shuffle_little_of_the_store(spark, store):
+    loads = frame(spark, "snapshot_loads", CORRECTIONS)
+    with patch.object(keyed_table, "MAX_BROADCAST_KEYS", DAYS - 1):
+        # So small a sieve also holds back rows that must stay.
+        with patch.object(joins, "SIEVE_BITS", 256):
+            assert_corrects_cheaply(store, lambda: ingest.replace_snapshots(loads, store))
+
+
+def test_feed_lines_are_shuffled_about_once(spark, tmp_path):
+    history = history_file(spark, tmp_path / "history", "0").limit(20_000)
+    history.selectExpr(
+        "1L AS delivery_id",
+        "bigint(substr(ticker, 2)) AS line_no",
+        f"TIMESTAMP_NTZ '{at(1)}' AS received_at",
+        "string(as_of_date) AS date_text",
+        "fund AS account",
+        "ticker AS stock_ticker",
+        "concat(sha2(name, 512), sha2(ticker, 512)) AS security_name",
+        *(f"'1' AS {cell}" for cell in ("shares", "market_value", "weightings")),
+    ).write.parquet(str(tmp_path / "feed"))
+    lines = spark.read.parquet(str(tmp_path / "feed"))
+    tracked, results = lines.selectExpr("account AS fund"), []
+
+    def load() -> None:
+        results.append(ingest.ingest_feed(lines, tracked, None, str(tmp_path / "report")))
+
+    once = shuffled_bytes(spark, lines.repartition(8).write.format("noop").mode("append").save)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert shuffled_bytes(spark, load) < 2 * once
+    assert rows_of(results[0].report, "outcome", "n_rows") == [("loaded", 50)] * FUNDS
+
+
+@pytest.mark.parametrize("bits", [2, joins.SIEVE_BITS])
+def test_sifted_feed_lines_lose_their_copies_and_nothing_else(spark, bits):
+    numbered = [(1, 1, "A"), (1, 1, "A"), (1, 1, "B"), (2, 1, "A"), (1, None, "C"), (1, None, "C")]
+    numbered += [(None, None, "D")] * 2 + [(3, n, "E") for n in range(20)]
+    rows = [(*number, at(1), None, "F", ticker, "n", "1", "1", "1") for *number, ticker in numbered]
+    feed = frame(spark, "feed_lines", rows)
+    with patch.object(joins, "SIEVE_BITS", bits):
+        lines = feeds.as_lines(feed, repeated=feeds.repeated_numbers(feed))
+    assert rows_of(lines) == rows_of(feeds.as_lines(feed))
+    assert lines.count() == len(set(numbered))
