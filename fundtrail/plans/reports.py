@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundtrail.analytics import history
 from fundtrail.analytics.requests import OFF_LISTS, OFF_TOTALS
 from fundtrail.operators import diffing, position_lists, snapshots
-from fundtrail.operators.joins import largest_group
+from fundtrail.operators.joins import largest_group, sift
 from fundtrail.plans.ingest import replace_snapshots
 from fundtrail.schemas import PAIR, SNAPSHOT
 from fundtrail.storage.keyed_table import KeyedTable, Partitioning
@@ -118,7 +118,9 @@ def load_and_refresh_changes(
             .where("previous_date IS NOT NULL AND (is_loaded OR follows_load)")
             .selectExpr("fund", "previous_date AS start_date", "as_of_date AS end_date")
         )
-        diff = diffing.diff_snapshots(store.read(), pairs)
+        # Corrections reach nearly every date, but few of its funds. The others need no shuffle.
+        compared, _ = sift(store.read(), snapshots.snapshots_of_pairs(pairs))
+        diff = diffing.diff_snapshots(compared, pairs)
         changes.replace(diffing.pair_figures(diff), keys=pairs)
 
 

@@ -224,3 +224,13 @@ def test_sifted_feed_lines_lose_their_copies_and_nothing_else(spark, bits):
         lines = feeds.as_lines(feed, repeated=feeds.repeated_numbers(feed))
     assert rows_of(lines) == rows_of(feeds.as_lines(feed))
     assert lines.count() == len(set(numbered))
+
+
+def test_the_daily_cycle_shuffles_only_the_snapshots_that_it_compares(spark, store, tmp_path):
+    loads = frame(spark, "snapshot_loads", CORRECTIONS)
+    changes = reports.daily_changes_table(spark, tmp_path / "changes")
+    keys = store.read().select("fund", "as_of_date", "ticker").repartition(8, "fund")
+    whole = shuffled_bytes(spark, keys.write.format("noop").mode("append").save)
+    cycle = shuffled_bytes(spark, lambda: reports.load_and_refresh_changes(loads, store, changes))
+    assert cycle < whole / 4
+    assert changes.read().count() == 2 * (DAYS - 1)
